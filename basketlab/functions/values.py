@@ -28,9 +28,10 @@ def year_start(year: int) -> Column:
     return F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")
 
 
-def epoch_micros(time: Column | str) -> Column:
+def epoch_micros(time: str) -> Column:
     """Microseconds since 1970 of a time without a zone, unaffected by daylight saving."""
-    return F.timestamp_diff("MICROSECOND", year_start(1970), time)
+    seconds = (F.col(time) - year_start(1970)).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def constant(value: Any, data_type: str) -> Column:

@@ -18,5 +18,6 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if cores is not None:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        single_machine = {"spark.sql.shuffle.partitions": cores, "spark.driver.memory": "8g"}
+        builder = builder.master(f"local[{cores}]").config(map=single_machine)
     return builder.config(map=settings or {}).getOrCreate()
