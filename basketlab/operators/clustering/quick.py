@@ -20,7 +20,7 @@ def quick_kmeans(points: DataFrame, k: int, seed: int = 0) -> Clustering:
     """A good k-means with clusters numbered from 0: `k` of them, or one per distinct vector."""
     start = summarise(points, summary_size(k), seed).clustered(k, seed)
     labels = list(range(len(start.weights)))
-    return _refined(points, DenseCentroids(labels, "int", start.weights, start.means))
+    return refine(points, DenseCentroids(labels, "int", start.weights, start.means))
 
 
 def divisive_kmeans(points: DataFrame, k: int, seed: int = 0) -> Clustering:
@@ -38,7 +38,7 @@ def divisive_kmeans(points: DataFrame, k: int, seed: int = 0) -> Clustering:
     paths = sorted(leaves)
     sizes = np.array([leaves[path].centre.weights[0] for path in paths])
     means = np.array([leaves[path].centre.means[0] for path in paths])
-    return _refined(points, DenseCentroids(paths, "string", sizes, means))
+    return refine(points, DenseCentroids(paths, "string", sizes, means))
 
 
 def tree_nodes(leaves: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ class _Split:
         self.gain = part.cost(self.centre.means) - part.cost(centres)
 
 
-def _refined(points: DataFrame, start: DenseCentroids) -> Clustering:
+def refine(points: DataFrame, start: DenseCentroids) -> Clustering:
     """Run passes over all points. A cluster that empties restarts at the worst-fitting point."""
     with DenseSpace(points) as space:
         result, centroids = Clustering(space, Run(start)), start

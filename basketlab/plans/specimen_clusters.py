@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.functions.values import year_start
 from basketlab.operators.clustering.centroids import cluster_means
 from basketlab.operators.clustering.kmeans import (
     assign_nearest,
@@ -11,10 +10,10 @@ from basketlab.operators.clustering.kmeans import (
     kmeans_from,
     kmeans_restarts,
 )
-from basketlab.operators.clustering.lloyd import Clustering
 from basketlab.operators.clustering.quality import agreement, cluster_changes, worst_fitting
 from basketlab.operators.clustering.quick import divisive_kmeans, quick_kmeans, tree_nodes
-from basketlab.plans.settings import CLUSTERS, HOLDOUT_YEAR, REPORT_ROWS, SEED, SEEDS
+from basketlab.plans.models import earlier_clustering
+from basketlab.plans.settings import CLUSTERS, REPORT_ROWS, SEED, SEEDS
 from basketlab.scaling.limits import local_frame
 from basketlab.scaling.storage import materialize, new_folder, write_record, write_table
 from basketlab.sources import flora
@@ -114,12 +113,5 @@ def specimen_habit_prediction(
     return labels.toDF("specimen_id", "held_out", "predicted")
 
 
-def earlier_clustering(spark: SparkSession, data_dir: str) -> Clustering:
-    """k-means over the specimens measured before the holdout year."""
-    specimens = read_table(spark, data_dir, "specimens")
-    earlier = specimens.where(F.col("measured_at") < year_start(HOLDOUT_YEAR))
-    return kmeans(flora.as_specimen_points(earlier), CLUSTERS, SEED)
-
-
 def _by_specimen(frame: DataFrame) -> DataFrame:
     return frame.withColumnRenamed("entity", "specimen_id")

@@ -12,7 +12,6 @@ from basketlab.operators.mining.counting import BasketCounter, itemset_support
 from basketlab.operators.mining.itemsets import Threshold, closed_itemsets, frequent_itemsets, mine
 from basketlab.operators.mining.pairs import repelling_pairs
 from basketlab.operators.mining.rules import (
-    association_rules,
     best_rules_per_consequent,
     productive,
     rules_from,
@@ -27,6 +26,7 @@ from basketlab.operators.revisions import (
     live_baskets,
     revised_versions,
 )
+from basketlab.plans.models import state_rules
 from basketlab.plans.settings import (
     CONFIDENCE,
     REPORT_ROWS,
@@ -196,10 +196,5 @@ def missing_state_prediction(
     return answers
 
 
-def state_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules between states at the standard thresholds, with array antecedents."""
-    return association_rules(flora.checklist(spark, data_dir), STATE_SUPPORT, CONFIDENCE)
-
-
 def _state_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_itemsets(flora.checklist(spark, data_dir), STATE_SUPPORT)

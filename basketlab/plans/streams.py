@@ -9,9 +9,8 @@ from basketlab.functions.items import joined
 from basketlab.functions.values import epoch_micros
 from basketlab.operators.clustering.kmeans import assign_nearest
 from basketlab.operators.mining.itemsets import Threshold
+from basketlab.plans.models import earlier_clustering, state_rules
 from basketlab.plans.settings import CLUSTERS, PLANT_THRESHOLD, SEED, as_text
-from basketlab.plans.specimen_clusters import earlier_clustering
-from basketlab.plans.state_patterns import state_rules
 from basketlab.scaling.storage import new_folder, write_table
 from basketlab.sources import flora
 from basketlab.sources.tables import read_table

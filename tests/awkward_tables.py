@@ -20,12 +20,12 @@ TYPES = {
     "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
 }
-ODD_TEXT = [" ", "o'hara", '"q"', "None", "﻿mark", "～", "\U0001f331", "é", "\xe9", "a\\b\t"]
+ODD_TEXT = [" ", "o'hara", '"q"', "None", "\ufeffmark", "\uff5e", "\U0001f331", "e\u0301", "\xe9", "a\\b\t"]
 UNWRITABLE = ["with,comma", "two\nlines", "return\r", "", None]
 LISTED = [f"s{number:02d}" for number in range(66)] + ["s01 x", "\U0001f331"]
 REGIONS = [
     ["s01", "s01 x", "s02", "s06", "s30", "unlisted"],
-    ["s34", "s14", "s15", "s52", "\U0001f331", "～"],
+    ["s34", "s14", "s15", "s52", "\U0001f331", "\uff5e"],
     ["s45", "s53", "s24", "s00"],
 ]
 PLANTS = [f"genus{number % 9} species{number}" for number in range(150)] + ODD_TEXT
@@ -71,13 +71,13 @@ def _range(random):
 
 
 def _checklist(random):
-    lines = ["﻿start,s01", "gone,s11,only here", "gone,s01"]
+    lines = ["\ufeffstart,s01", "gone,s11,only here", "gone,s01"]
     for _ in range(330):
         tokens = _range(random) + _mostly(random, [], [""], ["s01"], [" s01"], ["S01", ""])
-        lines.append(",".join([_hot(random, "﻿hot", PLANTS + [""]), *tokens]))
+        lines.append(",".join([_hot(random, "\ufeffhot", PLANTS + [""]), *tokens]))
     lines += ["", "", "bare", "trailing,", ",,", ""]
     states = [*LISTED[:16], *REGIONS[1], "unlisted", "only here", "nowhere", "", None]
-    plants = [*PLANTS[:20], *ODD_TEXT, "gone", "﻿start", "start", "", None]
+    plants = [*PLANTS[:20], *ODD_TEXT, "gone", "\ufeffstart", "start", "", None]
     countries = ["north", "south", "", None]
     return {
         "plant_lines": [(7 * number - 20, line) for number, line in enumerate(lines)],
@@ -87,7 +87,7 @@ def _checklist(random):
             for state in [*LISTED[1:], "only here", "unused"]
         ],
         "presence_probes": [
-            (number, _hot(random, "﻿hot", plants), random.choice(states)) for number in range(600)
+            (number, _hot(random, "\ufeffhot", plants), random.choice(states)) for number in range(600)
         ],
         "distance_probes": [
             (number, _hot(random, "s01", states), random.choice(states)) for number in range(300)

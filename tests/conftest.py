@@ -8,7 +8,7 @@ import pytest
 from basketlab.scaling.limits import MAX_LOCAL_ROWS, MAX_MODEL_CELLS, session_settings
 from basketlab.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import Tables
+from tests.helpers import TREES, Tables, baskets_of
 
 
 def pytest_addoption(parser):
@@ -56,6 +56,12 @@ def tables(request, awkward):
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
 
 
+@pytest.fixture(scope="session")
+def trees(spark):
+    """`id, key, items` for eight baskets that can be checked by hand."""
+    return baskets_of(spark, TREES)
+
+
 @pytest.fixture(params=["within limits", "beyond limits"])
 def either_size(request, spark):
     """Run a test twice: as it is, and as if no data were small enough to collect or broadcast."""

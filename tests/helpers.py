@@ -6,7 +6,21 @@ from functools import cached_property
 import duckdb
 import pytest
 
+from basketlab.scaling.limits import local_frame
 from basketlab.sources.tables import SCHEMAS
+from basketlab.sources.text import parse_baskets
+
+# Three northern items, two southern ones, one between them and one apart.
+TREES = [
+    "alder,n1,n2,n3",
+    "birch,n1,n2",
+    "cedar,n2,n1,n3,mid",
+    "date palm,s1,s2",
+    "elm,n1,mid,s1",
+    "fig,s2,s1,mid",
+    "guava,s1,s2,isle",
+    "hazel,n1,n2,n3",
+]
 
 
 class Tables:
@@ -58,6 +72,16 @@ class Tables:
         }
 
 
+def baskets_of(spark, lines):
+    """`id, key, items` for lines of text."""
+    return parse_baskets(local_frame(spark, list(enumerate(lines)), "id long, value string"))
+
+
+def column_of(spark, values, field):
+    """A frame with a single column."""
+    return local_frame(spark, [(value,) for value in values], field)
+
+
 def assert_rows(frame, expected):
     """The frame holds exactly these rows in any order, with floats equal to nine digits."""
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (frame.collect(), expected))
