@@ -28,9 +28,9 @@ def name_set(names: Column | str) -> Column:
     return F.coalesce(F.array_except(names, F.array(F.lit(""), F.lit(None))), F.array())
 
 
-def sorted_set(items: Column | str) -> Column:
-    """The distinct non-null items of a list of any type, ascending. A null list has none."""
-    return F.coalesce(F.sort_array(F.array_except(items, F.array(F.lit(None)))), F.array())
+def item_set(items: Column | str) -> Column:
+    """The distinct non-null items of a list of any type. A null list has none."""
+    return F.coalesce(F.array_except(items, F.array(F.lit(None))), F.array())
 
 
 def joined(items: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """Expressions over counts, times and constants."""
 
 import json
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +29,10 @@ def year_start(year: int) -> Column:
     return F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")
 
 
-def epoch_micros(time: str) -> Column:
-    """Microseconds since 1970 of a time without a zone, unaffected by daylight saving."""
-    seconds = (F.col(time) - year_start(1970)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("long")
+def time_slot(time: str, length: timedelta) -> Column:
+    """The number of the slot, of at most that length, in which a time without a zone falls."""
+    seconds = (F.col(time) - year_start(1)).cast("long")
+    return F.floor(seconds / (length // timedelta(seconds=1)))
 
 
 def constant(value: Any, data_type: str) -> Column:

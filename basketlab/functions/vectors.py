@@ -1,17 +1,17 @@
 """Expressions over dense vectors (numeric arrays) and binary vectors (sets of features)."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def is_valid_vector(vector: Column | str, width: int) -> Column:
     """Whether a list holds exactly `width` finite numbers. Never null."""
-    finite = F.coalesce(F.size(vector), F.lit(-1)) == width
-    # Nulls sort first and NaN sorts last, so the two ends speak for the whole list.
-    ordered = F.sort_array(vector)
-    for end in (0, width - 1):
-        finite &= F.abs(F.get(ordered, end)) < float("inf")
-    return F.coalesce(finite, F.lit(False))
+    # Looking for NaN gives null instead of false if the list holds a null.
+    all_numbers = ~F.array_contains(vector, math.nan)
+    finite = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    return F.coalesce((F.array_size(vector) == width) & all_numbers & finite, F.lit(False))
 
 
 def dense_distance(a: Column | str, b: Column | str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import line_key, line_tokens
-from basketlab.functions.values import constant, type_of
+from basketlab.functions.values import constant
 from basketlab.scaling.joins import lookup_join
 from basketlab.scaling.limits import collect_rows, max_literals
 from basketlab.scaling.storage import materialize
@@ -58,52 +58,38 @@ def restrict_items(baskets: DataFrame, candidates: DataFrame, into: str = "items
     """
     allowed = candidates.select("entity")
     short_list = collect_rows(allowed, max_literals(baskets.sparkSession))
-    if short_list is not None:
-        names = [name for (name,) in short_list]
-        kept = F.filter("items", lambda item: item.isin(names))
-        return baskets.withColumn(into, F.coalesce(kept, F.array()))
-    baskets = materialize(baskets)
-    entries = baskets.select("id", F.posexplode("items").alias("place", "entity"))
-    survivors = (
-        lookup_join(entries, allowed, ["entity"], "left_semi")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "entity")))["entity"].alias("_kept"))
-    )
-    rejoined = baskets.join(survivors, "id", "left")
-    return rejoined.withColumn(into, F.coalesce("_kept", F.array())).drop("_kept")
+    if short_list is None:
+        return _replace_by_join(baskets, allowed.distinct().select("entity", "entity"), into)
+    names = [name for (name,) in short_list]
+    kept = F.filter("items", lambda item: item.isin(names))
+    return baskets.withColumn(into, F.coalesce(kept, F.array()))
 
 
 def relabel_items(baskets: DataFrame, assignments: DataFrame) -> DataFrame:
-    """`id, items`: each basket as the distinct clusters of its items, by `entity, cluster`.
+    """Replace each item by its cluster in `entity, cluster`, and drop those that have none.
 
-    Items without a cluster add nothing. Few assignments are applied within the row, more by a join.
+    Like `restrict_items`, this works within the row for a short list and by a join for a long one.
     """
-    labels = assignments.select("entity", "cluster")
-    members = collect_members(labels)
-    if members is None:
-        entries = baskets.select("id", F.explode_outer("items").alias("entity"))
-        labelled = lookup_join(entries, labels, ["entity"], "left")
-        return labelled.groupBy("id").agg(F.collect_set("cluster").alias("items"))
-    clusters = members_constant(members, type_of(labels, "cluster"), type_of(labels, "entity"))
-    reached = F.filter(clusters, lambda cluster: F.arrays_overlap(cluster["members"], "items"))
-    return baskets.select("id", reached["label"].alias("items"))
-
-
-def collect_members(assignments: DataFrame) -> dict[object, list] | None:
-    """The entities of each cluster, or None if they are too many to write into a query plan."""
-    rows = collect_rows(assignments.select("entity", "cluster"), max_literals(assignments.sparkSession))
-    if rows is None:
-        return None
-    members = {cluster: [] for _, cluster in rows}
-    for entity, cluster in rows:
-        members[cluster].append(entity)
-    return members
-
-
-def members_constant(members: dict[object, list], label_type: str, item_type: str) -> Column:
-    """Clusters of items as a constant array of `label, members`."""
-    clusters = [{"label": label, "members": items} for label, items in members.items()]
-    return constant(clusters, f"array<struct<label {label_type}, members array<{item_type}>>>")
+    labels = assignments.select("entity", "cluster").dropna()
+    short_list = collect_rows(labels, max_literals(baskets.sparkSession))
+    if short_list is None:
+        return _replace_by_join(baskets, labels, "items")
+    entries = [{"entity": entity, "cluster": cluster} for entity, cluster in short_list]
+    cluster_of = F.map_from_entries(constant(entries, f"array<{labels.schema.simpleString()}>"))
+    clusters = F.transform("items", lambda item: F.try_element_at(cluster_of, item))
+    return baskets.withColumn("items", F.coalesce(F.array_compact(clusters), F.array()))
+
+
+def _replace_by_join(baskets: DataFrame, replacements: DataFrame, into: str) -> DataFrame:
+    stored = materialize(baskets)
+    entries = stored.select("id", F.posexplode("items").alias("place", "old"))
+    replaced = (
+        lookup_join(entries, replacements.toDF("old", "new"), ["old"])
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "new")))["new"].alias("_new"))
+    )
+    rejoined = stored.join(replaced, "id", "left")
+    return rejoined.withColumn(into, F.coalesce("_new", F.array())).drop("_new")
 
 
 def line_problems(lines: DataFrame, known: DataFrame) -> DataFrame:

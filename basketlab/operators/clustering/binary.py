@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.values import exact_product, type_of
-from basketlab.operators.clustering.space import MAX_CLUSTERS
+from basketlab.operators.clustering.space import MAX_CLUSTERS, clear_winners
 from basketlab.scaling.limits import require_rows
 
 # Distances closer than this share of the squared norms are compared as integers.
@@ -54,9 +54,7 @@ class Clusters:
         squares = np.array(self.squares, np.float64)[:, None]
         distances = np.maximum(n * n * ones - 2 * n * dots + squares, 0) / (n * n)
         margin = FLOAT_PRECISION * (ones + (squares / (n * n)).max())
-        beaten = distances > distances.min(axis=0) + margin
-        nearest = beaten.argmin(axis=0)
-        close = np.flatnonzero(beaten.sum(axis=0) < len(n) - 1)
+        nearest, close = clear_winners(distances, margin)
         if len(close):
             nearest[close] = self._exactly_nearest(dots[:, close])
         return nearest, distances.T

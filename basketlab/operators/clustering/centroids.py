@@ -3,23 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.items import sorted_set
-from basketlab.functions.values import element_type_of, type_of
-from basketlab.operators.baskets import (
-    collect_members,
-    distinct_items,
-    latest_baskets,
-    members_constant,
-)
-from basketlab.operators.vectors import incidence
+from basketlab.functions.items import item_set
+from basketlab.operators.baskets import distinct_items, latest_baskets
 from basketlab.scaling.joins import lookup_join
+from basketlab.scaling.storage import materialize
 
 
 def as_pairs(points: DataFrame) -> DataFrame:
     """Binary points in the form `entity, feature`."""
     if "feature" in points.columns:
         return points
-    return points.withColumn("feature", F.explode_outer(sorted_set("features"))).drop("features")
+    return points.withColumn("feature", F.explode_outer(item_set("features"))).drop("features")
 
 
 def seed_centroids(points: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -61,27 +55,15 @@ def binary_centroids(ones: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def item_centroids(baskets: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Centroids of clusters of items, each item being a vector over the baskets' keys.
+    """The non-zero coordinates of centroids of items, each item being a vector over the keys.
 
-    While the assigned items are few, each basket yields its own totals and nothing is transposed.
+    The latest baskets are already grouped by key, so with few items the totals need no shuffle.
     """
-    labelled = assignments.where(F.col("cluster").isNotNull()).select("entity", "cluster")
-    members = collect_members(labelled.join(distinct_items(baskets), "entity"))
-    if members is None:
-        return update_centroids(incidence(baskets), labelled)
-    return member_totals(latest_baskets(baskets), members, type_of(labelled, "cluster"))
-
-
-def member_totals(latest: DataFrame, members: dict, label_type: str) -> DataFrame:
-    """`cluster, feature, total, size`: the members of each cluster that each key holds, if any."""
-    clusters = members_constant(members, label_type, element_type_of(latest, "items"))
-    held = F.array_size(F.array_intersect("members", "items"))
-    return (
-        latest.select("key", "items", F.inline(clusters))
-        .select("label", "key", held.cast("long"), F.size("members").cast("long"))
-        .toDF("cluster", "feature", "total", "size")
-        .where(F.col("total") > 0)
-    )
+    labelled = assignments.dropna(subset="cluster").select("entity", "cluster")
+    members = materialize(labelled.join(distinct_items(baskets), "entity"))
+    ones = latest_baskets(baskets).select("key", F.explode(item_set("items"))).toDF("feature", "entity")
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
+    return binary_centroids(lookup_join(ones, members, ["entity"]), sizes)
 
 
 def cluster_members(assignments: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from basketlab.scaling.batches import matrix_to_lists
 from basketlab.scaling.storage import materialize
 
-VOCABULARY = 20_000
+VOCABULARY = 5_000
 MIN_BASKETS = 5
 UPDATES = 15
-BASKETS_PER_UPDATE = 100_000
+BASKETS_PER_UPDATE = 5_000
 MAX_SHARE_PER_UPDATE = 0.25
 
 

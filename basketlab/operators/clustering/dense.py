@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.values import type_of
-from basketlab.operators.clustering.space import MAX_CLUSTERS, Pass, TableSpace, label_rows
-from basketlab.scaling.batches import Slots, count_tasks, from_dense, sum_over_batches, to_dense
+from basketlab.operators.clustering.space import (
+    MAX_CLUSTERS,
+    Pass,
+    TableSpace,
+    clear_winners,
+    label_rows,
+)
+from basketlab.scaling.batches import CachedBlocks, Slots, from_dense, to_dense
 from basketlab.scaling.limits import local_frame, require_rows
 
+BLOCK_SCHEMA = "size long, cells binary"
 # Scores closer than this share of the squared norms are too close for the matrix product to decide.
 PRODUCT_PRECISION = 1e-12
 
@@ -38,8 +45,7 @@ class DenseSpace(TableSpace[DenseCentroids]):
 
     def __init__(self, points: DataFrame):
         self.points = points
-        self._blocks: DataFrame | None = None
-        self._tasks = 0
+        self._blocks = CachedBlocks(points.select("vector").mapInArrow(_pack, BLOCK_SCHEMA))
 
     def start(self, seeds: Sequence) -> tuple[DenseCentroids, list]:
         chosen = self.points.where(F.col("entity").isin(list(seeds)))
@@ -83,33 +89,14 @@ class DenseSpace(TableSpace[DenseCentroids]):
 
         def partials(batch: pa.RecordBatch) -> Iterator[Slots]:
             for size, cells in zip(batch["size"], batch["cells"]):
-                matrix = np.frombuffer(cells.as_buffer()).reshape(size.as_py(), -1)
+                matrix = np.frombuffer(cells.as_buffer()).reshape(size.as_py(), -1, order="F")
                 yield from_dense(np.concatenate([_tally(matrix, *run) for run in means]))
 
-        blocks = self._cached_blocks()
-        sums = to_dense(sum_over_batches(blocks, partials, self._tasks * slots), slots)
-        return [
-            _updated(current, tally) for (current, _), tally in zip(runs, np.split(sums, starts[1:]))
-        ]
+        tallies = np.split(to_dense(self._blocks.sum(partials, slots), slots), starts[1:])
+        return [_updated(now, tally) for (now, _), tally in zip(runs, tallies)]
 
     def close(self) -> None:
-        if self._blocks is not None:
-            self._blocks.unpersist()
-            self._blocks = None
-
-    def _cached_blocks(self) -> DataFrame:
-        """The vectors as raw matrices, which a pass hands to NumPy without converting them."""
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = as_matrix(batch["vector"]).tobytes()
-                yield pa.record_batch({"size": [len(batch)], "cells": [cells]})
-
-        if self._blocks is None:
-            vectors = self.points.select("vector")
-            self._blocks = vectors.mapInArrow(pack, "size long, cells binary").persist()
-            self._tasks = count_tasks(self._blocks)
-        return self._blocks
+        self._blocks.release()
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -131,33 +118,40 @@ def distances_to(matrix: np.ndarray, means: np.ndarray) -> np.ndarray:
     """The squared distance from each row to each mean, summed from the differences."""
     if matrix.shape[1] != means.shape[1]:
         raise ValueError("vectors and centroids must be of one length")
-    return np.stack([squared_norms(matrix - mean) for mean in means], axis=1)
+    rows = np.ascontiguousarray(matrix)
+    return np.stack([squared_norms(rows - mean) for mean in means], axis=1)
 
 
 def nearest_mean(matrix: np.ndarray, means: np.ndarray) -> np.ndarray:
     """The first nearest mean of each row: by a matrix product, rechecked where it is close."""
     lengths = squared_norms(means)
-    scores = lengths[:, None] - 2 * (means @ matrix.T)
+    scores = (-2 * means) @ matrix.T
+    scores += lengths[:, None]
     margin = PRODUCT_PRECISION * (squared_norms(matrix) + lengths.max())
-    beaten = scores > scores.min(axis=0) + margin
-    nearest = beaten.argmin(axis=0)
-    close = np.flatnonzero(beaten.sum(axis=0) < len(means) - 1)
-    nearest[close] = distances_to(matrix[close], means).argmin(axis=1)
+    nearest, close = clear_winners(scores, margin)
+    if len(close):
+        nearest[close] = distances_to(matrix[close], means).argmin(axis=1)
     return nearest
 
 
 def cluster_sums(matrix: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
     """The sum of the rows in each of `k` clusters."""
-    width = matrix.shape[1]
-    cells = clusters[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), matrix.ravel(), k * width).reshape(k, width)
+    sums = [np.bincount(clusters, column, k) for column in matrix.T]
+    return np.reshape(sums, (matrix.shape[1], k)).T
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as a raw matrix, which a pass hands to NumPy without converting it."""
+    for batch in batches:
+        cells = as_matrix(batch["vector"]).tobytes(order="F")
+        yield pa.record_batch({"size": [len(batch)], "cells": [cells]})
 
 
 def _tally(matrix: np.ndarray, means: np.ndarray, before: np.ndarray | None) -> np.ndarray:
     """A block's share of a pass: points moved, cost, then each cluster's size and sum."""
     nearest = nearest_mean(matrix, means)
     moved = len(matrix) if before is None else (nearest != nearest_mean(matrix, before)).sum()
-    cost = squared_norms(matrix - means[nearest]).sum()
+    cost = squared_norms(matrix.T - means.T.take(nearest, axis=1)).sum()
     sizes = np.bincount(nearest, minlength=len(means))
     return np.concatenate([[moved, cost], sizes, cluster_sums(matrix, nearest, len(means)).ravel()])
 

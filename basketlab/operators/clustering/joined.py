@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.functions.items import item_set
+from basketlab.operators.baskets import distinct_items, latest_baskets
 from basketlab.operators.clustering.binary import Clusters
 from basketlab.operators.clustering.centroids import as_pairs, binary_centroids
 from basketlab.operators.clustering.space import Pass, TableSpace, label_rows
@@ -25,10 +27,23 @@ class TableCentroids:
 
 
 class JoinedSpace(TableSpace[TableCentroids]):
-    """Points `entity, feature` or `entity, features`, with lineage cut after every pass."""
+    """Points as rows `feature, entities`, with lineage cut after every pass."""
 
-    def __init__(self, points: DataFrame):
-        self.ones = as_pairs(points).select("entity", "feature")
+    def __init__(self, columns: DataFrame, one_row_per_feature: bool = False):
+        self.columns, self.one_row_per_feature = columns, one_row_per_feature
+        self.ones = columns.select(F.explode("entities").alias("entity"), "feature")
+
+    @classmethod
+    def of_points(cls, points: DataFrame) -> "JoinedSpace":
+        """The space of points `entity, feature` or `entity, features`."""
+        return cls(as_pairs(points).select("feature", F.array("entity").alias("entities")))
+
+    @classmethod
+    def of_items(cls, baskets: DataFrame) -> "JoinedSpace":
+        """The space of a basket table's items, which are joined before they are transposed."""
+        held = latest_baskets(baskets).select("key", item_set("items"))
+        named = distinct_items(baskets).select(F.lit(None), F.array("entity"))
+        return cls(held.union(named).toDF("feature", "entities"), one_row_per_feature=True)
 
     def start(self, seeds: Sequence) -> tuple[TableCentroids, list]:
         chosen = self.ones.where(F.col("entity").isin(list(seeds))).toDF("cluster", "feature")
@@ -50,8 +65,12 @@ class JoinedSpace(TableSpace[TableCentroids]):
             F.array(*map(F.sum, shares)).alias("totals")
         )
         dots = (F.sum(F.get("totals", place)).alias(name) for place, name in enumerate(names))
+        if self.one_row_per_feature:
+            met = self.columns.join(by_feature, "feature", "left")
+        else:
+            met = salted_join(self.columns, by_feature, ["feature"], "left")
         sums = (
-            salted_join(self.ones, by_feature, ["feature"], "left")
+            met.withColumn("entity", F.explode("entities"))
             .groupBy("entity")
             .agg(F.count("feature").alias("ones"), *dots)
         )

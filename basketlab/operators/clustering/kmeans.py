@@ -88,7 +88,7 @@ def item_kmeans(
     Drawn candidates that no basket names are skipped, and listed in `missing_seeds`.
     """
     starts = [draw_seeds(candidates, _checked(k), seed) for k, seed in draws]
-    space = OverlapSpace.of_items(baskets, candidates) or JoinedSpace(
+    space = OverlapSpace.of_items(baskets, candidates) or JoinedSpace.of_points(
         materialize(restrict_entities(incidence(baskets), candidates))
     )
     return fit(space, starts, max_iter, skip_missing=True)
@@ -116,6 +116,12 @@ def assign_nearest(
     return space.assign(space.from_table(centroids), all_distances)
 
 
+def place_items(baskets: DataFrame, centroids: DataFrame) -> DataFrame:
+    """`entity, cluster, distance`: the nearest stored centroid for every item of a basket table."""
+    space = JoinedSpace.of_items(baskets)
+    return space.assign(space.from_table(centroids))
+
+
 def fit(
     space: Space, starts: Sequence[list], max_iter: int = MAX_PASSES, skip_missing: bool = False
 ) -> list[Clustering]:
@@ -132,7 +138,7 @@ def table_space(points: DataFrame, k: int, centroids: DataFrame | None = None) -
         return DenseSpace(points)
     if "features" in points.columns and (space := SetSpace.within_limit(points, k, centroids)):
         return space
-    return JoinedSpace(points)
+    return JoinedSpace.of_points(points)
 
 
 def _seeded_space(points: DataFrame, k: int) -> Space:

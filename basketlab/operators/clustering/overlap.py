@@ -5,18 +5,19 @@ one scan, however many passes and runs follow, so no vector or centroid is ever
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.values import element_type_of, type_of
+from basketlab.functions.values import type_of
 from basketlab.operators.baskets import distinct_items, latest_baskets, restrict_entities
 from basketlab.operators.clustering.binary import Clusters
-from basketlab.operators.clustering.centroids import member_totals
 from basketlab.operators.clustering.space import Pass, Space
-from basketlab.operators.mining.counting import WHOLE, BasketCounter
+from basketlab.operators.mining.blocks import unpack_blocks
+from basketlab.operators.mining.counting import BasketCounter
 from basketlab.scaling.limits import collect_rows, local_frame, max_model_cells
 
 # The members of each cluster, by label, as places among the sorted entities.
@@ -27,13 +28,10 @@ class OverlapSpace(Space[Membership]):
     """The given entities as vectors over the keys of `columns`, a basket table with unique keys."""
 
     def __init__(self, columns: DataFrame, entities: list):
-        self.columns, self.entities = columns, sorted(entities)
-        self.label_type = element_type_of(columns, "items")
-        self.place = {entity: place for place, entity in enumerate(self.entities)}
-        self.shared = np.zeros((len(entities), len(entities)), np.int64)
-        counted = BasketCounter(columns, reuse=False).pairs({WHOLE: self.entities}).toArrow()
-        a, b = ([self.place[x] for x in counted[side].to_pylist()] for side in ("item_a", "item_b"))
-        self.shared[a, b] = self.shared[b, a] = counted["freq"].to_numpy()
+        self.spark, self.entities = columns.sparkSession, sorted(entities)
+        self.counter = BasketCounter(columns, keyed=True)
+        self.label_type, self.feature_type = self.counter.item_type, type_of(columns, "key")
+        self.shared = self.counter.pair_matrix(self.entities)
 
     @classmethod
     def of_items(cls, baskets: DataFrame, candidates: DataFrame | None) -> "OverlapSpace | None":
@@ -57,8 +55,8 @@ class OverlapSpace(Space[Membership]):
         return ones[:, None] + ones - 2 * self.shared
 
     def start(self, seeds: Sequence) -> tuple[Membership, list]:
-        present = sorted(self.place.keys() & set(seeds))
-        return {seed: np.array([self.place[seed]]) for seed in present}, present
+        present = sorted(set(self.entities) & set(seeds))
+        return {seed: np.array([self.entities.index(seed)]) for seed in present}, present
 
     def step(
         self, runs: Sequence[tuple[Membership, Membership | None]]
@@ -71,19 +69,33 @@ class OverlapSpace(Space[Membership]):
             labels, (nearest, distances) = list(centroids), self._nearest(centroids)
             rows = list(zip(self.entities, (labels[place] for place in nearest), distances))
         schema = f"entity {self.label_type}, cluster {self.label_type}, distance double"
-        return local_frame(self.columns.sparkSession, rows, schema).coalesce(1)
+        return local_frame(self.spark, rows, schema).coalesce(1)
 
     def to_table(self, centroids: Membership) -> DataFrame:
-        members = {label: [self.entities[i] for i in places] for label, places in centroids.items()}
+        schema = f"cluster {self.label_type}, feature {self.feature_type}, total long, size long"
+        labels = pa.array(list(centroids))
+        sizes = np.array([len(places) for places in centroids.values()], np.int64)
+        members = pa.array([self.entities[at] for places in centroids.values() for at in places])
+        cluster_of = np.repeat(np.arange(len(labels)), sizes)
+
+        def count_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for (_, packed), keys in zip(unpack_blocks(batch), batch["keys"]):
+                    block = packed.only(members)
+                    owners = cluster_of[block.places_in(members)][block.codes]
+                    cells, totals = np.unique(block.rows * len(labels) + owners, return_counts=True)
+                    row, owner = np.divmod(cells, len(labels))
+                    columns = [labels.take(owner), keys.values.take(row), totals, sizes[owner]]
+                    if len(cells):
+                        yield pa.record_batch(columns, ["cluster", "feature", "total", "size"])
+
         all_zero = [
             (label, None, 0, len(places))
             for label, places in centroids.items()
             if not self.shared[places].any()
         ]
-        feature_type = type_of(self.columns, "key")
-        schema = f"cluster {self.label_type}, feature {feature_type}, total long, size long"
-        markers = local_frame(self.columns.sparkSession, all_zero, schema)
-        return member_totals(self.columns, members, self.label_type).union(markers)
+        totals = self.counter.blocks.mapInArrow(count_members, schema)
+        return totals.union(local_frame(self.spark, all_zero, schema))
 
     def _nearest(self, centroids: Membership) -> tuple[np.ndarray, np.ndarray]:
         dots = np.array([self.shared[places].sum(axis=0) for places in centroids.values()])

@@ -1,12 +1,19 @@
 """Reproducible choices of starting points."""
 
+from collections.abc import Iterator
+from functools import partial
 from random import Random
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import seeded_hash
 from basketlab.functions.values import constant, type_of
+from basketlab.operators.mining.blocks import pack_blocks, unpack_blocks
+from basketlab.scaling.batches import CachedBlocks, as_one_list
 from basketlab.scaling.limits import local_frame
 from basketlab.scaling.ordering import number_rows, top_ranked
 from basketlab.scaling.storage import materialize
@@ -44,9 +51,9 @@ def _sample_by_position(candidates: DataFrame, k: int, seed: int) -> DataFrame:
         numbered = listed.withColumnRenamed("pos", "place")
     else:
         numbered = number_rows(listed, "pos", "place")
-    places = Random(seed).sample(range(size), k)
-    draw = F.array_position(constant(places, "array<long>"), F.col("place")) - 1
-    return numbered.where(F.col("place").isin(places)).select(draw.cast("int").alias("draw"), "entity")
+    places = constant(Random(seed).sample(range(size), k), "array<long>")
+    draw = (F.array_position(places, F.col("place")) - 1).cast("int").alias("draw")
+    return numbered.select(draw, "entity").where(F.col("draw") >= 0)
 
 
 def farthest_first(points: DataFrame, k: int, seed: int) -> DataFrame:
@@ -55,18 +62,33 @@ def farthest_first(points: DataFrame, k: int, seed: int) -> DataFrame:
     The first is drawn by hash. Each later one is the point farthest from all drawn so far, the
     smallest of them on a tie. Drawing stops early once every point equals a drawn one.
     """
-    stored = materialize(points.select("entity", "features"))
-    latest = stored.orderBy(seeded_hash(seed, "entity"), "entity").head()
-    drawn, distances, gap = [], [], None
-    while latest is not None and gap != 0:
-        drawn.append((len(drawn), latest["entity"], gap))
-        if len(drawn) >= k:
-            break
-        features = constant(latest["features"], type_of(stored, "features"))
-        shared = F.size(F.array_intersect("features", features))
-        distances.append(F.size("features") + len(latest["features"]) - 2 * shared)
-        measured = stored.withColumn("gap", F.array_min(F.array(*distances)))
-        latest = measured.orderBy(F.desc("gap"), "entity").head()
-        gap = latest["gap"]
-    schema = f"draw int, entity {type_of(points, 'entity')}, distance long"
-    return local_frame(points.sparkSession, drawn, schema)
+    stored = materialize(points.select("entity", "features").toDF("key", "items"))
+    schema = f"key {type_of(stored, 'key')}, items {type_of(stored, 'items')}, gap long"
+    drawn = stored.withColumn("gap", F.lit(None)).orderBy(seeded_hash(seed, "key"), "key").take(1)
+    blocks = CachedBlocks(pack_blocks(stored.withColumn("group", F.lit(0))))
+    try:
+        while 0 < len(drawn) < k:
+            chosen = [pa.array(row["items"]) for row in drawn]
+            finalists = blocks.frame().mapInArrow(partial(_farthest_per_block, chosen), schema)
+            farthest = finalists.orderBy(F.desc("gap"), "key").head()
+            if farthest["gap"] == 0:
+                break
+            drawn.append(farthest)
+    finally:
+        blocks.release()
+    rows = [(draw, row["key"], row["gap"]) for draw, row in enumerate(drawn)]
+    columns = f"draw int, entity {type_of(stored, 'key')}, distance long"
+    return local_frame(points.sparkSession, rows, columns)
+
+
+def _farthest_per_block(
+    chosen: list[pa.Array], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for (_, block), keys in zip(unpack_blocks(batch), batch["keys"]):
+            apart = [len(features) - 2 * block.only(features).lengths() for features in chosen]
+            gaps = block.lengths() + np.min(apart, axis=0)
+            key = pc.min(keys.values.filter(gaps == gaps.max()))
+            row = keys.values.index(key).as_py()
+            items = as_one_list(block.items.take(block.codes[block.rows == row]))
+            yield pa.record_batch({"key": [key], "items": items, "gap": [gaps[row]]})

@@ -19,12 +19,11 @@ from basketlab.operators.clustering.binary import Clusters, sum_of_squares
 from basketlab.operators.clustering.space import Pass, TableSpace, label_rows
 from basketlab.operators.mining.blocks import Block
 from basketlab.scaling.batches import (
+    CachedBlocks,
     Slots,
     add_slots,
-    count_tasks,
     from_dense,
     ragged_range,
-    sum_over_batches,
     to_dense,
 )
 from basketlab.scaling.limits import collect_bounded, max_model_cells
@@ -97,8 +96,7 @@ class SetSpace(TableSpace[SetCentroids]):
     def __init__(self, points: DataFrame, features: pa.Array, hashes: np.ndarray):
         self.points, self.features, self.hashes = points, features, hashes
         self._hashed = points.withColumn("features", F.transform("features", _hash_of))
-        self._blocks: DataFrame | None = None
-        self._tasks = 0
+        self._blocks = CachedBlocks(_packed(self._hashed, hashes))
 
     @classmethod
     def within_limit(
@@ -182,8 +180,7 @@ class SetSpace(TableSpace[SetCentroids]):
                 for run, start in zip(runs, starts):
                     yield from _tally(block, *run, start)
 
-        blocks = self._cached_blocks()
-        slots, values = sum_over_batches(blocks, partials, self._tasks * most_slots)
+        slots, values = self._blocks.sum(partials, most_slots)
         cuts = np.searchsorted(slots, starts[1:])
         tallies = zip(np.split(slots, cuts), np.split(values, cuts))
         return [
@@ -192,28 +189,24 @@ class SetSpace(TableSpace[SetCentroids]):
         ]
 
     def close(self) -> None:
-        if self._blocks is not None:
-            self._blocks.unpersist()
-            self._blocks = None
+        self._blocks.release()
 
-    def _cached_blocks(self) -> DataFrame:
-        hashes, names = self.hashes, ["features", "lengths", "codes"]
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = PointBlock.of(batch["features"], hashes)
-                parts = block.features, block.lengths, block.codes
-                yield pa.record_batch([[part.astype(np.int32).tobytes()] for part in parts], names)
+def _hash_of(feature: Column) -> Column:
+    return F.when(feature.isNotNull(), F.xxhash64(feature))
 
-        if self._blocks is None:
-            schema = ", ".join(f"{name} binary" for name in names)
-            self._blocks = self._hashed.select("features").mapInArrow(pack, schema).persist()
-            self._tasks = count_tasks(self._blocks)
-        return self._blocks
 
+def _packed(hashed: DataFrame, hashes: np.ndarray) -> DataFrame:
+    """Each batch of points as the raw arrays of a `PointBlock`."""
+    names = ["features", "lengths", "codes"]
 
-def _hash_of(feature: Column) -> Column:
-    return F.when(feature.isNotNull(), F.xxhash64(feature))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = PointBlock.of(batch["features"], hashes)
+            parts = block.features, block.lengths, block.codes
+            yield pa.record_batch([[part.astype(np.int32).tobytes()] for part in parts], names)
+
+    return hashed.select("features").mapInArrow(pack, ", ".join(f"{n} binary" for n in names))
 
 
 def _tally(

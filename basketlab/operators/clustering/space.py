@@ -70,6 +70,17 @@ class TableSpace[Centroids](Space[Centroids]):
         """The nearest centroids, on request with the `distances` to all of them in label order."""
 
 
+def clear_winners(scores: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row with the lowest score in each column, and the columns where that is undecided.
+
+    A column is undecided, and its row meaningless, if another score lies within its `margin`.
+    """
+    contenders = ~(scores > scores.min(axis=0) + margin)
+    rows = np.arange(len(scores), dtype=np.int16)[:, None]
+    winners = (contenders * rows).max(axis=0).astype(np.intp)
+    return winners, np.flatnonzero(contenders.sum(axis=0, dtype=np.int16) > 1)
+
+
 def label_rows(
     points: DataFrame,
     inputs: list[str],

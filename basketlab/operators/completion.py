@@ -9,14 +9,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.values import type_of
 from basketlab.operators.clustering.dense import as_matrix
 from basketlab.operators.mining.blocks import Block
-from basketlab.operators.mining.counting import WHOLE, BasketCounter
+from basketlab.operators.mining.counting import BasketCounter
 from basketlab.scaling.limits import collect_bounded, local_frame, max_model_cells
 
 RIDGE = 50.0
@@ -31,14 +30,11 @@ def train_completion(baskets: DataFrame, ridge: float = RIDGE) -> DataFrame:
     counter = BasketCounter(baskets)
     room = math.isqrt(max_model_cells(counter.spark))
     commonest = counter.items().orderBy(F.desc("freq"), "item").limit(room)
-    place = {row["item"]: number for number, row in enumerate(commonest.collect())}
-    counted = counter.pairs({WHOLE: list(place)}).toArrow()
-    a, b = ([place[item] for item in counted[side].to_pylist()] for side in ("item_a", "item_b"))
-    shared = np.zeros((len(place), len(place)))
-    shared[a, b] = shared[b, a] = counted["freq"].to_numpy()
-    inverse = np.linalg.inv(shared + ridge * np.eye(len(place)))
-    weights = np.eye(len(place)) - inverse / inverse.diagonal()
-    rows = [(number, item, weights[number]) for item, number in place.items()]
+    items = [row["item"] for row in commonest.collect()]
+    identity = np.eye(len(items))
+    inverse = np.linalg.inv(counter.pair_matrix(items) + ridge * identity)
+    weights = identity - inverse / inverse.diagonal()
+    rows = list(zip(range(len(items)), items, weights))
     schema = f"place int, item {counter.item_type}, weights array<double>"
     return local_frame(counter.spark, rows, schema).coalesce(1)
 
@@ -66,9 +62,7 @@ def complete_baskets(baskets: DataFrame, model: DataFrame, n: int) -> DataFrame:
 
 
 def _best_missing(block: Block, vocabulary: pa.Array, weights: np.ndarray, n: int) -> pa.Array:
-    known = block.only(vocabulary)
-    held = np.zeros((block.size, len(vocabulary)), bool)
-    held[known.rows, pc.index_in(known.items, vocabulary).to_numpy()[known.codes]] = True
+    held = block.to_matrix(vocabulary)
     # Whole-number weights add up exactly in any order, so equal baskets get equal scores.
     scores = np.where(held, -np.inf, held @ np.rint(weights * 2**30))
     best = np.argsort(-scores, axis=1, kind="stable")[:, :n]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from basketlab.functions.values import type_of
-from basketlab.scaling.batches import ragged_range
+from basketlab.scaling.batches import as_one_list, ragged_range
 
 BASKETS_PER_BLOCK = 16_384
 ITEMSETS_PER_CHUNK = 256
@@ -48,13 +48,24 @@ class Block:
         """The number of items in each basket."""
         return np.bincount(self.rows, minlength=self.size)
 
+    def places_in(self, others: pa.Array) -> np.ndarray:
+        """Where each of the block's items stands among the others, or -1."""
+        return pc.index_in(self.items, others.cast(self.items.type)).fill_null(-1).to_numpy()
+
     def only(self, wanted: pa.Array) -> "Block":
         """The same baskets without the items that are not wanted."""
-        keep = pc.is_in(self.items, wanted.cast(self.items.type)).to_numpy(zero_copy_only=False)
+        keep = self.places_in(wanted) >= 0
         entries = keep[self.codes]
         codes = (keep.cumsum() - 1)[self.codes[entries]]
         return Block(self.size, self.items.filter(keep), self.rows[entries], codes)
 
+    def to_matrix(self, columns: pa.Array) -> np.ndarray:
+        """Whether each basket holds each of the given items."""
+        place = self.places_in(columns)[self.codes]
+        matrix = np.zeros((self.size, len(columns)), bool)
+        matrix[self.rows[place >= 0], place[place >= 0]] = True
+        return matrix
+
     def pair_counts(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Partial counts `a, b, baskets` for the codes `a <= b` that occur together."""
         width = len(self.items)
@@ -115,7 +126,8 @@ def encode_itemsets(itemsets: Sequence[Sequence], vocabulary: Sequence) -> list[
 def pack_blocks(baskets: DataFrame) -> DataFrame:
     """One row per block for baskets `group, items`. Neighbouring baskets of a group share a block.
 
-    `items` and `counts` are the block's item counts in the open, for Spark to add up.
+    `items` and `counts` are the block's item counts in the open, for Spark to add up. A column
+    `key` comes along as the array `keys`.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,23 +142,24 @@ def pack_blocks(baskets: DataFrame) -> DataFrame:
         f"group {type_of(baskets, 'group')}, size long, items {type_of(baskets, 'items')}, "
         "counts array<long>, lengths binary, codes binary"
     )
-    return baskets.select("group", "items").mapInArrow(pack, schema)
+    if "key" in baskets.columns:
+        schema += f", keys array<{type_of(baskets, 'key')}>"
+    return baskets.mapInArrow(pack, schema)
 
 
 def _stored(baskets: pa.RecordBatch) -> pa.RecordBatch:
     block = Block.of(baskets["items"])
-    width = len(block.items)
-    counts = np.bincount(block.codes, minlength=width)
-    return pa.record_batch(
-        {
-            "group": baskets["group"][:1],
-            "size": [block.size],
-            "items": pa.ListArray.from_arrays([0, width], block.items),
-            "counts": pa.ListArray.from_arrays([0, width], counts),
-            "lengths": [block.lengths().astype(np.int32).tobytes()],
-            "codes": [block.codes.tobytes()],
-        }
-    )
+    columns = {
+        "group": baskets["group"][:1],
+        "size": [block.size],
+        "items": as_one_list(block.items),
+        "counts": as_one_list(np.bincount(block.codes, minlength=len(block.items))),
+        "lengths": [block.lengths().astype(np.int32).tobytes()],
+        "codes": [block.codes.tobytes()],
+    }
+    if "key" in baskets.column_names:
+        columns["keys"] = as_one_list(baskets["key"])
+    return pa.record_batch(columns)
 
 
 def unpack_blocks(batch: pa.RecordBatch) -> Iterator[tuple[Any, Block]]:

@@ -1,7 +1,6 @@
 """Counting items, pairs and given itemsets: tasks count their blocks and Spark adds them up."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import accumulate
 from typing import Any
@@ -11,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.items import sorted_set
+from basketlab.functions.items import item_set
 from basketlab.functions.values import element_type_of, type_of
 from basketlab.operators.mining.blocks import Bitmaps, encode_itemsets, pack_blocks, unpack_blocks
 from basketlab.scaling.batches import Slots, count_tasks, from_dense, sum_over_batches, to_dense
@@ -30,19 +29,24 @@ class BasketCounter:
     """Answers count questions about baskets, per group. Baskets with a null group are left out.
 
     The packed baskets are stored, so the input is read once however much is asked. Pass
-    `reuse=False` for a single question.
+    `reuse=False` for a single question, and `keyed=True` to keep each basket's `key` in its block.
     """
 
-    def __init__(self, baskets: DataFrame, group: str | None = None, reuse: bool = True):
+    def __init__(
+        self,
+        baskets: DataFrame,
+        group: str | None = None,
+        *,
+        reuse: bool = True,
+        keyed: bool = False,
+    ):
         self.spark = baskets.sparkSession
-        if group is None:
-            self.baskets = runs = baskets.select(F.lit(WHOLE).alias("group"), "items")
-        else:
-            grouped = baskets.select(F.col(group).alias("group"), "items")
-            self.baskets = grouped.where(F.col("group").isNotNull())
-            runs = self.baskets.sortWithinPartitions("group")
+        grouping = (F.lit(WHOLE) if group is None else F.col(group)).alias("group")
+        content = ["items", "key"] if keyed else ["items"]
+        self.baskets = baskets.select(grouping, *content).dropna(subset="group")
         self.group_type = type_of(self.baskets, "group")
         self.item_type = element_type_of(self.baskets, "items")
+        runs = self.baskets if group is None else self.baskets.sortWithinPartitions("group")
         self.blocks = materialize(pack_blocks(runs)) if reuse else pack_blocks(runs)
         self._tasks = count_tasks(self.blocks) if reuse else None
 
@@ -95,6 +99,20 @@ class BasketCounter:
         partial = self.blocks.mapInArrow(count, schema)
         return partial.groupBy("group", *pair).agg(F.sum("freq").alias("freq"))
 
+    def pair_matrix(self, items: Sequence) -> np.ndarray:
+        """How many baskets of any group hold each two of the items, whose number is checked."""
+        wanted, width = pa.array(items), len(items)
+
+        def partials(batch: pa.RecordBatch) -> Iterator[Slots]:
+            for _, packed in unpack_blocks(batch):
+                block = packed.only(wanted)
+                place = block.places_in(wanted)
+                for a, b, counts in block.pair_counts():
+                    yield place[a].astype(np.int64) * width + place[b], counts
+
+        one_way = self._sum(partials, width * width).reshape(width, width)
+        return one_way + one_way.T - np.diag(one_way.diagonal())
+
     def count(self, candidates: Mapping[Any, Sequence[Itemset]]) -> Counts:
         """Count each group's candidates, which must be of checked size, in one scan."""
         *starts, slots = accumulate(map(len, candidates.values()), initial=0)
@@ -112,13 +130,14 @@ class BasketCounter:
                     hits = [np.bitwise_count(bitmaps.covers(chunk)).sum(axis=1) for chunk in chunks]
                     yield from_dense(np.concatenate(hits), start)
 
-        counts: Counts = defaultdict(dict)
-        if slots:
-            most_rows = None if self._tasks is None else self._tasks * slots
-            totals = to_dense(sum_over_batches(self.blocks, partials, most_rows), slots)
-            for (group, itemsets), start in zip(candidates.items(), starts):
-                counts[group] = dict(zip(itemsets, map(int, totals[start:])))
-        return counts
+        totals = iter(self._sum(partials, slots).tolist())
+        return {group: dict(zip(itemsets, totals)) for group, itemsets in candidates.items()}
+
+    def _sum(self, partials: Callable[[pa.RecordBatch], Iterator[Slots]], slots: int) -> np.ndarray:
+        if slots == 0:
+            return np.zeros(0, np.int64)
+        most_rows = None if self._tasks is None else self._tasks * slots
+        return to_dense(sum_over_batches(self.blocks, partials, most_rows), slots).astype(np.int64)
 
 
 def itemset_support(baskets: DataFrame | BasketCounter, itemsets: DataFrame) -> DataFrame:
@@ -128,7 +147,7 @@ def itemset_support(baskets: DataFrame | BasketCounter, itemsets: DataFrame) ->
     to send to the tasks is joined to the baskets instead.
     """
     counter = baskets if isinstance(baskets, BasketCounter) else BasketCounter(baskets, reuse=False)
-    asked = itemsets.withColumn("items", sorted_set("items"))
+    asked = itemsets.withColumn("items", F.sort_array(item_set("items")))
     distinct = asked.select("items").distinct()
     rows = collect_rows(distinct)
     if rows is None:
@@ -154,7 +173,7 @@ def containment_join(baskets: DataFrame, subsets: DataFrame, column: str) -> Dat
     A set only meets the baskets that have its rarest item. Neither side has to be small.
     """
     numbered = materialize(baskets.withColumn("_basket", F.monotonically_increasing_id()))
-    entries = numbered.withColumn("_anchor", F.explode(sorted_set("items")))
+    entries = numbered.withColumn("_anchor", F.explode(item_set("items")))
     rarity = entries.groupBy("_anchor").agg(F.count("*").alias("_baskets"))
     members = subsets.select(column).distinct().withColumn("_anchor", F.explode(column))
     anchors = (

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.items import LONGEST_ARRAY, joined, sorted_set
+from basketlab.functions.items import LONGEST_ARRAY, item_set, joined
 from basketlab.operators.mining.counting import WHOLE, BasketCounter, Counts, Itemset
 from basketlab.scaling.joins import lookup_join
 from basketlab.scaling.limits import collect_rows, local_frame, max_local_rows
@@ -177,7 +177,7 @@ def _mine_by_joining(counter: BasketCounter, threshold: Threshold, max_size: flo
         "group",
         F.monotonically_increasing_id().alias("basket"),
         F.array().cast(f"array<{counter.item_type}>").alias("prefix"),
-        sorted_set("items").alias("rest"),
+        item_set("items").alias("rest"),
     )
     levels = []
     while True:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.items import sorted_set
+from basketlab.functions.items import item_set
 from basketlab.functions.values import exact_product
 from basketlab.operators.mining.counting import WHOLE, BasketCounter
 from basketlab.operators.mining.itemsets import Threshold
@@ -95,7 +95,7 @@ def top_companions(baskets: DataFrame, n: int) -> DataFrame:
 
     Every item takes part, however rare, but a companion must share at least two baskets.
     """
-    sets = baskets.select(F.monotonically_increasing_id(), sorted_set("items")).toDF("id", "items")
+    sets = baskets.select(F.monotonically_increasing_id(), item_set("items")).toDF("id", "items")
     stored = materialize(sets)
     pairs = both_ways(repeated_pairs(stored)).toDF("item", "companion", "freq")
     totals = stored.select(F.explode("items").alias("item")).groupBy("item").count()

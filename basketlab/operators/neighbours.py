@@ -5,7 +5,7 @@ announces its deletions, and sums over equal deletions give the counts. A set is
 128-bit XOR of its features' hashes, which makes a deletion one more XOR.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.scaling.joins import salted_join
@@ -13,6 +13,7 @@ from basketlab.scaling.limits import max_local_rows
 from basketlab.scaling.storage import materialize
 
 SET = ["high", "low"]
+SUBSET = ["sub_high", "sub_low"]
 FILTER_BITS_PER_SET = 256
 
 
@@ -28,18 +29,18 @@ def neighbour_counts(points: DataFrame) -> DataFrame:
         )
     )
     weights = sets.select(*SET, "weight")
-    subsets = weights.toDF("sub_high", "sub_low", "sub_weight")
+    subsets = weights.toDF(*SUBSET, "sub_weight")
 
     positions = sets.select("*", F.posexplode("highs").alias("first", "_"))
-    less_one = _deleting(positions, "first")
-    parents = less_one.groupBy("sub_high", "sub_low").agg(F.sum("weight").alias("above"))
-    near = less_one.join(parents, ["sub_high", "sub_low"]).join(
-        subsets, ["sub_high", "sub_low"], "left"
-    )
+    # A subset meets itself and at most one larger set per feature.
+    meeting = Window.partitionBy(*SUBSET)
+    totals = {"above": F.sum("weight").over(meeting), "sub_weight": F.sum("sub_weight").over(meeting)}
+    less_one = _deleting(positions, "first").unionByName(subsets, allowMissingColumns=True)
+    near = less_one.withColumns(totals).dropna(subset="weight")
 
     earlier = F.explode(F.sequence(F.lit(0), F.col("first") - 1)).alias("second")
     less_two = _deleting(positions.where("first > 0").select("*", earlier), "first", "second")
-    far = _possibly_present(less_two, sets).join(subsets, ["sub_high", "sub_low"])
+    far = _possibly_present(less_two, sets).join(subsets, SUBSET)
 
     zero = F.lit(0).cast("long")
     swapped = F.col("above") - F.col("weight")

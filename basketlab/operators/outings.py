@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlab.functions.values import epoch_micros
+from basketlab.functions.values import time_slot
 
 SLOT_SCHEMA = (
     "observer long, slot long, started_at timestamp_ntz, ended_at timestamp_ntz, "
@@ -20,10 +20,9 @@ SLOT_SCHEMA = (
 
 def time_slots(records: DataFrame, pause: timedelta) -> DataFrame:
     """Sum records `observer, time, item` per slot. Those without observer or time are left out."""
-    micros, length = epoch_micros("time"), _micros(pause)
     spans = records.dropna(subset=["observer", "time"]).select(
         "observer",
-        (micros - F.pmod(micros, length)).alias("slot"),
+        time_slot("time", pause).alias("slot"),
         F.col("time").alias("started_at"),
         F.col("time").alias("ended_at"),
         F.lit(1).alias("records"),
@@ -43,8 +42,8 @@ def outing_baskets(slots: DataFrame, pause: timedelta) -> DataFrame:
     Only the slots' times pass through the per-observer window. Their items are joined afterwards.
     """
     in_order = Window.partitionBy("observer").orderBy("slot")
-    waited = epoch_micros("started_at") - F.lag(epoch_micros("ended_at")).over(in_order)
-    sets_out = F.coalesce(waited > _micros(pause), F.lit(True)).cast("long")
+    waited = F.col("started_at") - F.lag("ended_at").over(in_order)
+    sets_out = F.coalesce(waited > F.lit(pause), F.lit(True)).cast("long")
     outings = slots.select("observer", "slot", sets_out.alias("sets_out")).select(
         "observer", "slot", F.sum("sets_out").over(in_order).alias("outing")
     )
@@ -52,10 +51,6 @@ def outing_baskets(slots: DataFrame, pause: timedelta) -> DataFrame:
     return _sum_spans(placed, "outing").drop("outing")
 
 
-def _micros(pause: timedelta) -> int:
-    return pause // timedelta(microseconds=1)
-
-
 def _one_item_per_row(slots: DataFrame) -> DataFrame:
     entries = slots.select("*", F.posexplode_outer("items").alias("place", "item"))
     return entries.withColumn("records", F.when(F.col("place") > 0, 0).otherwise(F.col("records")))

@@ -4,18 +4,25 @@ Repeated keys share one coordinate, at their first line's place and with their l
 An item found only on superseded lines is therefore an entity whose vector is all zero.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.items import sorted_set
-from basketlab.functions.values import constant, type_of
+from basketlab.functions.items import item_set
+from basketlab.functions.values import element_type_of, type_of
 from basketlab.operators.baskets import distinct_items, latest_baskets, restrict_entities
+from basketlab.operators.mining.blocks import Block
+from basketlab.scaling.batches import matrix_to_lists
 from basketlab.scaling.joins import salted_join
-from basketlab.scaling.limits import require_rows
+from basketlab.scaling.limits import collect_bounded
 from basketlab.scaling.ordering import number_rows
 from basketlab.scaling.storage import materialize
 
 BLOCK_WIDTH = 4096
+CELLS_PER_BATCH = 100_000
 # Storing zeros multiplies the number of keys by the number of entities. Beyond this many entities
 # only the sparse form makes sense.
 MAX_DENSE_ENTITIES = 100_000
@@ -30,7 +37,7 @@ def incidence(baskets: DataFrame, as_map: bool = False) -> DataFrame:
         return presence_maps(baskets)
     latest = materialize(latest_baskets(baskets).select("key", "items"))
     ones = latest.select(
-        F.explode(sorted_set("items")).alias("entity"), F.col("key").alias("feature")
+        F.explode(item_set("items")).alias("entity"), F.col("key").alias("feature")
     )
     zero_vectors = distinct_items(baskets).join(distinct_items(latest), "entity", "left_anti")
     return ones.unionByName(zero_vectors, allowMissingColumns=True)
@@ -39,7 +46,7 @@ def incidence(baskets: DataFrame, as_map: bool = False) -> DataFrame:
 def key_vectors(baskets: DataFrame) -> DataFrame:
     """`entity, features`: the untransposed view, with each key as a vector over the items."""
     latest = latest_baskets(baskets)
-    return latest.select(F.col("key").alias("entity"), sorted_set("items").alias("features"))
+    return latest.select(F.col("key").alias("entity"), item_set("items").alias("features"))
 
 
 def contains_item(baskets: DataFrame, probes: DataFrame) -> DataFrame:
@@ -65,8 +72,8 @@ def presence_maps(
     baskets: DataFrame, candidates: DataFrame | None = None, width: int = BLOCK_WIDTH
 ) -> DataFrame:
     """`entity, block, presence`: maps from every key to 0 or 1, in blocks of `width` keys."""
-    cells = _entity_blocks(baskets, number_keys(baskets), candidates, width)
-    return cells.select("entity", "block", F.map_from_arrays("keys", _bits("int")).alias("presence"))
+    field = f"presence map<{type_of(baskets, 'key')}, int>"
+    return _with_zeros(number_keys(baskets), _entities(baskets, candidates), width, field, _as_maps)
 
 
 def dense_vectors(
@@ -80,33 +87,53 @@ def dense_vectors(
     A caller that also wants the numbering passes the result of `number_keys` as `coordinates`.
     """
     coordinates = number_keys(baskets) if coordinates is None else coordinates
-    cells = _entity_blocks(baskets, coordinates, candidates, width)
-    return cells.select("entity", "block", _bits("double").alias("vector"))
+    field = "vector array<double>"
+    return _with_zeros(coordinates, _entities(baskets, candidates), width, field, _as_vectors)
 
 
-def _entity_blocks(
-    baskets: DataFrame, coordinates: DataFrame, candidates: DataFrame | None, width: int
-) -> DataFrame:
-    """`entity, block` with the block's `keys` and `baskets` in order, for every entity."""
+def _entities(baskets: DataFrame, candidates: DataFrame | None) -> pa.Array:
     entities = distinct_items(baskets)
     if candidates is not None:
         entities = restrict_entities(entities, candidates)
-    rows = require_rows(entities, MAX_DENSE_ENTITIES, "entities with stored zeros")
-    names = constant([name for (name,) in rows], type_of(baskets, "items"))
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = F.sort_array(F.collect_list(F.struct("coordinate", "key", "items")))
+    table = collect_bounded(entities, MAX_DENSE_ENTITIES)
+    if table is None:
+        raise ValueError(f"zeros are stored for at most {MAX_DENSE_ENTITIES} entities")
+    return table["entity"].combine_chunks()
+
+
+def _with_zeros(
+    coordinates: DataFrame,
+    entities: pa.Array,
+    width: int,
+    field: str,
+    encode: Callable[[np.ndarray, pa.Array], pa.Array],
+) -> DataFrame:
+    """`entity, block` and a `field` that `encode` makes of the block's bits and keys."""
+    names = ["entity", "block", field.split()[0]]
+    step = CELLS_PER_BATCH // width + 1
+
+    def transpose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(list(batches)).sort_by("coordinate")
+        block = Block.of(rows["items"])
+        for start in range(0, len(entities), step):
+            some = entities[start : start + step]
+            values = encode(block.to_matrix(some).T, rows["key"])
+            yield pa.record_batch([some, pa.repeat(rows["block"][0], len(some)), values], names)
+
+    tasks = int(coordinates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         coordinates.withColumn("block", F.floor(F.col("coordinate") / width))
         # A fixed task count, because the rows grow many times over after this shuffle.
         .repartition(tasks, "block")
         .groupBy("block")
-        .agg(in_order["key"].alias("keys"), in_order["items"].alias("baskets"))
-        .withColumn("entity", F.explode(names))
+        .applyInArrow(transpose, f"entity {element_type_of(coordinates, 'items')}, block long, {field}")
     )
 
 
-def _bits(data_type: str) -> Column:
-    def bit(items: Column) -> Column:
-        return F.coalesce(F.array_contains(items, F.col("entity")), F.lit(False)).cast(data_type)
+def _as_vectors(bits: np.ndarray, _: pa.Array) -> pa.Array:
+    return matrix_to_lists(bits.astype(np.float64))
+
 
-    return F.transform("baskets", bit)
+def _as_maps(bits: np.ndarray, keys: pa.Array) -> pa.Array:
+    values = matrix_to_lists(bits.astype(np.int32))
+    return pa.MapArray.from_arrays(values.offsets, pa.concat_arrays([keys] * len(bits)), values.values)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.items import joined
 from basketlab.functions.report import report_line
-from basketlab.functions.values import epoch_micros
 from basketlab.jobs.reports import head_report, load_basket_table
 from basketlab.operators.baskets import item_tallies, line_problems, restrict_items
 from basketlab.operators.revisions import (
@@ -115,7 +114,7 @@ def basket_revision_merge(
     feed = read_table(spark, data_dir, "plant_revisions")
     revisions = flora.as_revisions(feed)
     write_table(revisions.where(~is_valid_revision()).toDF(*feed.columns), f"{output}/quarantine")
-    batches = split_in_order(revisions, epoch_micros("received_at"), REVISION_BATCHES)
+    batches = split_in_order(revisions, "received_at", REVISION_BATCHES)
     for number, batch in enumerate(batches, start=1):
         table.apply(number, latest_versions(revised_versions(batch)))
     merged = live_baskets(table.compact()).select("key", joined("items"), "revision_id")

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from basketlab.jobs.states import draw_states, final_classes, first_classes
 from basketlab.operators.baskets import latest_baskets, relabel_items
-from basketlab.operators.clustering.kmeans import assign_nearest, item_kmeans
+from basketlab.operators.clustering.kmeans import item_kmeans, place_items
 from basketlab.operators.clustering.linkage import merge_tree
 from basketlab.operators.clustering.lloyd import Clustering
 from basketlab.operators.clustering.quality import signature_features
 from basketlab.operators.mining.rules import association_rules
-from basketlab.operators.vectors import incidence
 from basketlab.plans.settings import (
     CLUSTERS,
     CONFIDENCE,
@@ -77,7 +76,7 @@ def state_cluster_placement(
     """Every state, listed or not, placed in the nearest region of a stored model."""
     output = output or new_folder(spark, "placement")
     model = write_table(_regions(spark, data_dir, COARSE_CLUSTERS).centroids, f"{output}/centroids")
-    placed = assign_nearest(incidence(flora.checklist(spark, data_dir)), model)
+    placed = place_items(flora.checklist(spark, data_dir), model)
     return placed.join(flora.listed_states(spark, data_dir), "entity", "left").select(
         F.col("entity").alias("state"), F.isnotnull("pos").alias("listed"), "cluster", "distance"
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import joined
-from basketlab.functions.values import epoch_micros
 from basketlab.operators.clustering.kmeans import assign_nearest
 from basketlab.operators.mining.itemsets import Threshold
 from basketlab.plans.models import earlier_clustering, state_rules
@@ -31,7 +30,7 @@ def stream_state_support(
     """Each state's number and share of baskets, kept current as checklist files arrive."""
     job = ItemSupport(spark, output or new_folder(spark, "support"))
     lines = read_table(spark, data_dir, "plant_lines").withColumnRenamed("line", "value")
-    return job.replay(lines, F.col("line_pos")).withColumnRenamed("item", "state")
+    return job.replay(lines, "line_pos").withColumnRenamed("item", "state")
 
 
 def stream_frequent_itemsets(
@@ -111,4 +110,4 @@ def stream_online_kmeans(
 
 
 def _replay(job: StreamJob, data_dir: str, table: str, arrival: str = "received_at") -> DataFrame:
-    return job.replay(read_table(job.spark, data_dir, table), epoch_micros(arrival))
+    return job.replay(read_table(job.spark, data_dir, table), arrival)

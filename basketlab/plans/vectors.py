@@ -80,20 +80,20 @@ def plant_range_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sightings_outside_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plants sighted in a state where the checklist does not record them."""
-    sighted = (
-        flora.named_sightings(read_table(spark, data_dir, "sightings"))
-        .select("sighting_id", "plant", "state", "observer_id")
-        .distinct()
-        .groupBy(F.col("plant").alias("key"), F.col("state").alias("item"))
-        .agg(F.count("*").alias("sighting_count"), F.count_distinct("observer_id").alias("observers"))
+    sightings = flora.named_sightings(read_table(spark, data_dir, "sightings"))
+    probes = sightings.select(
+        "sighting_id", "observer_id", F.col("plant").alias("key"), F.col("state").alias("item")
     )
-    unlisted = contains_item(flora.checklist(spark, data_dir), sighted).where(~F.col("present"))
-    return unlisted.select(
-        F.col("key").alias("plant"),
-        F.col("item").alias("state"),
-        F.when(F.col("known"), "outside_range").otherwise("unknown_plant").alias("reason"),
-        "sighting_count",
-        "observers",
+    reason = F.when(F.col("known"), "outside_range").otherwise("unknown_plant")
+    return (
+        contains_item(flora.checklist(spark, data_dir), probes)
+        .where(~F.col("present"))
+        .distinct()
+        .groupBy(F.col("key").alias("plant"), F.col("item").alias("state"), reason.alias("reason"))
+        .agg(
+            F.count("*").alias("sighting_count"),
+            F.count_distinct("observer_id").alias("observers"),
+        )
     )
 
 

@@ -13,6 +13,7 @@ from basketlab.scaling.limits import max_model_cells
 Slots = tuple[np.ndarray, np.ndarray]
 
 PENDING_SLOTS = 2_000_000
+BLOCKS_PER_TASK = 2
 
 
 def add_slots(vectors: Iterable[Slots]) -> Slots:
@@ -68,6 +69,38 @@ def sum_over_batches(
     return add_slots([(table["slot"].to_numpy(), table["value"].to_numpy())])
 
 
+class CachedBlocks:
+    """Rows that each pack many points, cached from the first pass over them until `release`.
+
+    The cache keeps its lineage, so a lost executor only costs packing its share again.
+    """
+
+    def __init__(self, blocks: DataFrame):
+        self._source, self._cached, self._tasks = blocks, [], 0
+
+    def frame(self) -> DataFrame:
+        """The cached blocks, dealt out anew if a small input would leave cores idle."""
+        if not self._cached:
+            self._cached, self._tasks = [self._source.persist()], count_tasks(self._source)
+            cores = self._source.sparkSession.sparkContext.defaultParallelism
+            if self._tasks < cores:
+                worthwhile = min(cores, self._source.count() // BLOCKS_PER_TASK)
+                if worthwhile > self._tasks:
+                    self._cached.append(self._source.repartition(worthwhile).persist())
+                    self._tasks = worthwhile
+        return self._cached[-1]
+
+    def sum(self, partials: Callable[[pa.RecordBatch], Iterable[Slots]], slots: int) -> Slots:
+        """One pass of `sum_over_batches`, for vectors of at most `slots` slots."""
+        blocks = self.frame()
+        return sum_over_batches(blocks, partials, self._tasks * slots)
+
+    def release(self) -> None:
+        """Free the cache."""
+        while self._cached:
+            self._cached.pop().unpersist()
+
+
 def count_tasks(frame: DataFrame) -> int:
     """How many tasks scan a stored or cached frame."""
     return frame.rdd.getNumPartitions()
@@ -82,3 +115,8 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     """An Arrow list per row of a matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def as_one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    """A column whose only row is the list of the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)

@@ -21,8 +21,8 @@ def salted_join(
 
     One pass over the keys, with a summary of fixed size, finds those that would overfill a
     shuffle partition. Only their rows of `table` are replicated. The salt is a hash of the fact
-    row, so a task that runs again sends every row to the same place. `how` must not keep
-    unmatched rows of `table`.
+    row and its partition, so even copies spread out, yet a task that runs again sends every row to
+    the same place. `facts` is read twice. `how` must not keep unmatched rows of `table`.
     """
     splits = _hot_key_splits(facts, keys)
     if not splits:
@@ -32,7 +32,8 @@ def salted_join(
         constant(list(splits), "array<long>"), constant(list(splits.values()), "array<long>")
     )
     ways = F.coalesce(F.try_element_at(split_of, fingerprint), F.lit(1))
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), ways))
+    origin = F.xxhash64(*facts.columns, F.spark_partition_id())
+    salted = facts.withColumn("_salt", F.when(ways > 1, F.pmod(origin, ways)).otherwise(0))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 

@@ -15,7 +15,7 @@ MAX_LOCAL_ROWS = "spark.basketlab.maxLocalRows"
 MAX_MODEL_CELLS = "spark.basketlab.maxModelCells"
 
 MAX_LOCAL_BYTES = 256 * 2**20
-MAX_LITERALS = 5_000
+MAX_LITERALS = 500
 
 
 def max_local_rows(spark: SparkSession) -> int:

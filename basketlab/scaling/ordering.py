@@ -1,6 +1,6 @@
 """Ranks and row numbers that never send a whole table through one task."""
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,14 +26,14 @@ def top_per_group(frame: DataFrame, group: str, n: int, *order: Column | str) ->
     return frame.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def split_in_order(frame: DataFrame, order: Column, parts: int) -> list[DataFrame]:
-    """All rows in `parts` pieces of about equal size, by the number `order` with nulls first."""
+def split_in_order(frame: DataFrame, order: str, parts: int) -> list[DataFrame]:
+    """All rows in `parts` pieces of about equal size, by a number or time column, nulls first."""
     shares = [part / parts for part in range(parts)]
-    (starts,) = frame.agg(F.percentile_approx(order, shares, 100)).first()
-    piece = F.lit(0)
-    for start in (starts or [])[1:]:
-        piece += F.when(order > start, 1).otherwise(0)
-    return [frame.where(piece == part) for part in range(parts)]
+    (starts,) = frame.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()
+    value = F.col(order)
+    cuts = [F.lit(start).cast(frame.schema[order].dataType) for start in (starts or [None] * parts)]
+    reached = [F.lit(True), *(value.isNotNull() & (value > cut) for cut in cuts[1:]), F.lit(False)]
+    return [frame.where(start & ~end) for start, end in pairwise(reached)]
 
 
 def number_rows(frame: DataFrame, order: str, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlab.scaling.limits import session_settings
@@ -77,10 +77,10 @@ class StreamJob(ABC):
         with session_settings(self.spark, STATE_SETTINGS | by_storage):
             return writer.start()
 
-    def replay(self, table: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> DataFrame:
+    def replay(self, table: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
         """Backfill a new job from a stored table, and return the result.
 
-        The rows reach the job's own inbox in deliveries of about equal size, ordered by the number
+        The rows reach the job's own inbox in deliveries of about equal size, ordered by the column
         `arrival`. The job stops after each delivery and resumes from its checkpoint for the next.
         """
         cores = self.spark.sparkContext.defaultParallelism

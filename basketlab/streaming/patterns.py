@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import name_set
-from basketlab.functions.values import epoch_micros, month_label, month_number
+from basketlab.functions.values import month_label, month_number
 from basketlab.operators.baskets import item_tallies, support_from_tallies
 from basketlab.operators.mining.counting import BasketCounter
 from basketlab.operators.mining.itemsets import Threshold, mine
@@ -95,8 +95,8 @@ class MonthlyPairs(StreamJob):
         return stream.dropDuplicates(["survey_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        delay = epoch_micros("received_at") - epoch_micros("surveyed_at")
-        in_time = F.coalesce(delay <= self.lateness // timedelta(microseconds=1), F.lit(False))
+        delay = F.col("received_at") - F.col("surveyed_at")
+        in_time = F.coalesce(delay <= F.lit(self.lateness), F.lit(False))
         basket = month_label("surveyed_at").alias("month"), name_set("plants").alias("items")
         batch.persist()
         try:

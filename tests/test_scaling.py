@@ -73,7 +73,7 @@ def test_a_matrix_report_needs_no_cross_join(spark, capsys):
 
 
 def test_splitting_in_order_keeps_every_row_once(skewed):
-    parts = split_in_order(skewed, F.col("key"), 4)
+    parts = split_in_order(skewed, "key", 4)
     assert sum(part.count() for part in parts) == 90_000
 
 

@@ -71,7 +71,7 @@ def test_restricting_and_relabelling_items(spark, revised, either_size):
     assert_rows(restrict_entities(incidence(revised), labels), [("a", "p"), ("c", None)])
     kept = [(0, "q", ["a", "c"]), (1, "p", ["a", "a"]), (2, "q", [])]
     assert_rows(restrict_items(revised, labels), kept)
-    assert_rows(relabel_items(revised, labels), [(0, [1]), (1, [1]), (2, [])])
+    assert_rows(relabel_items(revised, labels), [(0, "q", [1, 1]), (1, "p", [1, 1]), (2, "q", [])])
 
 
 def test_distances_agree_in_every_form(spark, trees, either_size):
