@@ -39,6 +39,7 @@ from basketlab.operators.mining.rules import (
     top_rules,
 )
 from basketlab.operators.vectors import contains_item, dense_vectors, incidence, key_vectors
+from basketlab.scaling.storage import current_version
 from basketlab.sources.text import index_baskets, ordered_baskets, read_baskets, write_lines
 
 # Task code travels with its tasks, so the package need not be installed on the executors.
@@ -50,6 +51,7 @@ __all__ = [
     "association_rules",
     "cluster_members",
     "contains_item",
+    "current_version",
     "dense_vectors",
     "distinct_items",
     "first_assignment",

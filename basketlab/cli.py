@@ -84,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and store its result or show the first rows."""
     options = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(options.cores)
-    arguments = (_argument(spark, options, parameter) for parameter in _parameters(options.function))
+    arguments = (_argument(spark, options, each) for each in _parameters(options.function))
     result = options.function(*arguments)
     if options.result is None:
         result.show(truncate=80)

@@ -11,13 +11,13 @@ from basketlab.operators.mining.rules import (
     top_rules,
 )
 from basketlab.scaling.ordering import top_ranked
-from basketlab.scaling.storage import materialize, write_table
+from basketlab.scaling.storage import materialize, publish_table
 from basketlab.sources.text import index_baskets, ordered_baskets, read_baskets, write_lines
 
 
 def load_basket_table(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Store the file as the table `id, key, items`, in place of any earlier load."""
-    return write_table(index_baskets(spark, path), f"{output}/baskets")
+    return publish_table(index_baskets(spark, path), f"{output}/baskets")
 
 
 def head_report(spark: SparkSession, path: str, n: int, output: str) -> DataFrame:

@@ -12,7 +12,7 @@ from basketlab.operators.clustering.lloyd import MAX_PASSES, Clustering
 from basketlab.operators.clustering.seeds import sample_seeds
 from basketlab.operators.distances import item_distances
 from basketlab.operators.vectors import contains_item
-from basketlab.scaling.storage import write_table
+from basketlab.scaling.storage import write_record, write_table
 from basketlab.sources.text import ordered_baskets
 
 logger = logging.getLogger(__name__)
@@ -50,6 +50,7 @@ def final_classes(
     clustering = _cluster_states(spark, path, state_list, k, seed, MAX_PASSES)
     outcome = {"passes": F.lit(clustering.passes), "converged": F.lit(clustering.converged)}
     write_table(clustering.centroids, f"{output}/centroids")
+    write_record(spark, f"{output}/run.json", clustering.facts())
     return write_table(_classes(clustering).withColumns(outcome), f"{output}/classes")
 
 

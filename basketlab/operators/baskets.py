@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.items import line_key, line_tokens
 from basketlab.functions.values import constant
-from basketlab.scaling.joins import lookup_join
+from basketlab.scaling.joins import lookup_join, salted_join
 from basketlab.scaling.limits import collect_rows, max_literals
 from basketlab.scaling.storage import materialize
 
@@ -107,7 +107,7 @@ def line_problems(lines: DataFrame, known: DataFrame) -> DataFrame:
         .agg(F.max("id").alias("last_id"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
     )
-    checked = restrict_items(lookup_join(baskets, last_lines, ["key"], "left"), known, "known")
+    checked = restrict_items(salted_join(baskets, last_lines, ["key"], "left"), known, "known")
     found = (F.when(test, name) for name, test in _problem_tests().items())
     problems = F.when(F.col("line") == "", F.array(F.lit("blank_line"))).otherwise(
         F.array_compact(F.array(*found))

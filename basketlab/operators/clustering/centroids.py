@@ -1,11 +1,15 @@
 """Centroid tables and member lists, for any given assignment of points to clusters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import item_set
 from basketlab.operators.baskets import distinct_items, latest_baskets
+from basketlab.operators.clustering.space import MAX_CLUSTERS
 from basketlab.scaling.joins import lookup_join
+from basketlab.scaling.limits import require_rows
 from basketlab.scaling.storage import materialize
 
 
@@ -18,14 +22,29 @@ def as_pairs(points: DataFrame) -> DataFrame:
 
 def seed_centroids(points: DataFrame, seeds: DataFrame) -> DataFrame:
     """The seeds' own vectors as centroids, labelled by seed. Every seed must be a point."""
-    own = seeds.select("entity", F.col("entity").alias("cluster")).distinct()
-    centroids = update_centroids(points, own)
-    absent = own.join(centroids, "cluster", "left_anti").select("entity").head()
-    if absent is not None:
-        raise ValueError(f"seed {absent['entity']!r} is not among the points")
+    names = seed_names(seeds)
+    centroids = materialize(own_centroids(points, names))
+    present = {label for (label,) in centroids.select("cluster").distinct().collect()}
+    if missing := [name for name in names if name not in present]:
+        raise ValueError(f"seeds {missing} are not among the points")
     return centroids
 
 
+def seed_names(seeds: DataFrame) -> list:
+    """The entities of a table of seeds."""
+    return [name for (name,) in require_rows(seeds.select("entity"), MAX_CLUSTERS, "seeds")]
+
+
+def own_centroids(points: DataFrame, entities: Sequence) -> DataFrame:
+    """Each of the entities that is a point, as the centroid of a cluster of its own."""
+    chosen = points.where(F.col("entity").isin(list(entities)))
+    cluster, size = F.col("entity").alias("cluster"), F.lit(1).cast("long").alias("size")
+    if "vector" in points.columns:
+        return chosen.select(cluster, size, F.col("vector").cast("array<double>").alias("centroid"))
+    total = F.isnotnull("feature").cast("long").alias("total")
+    return as_pairs(chosen).select(cluster, "feature", total, size)
+
+
 def update_centroids(points: DataFrame, assignments: DataFrame) -> DataFrame:
     """The mean and size of each cluster of `entity, cluster`. Other points are left out."""
     labels = assignments.select("entity", "cluster")
@@ -61,7 +80,9 @@ def item_centroids(baskets: DataFrame, assignments: DataFrame) -> DataFrame:
     """
     labelled = assignments.dropna(subset="cluster").select("entity", "cluster")
     members = materialize(labelled.join(distinct_items(baskets), "entity"))
-    ones = latest_baskets(baskets).select("key", F.explode(item_set("items"))).toDF("feature", "entity")
+    ones = latest_baskets(baskets).select(
+        F.explode(item_set("items")).alias("entity"), F.col("key").alias("feature")
+    )
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
     return binary_centroids(lookup_join(ones, members, ["entity"]), sizes)
 

@@ -38,25 +38,28 @@ def soft_communities(baskets: DataFrame, k: int, seed: int) -> Communities:
     The model knows the commonest items that occur in several baskets; rarer ones say nothing about
     what belongs together. Every basket gets a mixture, an even one if it has no known item.
     """
-    spark, stored = baskets.sparkSession, materialize(baskets)
+    stored = materialize(baskets)
     counts = stored.select(F.explode("items").alias("item")).groupBy("item").count()
     common = counts.where(F.col("count") >= MIN_BASKETS).orderBy(F.desc("count"), "item")
     vocabulary = common.limit(VOCABULARY).toArrow()["item"]
     even = F.array_repeat(F.lit(1 / k), k)
-    shares, mixed = np.empty((0, k)), stored.withColumn("mixture", even)
     if len(vocabulary):
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary.to_pylist(), "items", "features")
-        vectors = encoder.transform(stored)
-        rate = min(MAX_SHARE_PER_UPDATE, BASKETS_PER_UPDATE / stored.count())
-        learner = LDA(k=k, seed=seed, maxIter=UPDATES, subsamplingRate=rate, learningOffset=1.0)
-        model = learner.fit(vectors)
-        weights = model.topicsMatrix().toArray()
-        shares = weights / weights.sum(axis=0)
-        inferred = model.transform(vectors).withColumn("mixture", vector_to_array("topicDistribution"))
-        mixture = F.when(F.array_max("mixture") > 0, F.col("mixture")).otherwise(even)
-        mixed = inferred.withColumn("mixture", mixture)
+        shares, inferred = _fit(stored, vocabulary.to_pylist(), k, seed)
+    else:
+        shares, inferred = np.empty((0, k)), stored.withColumn("mixture", even)
+    mixture = F.when(F.array_max("mixture") > 0, F.col("mixture")).otherwise(even)
     leading = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
-    return Communities(
-        profiles=spark.createDataFrame(pa.table({"item": vocabulary, "shares": matrix_to_lists(shares)})),
-        mixtures=mixed.select(*baskets.drop("items").columns, leading.alias("community"), "mixture"),
-    )
+    mixtures = inferred.withColumns({"mixture": mixture, "community": leading}).drop("items")
+    profiles = pa.table({"item": vocabulary, "shares": matrix_to_lists(shares)})
+    return Communities(baskets.sparkSession.createDataFrame(profiles).coalesce(1), mixtures)
+
+
+def _fit(baskets: DataFrame, items: list[str], k: int, seed: int) -> tuple[np.ndarray, DataFrame]:
+    """Each item's share of each community, and the baskets with their `mixture`."""
+    vectors = CountVectorizerModel.from_vocabulary(items, "items", "features").transform(baskets)
+    rate = min(MAX_SHARE_PER_UPDATE, BASKETS_PER_UPDATE / baskets.count())
+    learner = LDA(k=k, seed=seed, maxIter=UPDATES, subsamplingRate=rate, learningOffset=1.0)
+    model = learner.fit(vectors)
+    weights = model.topicsMatrix().toArray()
+    mixture = vector_to_array("topicDistribution").alias("mixture")
+    return weights / weights.sum(axis=0), model.transform(vectors).select(*baskets.columns, mixture)

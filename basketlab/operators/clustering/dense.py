@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketlab.functions.values import type_of
+from basketlab.operators.clustering.centroids import own_centroids
 from basketlab.operators.clustering.space import (
     MAX_CLUSTERS,
     Pass,
@@ -48,9 +48,7 @@ class DenseSpace(TableSpace[DenseCentroids]):
         self._blocks = CachedBlocks(points.select("vector").mapInArrow(_pack, BLOCK_SCHEMA))
 
     def start(self, seeds: Sequence) -> tuple[DenseCentroids, list]:
-        chosen = self.points.where(F.col("entity").isin(list(seeds)))
-        table = chosen.select("entity", F.lit(1), "vector").toDF("cluster", "size", "centroid")
-        centroids = self.from_table(table)
+        centroids = self.from_table(own_centroids(self.points, seeds))
         return centroids, centroids.labels
 
     @staticmethod

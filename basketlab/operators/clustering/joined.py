@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.items import item_set
 from basketlab.operators.baskets import distinct_items, latest_baskets
 from basketlab.operators.clustering.binary import Clusters
-from basketlab.operators.clustering.centroids import as_pairs, binary_centroids
+from basketlab.operators.clustering.centroids import as_pairs, binary_centroids, own_centroids
 from basketlab.operators.clustering.space import Pass, TableSpace, label_rows
 from basketlab.scaling.joins import salted_join
 from basketlab.scaling.storage import materialize
@@ -46,9 +46,7 @@ class JoinedSpace(TableSpace[TableCentroids]):
         return cls(held.union(named).toDF("feature", "entities"), one_row_per_feature=True)
 
     def start(self, seeds: Sequence) -> tuple[TableCentroids, list]:
-        chosen = self.ones.where(F.col("entity").isin(list(seeds))).toDF("cluster", "feature")
-        counts = {"total": F.col("feature").isNotNull().cast("long"), "size": F.lit(1).cast("long")}
-        centroids = self.from_table(materialize(chosen.withColumns(counts)))
+        centroids = self.from_table(materialize(own_centroids(self.ones, seeds)))
         return centroids, centroids.clusters.labels
 
     def from_table(self, centroids: DataFrame) -> TableCentroids:

@@ -8,16 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from basketlab.operators.baskets import restrict_entities
-from basketlab.operators.clustering.centroids import cluster_members
+from basketlab.operators.clustering.centroids import cluster_members, seed_names
 from basketlab.operators.clustering.dense import DenseSpace
 from basketlab.operators.clustering.joined import JoinedSpace
 from basketlab.operators.clustering.lloyd import MAX_PASSES, Clustering, PassStore, Run, iterate
 from basketlab.operators.clustering.overlap import OverlapSpace
 from basketlab.operators.clustering.seeds import draw_seeds
 from basketlab.operators.clustering.sets import SetSpace
-from basketlab.operators.clustering.space import MAX_CLUSTERS, Space, TableSpace
+from basketlab.operators.clustering.space import Space, TableSpace
 from basketlab.operators.vectors import incidence
-from basketlab.scaling.limits import require_rows
 from basketlab.scaling.storage import materialize
 
 
@@ -42,10 +41,8 @@ def kmeans(
     if candidates is not None:
         points = restrict_entities(points, candidates)
     points = _for_many_scans(points)
-    if seeds is None:
-        start = draw_seeds(_entities(points) if candidates is None else candidates, _checked(k), seed)
-    else:
-        start = [name for (name,) in require_rows(seeds.select("entity"), MAX_CLUSTERS, "seeds")]
+    population = _entities(points) if candidates is None else candidates
+    start = draw_seeds(population, k, seed) if seeds is None else seed_names(seeds)
     if state_folder is None:
         with _seeded_space(points, len(start)) as space:
             return fit(space, [start], max_iter, skip_missing)[0]
@@ -63,7 +60,7 @@ def kmeans_restarts(
 ) -> list[Clustering]:
     """One independent run per random seed, at the price of one scan per pass for all of them."""
     points = _for_many_scans(points)
-    starts = [draw_seeds(_entities(points), _checked(k), seed) for seed in seeds]
+    starts = [draw_seeds(_entities(points), k, seed) for seed in seeds]
     with _seeded_space(points, k) as space:
         return fit(space, starts, max_iter)
 
@@ -87,7 +84,7 @@ def item_kmeans(
 
     Drawn candidates that no basket names are skipped, and listed in `missing_seeds`.
     """
-    starts = [draw_seeds(candidates, _checked(k), seed) for k, seed in draws]
+    starts = [draw_seeds(candidates, k, seed) for k, seed in draws]
     space = OverlapSpace.of_items(baskets, candidates) or JoinedSpace.of_points(
         materialize(restrict_entities(incidence(baskets), candidates))
     )
@@ -112,7 +109,7 @@ def assign_nearest(
 
     With `all_distances`, also the array `distances` to all centroids, in label order.
     """
-    space = table_space(points, MAX_CLUSTERS, centroids)
+    space = table_space(points, 0, centroids)
     return space.assign(space.from_table(centroids), all_distances)
 
 
@@ -133,7 +130,7 @@ def fit(
 
 
 def table_space(points: DataFrame, k: int, centroids: DataFrame | None = None) -> TableSpace:
-    """A space for `k` clusters of the points that can also take the given centroids."""
+    """A space in which to learn `k` clusters of the points, or to apply the given centroids."""
     if "vector" in points.columns:
         return DenseSpace(points)
     if "features" in points.columns and (space := SetSpace.within_limit(points, k, centroids)):
@@ -163,9 +160,3 @@ def _for_many_scans(points: DataFrame) -> DataFrame:
 def _entities(points: DataFrame) -> DataFrame:
     entities = points.select("entity")
     return entities.distinct() if "feature" in points.columns else entities
-
-
-def _checked(k: int) -> int:
-    if k > MAX_CLUSTERS:
-        raise ValueError(f"k must not exceed {MAX_CLUSTERS}, got {k}")
-    return k

@@ -18,7 +18,7 @@ def merge_tree(baskets: DataFrame, candidates: DataFrame | None = None) -> DataF
     """
     space = OverlapSpace.of_items(baskets, candidates)
     if space is None:
-        raise ValueError(f"too many items for a full hierarchy; list fewer or raise {MAX_MODEL_CELLS}")
+        raise ValueError(f"too many items for a hierarchy; list fewer or raise {MAX_MODEL_CELLS}")
     names, sums = list(space.entities), space.distances()
     sizes = np.ones(len(names), np.int64)
     merges = []
@@ -36,5 +36,7 @@ def merge_tree(baskets: DataFrame, candidates: DataFrame | None = None) -> DataF
 def _nearest_groups(sums: np.ndarray, sizes: np.ndarray) -> tuple[Fraction, int, int]:
     pairs = np.outer(sizes, sizes)
     means = np.where(np.tri(len(sizes), dtype=bool), np.inf, sums / pairs)
-    contenders = np.argwhere(means <= means.min() * (1 + 1e-12))
+    close = means <= means.min() * (1 + 1e-12)
+    _, first_of_each = np.unique([sums[close], pairs[close]], axis=1, return_index=True)
+    contenders = np.argwhere(close)[first_of_each]
     return min((Fraction(int(sums[a, b]), int(pairs[a, b])), a, b) for a, b in contenders)

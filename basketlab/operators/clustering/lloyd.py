@@ -8,7 +8,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.operators.clustering.space import Pass, Space, TableSpace
-from basketlab.scaling.storage import numbered_folders, read_record, write_record, write_table
+from basketlab.scaling.storage import (
+    current_version,
+    new_version,
+    numbered_folders,
+    read_record,
+    write_record,
+    write_table,
+)
 
 MAX_PASSES = 300
 
@@ -67,13 +74,16 @@ class Clustering:
         """The sum of the points' distances in the last pass."""
         return self.run.log[-1].cost if self.run.log else 0.0
 
+    def facts(self) -> dict[str, Any]:
+        """How the run went, for recording beside its tables."""
+        names = "passes", "converged", "clusters", "cost", "missing_seeds"
+        return {name: getattr(self, name) for name in names}
+
     def save(self, folder: str) -> DataFrame:
         """Write `assignments`, `centroids` and `run.json`, and return the stored assignments."""
         stored = write_table(self.assignments, f"{folder}/assignments")
         write_table(self.centroids, f"{folder}/centroids")
-        facts = ("passes", "converged", "clusters", "cost", "missing_seeds")
-        record = {name: getattr(self, name) for name in facts}
-        write_record(stored.sparkSession, f"{folder}/run.json", record)
+        write_record(stored.sparkSession, f"{folder}/run.json", self.facts())
         return stored
 
 
@@ -98,10 +108,7 @@ def iterate(
 
 @dataclass(frozen=True)
 class PassStore:
-    """The centroids and log of a run after each pass, in one folder per pass.
-
-    The log is written last, so a pass without a readable log was cut short and does not count.
-    """
+    """The centroids and log of a run, published after each pass. A half-written pass is ignored."""
 
     spark: SparkSession
     folder: str
@@ -110,25 +117,25 @@ class PassStore:
 
     def save(self, run: Run) -> None:
         """Store the pass that `run` has just finished."""
-        path = self._path(len(run.log))
-        self.space.to_table(run.current).write.parquet(f"{path}/centroids", mode="overwrite")
         record = {"seeds": self.seeds, "log": [asdict(entry) for entry in run.log]}
-        write_record(self.spark, f"{path}/log.json", record)
+        with new_version(self.spark, f"{self.folder}/pass-{len(run.log)}") as path:
+            self.space.to_table(run.current).write.parquet(f"{path}/centroids")
+            write_record(self.spark, f"{path}/log.json", record)
 
     def resume(self, fresh: Run) -> Run:
         """The run as of its last complete pass, or `fresh` if none is stored."""
-        for number in reversed(numbered_folders(self.spark, self.folder, "pass-")):
-            record = read_record(self.spark, f"{self._path(number)}/log.json")
-            if record is None:
-                continue
-            if record["seeds"] != self.seeds:
-                raise ValueError(f"{self.folder} holds a run from other seeds")
-            previous = self._centroids(number - 1) if number > 1 else fresh.current
-            return Run(self._centroids(number), previous, [Pass(**p) for p in record["log"]])
-        return fresh
+        begun = reversed(numbered_folders(self.spark, self.folder, "pass-"))
+        last = next(filter(self._stored, begun), None)
+        if last is None:
+            return fresh
+        record = read_record(self.spark, f"{self._stored(last)}/log.json")
+        if record["seeds"] != self.seeds:
+            raise ValueError(f"{self.folder} holds a run from other seeds")
+        previous = self._centroids(last - 1) if last > 1 else fresh.current
+        return Run(self._centroids(last), previous, [Pass(**entry) for entry in record["log"]])
+
+    def _stored(self, number: int) -> str | None:
+        return current_version(self.spark, f"{self.folder}/pass-{number}")
 
     def _centroids(self, number: int) -> Any:
-        return self.space.from_table(self.spark.read.parquet(f"{self._path(number)}/centroids"))
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/pass-{number}"
+        return self.space.from_table(self.spark.read.parquet(f"{self._stored(number)}/centroids"))

@@ -63,13 +63,13 @@ class OverlapSpace(Space[Membership]):
     ) -> list[tuple[Membership, Pass]]:
         return [self._step(now, is_first=before is None) for now, before in runs]
 
-    def assign(self, centroids: Membership) -> DataFrame:
-        rows = []
-        if centroids:
-            labels, (nearest, distances) = list(centroids), self._nearest(centroids)
-            rows = list(zip(self.entities, (labels[place] for place in nearest), distances))
-        schema = f"entity {self.label_type}, cluster {self.label_type}, distance double"
-        return local_frame(self.spark, rows, schema).coalesce(1)
+    def assign(self, centroids: Membership, all_distances: bool = False) -> DataFrame:
+        labels, kind = list(centroids), self.label_type
+        measured = zip(self.entities, *self._measure(centroids)) if labels else ()
+        rows = [(entity, labels[best], to_all[best], to_all) for entity, best, to_all in measured]
+        schema = f"entity {kind}, cluster {kind}, distance double, distances array<double>"
+        assigned = local_frame(self.spark, rows, schema).coalesce(1)
+        return assigned if all_distances else assigned.drop("distances")
 
     def to_table(self, centroids: Membership) -> DataFrame:
         schema = f"cluster {self.label_type}, feature {self.feature_type}, total long, size long"
@@ -97,7 +97,7 @@ class OverlapSpace(Space[Membership]):
         totals = self.counter.blocks.mapInArrow(count_members, schema)
         return totals.union(local_frame(self.spark, all_zero, schema))
 
-    def _nearest(self, centroids: Membership) -> tuple[np.ndarray, np.ndarray]:
+    def _measure(self, centroids: Membership) -> tuple[np.ndarray, np.ndarray]:
         dots = np.array([self.shared[places].sum(axis=0) for places in centroids.values()])
         clusters = Clusters(
             labels=list(centroids),
@@ -105,16 +105,15 @@ class OverlapSpace(Space[Membership]):
             sizes=[len(places) for places in centroids.values()],
             squares=[sum(dot[places].tolist()) for dot, places in zip(dots, centroids.values())],
         )
-        nearest, distances = clusters.measure(self.shared.diagonal(), dots)
-        return nearest, distances[np.arange(len(nearest)), nearest]
+        return clusters.measure(self.shared.diagonal(), dots)
 
     def _step(self, now: Membership, is_first: bool) -> tuple[Membership, Pass]:
-        nearest, distances = self._nearest(now)
+        nearest, distances = self._measure(now)
         drawn = {label: np.flatnonzero(nearest == place) for place, label in enumerate(now)}
         stayed = sum(len(np.intersect1d(drawn[label], now[label])) for label in now)
         updated = {label: places for label, places in drawn.items() if len(places)}
         moved = len(nearest) - (0 if is_first else stayed)
-        return updated, Pass(moved, len(updated), float(distances.sum()))
+        return updated, Pass(moved, len(updated), float(distances.min(axis=1).sum()))
 
 
 def _if_few(entities: DataFrame) -> list | None:

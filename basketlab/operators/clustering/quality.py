@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlab.functions.values import constant, exact_product, type_of
+from basketlab.functions.values import constant, exact_product
 from basketlab.functions.vectors import dense_distance
-from basketlab.operators.clustering.kmeans import assign_nearest
 from basketlab.operators.clustering.lloyd import Clustering
 from basketlab.operators.clustering.space import MAX_CLUSTERS
 from basketlab.scaling.limits import require_rows
@@ -13,21 +12,18 @@ from basketlab.scaling.ordering import top_per_group
 from basketlab.scaling.storage import materialize
 
 
-def silhouette(points: DataFrame, assignments: DataFrame, centroids: DataFrame) -> DataFrame:
-    """`cluster, size, silhouette` under squared distance, given the assignment's own centroids.
+def silhouette(clustering: Clustering) -> DataFrame:
+    """`cluster, size, silhouette` under squared distance. A point that is alone scores 0.
 
     A point's mean squared distance to a cluster's members is its distance to their mean plus the
-    cluster's spread, so the exact score needs no pairs. A point that is alone scores 0.
+    cluster's spread, so the exact score needs no pairs.
     """
-    measured = assign_nearest(points, centroids, all_distances=True).select("entity", "distances")
-    labels = sorted(require_rows(centroids.select("cluster").distinct(), MAX_CLUSTERS, "clusters"))
-    in_order = constant([label for (label,) in labels], f"array<{type_of(centroids, 'cluster')}>")
-    own = (F.array_position(in_order, F.col("cluster")) - 1).cast("int")
-    members = materialize(
-        assignments.select("entity", "cluster")
-        .join(measured, "entity")
-        .select("cluster", own.alias("own"), "distances")
-    )
+    measured = clustering.space.assign(clustering.run.current, all_distances=True)
+    if not clustering.converged:
+        measured = measured.drop("cluster").join(clustering.assignments, "entity")
+    labels = clustering.centroids.agg(F.sort_array(F.collect_set("cluster"))).scalar()
+    own = (F.array_position(labels, F.col("cluster")) - 1).cast("int").alias("own")
+    members = materialize(measured.select("cluster", own, "distances"))
     by_cluster = members.groupBy("own").agg(F.count("*"), F.avg(F.get("distances", "own")))
     summary = sorted(by_cluster.collect())
     size = F.get(constant([size for _, size, _ in summary], "array<long>"), "own")
@@ -40,7 +36,9 @@ def silhouette(points: DataFrame, assignments: DataFrame, centroids: DataFrame)
         F.array_min(F.filter("means", lambda _, place: place != F.col("own"))).alias("b"),
     )
     score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
-    return sides.groupBy("cluster").agg(F.count("*").alias("size"), F.avg(score).alias("silhouette"))
+    return sides.groupBy("cluster").agg(
+        F.count("*").alias("size"), F.avg(score).alias("silhouette")
+    )
 
 
 def agreement(assignments: DataFrame, label: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.values import element_type_of, type_of
 from basketlab.operators.clustering.binary import Clusters, sum_of_squares
+from basketlab.operators.clustering.centroids import own_centroids
 from basketlab.operators.clustering.space import Pass, TableSpace, label_rows
 from basketlab.operators.mining.blocks import Block
 from basketlab.scaling.batches import (
@@ -67,7 +68,8 @@ class PointBlock:
     def measure(self, centroids: SetCentroids) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest cluster, and its distances to all clusters."""
         k, (slots, totals) = len(centroids.clusters.labels), centroids.totals
-        first, end = (np.searchsorted(slots, (self.features + step) * np.int64(k)) for step in (0, 1))
+        lowest = self.features * np.int64(k)
+        first, end = np.searchsorted(slots, lowest), np.searchsorted(slots, lowest + k)
         found = ragged_range(first, end - first)
         local = np.zeros((k, len(self.features)))
         local[slots[found] % k, np.repeat(np.arange(len(first)), end - first)] = totals[found]
@@ -106,11 +108,12 @@ class SetSpace(TableSpace[SetCentroids]):
 
         A feature has a total in no more clusters than it has points, which bounds every pass.
         """
-        uses = points.select(F.explode("features").alias("feature"))
+        uses = points.select(F.explode("features").alias("feature"), F.lit(True).alias("in_point"))
         if centroids is not None:
-            uses = uses.union(centroids.select("feature"))
-        cells = F.least(F.count("*"), F.lit(k)).alias("cells")
-        vocabulary = uses.dropna().groupBy("feature").agg(cells, F.xxhash64("feature").alias("hash"))
+            uses = uses.union(centroids.select("feature", F.lit(False)))
+        cells = F.least(F.count_if("in_point"), F.lit(k)) + F.count_if(~F.col("in_point"))
+        by_feature = uses.dropna().groupBy("feature")
+        vocabulary = by_feature.agg(cells.alias("cells"), F.xxhash64("feature").alias("hash"))
         limit = max_model_cells(points.sparkSession)
         table = collect_bounded(vocabulary, limit)
         if table is None or table["cells"].to_numpy().sum() > limit:
@@ -122,10 +125,7 @@ class SetSpace(TableSpace[SetCentroids]):
         return cls(points, table["feature"].combine_chunks(), hashes)
 
     def start(self, seeds: Sequence) -> tuple[SetCentroids, list]:
-        chosen = self.points.where(F.col("entity").isin(list(seeds)))
-        ones = chosen.select("entity", F.explode_outer(F.array_distinct("features")))
-        table = ones.toDF("cluster", "feature").withColumns({"total": F.lit(1), "size": F.lit(1)})
-        centroids = self.from_table(table)
+        centroids = self.from_table(own_centroids(self.points, seeds))
         return centroids, centroids.clusters.labels
 
     def from_table(self, centroids: DataFrame) -> SetCentroids:

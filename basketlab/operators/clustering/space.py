@@ -8,8 +8,9 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from basketlab.functions.values import type_of
+from basketlab.functions.values import constant, type_of
 from basketlab.scaling.batches import matrix_to_lists
 
 # Labels and sizes of all clusters go to every task.
@@ -37,12 +38,17 @@ class Space[Centroids](ABC):
         """Centroids at the seeds' own vectors, and the seeds that are points, sorted."""
 
     @abstractmethod
-    def step(self, runs: Sequence[tuple[Centroids, Centroids | None]]) -> list[tuple[Centroids, Pass]]:
+    def step(
+        self, runs: Sequence[tuple[Centroids, Centroids | None]]
+    ) -> list[tuple[Centroids, Pass]]:
         """One pass for each run, given its centroids and those that its pass before used."""
 
     @abstractmethod
-    def assign(self, centroids: Centroids) -> DataFrame:
-        """`entity, cluster, distance`: the nearest centroid of each point."""
+    def assign(self, centroids: Centroids, all_distances: bool = False) -> DataFrame:
+        """`entity, cluster, distance`: the nearest centroid of each point.
+
+        With `all_distances`, also the array `distances` to all centroids, in label order.
+        """
 
     @abstractmethod
     def to_table(self, centroids: Centroids) -> DataFrame:
@@ -65,10 +71,6 @@ class TableSpace[Centroids](Space[Centroids]):
     def from_table(self, centroids: DataFrame) -> Centroids:
         """The inverse of `to_table`."""
 
-    @abstractmethod
-    def assign(self, centroids: Centroids, all_distances: bool = False) -> DataFrame:
-        """The nearest centroids, on request with the `distances` to all of them in label order."""
-
 
 def clear_winners(scores: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row with the lowest score in each column, and the columns where that is undecided.
@@ -94,20 +96,20 @@ def label_rows(
     `measure` gives each row's nearest centroid and its distances to all centroids.
     """
     kept = points.drop(*inputs).columns
-    fields = {name: type_of(points, name) for name in kept}
-    fields |= {"cluster": label_type, "distance": "double"}
+    added = {"cluster": "long", "distance": "double"}
     if all_distances:
-        fields["distances"] = "array<double>"
+        added["distances"] = "array<double>"
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if labels:
                 nearest, distances = measure(batch)
-                found = [pa.array(labels).take(nearest), distances[np.arange(len(batch)), nearest]]
+                found = [nearest, distances[np.arange(len(batch)), nearest]]
                 if all_distances:
                     found.append(matrix_to_lists(distances))
-                yield pa.record_batch(batch.select(kept).columns + found, list(fields))
+                yield pa.record_batch(batch.select(kept).columns + found, [*kept, *added])
 
-    sent = fields | {"cluster": "string" if label_type == "string" else "long"}
-    labelled = points.mapInArrow(label, ", ".join(f"`{name}` {kind}" for name, kind in sent.items()))
-    return labelled.withColumn("cluster", labelled["cluster"].cast(label_type))
+    fields = {name: type_of(points, name) for name in kept} | added
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    cluster = F.get(constant(labels, f"array<{label_type}>"), F.col("cluster").cast("int"))
+    return points.mapInArrow(label, schema).withColumn("cluster", cluster)

@@ -239,7 +239,8 @@ def commonest_itemsets(baskets: DataFrame, n: int) -> DataFrame:
         ranked |= {items: freq for items, freq in counts.items() if freq}
         ranked, size = dict(sorted(ranked.items(), key=standing)[:n]), size + 1
     rows = [(rank, *entry) for rank, entry in enumerate(sorted(ranked.items(), key=standing), 1)]
-    return local_frame(counter.spark, rows, f"rank int, items array<{counter.item_type}>, freq long")
+    schema = f"rank int, items array<{counter.item_type}>, freq long"
+    return local_frame(counter.spark, rows, schema)
 
 
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:

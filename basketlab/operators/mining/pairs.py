@@ -7,7 +7,7 @@ from basketlab.functions.items import item_set
 from basketlab.functions.values import exact_product
 from basketlab.operators.mining.counting import WHOLE, BasketCounter
 from basketlab.operators.mining.itemsets import Threshold
-from basketlab.scaling.joins import lookup_join, square_grid
+from basketlab.scaling.joins import lookup_join, spread_by, square_grid
 from basketlab.scaling.limits import collect_rows
 from basketlab.scaling.ordering import top_per_group
 from basketlab.scaling.storage import materialize
@@ -55,39 +55,35 @@ def repelling_pairs(baskets: DataFrame, min_support: float) -> DataFrame:
 def repeated_pairs(baskets: DataFrame) -> DataFrame:
     """`item_a, item_b, freq` for every pair `item_a < item_b` in two or more baskets.
 
-    The baskets must be stored, with a unique `id` and `items` as a set. A long basket is not paired
-    up. Each item is first withdrawn from its home, the longest long basket that holds it. That
-    hides a pair from at most one basket, so a repeated pair is still seen in another, and a lookup
-    in the lower of its two homes restores the exact count.
+    The baskets must be stored, with a unique `id` and `items` as a set. Long baskets are thinned
+    out before they are paired up: each item is withdrawn from its home, the longest long basket
+    that holds it. That hides a pair from at most one basket, so a repeated pair is still seen in
+    another, and its count is then made exact.
     """
     is_long = F.size("items") > SHORT_BASKET
     basket = F.struct(F.size("items").alias("length"), "id").alias("basket")
     entries = baskets.where(is_long).select(basket, F.explode("items").alias("item"))
     homes = materialize(entries.groupBy("item").agg(F.max("basket").alias("home")))
-    visits = materialize(
-        lookup_join(entries, homes, ["item"]).where(F.col("basket") != F.col("home"))
-    )
-    thinned = visits.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    away = lookup_join(entries, homes, ["item"]).where(F.col("basket") != F.col("home"))
+    visits = materialize(away.select("basket.id", "item"))
+    thinned = spread_by(visits, "id").groupBy("id").agg(F.collect_list("item").alias("items"))
     countable = baskets.where(~is_long).select("items").union(thinned.select("items"))
-    seen = BasketCounter(countable, reuse=False).pairs().drop("group")
-    seen = seen.where(F.col("item_a") < F.col("item_b"))
+    seen = BasketCounter(countable, reuse=False).pairs().where(F.col("item_a") < F.col("item_b"))
+    return _add_hidden_basket(seen, homes, visits).where(F.col("freq") > 1)
+
 
+def _add_hidden_basket(seen: DataFrame, homes: DataFrame, visits: DataFrame) -> DataFrame:
+    """Count one more for each pair that is together in the lower of its items' two homes."""
     for side in "ab":
-        seen = lookup_join(seen, homes.toDF(f"item_{side}", f"home_{side}"), [f"item_{side}"], "left")
-    a_hosts, b_hosts = F.col("home_a") < F.col("home_b"), F.col("home_b") < F.col("home_a")
-    meetings = seen.withColumns(
-        {
-            "host": F.least("home_a", "home_b")["id"],
-            "guest": F.when(a_hosts, F.col("item_b")).when(b_hosts, F.col("item_a")),
-        }
-    )
-    guests = visits.select("basket.id", "item", F.lit(True)).toDF("host", "guest", "met")
-    hidden = F.coalesce("met", F.col("home_a") == F.col("home_b"), F.lit(False))
-    return (
-        lookup_join(meetings, guests, ["host", "guest"], "left")
-        .select("item_a", "item_b", (F.col("freq") + hidden.cast("long")).alias("freq"))
-        .where(F.col("freq") > 1)
-    )
+        home_of = homes.toDF(f"item_{side}", f"home_{side}")
+        seen = lookup_join(seen, home_of, [f"item_{side}"], "left", costly=True)
+    home_a, home_b = F.col("home_a"), F.col("home_b")
+    guest = F.when(home_a < home_b, F.col("item_b")).when(home_b < home_a, F.col("item_a"))
+    asked = seen.withColumns({"id": F.least(home_a, home_b)["id"], "item": guest})
+    visited = visits.withColumn("visited", F.lit(True))
+    answered = lookup_join(asked, visited, ["id", "item"], "left", costly=True)
+    hidden = F.coalesce("visited", home_a == home_b, F.lit(False)).cast("long")
+    return answered.select("item_a", "item_b", (F.col("freq") + hidden).alias("freq"))
 
 
 def top_companions(baskets: DataFrame, n: int) -> DataFrame:

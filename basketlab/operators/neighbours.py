@@ -1,7 +1,7 @@
 """Counting the binary vectors within distance 2 of each other, without comparing any two.
 
 Two sets are that close only if deleting up to two features makes them equal. So each distinct set
-announces its deletions, and sums over equal deletions give the counts. A set is identified by the
+lists its deletions, and sums over equal deletions give the counts. A set is identified by the
 128-bit XOR of its features' hashes, which makes a deletion one more XOR.
 """
 
@@ -14,89 +14,100 @@ from basketlab.scaling.storage import materialize
 
 SET = ["high", "low"]
 SUBSET = ["sub_high", "sub_low"]
-FILTER_BITS_PER_SET = 256
+FILTER_WORDS_PER_SET = 2
 
 
 def neighbour_counts(points: DataFrame) -> DataFrame:
     """`entity, at_0, at_1, at_2`: how many other points `entity, features` lie at each distance."""
-    hashed = points.select(
-        "entity", *(_feature_hashes(half).alias(f"{half}s") for half in SET)
-    ).withColumns({half: _xor(f"{half}s") for half in SET})
-    members = materialize(hashed)
-    sets = materialize(
-        members.groupBy(*SET).agg(
-            F.count("*").alias("weight"), *(F.first(f"{half}s").alias(f"{half}s") for half in SET)
-        )
+    hashed = points.select("entity", *(_feature_hashes(half) for half in SET))
+    members = materialize(hashed.withColumns({half: _xor(f"{half}s") for half in SET}))
+    hashes = (F.first(f"{half}s").alias(f"{half}s") for half in SET)
+    sets = materialize(members.groupBy(*SET).agg(F.count("*").alias("weight"), *hashes))
+    as_subsets = sets.select(*SET, "weight").toDF(*SUBSET, "sub_weight")
+
+    equal = _credits(sets, (SET, 0, F.col("weight") - 1))
+    found = equal.union(_after_one_deletion(sets, as_subsets))
+    found = found.union(_after_two_deletions(sets, as_subsets))
+    at_each = (
+        F.sum(F.when(F.col("distance") == n, F.col("points")).otherwise(0)).alias(f"at_{n}")
+        for n in range(3)
     )
-    weights = sets.select(*SET, "weight")
-    subsets = weights.toDF(*SUBSET, "sub_weight")
+    counts = found.groupBy(*SET).agg(*at_each)
+    counted = salted_join(members.select("entity", *SET), counts, SET, "left")
+    return counted.drop(*SET).fillna(0, ["at_0", "at_1", "at_2"])
 
-    positions = sets.select("*", F.posexplode("highs").alias("first", "_"))
-    # A subset meets itself and at most one larger set per feature.
+
+def _after_one_deletion(sets: DataFrame, as_subsets: DataFrame) -> DataFrame:
+    """A set is 1 from a subset with one feature less, and 2 from that subset's other supersets."""
+    deletions = _deleting(_each_place(sets), "first")
+    # A subset meets itself and at most one superset per feature, however many points they have.
     meeting = Window.partitionBy(*SUBSET)
-    totals = {"above": F.sum("weight").over(meeting), "sub_weight": F.sum("sub_weight").over(meeting)}
-    less_one = _deleting(positions, "first").unionByName(subsets, allowMissingColumns=True)
-    near = less_one.withColumns(totals).dropna(subset="weight")
-
-    earlier = F.explode(F.sequence(F.lit(0), F.col("first") - 1)).alias("second")
-    less_two = _deleting(positions.where("first > 0").select("*", earlier), "first", "second")
-    far = _possibly_present(less_two, sets).join(subsets, SUBSET)
-
-    zero = F.lit(0).cast("long")
-    swapped = F.col("above") - F.col("weight")
-    credits = (
-        weights.select(*SET, F.col("weight") - 1, zero, zero)
-        .toDF(*SET, "at_0", "at_1", "at_2")
-        .union(_credit(near, (zero, "sub_weight", swapped), (zero, "weight", zero)))
-        .union(_credit(far, (zero, zero, "sub_weight"), (zero, zero, "weight")))
+    met = deletions.unionByName(as_subsets, allowMissingColumns=True).withColumns(
+        {"above": F.sum("weight").over(meeting), "sub_weight": F.sum("sub_weight").over(meeting)}
+    )
+    return _credits(
+        met.dropna(subset="weight"),
+        (SET, 1, F.col("sub_weight")),
+        (SUBSET, 1, F.when(F.isnotnull("sub_weight"), F.col("weight"))),
+        (SET, 2, F.col("above") - F.col("weight")),
     )
-    counts = credits.groupBy(*SET).agg(*(F.sum(f"at_{n}").alias(f"at_{n}") for n in range(3)))
-    return salted_join(members.select("entity", *SET), counts, SET).drop(*SET)
-
-
-def _feature_hashes(salt: str) -> Column:
-    return F.transform("features", lambda feature: F.xxhash64(F.lit(salt), feature))
-
-
-def _xor(hashes: str) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, each: total.bitwiseXOR(each))
 
 
-def _deleting(sets: DataFrame, *places: str) -> DataFrame:
-    """Each set beside the subset that lacks its features at the given places."""
-    subset = []
-    for half in SET:
-        rest = F.col(half)
-        for place in places:
-            rest = rest.bitwiseXOR(F.get(f"{half}s", place))
-        subset.append(rest.alias(f"sub_{half}"))
-    return sets.select(*SET, "weight", *subset)
+def _after_two_deletions(sets: DataFrame, as_subsets: DataFrame) -> DataFrame:
+    """A set is 2 from a subset with two features less."""
+    earlier = F.explode(F.sequence(F.lit(0), F.col("first") - 1))
+    places = _each_place(sets).where(F.col("first") > 0).withColumn("second", earlier)
+    met = _possibly_present(_deleting(places, "first", "second"), sets).join(as_subsets, SUBSET)
+    return _credits(met, (SET, 2, F.col("sub_weight")), (SUBSET, 2, F.col("weight")))
 
 
 def _possibly_present(deletions: DataFrame, sets: DataFrame) -> DataFrame:
-    """Drop most subsets that are no set's own before they are shuffled.
+    """Drop most subsets that are not among the sets, before they are shuffled.
 
     The filter is a bit table no larger than the broadcast limit. Once the sets outgrow it, it lets
     more through to the join, but it never loses a match.
     """
-    words = min(max_local_rows(sets.sparkSession), sets.count() * FILTER_BITS_PER_SET // 64)
+    words = min(max_local_rows(sets.sparkSession), sets.count() * FILTER_WORDS_PER_SET)
     if words == 0:
         return deletions
+    by_word = sets.groupBy(F.pmod("high", words).alias("word"))
+    table = F.broadcast(by_word.agg(F.bit_or(_two_bits("low")).alias("bits")))
+    probed = deletions.withColumn("word", F.pmod("sub_high", words)).join(table, "word")
+    return probed.where(F.bitwise_not("bits").bitwiseAND(_two_bits("sub_low")) == 0)
 
-    def bit(half: str) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(half, 64).cast("int"))
 
-    table = sets.groupBy(F.pmod("high", words).alias("word")).agg(F.bit_or(bit("low")).alias("bits"))
-    probed = deletions.withColumn("word", F.pmod("sub_high", words)).join(F.broadcast(table), "word")
-    return probed.where(F.col("bits").bitwiseAND(bit("sub_low")) != 0).drop("word", "bits")
+def _two_bits(hash_column: str) -> Column:
+    places = (F.pmod(F.shiftright(hash_column, skip), 64).cast("int") for skip in (0, 6))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
+    return first.bitwiseOR(second)
 
 
-def _credit(matches: DataFrame, to_set: tuple, to_subset: tuple) -> DataFrame:
-    """Three counts for the set of each match, and three for its subset if that is a set too."""
+def _feature_hashes(half: str) -> Column:
+    salt = F.lit(SET.index(half))
+    return F.transform("features", lambda feature: F.xxhash64(salt, feature)).alias(f"{half}s")
+
+
+def _xor(hashes: str) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, each: total.bitwiseXOR(each))
+
+
+def _each_place(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.posexplode("highs").alias("first", "_"))
+
+
+def _deleting(sets: DataFrame, *places: str) -> DataFrame:
+    """Each set beside the subset that lacks its features at the given places."""
+    subset = []
+    for half, name in zip(SET, SUBSET):
+        rest = F.col(half)
+        for place in places:
+            rest = rest.bitwiseXOR(F.get(f"{half}s", place))
+        subset.append(rest.alias(name))
+    return sets.select(*SET, "weight", *subset)
 
-    def entry(*values: Column | str) -> Column:
-        return F.struct(*values).cast("struct<high long, low long, at_0 long, at_1 long, at_2 long>")
 
-    own, other = entry(*SET, *to_set), entry("sub_high", "sub_low", *to_subset)
-    both = F.when(F.col("sub_weight").isNull(), F.array(own)).otherwise(F.array(own, other))
-    return matches.select(F.inline(both))
+def _credits(matches: DataFrame, *credits: tuple[list[str], int, Column]) -> DataFrame:
+    """`high, low, distance, points`: for each match, which set gains how many points how far."""
+    layout = "struct<high long, low long, distance int, points long>"
+    entries = (F.struct(*whose, F.lit(far), points).cast(layout) for whose, far, points in credits)
+    return matches.select(F.inline(F.array(*entries))).where(F.col("points") > 0)

@@ -16,7 +16,7 @@ from basketlab.functions.values import element_type_of, type_of
 from basketlab.operators.baskets import distinct_items, latest_baskets, restrict_entities
 from basketlab.operators.mining.blocks import Block
 from basketlab.scaling.batches import matrix_to_lists
-from basketlab.scaling.joins import salted_join
+from basketlab.scaling.joins import salted_join, spread_by
 from basketlab.scaling.limits import collect_bounded
 from basketlab.scaling.ordering import number_rows
 from basketlab.scaling.storage import materialize
@@ -120,14 +120,9 @@ def _with_zeros(
             values = encode(block.to_matrix(some).T, rows["key"])
             yield pa.record_batch([some, pa.repeat(rows["block"][0], len(some)), values], names)
 
-    tasks = int(coordinates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        coordinates.withColumn("block", F.floor(F.col("coordinate") / width))
-        # A fixed task count, because the rows grow many times over after this shuffle.
-        .repartition(tasks, "block")
-        .groupBy("block")
-        .applyInArrow(transpose, f"entity {element_type_of(coordinates, 'items')}, block long, {field}")
-    )
+    schema = f"entity {element_type_of(coordinates, 'items')}, block long, {field}"
+    blocked = coordinates.withColumn("block", F.floor(F.col("coordinate") / width))
+    return spread_by(blocked, "block").groupBy("block").applyInArrow(transpose, schema)
 
 
 def _as_vectors(bits: np.ndarray, _: pa.Array) -> pa.Array:
@@ -136,4 +131,5 @@ def _as_vectors(bits: np.ndarray, _: pa.Array) -> pa.Array:
 
 def _as_maps(bits: np.ndarray, keys: pa.Array) -> pa.Array:
     values = matrix_to_lists(bits.astype(np.int32))
-    return pa.MapArray.from_arrays(values.offsets, pa.concat_arrays([keys] * len(bits)), values.values)
+    keys_per_row = pa.concat_arrays([keys] * len(bits))
+    return pa.MapArray.from_arrays(values.offsets, keys_per_row, values.values)

@@ -1,19 +1,22 @@
-"""Baskets as points: plants clustered by their states, and surveys by their plants."""
+"""Baskets as points: plants by their states, surveys by their plants, parts by their returns."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlab.operators.clustering.centroids import cluster_means
 from basketlab.operators.clustering.communities import soft_communities
-from basketlab.operators.clustering.kmeans import kmeans
+from basketlab.operators.clustering.kmeans import assign_nearest, kmeans
+from basketlab.operators.clustering.lloyd import Clustering
 from basketlab.operators.clustering.quality import silhouette
 from basketlab.operators.clustering.seeds import farthest_first, sample_seeds
 from basketlab.operators.vectors import key_vectors
-from basketlab.plans.settings import CLUSTERS, SEED
+from basketlab.plans.settings import CLUSTERS, COARSE_CLUSTERS, SEED
+from basketlab.scaling.joins import lookup_join
 from basketlab.scaling.limits import local_frame
-from basketlab.scaling.storage import new_folder, write_table
+from basketlab.scaling.storage import materialize, new_folder, write_table
 from basketlab.sources import flora
-
-RANGE_CLUSTERS = 3
+from basketlab.sources.sales import returned_part_baskets
+from basketlab.sources.tables import read_table
 
 
 def plant_seed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +33,9 @@ def farthest_first_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_range_kmeans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every plant's cluster by the states that it grows in."""
-    clustering = kmeans(_plant_ranges(spark, data_dir), RANGE_CLUSTERS, SEED)
+    clustering = kmeans(_plant_ranges(spark, data_dir), COARSE_CLUSTERS, SEED)
     stored = clustering.save(output or new_folder(spark, "ranges"))
-    return stored.withColumnRenamed("entity", "plant").withColumn("passes", F.lit(clustering.passes))
+    return _with_passes(stored, "plant", clustering)
 
 
 def plant_kmeans_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -46,17 +49,35 @@ def plant_kmeans_resume(spark: SparkSession, data_dir: str, output: str | None =
 
 def plant_cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each cluster of plants stands apart from the others."""
-    points = _plant_ranges(spark, data_dir)
-    clustering = kmeans(points, RANGE_CLUSTERS, SEED)
-    return silhouette(points, clustering.assignments, clustering.centroids)
+    return silhouette(kmeans(_plant_ranges(spark, data_dir), COARSE_CLUSTERS, SEED))
 
 
 def survey_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every survey's cluster by its plants, where both points and features are very many."""
     baskets = flora.survey_baskets(spark, data_dir).select("survey_id", "items")
     clustering = kmeans(baskets.toDF("entity", "features"), CLUSTERS, SEED)
-    assignments = clustering.assignments.withColumnRenamed("entity", "survey_id")
-    return assignments.withColumn("passes", F.lit(clustering.passes))
+    return _with_passes(clustering.assignments, "survey_id", clustering)
+
+
+def survey_state_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every survey, the listed state whose mean survey it resembles most.
+
+    That proposes a state where none was recorded, and shows surveys that may be misfiled.
+    """
+    baskets = flora.survey_baskets(spark, data_dir).select("survey_id", "state", "items")
+    points = materialize(baskets.toDF("entity", "state", "features"))
+    listed = read_table(spark, data_dir, "state_list").select("state")
+    members = lookup_join(points, listed, ["state"]).withColumnRenamed("state", "cluster")
+    placed = assign_nearest(points.drop("state"), materialize(cluster_means(members)))
+    compared = points.select("entity", "state").join(placed, "entity")
+    return compared.toDF("survey_id", "state", "nearest_state", "distance")
+
+
+def returned_part_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every returned part's cluster by the nations that return it."""
+    points = returned_part_baskets(spark, data_dir).toDF("entity", "features")
+    clustering = kmeans(points, COARSE_CLUSTERS, SEED)
+    return _with_passes(clustering.assignments, "part", clustering)
 
 
 def survey_soft_communities(
@@ -72,3 +93,8 @@ def survey_soft_communities(
 
 def _plant_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_vectors(flora.checklist(spark, data_dir))
+
+
+def _with_passes(assignments: DataFrame, entity: str, clustering: Clustering) -> DataFrame:
+    named = assignments.withColumnRenamed("entity", entity)
+    return named.withColumn("passes", F.lit(clustering.passes))

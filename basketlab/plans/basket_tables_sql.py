@@ -29,13 +29,14 @@ UNION SELECT line_pos, 'no_states' FROM written WHERE len(states) = 0
 UNION SELECT line_pos, 'empty_token' FROM written WHERE list_contains(tokens, '')
 UNION SELECT line_pos, 'repeated_state' FROM written WHERE len(items) < len(states)
 UNION SELECT line_pos, 'unknown_state'
-      FROM (SELECT line_pos, unnest(items) AS state FROM written) ANTI JOIN state_names USING (state)
+      FROM (SELECT line_pos, unnest(items) AS state FROM written)
+      ANTI JOIN state_names USING (state)
 UNION SELECT line_pos, 'superseded' FROM written WHERE plant <> ''
       QUALIFY line_pos < max(line_pos) OVER (PARTITION BY plant)"""
 
 CODE_COVERAGE = f"""
 WITH {CHECKLIST},
-used AS (SELECT state, count(*) AS n FROM (SELECT unnest(items) AS state FROM lines) GROUP BY state),
+used AS (SELECT state, count(*) AS n FROM (SELECT unnest(items) AS state FROM lines) GROUP BY ALL),
 codes AS (FROM named UNION SELECT state FROM state_list UNION SELECT state FROM state_names)
 SELECT state, coalesce(n, 0) AS line_count, state IN (SELECT state FROM state_list) AS listed,
        state IN (SELECT state FROM state_names) AS named, state_name

@@ -86,7 +86,8 @@ def approx_heavy_plant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         surveys = sample_for_error(surveys, "survey_id", total, HEAVY_PAIR_ERROR)
         estimate = F.round(F.col("freq") / F.col("baskets") * total).cast("long")
     itemsets = frequent_itemsets(flora.as_survey_baskets(surveys), HEAVY_PAIR_SUPPORT, max_size=2)
-    pairs = itemsets.where(F.size("items") == 2).select(F.get("items", 0), F.get("items", 1), estimate)
+    plants = F.get("items", 0), F.get("items", 1)
+    pairs = itemsets.where(F.size("items") == 2).select(*plants, estimate)
     return pairs.toDF("plant_a", "plant_b", "freq")
 
 

@@ -23,7 +23,8 @@ PAIR_COUNTS = f"WITH {PLOTS}, {_PAIRS} FROM pairs WHERE plant < companion"
 
 PLANT_RULES = f"""
 WITH RECURSIVE {PLOTS}, {mining(_ALL, PLANT_NEED)}, {RULES}
-SELECT antecedent, consequent, freq, confidence, interest, confidence / (consequent_freq / n) AS lift
+SELECT antecedent, consequent, freq, confidence, interest,
+       confidence / (consequent_freq / n) AS lift
 FROM rules"""
 
 HOLDOUT_RULES = f"""

@@ -2,7 +2,7 @@
 
 from basketlab.plans.shared_sql import RULES, TOP_INTERESTS, mining
 
-_RETURNED_PARTS = """
+RETURNED_PARTS = """
     SELECT 0, l_partkey, list_distinct(list(n_name))
     FROM lineitem
     JOIN orders ON l_orderkey = o_orderkey
@@ -17,7 +17,7 @@ _ORDERED_TYPES = """
     GROUP BY l_orderkey"""
 
 RETURN_INTERESTS = f"""
-WITH RECURSIVE {mining(_RETURNED_PARTS, "ceil(0.04::DOUBLE * n)")}, {RULES} {TOP_INTERESTS}"""
+WITH RECURSIVE {mining(RETURNED_PARTS, "ceil(0.04::DOUBLE * n)")}, {RULES} {TOP_INTERESTS}"""
 
 TYPE_RULES = f"""
 WITH RECURSIVE {mining(_ORDERED_TYPES, "ceil(0.01::DOUBLE * n)")}, {RULES}

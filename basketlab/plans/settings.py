@@ -15,6 +15,7 @@ PLANT_THRESHOLD = Threshold(support=0.01, count=5)
 SEED = 123
 SEEDS = (123, 7070, 28447)
 CLUSTERS = 10
+COARSE_CLUSTERS = 3
 # Models are trained on what came before this year, and tested or refreshed on the rest.
 HOLDOUT_YEAR = 2024
 

@@ -29,7 +29,8 @@ winners AS (
            list_sort(list_distinct(list_filter(coalesce(states, []), lambda s: s <> ''))) AS items
     FROM plant_revisions
     WHERE plant IS NOT NULL AND revised_at IS NOT NULL AND op IN ('put', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY plant ORDER BY revised_at DESC, revision_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY plant ORDER BY revised_at DESC, revision_id DESC) = 1)"""
 
 # `revised` has the checklist's baskets after the winning revisions.
 REVISED_CHECKLIST = f"""{CHECKLIST}, {WINNING_REVISIONS},
@@ -73,7 +74,8 @@ hits(grp, basket, items, tail) AS (
     SELECT h.grp, h.basket, list_append(h.items, e.item), e.item
     FROM hits h JOIN entries e ON e.grp = h.grp AND e.basket = h.basket AND e.item > h.tail
     QUALIFY count(*) OVER (PARTITION BY h.grp, h.items, e.item) >= e.need),
-itemsets AS (SELECT grp, items, count(*) AS freq, n FROM hits JOIN sizes USING (grp) GROUP BY ALL)"""
+itemsets AS (
+    SELECT grp, items, count(*) AS freq, n FROM hits JOIN sizes USING (grp) GROUP BY ALL)"""
 
 
 STATE_NEED = "ceil(0.1::DOUBLE * n)"

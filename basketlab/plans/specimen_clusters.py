@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.operators.clustering.centroids import cluster_means
+from basketlab.operators.clustering.centroids import cluster_means, seed_centroids
 from basketlab.operators.clustering.kmeans import (
     assign_nearest,
     kmeans,
@@ -12,6 +12,7 @@ from basketlab.operators.clustering.kmeans import (
 )
 from basketlab.operators.clustering.quality import agreement, cluster_changes, worst_fitting
 from basketlab.operators.clustering.quick import divisive_kmeans, quick_kmeans, tree_nodes
+from basketlab.operators.clustering.seeds import sample_seeds
 from basketlab.plans.models import earlier_clustering
 from basketlab.plans.settings import CLUSTERS, REPORT_ROWS, SEED, SEEDS
 from basketlab.scaling.limits import local_frame
@@ -25,7 +26,9 @@ COST_TOLERANCE = 1e-9
 
 def specimen_nearest_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specimen's nearest drawn specimen, and its distance to it."""
-    return _by_specimen(kmeans(flora.specimen_points(spark, data_dir), CLUSTERS, SEED, max_iter=1).assignments)
+    points = flora.specimen_points(spark, data_dir)
+    centroids = seed_centroids(points, sample_seeds(points, CLUSTERS, SEED))
+    return _by_specimen(assign_nearest(points, centroids))
 
 
 def specimen_kmeans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,7 +55,8 @@ def specimen_kmeans_best_start(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The cost of k-means from several seeds. The cheapest run is marked and stored."""
-    runs = dict(zip(SEEDS, kmeans_restarts(flora.specimen_points(spark, data_dir), CLUSTERS, SEEDS)))
+    points = flora.specimen_points(spark, data_dir)
+    runs = dict(zip(SEEDS, kmeans_restarts(points, CLUSTERS, SEEDS)))
     good_enough = min(run.cost for run in runs.values()) * (1 + COST_TOLERANCE)
     best = min(seed for seed, run in runs.items() if run.cost <= good_enough)
     runs[best].save(output or new_folder(spark, "best"))
@@ -94,7 +98,7 @@ def specimen_divisive_clusters(
 def specimen_habit_prediction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The habit with the nearest mean, for unlabelled specimens and a held-out fifth of the rest."""
+    """The habit with the nearest mean, for the unlabelled specimens and a held-out fifth."""
     output = output or new_folder(spark, "habits")
     points = flora.specimen_points(spark, data_dir, "habit")
     is_training = F.col("habit").isNotNull() & (F.col("entity") % 5 != 0)

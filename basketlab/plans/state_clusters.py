@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from basketlab.jobs.states import draw_states, final_classes, first_classes
 from basketlab.operators.baskets import latest_baskets, relabel_items
-from basketlab.operators.clustering.kmeans import item_kmeans, place_items
+from basketlab.operators.clustering.kmeans import item_kmeans, kmeans, place_items
 from basketlab.operators.clustering.linkage import merge_tree
 from basketlab.operators.clustering.lloyd import Clustering
 from basketlab.operators.clustering.quality import signature_features
 from basketlab.operators.mining.rules import association_rules
 from basketlab.plans.settings import (
     CLUSTERS,
+    COARSE_CLUSTERS,
     CONFIDENCE,
     REPORT_ROWS,
     SEED,
@@ -25,7 +26,6 @@ from basketlab.scaling.storage import new_folder, write_table
 from basketlab.sources import flora
 from basketlab.sources.tables import read_table
 
-COARSE_CLUSTERS = 3
 # Pairs of k and seed.
 COMPARED_DRAWS = ((2, 7070), (10, 123), (14, 28447))
 STANDARD_DRAWS = ((3, 124), (3, 123), *COMPARED_DRAWS)
@@ -89,6 +89,19 @@ def rules_between_state_clusters(spark: SparkSession, data_dir: str) -> DataFram
     return association_rules(baskets, STATE_SUPPORT, CONFIDENCE).select(*rule_columns("confidence"))
 
 
+def sighted_state_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed states clustered by their field sightings, beside their region by the checklist.
+
+    Both runs start from the same draw, so a differing label shows where the two sources disagree.
+    """
+    sightings = flora.named_sightings(read_table(spark, data_dir, "sightings"))
+    ones = sightings.select("state", "plant").distinct().toDF("entity", "feature")
+    sighted = kmeans(ones, CLUSTERS, SEED, flora.listed_states(spark, data_dir), skip_missing=True)
+    regions = _regions(spark, data_dir, CLUSTERS).assignments
+    recorded = regions.select("entity", F.col("cluster").alias("checklist_cluster"))
+    return sighted.assignments.join(recorded, "entity", "left").withColumnRenamed("entity", "state")
+
+
 def state_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hierarchy of the listed states, which shows their grouping at every k without a seed."""
     return merge_tree(flora.checklist(spark, data_dir), flora.listed_states(spark, data_dir))

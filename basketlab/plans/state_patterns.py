@@ -36,7 +36,14 @@ from basketlab.plans.settings import (
     itemset_columns,
     rule_columns,
 )
-from basketlab.scaling.storage import materialize, new_folder, write_record, write_table
+from basketlab.scaling.storage import (
+    materialize,
+    new_folder,
+    new_version,
+    publish_table,
+    write_record,
+    write_table,
+)
 from basketlab.sources import flora
 from basketlab.sources.tables import read_table
 
@@ -88,14 +95,14 @@ def all_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_rule_interests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every rule with its interest, after publishing the run's itemsets, rules and settings."""
-    output = output or new_folder(spark, "mining")
-    itemsets = write_table(_state_itemsets(spark, data_dir), f"{output}/itemsets")
-    rules = write_table(rules_from(itemsets, CONFIDENCE), f"{output}/rules")
-    scored = write_table(score_rules(rules, itemsets), f"{output}/scored_rules")
+    """Every rule with its interest. The run's three tables replace an earlier run's all at once."""
     baskets = read_table(spark, data_dir, "plant_lines").count()
     settings = {"baskets": baskets, "support": STATE_SUPPORT, "confidence": CONFIDENCE}
-    write_record(spark, f"{output}/run.json", settings)
+    with new_version(spark, output or new_folder(spark, "mining")) as run:
+        itemsets = write_table(_state_itemsets(spark, data_dir), f"{run}/itemsets")
+        rules = write_table(rules_from(itemsets, CONFIDENCE), f"{run}/rules")
+        scored = write_table(score_rules(rules, itemsets), f"{run}/scored_rules")
+        write_record(spark, f"{run}/run.json", settings)
     return scored.select(*interest_columns())
 
 
@@ -161,13 +168,13 @@ def itemset_refresh_after_revisions(
     path = f"{output or new_folder(spark, 'refresh')}/itemsets"
     before = materialize(first_versions(flora.checklist(spark, data_dir)))
     counter = BasketCounter(before)
-    stored = write_table(mine(counter, Threshold(STATE_SUPPORT)).select("items", "freq"), path)
+    stored = publish_table(mine(counter, Threshold(STATE_SUPPORT)).select("items", "freq"), path)
 
     revisions = flora.as_revisions(read_table(spark, data_dir, "plant_revisions"))
     after = live_baskets(latest_versions(before.union(revised_versions(revisions))))
     changes = materialize(refresh_itemsets(stored, counter, after, STATE_SUPPORT))
     current = changes.where(F.col("status") != "left")
-    write_table(current.select("items", F.col("freq_after").alias("freq")), path)
+    publish_table(current.select("items", F.col("freq_after").alias("freq")), path)
     return changes.withColumn("items", as_text("items"))
 
 

@@ -44,7 +44,7 @@ CLOSED_ITEMSETS = f"""
 WITH RECURSIVE {STATE_RULES}
 SELECT array_to_string(s.items, ',') AS items, s.freq, count(larger.freq) = 0 AS maximal
 FROM itemsets s
-LEFT JOIN itemsets larger ON len(larger.items) > len(s.items) AND list_has_all(larger.items, s.items)
+LEFT JOIN itemsets larger ON larger.items <> s.items AND list_has_all(larger.items, s.items)
 GROUP BY s.items, s.freq HAVING coalesce(max(larger.freq), 0) < s.freq"""
 
 PRODUCTIVE_RULES = f"""
@@ -72,7 +72,8 @@ WITH RECURSIVE {CHECKLIST},
 grid AS (SELECT s, unnest([30, 50, 70, 90]) AS c FROM (SELECT unnest([8, 10, 15, 20, 30]) AS s))
 SELECT s AS support_pct, c AS confidence_pct,
        (SELECT count(*) FROM itemsets WHERE freq * 100 >= s * n) AS itemsets,
-       (SELECT coalesce(max(len(items)), 0) FROM itemsets WHERE freq * 100 >= s * n)::INT AS largest,
+       (SELECT coalesce(max(len(items)), 0) FROM itemsets WHERE freq * 100 >= s * n)::INT
+           AS largest,
        (SELECT count(*) FROM splits WHERE freq * 100 >= greatest(s * n, c * body_freq)) AS rules
 FROM grid"""
 
@@ -113,7 +114,8 @@ best AS (
         PARTITION BY items, consequent ORDER BY confidence DESC, len(body), antecedent) = 1)
 SELECT line_pos, state, antecedent, confidence FROM lines JOIN best USING (items)"""
 
-_BEFORE_AND_AFTER = "SELECT 0, plant, items FROM ranges UNION ALL SELECT 1, plant, items FROM revised"
+_BEFORE_AND_AFTER = """
+    SELECT 0, plant, items FROM ranges UNION ALL SELECT 1, plant, items FROM revised"""
 
 REFRESHED_ITEMSETS = f"""
 WITH RECURSIVE {REVISED_CHECKLIST}, {mining(_BEFORE_AND_AFTER, STATE_NEED)}, {COUNTS_IN_BOTH}

@@ -104,7 +104,8 @@ def stream_online_kmeans(
     """Centroids learned in one pass over the stream, with their size and cost on all specimens."""
     job = OnlineKMeans(spark, output or new_folder(spark, "online"), CLUSTERS, SEED)
     centroids = _replay(job, data_dir, "specimens", "measured_at")
-    by_cluster = assign_nearest(flora.specimen_points(spark, data_dir), centroids).groupBy("cluster")
+    points = flora.specimen_points(spark, data_dir)
+    by_cluster = assign_nearest(points, centroids).groupBy("cluster")
     fit = by_cluster.agg(F.count("*").alias("size"), F.sum("distance").alias("cost"))
     return centroids.select("cluster", "centroid").join(fit, "cluster")
 

@@ -108,8 +108,8 @@ def country_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def habit_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean trait vector and size of each growth habit, one row per coordinate."""
-    centroids = cluster_means(flora.specimen_points(spark, data_dir, F.col("habit").alias("cluster")))
-    cells = centroids.select("cluster", "size", F.posexplode("centroid").alias("coordinate", "mean"))
+    means = cluster_means(flora.specimen_points(spark, data_dir, F.col("habit").alias("cluster")))
+    cells = means.select("cluster", "size", F.posexplode("centroid").alias("coordinate", "mean"))
     return cells.select(F.col("cluster").alias("habit"), "coordinate", "size", "mean")
 
 

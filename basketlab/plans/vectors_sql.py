@@ -4,10 +4,11 @@ from basketlab.plans.shared_sql import CHECKLIST
 
 _POINTS = """
 points AS (
-    FROM specimens WHERE len(traits) = 12 AND len(list_filter(traits, lambda x: isfinite(x))) = 12)"""
+    FROM specimens
+    WHERE len(traits) = 12 AND len(list_filter(traits, lambda x: isfinite(x))) = 12)"""
 
 _DISTANCES = f"""{CHECKLIST},
-sizes AS (SELECT state, count(plant) AS size FROM named LEFT JOIN ones USING (state) GROUP BY state),
+sizes AS (SELECT state, count(plant) AS size FROM named LEFT JOIN ones USING (state) GROUP BY ALL),
 overlapping AS (
     SELECT a.state AS state_a, b.state AS state_b, count(*) AS n
     FROM ones a JOIN ones b USING (plant) GROUP BY ALL),
@@ -53,7 +54,8 @@ FROM distances WHERE state_a <> state_b"""
 SPECIMEN_DISTANCES = f"""
 WITH {_POINTS}
 SELECT pair_id, specimen_a, specimen_b,
-       list_sum(list_transform(range(1, 13), lambda i: pow(a.traits[i] - b.traits[i], 2))) AS distance
+       list_sum(list_transform(range(1, 13), lambda i: pow(a.traits[i] - b.traits[i], 2)))
+           AS distance
 FROM specimen_pairs
 LEFT JOIN points a ON a.specimen_id = specimen_a
 LEFT JOIN points b ON b.specimen_id = specimen_b"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.values import constant
 from basketlab.scaling.limits import collect_bounded
 from basketlab.scaling.ordering import number_rows
+from basketlab.scaling.storage import materialize
 
 HOT_KEYS = 200
 TRACKED_KEYS = 3_000
@@ -39,28 +40,19 @@ def salted_join(
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
-    """Join to a table that is expected to be small: broadcast if it is, salted if it is not."""
+    """Join to a table that is expected to be small: broadcast if it is, salted if it is not.
+
+    Facts that are `costly` to compute are stored first if the salted join has to read them twice.
+    """
     small = collect_bounded(table)
     if small is None:
-        return salted_join(facts, table, keys, how)
+        return salted_join(materialize(facts) if costly else facts, table, keys, how)
     checked = table.sparkSession.createDataFrame(small, table.schema)
     return facts.join(F.broadcast(checked), keys, how)
 
 
-def _hot_key_splits(facts: DataFrame, keys: list[str]) -> dict[int, int]:
-    """For the hash of each hot key, the number of tasks to spread it over."""
-    rows, commonest = (
-        facts.select(F.xxhash64(*keys).alias("key"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {HOT_KEYS}, {TRACKED_KEYS})"))
-        .first()
-    )
-    fair_share = rows / int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(fair_share / 2, SMALLEST_PIECE)
-    return {key: math.ceil(count / piece) for key, count in commonest or [] if count > piece}
-
-
 def square_grid(frame: DataFrame, key: str) -> DataFrame:
     """The cells of a matrix report: each row beside every other, with suffixes `_a` and `_b`.
 
@@ -75,3 +67,27 @@ def square_grid(frame: DataFrame, key: str) -> DataFrame:
     others = F.array_remove(F.sequence(F.lit(0), F.lit(numbered.count() - 1)), F.col("_row_a"))
     cells = side_a.withColumn("_row_b", F.explode(others))
     return cells.join(side_b, "_row_b").drop("_row_a", "_row_b")
+
+
+def spread_by(frame: DataFrame, key: str) -> DataFrame:
+    """Shuffle by `key` at full width, for rows that are few now but about to multiply.
+
+    Left to itself, Spark would merge such a small shuffle into a handful of tasks.
+    """
+    return frame.repartition(_shuffle_width(frame), key)
+
+
+def _shuffle_width(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_key_splits(facts: DataFrame, keys: list[str]) -> dict[int, int]:
+    """For the hash of each hot key, the number of tasks to spread it over."""
+    rows, commonest = (
+        facts.select(F.xxhash64(*keys).alias("key"))
+        .agg(F.count("*"), F.expr(f"approx_top_k(key, {HOT_KEYS}, {TRACKED_KEYS})"))
+        .first()
+    )
+    fair_share = rows / _shuffle_width(facts)
+    piece = max(fair_share / 2, SMALLEST_PIECE)
+    return {key: math.ceil(count / piece) for key, count in commonest or [] if count > piece}

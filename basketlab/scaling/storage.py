@@ -1,12 +1,19 @@
-"""Shared folders, lineage cuts and small files, on whatever file system the cluster uses."""
+"""Shared folders, lineage cuts and small files, on whatever file system the cluster uses.
+
+Nothing here deletes or overwrites. Output that has to be replaced is published as a new version.
+"""
 
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMPLETE_MARKER = "_COMPLETE"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -37,13 +44,38 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write `frame` as the Parquet table at `path` and return the table as stored."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    """Write `frame` as a new Parquet table at `path`, and return the table as stored."""
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to fill, which replaces the current version of `path` when the block succeeds.
+
+    Readers therefore see all of it or none, and a failed attempt leaves the old version in place.
+    """
+    number = max(numbered_folders(spark, path, "version-"), default=0) + 1
+    yield f"{path}/version-{number}"
+    write_record(spark, f"{path}/version-{number}/{COMPLETE_MARKER}", {})
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last version of `path` that was completed, if any was."""
+    for number in reversed(numbered_folders(spark, path, "version-")):
+        if exists(spark, f"{path}/version-{number}/{COMPLETE_MARKER}"):
+            return f"{path}/version-{number}"
+    return None
+
+
+def publish_table(frame: DataFrame, path: str) -> DataFrame:
+    """Make `frame` the current version of the table at `path`, and return it as stored."""
+    with new_version(frame.sparkSession, path) as folder:
+        return write_table(frame, folder)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -76,24 +108,14 @@ def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Store a few facts about a run as one JSON file."""
+    """Store a few facts about a run as one new JSON file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(json.dumps(record).encode())
-    finally:
-        stream.close()
 
 
-def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """Read what `write_record` stored, or None if the file is missing or was cut short."""
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read what `write_record` stored."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return None
-    finally:
-        stream.close()

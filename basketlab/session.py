@@ -15,7 +15,6 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if cores is not None:

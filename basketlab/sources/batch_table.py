@@ -1,24 +1,24 @@
 """A Parquet table that takes its changes in numbered batches."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlab.scaling.storage import exists, numbered_folders, write_table
+from basketlab.scaling.storage import current_version, numbered_folders, publish_table
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """Appends and upserts on plain Parquet, at a cost that follows the batch and not the table.
 
-    Each batch is a folder of its own and counts once Spark has marked it complete, so a batch
-    that is replayed or was cut short neither doubles nor loses rows. `merge` reduces the rows of
-    several batches to the table's rows and must accept its own output again; without it the table
-    only grows. Every `compact_every` batches the merged rows are stored as a snapshot, which
-    bounds what a reader has to merge. Nothing is deleted: older folders are left to the
-    storage's retention rules.
+    Each batch is published as a folder of its own, so one that is replayed or was cut short
+    neither doubles nor loses rows. `merge` reduces the rows of several batches to the table's rows
+    and must accept its own output again; without it the table only grows. Every `compact_every`
+    batches the merged rows are stored as a snapshot, which bounds what a reader has to merge.
+    Folders older than the last snapshot are no longer read, and are left to retention rules.
     """
 
     spark: SparkSession
@@ -30,49 +30,42 @@ class BatchTable:
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Add one batch. Batch numbers must rise, except to replay an earlier batch."""
         folder = f"{self.path}/batch-{batch_id}"
-        if self._is_complete(folder):
+        if current_version(self.spark, folder) is not None:
             # A stream commits its state only if the replayed batch is read to the end.
             changes.write.format("noop").mode("append").save()
             return
-        changes.write.parquet(folder, mode="overwrite")
+        publish_table(changes, folder)
         if self.merge is not None and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
         snapshot, batches = self._current()
-        folders = [f"{self.path}/batch-{number}" for number in batches]
-        if snapshot is not None:
-            folders.append(f"{self.path}/snapshot-{snapshot}")
-        rows = self._rows(folders)
+        rows = self._rows(*snapshot.values(), *batches.values())
         return self.merge(rows) if self.merge is not None and batches else rows
 
     def last_batch(self, before: float = math.inf) -> DataFrame:
         """The rows of the last complete batch alone, or of the last one before a given number."""
-        numbers = [number for number in self._complete("batch-", after=-1) if number < before]
-        return self._rows([f"{self.path}/batch-{number}" for number in numbers[-1:]])
+        return self._rows(*dict(islice(self._newest_first("batch-", -1, before), 1)).values())
 
     def compact(self) -> DataFrame:
         """Store the table as one snapshot, and return it as stored."""
         _, batches = self._current()
         if not batches:
             return self.read()
-        return write_table(self.read(), f"{self.path}/snapshot-{batches[-1]}")
+        return publish_table(self.read(), f"{self.path}/snapshot-{max(batches)}")
 
-    def _rows(self, folders: list[str]) -> DataFrame:
+    def _rows(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _current(self) -> tuple[int | None, list[int]]:
-        """The number of the newest complete snapshot, and of the complete batches after it."""
-        snapshot = max(self._complete("snapshot-", after=-1), default=None)
-        return snapshot, self._complete("batch-", after=-1 if snapshot is None else snapshot)
+    def _current(self) -> tuple[dict[int, str], dict[int, str]]:
+        """The folders of the newest snapshot, if any, and of the batches after it, by number."""
+        snapshot = dict(islice(self._newest_first("snapshot-", -1, math.inf), 1))
+        return snapshot, dict(self._newest_first("batch-", max(snapshot, default=-1), math.inf))
 
-    def _complete(self, prefix: str, after: int) -> list[int]:
-        return [
-            number
-            for number in numbered_folders(self.spark, self.path, prefix)
-            if number > after and self._is_complete(f"{self.path}/{prefix}{number}")
-        ]
-
-    def _is_complete(self, folder: str) -> bool:
-        return exists(self.spark, f"{folder}/_SUCCESS")
+    def _newest_first(self, prefix: str, after: int, before: float) -> Iterator[tuple[int, str]]:
+        for number in reversed(numbered_folders(self.spark, self.path, prefix)):
+            if after < number < before:
+                folder = current_version(self.spark, f"{self.path}/{prefix}{number}")
+                if folder is not None:
+                    yield number, folder

@@ -56,7 +56,7 @@ def _lines_by_split(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_text(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a single text column so that `read_text` returns the same lines.
 
     Readers drop a byte order mark at the start of a file, so a line that begins with one gets a

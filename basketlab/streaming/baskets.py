@@ -57,7 +57,9 @@ class IncidencePairs(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = F.col("observed_at")
-        single = batch.withColumns({"sighting_count": F.lit(1), "first_seen": seen, "last_seen": seen})
+        single = batch.withColumns(
+            {"sighting_count": F.lit(1), "first_seen": seen, "last_seen": seen}
+        )
         self.pairs.apply(batch_id, _sum_pairs(single))
 
     def result(self) -> DataFrame:

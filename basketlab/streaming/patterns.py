@@ -12,7 +12,7 @@ from basketlab.operators.mining.counting import BasketCounter
 from basketlab.operators.mining.itemsets import Threshold, mine
 from basketlab.operators.mining.suggestions import RuleBook
 from basketlab.sources.batch_table import BatchTable
-from basketlab.sources.flora import as_survey_baskets
+from basketlab.sources.flora import as_revisions, as_survey_baskets
 from basketlab.sources.tables import SCHEMAS
 from basketlab.sources.text import LINE_SCHEMA, parse_baskets
 from basketlab.streaming.job import StreamJob
@@ -136,7 +136,7 @@ class RuleSuggestions(StreamJob):
         self.suggestions = BatchTable(spark, f"{folder}/suggestions", columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        puts = stream.where(F.col("op") == "put").select("revision_id", F.col("states").alias("items"))
+        puts = as_revisions(stream).where(F.col("op") == "put").select("revision_id", "items")
         return puts.dropDuplicates(["revision_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -20,7 +20,8 @@ TYPES = {
     "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
 }
-ODD_TEXT = [" ", "o'hara", '"q"', "None", "\ufeffmark", "\uff5e", "\U0001f331", "e\u0301", "\xe9", "a\\b\t"]
+ODD_UNICODE = ["\ufeffmark", "\uff5e", "\U0001f331", "e\u0301", "\xe9"]
+ODD_TEXT = [" ", "o'hara", '"q"', "None", *ODD_UNICODE, "a\\b\t"]
 UNWRITABLE = ["with,comma", "two\nlines", "return\r", "", None]
 LISTED = [f"s{number:02d}" for number in range(66)] + ["s01 x", "\U0001f331"]
 REGIONS = [
@@ -87,14 +88,15 @@ def _checklist(random):
             for state in [*LISTED[1:], "only here", "unused"]
         ],
         "presence_probes": [
-            (number, _hot(random, "\ufeffhot", plants), random.choice(states)) for number in range(600)
+            (number, _hot(random, "\ufeffhot", plants), random.choice(states))
+            for number in range(600)
         ],
         "distance_probes": [
             (number, _hot(random, "s01", states), random.choice(states)) for number in range(300)
         ],
         "watched_itemsets": [
-            (number, _mostly(random, _range(random)[:3], None, [], [None, ""], ["s01", "s01", "no"]))
-            for number in range(120)
+            (watch, _mostly(random, _range(random)[:3], None, [], [None, ""], ["s01", "s01", "no"]))
+            for watch in range(120)
         ],
     }
 
@@ -115,7 +117,8 @@ def _redelivered(random, records):
 
 def _plot(random, number):
     if number % 60 == 0:
-        return [f"rare {rare}" for rare in random.sample(range(900), 65 + number % 180)] + PLANTS[:2]
+        rare = random.sample(range(900), 65 + number % 180)
+        return [f"rare {species}" for species in rare] + PLANTS[:2]
     community = random.choice([PLANTS[:5], PLANTS[4:9], ODD_TEXT[3:8], PLANTS[9:12] + [" lead"]])
     plants = _some(random, community, 0.7) + _some(random, PLANTS[:40], 0.03)
     return _mostly(random, plants, None, [], plants * 2, plants + UNWRITABLE[1:])
@@ -127,7 +130,8 @@ def _feeds(random):
         time = _mostly(random, _moment(random), None)
         plant = _hot(random, PLANTS[0], [*PLANTS[90:], "new", "", None])
         op = _mostly(random, random.choice(["put", "put", "delete"]), "PUT", "review", None)
-        states = _mostly(random, _range(random) + REGIONS[2][:2], None, [], [None, "", "s01", "s01"])
+        usual = _range(random) + REGIONS[2][:2]
+        states = _mostly(random, usual, None, [], [None, "", "s01", "s01"])
         revisions.append((number, plant, op, states, time, _received(random, time)))
     for number in range(700):
         step = timedelta(minutes=15 * random.randrange(120), microseconds=_mostly(random, 0, 1))
@@ -175,6 +179,7 @@ def _sales(random):
         "orders": [(number, key(40)) for number in range(200)],
         "part": [(number, random.choice(types)) for number in range(90)],
         "lineitem": [
-            (random.randrange(210), key(90), random.choice(["R", "R", "r", None])) for _ in range(800)
+            (random.randrange(210), key(90), random.choice(["R", "R", "r", None]))
+            for _ in range(800)
         ],
     }

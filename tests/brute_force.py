@@ -55,7 +55,7 @@ class Outcome:
     log: list
 
     def rows(self):
-        return [(entity, label, float(self.distance[entity])) for entity, label in self.cluster.items()]
+        return [(point, self.cluster[point], float(gap)) for point, gap in self.distance.items()]
 
 
 def groups(cluster_of):
@@ -67,7 +67,8 @@ def groups(cluster_of):
 
 
 def means_of(points, cluster_of, mean):
-    return {label: mean([points[e] for e in members]) for label, members in groups(cluster_of).items()}
+    members = groups(cluster_of)
+    return {label: mean([points[entity] for entity in members[label]]) for label in members}
 
 
 def nearest(point, means):

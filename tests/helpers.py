@@ -84,7 +84,8 @@ def column_of(spark, values, field):
 
 def assert_rows(frame, expected):
     """The frame holds exactly these rows in any order, with floats equal to nine digits."""
-    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (frame.collect(), expected))
+    actual = sorted(map(tuple, frame.collect()), key=_order)
+    expected = sorted(map(tuple, expected), key=_order)
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected):
         assert found == wanted or found == tuple(map(_roughly, wanted))
@@ -99,7 +100,8 @@ def assert_matches_sql(frame, tables, sql):
 
 def text_lines(folder):
     """The lines of a folder of text files, in path order."""
-    return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode().split("\n")[:-1]
+    text = b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()
+    return text.split("\n")[:-1]
 
 
 def _order(row):

@@ -9,6 +9,7 @@ from math import ceil, comb
 from statistics import fmean
 
 from basketlab.plans import basket_clusters, specimen_clusters, state_clusters, streams
+from basketlab.plans.sales_patterns_sql import RETURNED_PARTS
 from tests.brute_force import (
     BinaryMean,
     DenseMean,
@@ -16,6 +17,7 @@ from tests.brute_force import (
     groups,
     itemset_counts,
     lloyd,
+    means_of,
     nearest,
 )
 from tests.helpers import assert_rows
@@ -47,7 +49,7 @@ def plant_run(tables, k, seed):
 
 @cache
 def specimen_run(tables, seed=123, max_iter=300, where="true"):
-    chosen = {specimen for (specimen,) in tables.rows(f"SELECT specimen_id FROM specimens WHERE {where}")}
+    chosen = {row[0] for row in tables.rows(f"SELECT specimen_id FROM specimens WHERE {where}")}
     points = {specimen: traits for specimen, traits in tables.traits.items() if specimen in chosen}
     return lloyd(points, DenseMean, by_hash(points, seed)[:10], max_iter=max_iter)
 
@@ -101,8 +103,8 @@ def test_state_cluster_signature_plants(spark, tables):
     everywhere = sum((mean.totals for mean in run.means.values()), Counter())
     for label, mean in run.means.items():
         others = max(len(run.cluster) - mean.size, 1)
-        counts = [(plant, inside, everywhere[plant] - inside) for plant, inside in mean.totals.items()]
-        counts.sort(key=lambda row: (Fraction(row[2], others) - Fraction(row[1], mean.size), row[0]))
+        counts = [(plant, n, everywhere[plant] - n) for plant, n in sorted(mean.totals.items())]
+        counts.sort(key=lambda row: Fraction(row[2], others) - Fraction(row[1], mean.size))
         expected += [(label, rank, *row) for rank, row in enumerate(counts[:15], 1)]
     assert_rows(state_clusters.state_cluster_signature_plants(spark, tables.folder), expected)
 
@@ -127,6 +129,16 @@ def test_rules_between_state_clusters(spark, tables):
     assert_rows(state_clusters.rules_between_state_clusters(spark, tables.folder), expected)
 
 
+def test_sighted_state_kmeans(spark, tables):
+    plants = defaultdict(set)
+    for state, plant in tables.rows("SELECT state, plant FROM sightings WHERE plant <> ''"):
+        if state in tables.state_list:
+            plants[state].add(plant)
+    run = lloyd(plants, BinaryMean, [tables.state_list[position] for position in DRAWS[10, 123]])
+    expected = [(*row, state_run(tables, 10, 123).cluster.get(row[0])) for row in run.rows()]
+    assert_rows(state_clusters.sighted_state_kmeans(spark, tables.folder), expected)
+
+
 def test_state_merge_tree(spark, tables):
     vectors = listed_vectors(tables)
     apart = {(a, b): len(vectors[a] ^ vectors[b]) for a in vectors for b in vectors}
@@ -193,6 +205,21 @@ def test_survey_kmeans(spark, tables):
     assert_rows(basket_clusters.survey_kmeans(spark, tables.folder), expected)
 
 
+def test_survey_state_placement(spark, tables):
+    states = dict(tables.rows("SELECT survey_id, state FROM surveys"))
+    listed = {survey: state for survey, state in states.items() if state in tables.state_list}
+    run = lloyd(tables.surveys, BinaryMean, (), means_of(tables.surveys, listed, BinaryMean), 1)
+    expected = [(survey, states[survey], *placed) for survey, *placed in run.rows()]
+    assert_rows(basket_clusters.survey_state_placement(spark, tables.folder), expected)
+
+
+def test_returned_part_kmeans(spark, tables):
+    parts = {part: nations for _, part, nations in tables.rows(RETURNED_PARTS)}
+    run = lloyd(parts, BinaryMean, by_hash(parts, 123)[:3])
+    expected = [(*row, len(run.log)) for row in run.rows()]
+    assert_rows(basket_clusters.returned_part_kmeans(spark, tables.folder), expected)
+
+
 def test_specimen_nearest_seed(spark, tables):
     expected = specimen_run(tables, max_iter=1).rows()
     assert_rows(specimen_clusters.specimen_nearest_seed(spark, tables.folder), expected)
@@ -203,7 +230,7 @@ def test_specimen_kmeans(spark, tables, tmp_path):
     assert_rows(specimen_clusters.specimen_kmeans(spark, tables.folder, str(tmp_path)), run.rows())
     centroids = [(label, mean.size, mean.vector) for label, mean in run.means.items()]
     assert_rows(spark.read.parquet(f"{tmp_path}/centroids"), centroids)
-    invalid = [row for row in tables.rows("SELECT specimen_id FROM specimens") if row[0] not in run.cluster]
+    invalid = set(tables.rows("SELECT specimen_id FROM specimens")) - set(zip(run.cluster))
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("specimen_id"), invalid)
     record = json.loads((tmp_path / "run.json").read_text())
     assert (record["passes"], record["converged"]) == (len(run.log), True)
@@ -212,7 +239,7 @@ def test_specimen_kmeans(spark, tables, tmp_path):
 def test_specimen_kmeans_warm_start(spark, tables):
     before = earlier_specimen_run(tables)
     after = lloyd(tables.traits, DenseMean, start=before.means)
-    stayed = Counter(label for point, label in before.cluster.items() if after.cluster[point] == label)
+    stayed = Counter(label for _, label in before.cluster.items() & after.cluster.items())
     expected = [
         (label, old.size, new.size if new else 0, stayed[label], new and old.distance(new.vector))
         for label, old in before.means.items()
@@ -235,7 +262,8 @@ def test_specimen_cluster_habit_agreement(spark, tables):
     habits = tables.rows("SELECT specimen_id, habit FROM specimens WHERE habit NOTNULL")
     scored = [(cluster[specimen], habit) for specimen, habit in habits if specimen in cluster]
     both, by_cluster, by_habit = (
-        sum(comb(count, 2) for count in Counter(values).values()) for values in (scored, *zip(*scored))
+        sum(comb(count, 2) for count in Counter(values).values())
+        for values in (scored, *zip(*scored))
     )
     chance = by_cluster * by_habit / comb(len(scored), 2)
     commonest = {label: count for (label, _), count in reversed(Counter(scored).most_common())}

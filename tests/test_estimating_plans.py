@@ -22,7 +22,8 @@ from basketlab.plans.shared_sql import CHECKLIST, mining
 from tests.brute_force import DenseMean, by_hash, dense_cost, lloyd, means_of, nearest
 from tests.helpers import assert_rows
 
-NAMED_SIGHTINGS = "SELECT state, year(observed_at), plant FROM sightings WHERE plant <> '' AND state <> ''"
+NAMED_SIGHTINGS = """
+SELECT state, year(observed_at), plant FROM sightings WHERE plant <> '' AND state <> ''"""
 
 
 @cache
@@ -44,7 +45,8 @@ def test_richness_is_within_five_percent(spark, tables):
 
 def test_sketched_distances_are_within_their_bound(spark, tables):
     plants = defaultdict(set)
-    for state, _, plant in tables.rows(f"{NAMED_SIGHTINGS} AND state IN (SELECT state FROM state_list)"):
+    listed = f"{NAMED_SIGHTINGS} AND state IN (SELECT state FROM state_list)"
+    for state, _, plant in tables.rows(listed):
         plants[state].add(plant)
     rows = vectors.approx_state_distances(spark, tables.folder).collect()
     assert sorted((a, b) for a, b, _ in rows) == list(combinations(sorted(plants), 2))
@@ -64,7 +66,8 @@ def test_sampled_supports_are_within_a_hundredth(spark, tables):
 
 def test_heavy_pairs_are_within_their_bound(spark, tables):
     total = len(tables.surveys)
-    truth = {(a, b): freq for a, b, freq in tables.rows(f"{PAIR_COUNTS} AND freq >= 0.008 * {total}")}
+    allowed = tables.rows(f"{PAIR_COUNTS} AND freq >= 0.008 * {total}")
+    truth = {(a, b): freq for a, b, freq in allowed}
     rows = plant_patterns.approx_heavy_plant_pairs(spark, tables.folder).collect()
     assert {pair for pair, freq in truth.items() if freq >= 0.01 * total} <= {r[:2] for r in rows}
     assert all(abs(freq - truth[a, b]) <= 0.002 * total for a, b, freq in rows)
@@ -110,7 +113,8 @@ def test_habits_are_predicted_by_the_nearest_training_mean(spark, tables, tmp_pa
     habits = dict(tables.rows("SELECT specimen_id, habit FROM specimens WHERE habit NOTNULL"))
     training = {p: habits[p] for p in tables.traits if p in habits and p % 5}
     means = means_of(tables.traits, training, DenseMean)
-    guesses = {p: nearest(traits, means)[1] for p, traits in tables.traits.items() if p not in training}
+    others = tables.traits.keys() - training.keys()
+    guesses = {point: nearest(tables.traits[point], means)[1] for point in others}
     found = specimen_clusters.specimen_habit_prediction(spark, tables.folder, str(tmp_path))
     assert_rows(found, [(point, point in habits, guess) for point, guess in guesses.items()])
     accuracy = fmean(guess == habits[point] for point, guess in guesses.items() if point in habits)
@@ -142,7 +146,7 @@ def test_mixtures_explain_the_surveys_better_than_one_community(spark, tables, t
     assert all(sum(row["mixture"]) == pytest.approx(1) for row in rows)
     assert max(Counter(row["community"] for row in rows).values()) < len(rows) / 2
     shares = dict(spark.read.parquet(f"{tmp_path}/profiles").collect())
-    seen = [(row, plant) for row in rows for plant in tables.surveys[row["survey_id"]] & shares.keys()]
+    seen = [(row, p) for row in rows for p in tables.surveys[row["survey_id"]] if p in shares]
     counts = Counter(plant for _, plant in seen)
     mixed = fmean(np.log(np.dot(row["mixture"], shares[plant])) for row, plant in seen)
     assert mixed > fmean(np.log(counts[plant] / len(seen)) for _, plant in seen) + 0.3

@@ -1,8 +1,9 @@
 """The jobs from the command line to the files that they write."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from basketlab import read_baskets
+from basketlab import current_version, read_baskets
 from basketlab.cli import build_parser, main
 from basketlab.plans import basket_tables, state_patterns
 from basketlab.scaling.limits import local_frame
@@ -37,7 +38,17 @@ def test_reports_are_written_in_rank_order(paths, tmp_path, command, expected):
 def test_a_second_load_replaces_the_table(spark, paths, trees, tmp_path):
     for _ in range(2):
         main(["load_basket_table", *paths])
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/baskets"), trees.collect())
+    table = current_version(spark, f"{tmp_path}/out/baskets")
+    assert table.endswith("version-2")
+    assert_rows(spark.read.parquet(table), trees.collect())
+
+
+def test_existing_output_is_never_overwritten(paths, tmp_path):
+    (tmp_path / "out" / "report").mkdir(parents=True)
+    (tmp_path / "out" / "report" / "notes").write_text("kept")
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["head_report", "--n", "2", *paths])
+    assert (tmp_path / "out" / "report" / "notes").read_text() == "kept"
 
 
 def test_drawn_states_that_no_line_names_are_reported(spark, paths, tmp_path, caplog):
@@ -70,13 +81,15 @@ def test_built_basket_files_read_back_and_lose_no_sighting(spark, awkward, tmp_p
     assert_rows(read_baskets(spark, f"{tmp_path}/baskets"), expected)
     used = sum(row["sighting_count"] for row in rows)
     set_aside = spark.read.parquet(f"{tmp_path}/quarantine").count()
-    assert [(used + set_aside,)] == awkward.rows("SELECT count(DISTINCT sighting_id) FROM sightings")
+    assert used + set_aside == len(awkward.rows("SELECT DISTINCT sighting_id FROM sightings"))
 
 
 def test_a_second_mining_run_replaces_the_published_tables(spark, awkward, tmp_path):
     first = state_patterns.all_rule_interests(spark, awkward.folder, str(tmp_path)).collect()
     assert_rows(state_patterns.all_rule_interests(spark, awkward.folder, str(tmp_path)), first)
-    assert spark.read.parquet(f"{tmp_path}/rules").count() == len(first)
+    run = current_version(spark, str(tmp_path))
+    assert run.endswith("version-2") and spark.read.parquet(f"{run}/rules").count() == len(first)
+    assert_rows(spark.read.json(f"{run}/run.json"), [(len(awkward.lines), 0.3, 0.1)])
 
 
 def test_the_refreshed_table_holds_the_itemsets_after_the_revisions(spark, awkward, tmp_path):
@@ -84,4 +97,4 @@ def test_the_refreshed_table_holds_the_itemsets_after_the_revisions(spark, awkwa
     rows = changes.collect()
     assert {row["status"] for row in rows} == {"kept", "entered", "left"}
     expected = [(items.split(","), after) for items, _, after, status in rows if status != "left"]
-    assert_rows(spark.read.parquet(f"{tmp_path}/itemsets"), expected)
+    assert_rows(spark.read.parquet(current_version(spark, f"{tmp_path}/itemsets")), expected)

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab import (
@@ -20,14 +21,14 @@ from basketlab import (
     seed_centroids,
     update_centroids,
 )
-from basketlab.operators.clustering.centroids import item_centroids
+from basketlab.operators.clustering.centroids import as_pairs, item_centroids
 from basketlab.operators.clustering.dense import DenseCentroids
 from basketlab.operators.clustering.quality import agreement, silhouette
 from basketlab.operators.clustering.quick import divisive_kmeans, quick_kmeans, refine
 from basketlab.operators.clustering.seeds import farthest_first
 from basketlab.scaling.limits import local_frame
 from basketlab.scaling.storage import materialize
-from tests.brute_force import BinaryMean, by_hash, lloyd
+from tests.brute_force import BinaryMean, by_hash, groups, lloyd
 from tests.helpers import assert_rows, column_of
 
 NORTH, SOUTH = ["n1", "n2", "n3"], ["mid", "s1", "s2"]
@@ -105,11 +106,13 @@ def test_a_seed_that_is_no_point_is_an_error_unless_skipped(spark, points):
 
 
 def test_candidates_restrict_the_points_and_supply_the_seeds(spark, trees, either_size):
-    listed = local_frame(spark, list(enumerate([*NORTH, *SOUTH, "unnamed"])), "pos long, entity string")
+    in_order = list(enumerate([*NORTH, *SOUTH, "unnamed"]))
+    listed = local_frame(spark, in_order, "pos long, entity string")
     assert Random(0).sample(range(7), 3) == [6, 3, 5]
     (result,) = item_kmeans(trees, listed, [(3, 0)])
     assert result.missing_seeds == ["unnamed"]
-    assert_rows(cluster_members(result.assignments), [("mid", ["mid", *NORTH]), ("s2", ["s1", "s2"])])
+    expected = [("mid", ["mid", *NORTH]), ("s2", ["s1", "s2"])]
+    assert_rows(cluster_members(result.assignments), expected)
     assert_rows(result.centroids, item_centroids(trees, result.assignments).collect())
 
 
@@ -146,9 +149,9 @@ def test_resuming_skips_finished_passes_and_ignores_a_torn_one(spark, tmp_path,
     assert kmeans(as_sets(spark, sets), 2, 1, max_iter=2, state_folder=state).passes == 2
     finished = sorted((tmp_path / "pass-2").rglob("*"))
     # A made-up crash in the middle of saving pass 3.
-    (tmp_path / "pass-3" / "centroids").mkdir(parents=True)
-    (tmp_path / "pass-3" / "centroids" / "part-00000.parquet").write_text("torn")
-    (tmp_path / "pass-3" / "log.json").write_text('{"seeds": [')
+    (tmp_path / "pass-3/version-1/centroids").mkdir(parents=True)
+    (tmp_path / "pass-3/version-1/centroids/part-00000.parquet").write_text("torn")
+    (tmp_path / "pass-3/version-1/log.json").write_text('{"seeds": [')
     result = kmeans(as_sets(spark, sets), 2, 1, state_folder=state)
     assert result.passes > 2 and sorted((tmp_path / "pass-2").rglob("*")) == finished
     assert [entry.moved for entry in result.run.log] == [entry[0] for entry in expected.log]
@@ -175,7 +178,9 @@ def test_farthest_first_stops_when_nothing_differs(spark):
     assert [row["distance"] for row in farthest_first(sets, 10, 0).collect()] == [None, 2]
 
 
-@pytest.mark.parametrize("method, labels", [(quick_kmeans, {0, 1}), (divisive_kmeans, {"r0", "r1"})])
+@pytest.mark.parametrize(
+    "method, labels", [(quick_kmeans, {0, 1}), (divisive_kmeans, {"r0", "r1"})]
+)
 def test_few_distinct_vectors_get_a_cluster_each(spark, method, labels):
     rows = [(number, [0.1 + number % 2]) for number in range(500)]
     result = method(local_frame(spark, rows, "entity long, vector array<double>"), 10)
@@ -189,22 +194,25 @@ def test_refining_restarts_a_cluster_that_empties(spark):
     assert_rows(cluster_members(result.assignments), [(0, [30]), (1, [0, 1, 2])])
 
 
-def test_silhouette_equals_the_mean_over_all_pairs(spark, either_size):
-    sets = random_sets(15)
-    cluster_of = {entity: min(entity, 1 + entity % 2) for entity in sets}
-    labels = local_frame(spark, list(cluster_of.items()), "entity long, cluster long")
+@pytest.mark.parametrize("form", [as_pairs, DataFrame.distinct], ids=["pairs", "sets"])
+def test_silhouette_of_an_unfinished_run_equals_the_mean_over_all_pairs(spark, either_size, form):
+    sets = random_sets(15) | {0: set(range(100, 120))}
+    points = as_sets(spark, sets)
+    result = kmeans(form(points), 3, 0, seeds=points.where("entity < 3"), max_iter=1)
+    members = groups(lloyd(sets, BinaryMean, range(3), max_iter=1).cluster)
 
     def mean_distance(entity, cluster):
-        others = [other for other in sets if cluster_of[other] == cluster and other != entity]
-        return np.mean([len(sets[entity] ^ sets[other]) for other in others])
+        return np.mean([len(sets[entity] ^ sets[to]) for to in members[cluster] if to != entity])
 
     def score(entity, own):
-        a, b = mean_distance(entity, own), min(mean_distance(entity, c) for c in {0, 1, 2} - {own})
+        if members[own] == [entity]:
+            return 0.0
+        a = mean_distance(entity, own)
+        b = min(mean_distance(entity, other) for other in members if other != own)
         return (b - a) / max(a, b)
 
-    means = [np.mean([score(e, c) for e in sets if cluster_of[e] == c]) for c in (1, 2)]
-    found = silhouette(as_sets(spark, sets), labels, update_centroids(as_sets(spark, sets), labels))
-    assert_rows(found, [(0, 1, 0.0), (1, 8, means[0]), (2, 6, means[1])])
+    scored = [(c, len(members[c]), np.mean([score(e, c) for e in members[c]])) for c in members]
+    assert_rows(silhouette(result), scored)
 
 
 @pytest.mark.parametrize(
@@ -217,4 +225,5 @@ def test_silhouette_equals_the_mean_over_all_pairs(spark, either_size):
     ],
 )
 def test_agreement(spark, rows, expected):
-    assert_rows(agreement(local_frame(spark, rows, "cluster long, kind string"), "kind"), [expected])
+    assignments = local_frame(spark, rows, "cluster long, kind string")
+    assert_rows(agreement(assignments, "kind"), [expected])

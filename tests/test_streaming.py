@@ -50,10 +50,10 @@ def test_a_table_ignores_replayed_and_torn_batches_and_compacts(spark, tmp_path)
     for batch_id, n in [(0, 1), (1, 10), (1, 10), (2, 100), (0, 1)]:
         table.apply(batch_id, column_of(spark, [n], "n long"))
     # A made-up crash in the middle of writing batch 3.
-    (tmp_path / "batch-3").mkdir()
-    (tmp_path / "batch-3" / "part-00000.parquet").write_text("torn")
+    (tmp_path / "batch-3/version-1").mkdir(parents=True)
+    (tmp_path / "batch-3/version-1/part-00000.parquet").write_text("torn")
     assert_rows(table.read(), [(111,)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/snapshot-1"), [(11,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/snapshot-1/version-1"), [(11,)])
     table.apply(3, column_of(spark, [1000], "n long"))
     assert_rows(table.read(), [(1111,)])
 

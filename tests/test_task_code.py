@@ -19,7 +19,8 @@ from basketlab.operators.mining.blocks import Bitmaps, Block, encode_itemsets
 
 examples = settings(deadline=None, database=None, derandomize=True)
 items = st.integers(0, 7)
-basket_lists = st.lists(st.none() | st.lists(st.none() | items, max_size=9), min_size=1, max_size=140)
+odd_baskets = st.none() | st.lists(st.none() | items, max_size=9)
+basket_lists = st.lists(odd_baskets, min_size=1, max_size=140)
 points = st.lists(st.lists(st.integers(-3, 3), min_size=3, max_size=3), min_size=1, max_size=30)
 
 
@@ -42,10 +43,11 @@ def test_both_ways_of_counting_pairs_match_enumeration(baskets, widest_matrix):
     block, found = block_of(baskets), Counter()
     with patch.multiple(blocks, MATRIX_PRODUCT_ITEMS=widest_matrix, PAIRS_PER_CHUNK=20):
         for a, b, counts in block.pair_counts():
-            for *pair, count in zip(block.items.take(a).tolist(), block.items.take(b).tolist(), counts):
+            names = np.array(block.items)
+            for *pair, count in zip(names[a], names[b], counts):
                 found[tuple(sorted(pair))] += count
     sets = (sorted(set(basket or ()) - {None}) for basket in baskets)
-    assert found == Counter(pair for held in sets for pair in combinations_with_replacement(held, 2))
+    assert found == Counter(p for held in sets for p in combinations_with_replacement(held, 2))
 
 
 @examples

@@ -89,14 +89,16 @@ def test_distances_between_keys(spark, trees):
 
 
 def test_dense_vectors_of_different_lengths_have_no_distance(spark):
-    points = local_frame(spark, [("a", [1.0]), ("b", [1.0, 2.0])], "entity string, vector array<double>")
+    rows = [("a", [1.0]), ("b", [1.0, 2.0])]
+    points = local_frame(spark, rows, "entity string, vector array<double>")
     assert squared_distance(points, local_frame(spark, ["ab"], PAIRS)).first()["distance"] is None
 
 
 def test_neighbour_counts_match_all_pairs(spark, either_size):
     subsets = [set(chosen) for size in range(7) for chosen in combinations(range(6), size)]
-    sets = subsets[::3] + subsets[::5] + [set()] * 3
-    points = local_frame(spark, list(enumerate(map(list, sets))), "entity long, features array<int>")
+    sets = subsets[::3] + subsets[::5] + [set()] * 3 + [{7, 8, 9}]
+    rows = list(enumerate(map(list, sets)))
+    points = local_frame(spark, rows, "entity long, features array<int>")
     expected = [
         (number, gaps.count(0) - 1, gaps.count(1), gaps.count(2))
         for number, gaps in enumerate([len(a ^ b) for b in sets] for a in sets)
