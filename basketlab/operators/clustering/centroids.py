@@ -69,8 +69,12 @@ def cluster_means(points: DataFrame) -> DataFrame:
 
 def binary_centroids(ones: DataFrame, sizes: DataFrame) -> DataFrame:
     """Binary centroids from their members' rows `cluster, feature` and from `cluster, size`."""
-    totals = ones.groupBy("cluster", "feature").agg(F.count("feature").alias("total"))
-    return lookup_join(totals, sizes, ["cluster"])
+    totals = ones.groupBy("cluster", "feature").agg(
+        F.count("feature").alias("total"), F.count("*").alias("rows")
+    )
+    all_zero = F.col("rows") == F.col("size")
+    sized = lookup_join(totals, sizes, ["cluster"])
+    return sized.where(F.isnotnull("feature") | all_zero).drop("rows")
 
 
 def item_centroids(baskets: DataFrame, assignments: DataFrame) -> DataFrame:

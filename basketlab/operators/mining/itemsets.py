@@ -16,9 +16,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.items import LONGEST_ARRAY, item_set, joined
+from basketlab.functions.items import item_set, joined
 from basketlab.operators.mining.counting import WHOLE, BasketCounter, Counts, Itemset
-from basketlab.scaling.joins import lookup_join
+from basketlab.scaling.joins import stored_join
 from basketlab.scaling.limits import collect_rows, local_frame, max_local_rows
 from basketlab.scaling.ordering import top_ranked
 from basketlab.scaling.storage import materialize
@@ -171,37 +171,34 @@ def extend(level: Collection[Itemset]) -> Iterator[Itemset]:
 def _mine_by_joining(counter: BasketCounter, threshold: Threshold, max_size: float) -> DataFrame:
     """Grow itemsets inside their baskets, one item per level, with nothing held in one place.
 
-    A row is a frequent `prefix` in one basket with the later items that may still extend it.
+    A path is a frequent `prefix` with the later items of a basket that may still extend it. Equal
+    paths are merged at every level, so repeated baskets are only followed once.
     """
-    paths = counter.baskets.select(
-        "group",
-        F.monotonically_increasing_id().alias("basket"),
-        F.array().cast(f"array<{counter.item_type}>").alias("prefix"),
-        item_set("items").alias("rest"),
-    )
+    no_items = F.array().cast(f"array<{counter.item_type}>")
+    paths = counter.baskets.select("group", no_items, F.sort_array(item_set("items")), F.lit(1))
+    longer = F.array_append("prefix", F.col("item"))
+    later = F.slice("rest", F.col("place") + 2, F.size("rest"))
     levels = []
     while True:
-        grown = (
-            materialize(paths)
-            .select("group", "basket", "prefix", F.explode("rest").alias("item"))
-            .withColumn("items", F.array_append("prefix", F.col("item")))
+        merged = (
+            paths.toDF("group", "prefix", "rest", "weight")
+            .where(F.size("rest") > 0)
+            .groupBy("group", "prefix", "rest")
+            .agg(F.sum("weight").alias("weight"))
+            .withColumn("path", F.monotonically_increasing_id())
         )
-        counts = grown.groupBy("group", "items").agg(F.count("*").alias("freq"))
+        steps = materialize(merged).withColumn("item", F.explode("rest"))
+        grown = steps.withColumn("items", longer).drop("rest")
+        counts = grown.groupBy("group", "items").agg(F.sum("weight").alias("freq"))
         levels.append(materialize(counter.with_sizes(counts).where(threshold.is_met())))
         if len(levels) >= max_size or levels[-1].isEmpty():
             return reduce(DataFrame.unionByName, levels)
         paths = (
-            lookup_join(grown, levels[-1].select("group", "items"), ["group", "items"], "left_semi")
-            .groupBy("group", "basket", "prefix")
+            stored_join(grown, levels[-1].select("group", "items"), ["group", "items"], "left_semi")
+            .groupBy("path", "group", "prefix", "weight")
             .agg(F.sort_array(F.collect_list("item")).alias("rest"))
             .select("*", F.posexplode("rest").alias("place", "item"))
-            .select(
-                "group",
-                "basket",
-                F.array_append("prefix", F.col("item")).alias("prefix"),
-                F.slice("rest", F.col("place") + 2, LONGEST_ARRAY - F.size("rest")).alias("rest"),
-            )
-            .where(F.size("rest") > 0)
+            .select("group", longer, later, "weight")
         )
 
 

@@ -7,7 +7,7 @@ from basketlab.functions.items import item_set
 from basketlab.functions.values import exact_product
 from basketlab.operators.mining.counting import WHOLE, BasketCounter
 from basketlab.operators.mining.itemsets import Threshold
-from basketlab.scaling.joins import lookup_join, spread_by, square_grid
+from basketlab.scaling.joins import spread_by, square_grid, stored_join
 from basketlab.scaling.limits import collect_rows
 from basketlab.scaling.ordering import top_per_group
 from basketlab.scaling.storage import materialize
@@ -64,7 +64,7 @@ def repeated_pairs(baskets: DataFrame) -> DataFrame:
     basket = F.struct(F.size("items").alias("length"), "id").alias("basket")
     entries = baskets.where(is_long).select(basket, F.explode("items").alias("item"))
     homes = materialize(entries.groupBy("item").agg(F.max("basket").alias("home")))
-    away = lookup_join(entries, homes, ["item"]).where(F.col("basket") != F.col("home"))
+    away = stored_join(entries, homes, ["item"]).where(F.col("basket") != F.col("home"))
     visits = materialize(away.select("basket.id", "item"))
     thinned = spread_by(visits, "id").groupBy("id").agg(F.collect_list("item").alias("items"))
     countable = baskets.where(~is_long).select("items").union(thinned.select("items"))
@@ -76,12 +76,12 @@ def _add_hidden_basket(seen: DataFrame, homes: DataFrame, visits: DataFrame) ->
     """Count one more for each pair that is together in the lower of its items' two homes."""
     for side in "ab":
         home_of = homes.toDF(f"item_{side}", f"home_{side}")
-        seen = lookup_join(seen, home_of, [f"item_{side}"], "left", costly=True)
+        seen = stored_join(seen, home_of, [f"item_{side}"], "left")
     home_a, home_b = F.col("home_a"), F.col("home_b")
     guest = F.when(home_a < home_b, F.col("item_b")).when(home_b < home_a, F.col("item_a"))
     asked = seen.withColumns({"id": F.least(home_a, home_b)["id"], "item": guest})
     visited = visits.withColumn("visited", F.lit(True))
-    answered = lookup_join(asked, visited, ["id", "item"], "left", costly=True)
+    answered = stored_join(asked, visited, ["id", "item"], "left")
     hidden = F.coalesce("visited", home_a == home_b, F.lit(False)).cast("long")
     return answered.select("item_a", "item_b", (F.col("freq") + hidden).alias("freq"))
 

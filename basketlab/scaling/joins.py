@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.values import constant
-from basketlab.scaling.limits import collect_bounded
+from basketlab.scaling.limits import collect_bounded, max_local_rows
 from basketlab.scaling.ordering import number_rows
 from basketlab.scaling.storage import materialize
 
@@ -40,19 +40,28 @@ def salted_join(
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", costly: bool = False
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a table that is expected to be small: broadcast if it is, salted if it is not.
-
-    Facts that are `costly` to compute are stored first if the salted join has to read them twice.
-    """
+    """Join to a table that is expected to be small: broadcast if it is, salted if it is not."""
     small = collect_bounded(table)
     if small is None:
-        return salted_join(materialize(facts) if costly else facts, table, keys, how)
+        return salted_join(facts, table, keys, how)
     checked = table.sparkSession.createDataFrame(small, table.schema)
     return facts.join(F.broadcast(checked), keys, how)
 
 
+def stored_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join costly facts to a stored table that grows with the data, computing the facts once.
+
+    The table is counted and broadcast while it is small. After that the join is salted.
+    """
+    if table.count() <= max_local_rows(table.sparkSession):
+        return facts.join(F.broadcast(table), keys, how)
+    return salted_join(materialize(facts), table, keys, how)
+
+
 def square_grid(frame: DataFrame, key: str) -> DataFrame:
     """The cells of a matrix report: each row beside every other, with suffixes `_a` and `_b`.
 

@@ -123,6 +123,8 @@ def test_a_tie_goes_to_the_smallest_label(spark):
 
 def test_equal_seeds_merge_and_empty_points_have_a_cluster(spark, either_size):
     sets = as_sets(spark, {1: set(), 2: set(), 3: {7, 8}, 4: {7, 8}, 5: {7, 8, 9}})
+    together = kmeans(sets, 1, 0, seeds=sets.where("entity = 1"))
+    assert_rows(together.centroids, [(1, 7, 3, 5), (1, 8, 3, 5), (1, 9, 1, 5)])
     result = kmeans(sets, 4, 0, seeds=sets.where("entity < 5"))
     assert_rows(cluster_members(result.assignments), [(1, [1, 2]), (3, [3, 4, 5])])
     assert_rows(result.centroids, [(1, None, 0, 2), (3, 7, 3, 3), (3, 8, 3, 3), (3, 9, 1, 3)])
