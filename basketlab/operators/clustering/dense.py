@@ -6,7 +6,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from basketlab.functions.values import type_of
@@ -18,7 +17,7 @@ from basketlab.operators.clustering.space import (
     clear_winners,
     label_rows,
 )
-from basketlab.scaling.batches import CachedBlocks, Slots, from_dense, to_dense
+from basketlab.scaling.batches import CachedBlocks, Slots, as_matrix, from_dense, to_dense
 from basketlab.scaling.limits import local_frame, require_rows
 
 BLOCK_SCHEMA = "size long, cells binary"
@@ -97,16 +96,6 @@ class DenseSpace(TableSpace[DenseCentroids]):
         self._blocks.release()
 
 
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """Arrow lists as the rows of a matrix. They must be complete, finite and of one length."""
-    lengths = pc.list_value_length(vectors).fill_null(-1).to_numpy()
-    width = lengths.max(initial=0)
-    cells = pc.list_flatten(vectors).cast(pa.float64()).to_numpy(zero_copy_only=False)
-    if (lengths != width).any() or not np.isfinite(cells).all():
-        raise ValueError("vectors must hold finite numbers only and be of one length")
-    return cells.reshape(len(vectors), width)
-
-
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     """The squared length of each row."""
     return np.einsum("ij,ij->i", matrix, matrix)

@@ -1,5 +1,6 @@
 """Binary points with centroids of any size, which stay tables and meet the points by a join."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from basketlab.functions.items import item_set
 from basketlab.operators.baskets import distinct_items, latest_baskets
 from basketlab.operators.clustering.binary import Clusters
-from basketlab.operators.clustering.centroids import as_pairs, binary_centroids, own_centroids
+from basketlab.operators.clustering.centroids import binary_centroids, own_centroids
 from basketlab.operators.clustering.space import Pass, TableSpace, label_rows
-from basketlab.scaling.joins import salted_join
+from basketlab.scaling.batches import as_matrix
+from basketlab.scaling.joins import lookup_join, salted_join
 from basketlab.scaling.storage import materialize
 
 
@@ -26,27 +28,14 @@ class TableCentroids:
     members: DataFrame | None = None
 
 
-class JoinedSpace(TableSpace[TableCentroids]):
-    """Points as rows `feature, entities`, with lineage cut after every pass."""
+class StoredCentroidSpace(TableSpace[TableCentroids]):
+    """A space whose centroids are stored after every pass, which also cuts their lineage."""
 
-    def __init__(self, columns: DataFrame, one_row_per_feature: bool = False):
-        self.columns, self.one_row_per_feature = columns, one_row_per_feature
-        self.ones = columns.select(F.explode("entities").alias("entity"), "feature")
-
-    @classmethod
-    def of_points(cls, points: DataFrame) -> "JoinedSpace":
-        """The space of points `entity, feature` or `entity, features`."""
-        return cls(as_pairs(points).select("feature", F.array("entity").alias("entities")))
-
-    @classmethod
-    def of_items(cls, baskets: DataFrame) -> "JoinedSpace":
-        """The space of a basket table's items, which are joined before they are transposed."""
-        held = latest_baskets(baskets).select("key", item_set("items"))
-        named = distinct_items(baskets).select(F.lit(None), F.array("entity"))
-        return cls(held.union(named).toDF("feature", "entities"), one_row_per_feature=True)
+    def __init__(self, points: DataFrame):
+        self.points = points
 
     def start(self, seeds: Sequence) -> tuple[TableCentroids, list]:
-        centroids = self.from_table(materialize(own_centroids(self.ones, seeds)))
+        centroids = self.from_table(materialize(own_centroids(self.points, seeds)))
         return centroids, centroids.clusters.labels
 
     def from_table(self, centroids: DataFrame) -> TableCentroids:
@@ -56,29 +45,13 @@ class JoinedSpace(TableSpace[TableCentroids]):
         return centroids.table.select("cluster", "feature", "total", "size")
 
     def assign(self, centroids: TableCentroids, all_distances: bool = False) -> DataFrame:
-        clusters = centroids.clusters
-        names = [f"dot_{place}" for place in range(len(clusters.labels))]
-        shares = (F.when(F.col("cluster") == label, F.col("total")) for label in clusters.labels)
-        by_feature = centroids.table.groupBy("feature").agg(
-            F.array(*map(F.sum, shares)).alias("totals")
-        )
-        dots = (F.sum(F.get("totals", place)).alias(name) for place, name in enumerate(names))
-        if self.one_row_per_feature:
-            met = self.columns.join(by_feature, "feature", "left")
-        else:
-            met = salted_join(self.columns, by_feature, ["feature"], "left")
-        sums = (
-            met.withColumn("entity", F.explode("entities"))
-            .groupBy("entity")
-            .agg(F.count("feature").alias("ones"), *dots)
-        )
+        clusters, products = centroids.clusters, self._dot_products(centroids)
 
         def measure(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            dots = np.array([batch[name].fill_null(0).to_numpy() for name in names])
-            return clusters.measure(batch["ones"].to_numpy(), dots)
+            return clusters.measure(batch["ones"].to_numpy(), as_matrix(batch["dots"]).T)
 
         return label_rows(
-            sums, ["ones", *names], clusters.labels, clusters.label_type, measure, all_distances
+            products, ["ones", "dots"], clusters.labels, clusters.label_type, measure, all_distances
         )
 
     def step(
@@ -86,13 +59,59 @@ class JoinedSpace(TableSpace[TableCentroids]):
     ) -> list[tuple[TableCentroids, Pass]]:
         return [self._step(now, before) for now, before in runs]
 
+    @abstractmethod
+    def _dot_products(self, centroids: TableCentroids) -> DataFrame:
+        """`entity, ones, dots`: each point's features counted, and their totals per cluster."""
+
+    @abstractmethod
+    def _step(
+        self, now: TableCentroids, before: TableCentroids | None
+    ) -> tuple[TableCentroids, Pass]:
+        """One pass of one run."""
+
+
+class JoinedSpace(StoredCentroidSpace):
+    """Points of any length, given by rows `feature, entities`."""
+
+    def __init__(self, columns: DataFrame, one_row_per_feature: bool):
+        super().__init__(columns.select(F.explode("entities").alias("entity"), "feature"))
+        self.columns, self.one_row_per_feature = columns, one_row_per_feature
+
+    @classmethod
+    def of_pairs(cls, points: DataFrame) -> "JoinedSpace":
+        """The space of points `entity, feature`."""
+        columns = points.select("feature", F.array("entity").alias("entities"))
+        return cls(columns, one_row_per_feature=False)
+
+    @classmethod
+    def of_items(cls, baskets: DataFrame) -> "JoinedSpace":
+        """The space of a basket table's items, which are joined before they are transposed."""
+        held = latest_baskets(baskets).select("key", item_set("items"))
+        named = distinct_items(baskets).select(F.lit(None), F.array("entity"))
+        return cls(held.union(named).toDF("feature", "entities"), one_row_per_feature=True)
+
+    def _dot_products(self, centroids: TableCentroids) -> DataFrame:
+        labels = centroids.clusters.labels
+        totals = (F.sum(F.when(F.col("cluster") == label, F.col("total"))) for label in labels)
+        by_feature = centroids.table.groupBy("feature").agg(F.array(*totals).alias("totals"))
+        if self.one_row_per_feature:
+            met = self.columns.join(by_feature, "feature", "left")
+        else:
+            met = salted_join(self.columns, by_feature, ["feature"], "left")
+        dots = (F.zeroifnull(F.sum(F.get("totals", place))) for place in range(len(labels)))
+        return (
+            met.withColumn("entity", F.explode("entities"))
+            .groupBy("entity")
+            .agg(F.count("feature").alias("ones"), F.array(*dots).cast("array<long>").alias("dots"))
+        )
+
     def _step(
         self, now: TableCentroids, before: TableCentroids | None
     ) -> tuple[TableCentroids, Pass]:
         members = materialize(self.assign(now))
         labels = members.select("entity", "cluster")
         sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
-        table = materialize(binary_centroids(salted_join(self.ones, labels, ["entity"]), sizes))
+        table = materialize(binary_centroids(lookup_join(self.points, labels, ["entity"]), sizes))
         movers = labels
         if before is not None:
             earlier = self.assign(before) if now.members is None else now.members

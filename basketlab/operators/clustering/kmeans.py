@@ -13,6 +13,7 @@ from basketlab.operators.clustering.dense import DenseSpace
 from basketlab.operators.clustering.joined import JoinedSpace
 from basketlab.operators.clustering.lloyd import MAX_PASSES, Clustering, PassStore, Run, iterate
 from basketlab.operators.clustering.overlap import OverlapSpace
+from basketlab.operators.clustering.routed import RoutedSpace
 from basketlab.operators.clustering.seeds import draw_seeds
 from basketlab.operators.clustering.sets import SetSpace
 from basketlab.operators.clustering.space import Space, TableSpace
@@ -85,7 +86,7 @@ def item_kmeans(
     Drawn candidates that no basket names are skipped, and listed in `missing_seeds`.
     """
     starts = [draw_seeds(candidates, k, seed) for k, seed in draws]
-    space = OverlapSpace.of_items(baskets, candidates) or JoinedSpace.of_points(
+    space = OverlapSpace.of_items(baskets, candidates) or JoinedSpace.of_pairs(
         materialize(restrict_entities(incidence(baskets), candidates))
     )
     return fit(space, starts, max_iter, skip_missing=True)
@@ -133,9 +134,9 @@ def table_space(points: DataFrame, k: int, centroids: DataFrame | None = None) -
     """A space in which to learn `k` clusters of the points, or to apply the given centroids."""
     if "vector" in points.columns:
         return DenseSpace(points)
-    if "features" in points.columns and (space := SetSpace.within_limit(points, k, centroids)):
-        return space
-    return JoinedSpace.of_points(points)
+    if "features" in points.columns:
+        return SetSpace.within_limit(points, k, centroids) or RoutedSpace(points)
+    return JoinedSpace.of_pairs(points)
 
 
 def _seeded_space(points: DataFrame, k: int) -> Space:

@@ -12,13 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.operators.clustering.dense import (
-    as_matrix,
-    cluster_sums,
-    nearest_mean,
-    squared_norms,
-)
-from basketlab.scaling.batches import count_tasks, matrix_to_lists
+from basketlab.operators.clustering.dense import cluster_sums, nearest_mean, squared_norms
+from basketlab.scaling.batches import as_matrix, count_tasks, matrix_to_lists
 
 SUMMARY_POINTS = 200
 FAN_IN = 64

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.values import type_of
-from basketlab.operators.clustering.dense import as_matrix
 from basketlab.operators.mining.blocks import Block
 from basketlab.operators.mining.counting import BasketCounter
+from basketlab.scaling.batches import as_matrix
 from basketlab.scaling.limits import collect_bounded, local_frame, max_model_cells
 
 RIDGE = 50.0
