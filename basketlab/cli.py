@@ -41,9 +41,9 @@ OPTION_HELP = {
     "confidence": "least confidence of a rule, from 0 to 1",
     "k": "number of clusters",
     "seed": "random seed",
-    "probes": "Parquet table with plant and state",
-    "pairs": "Parquet table with state_a and state_b",
-    "state_list": "Parquet table with pos and state",
+    "probes": "Parquet table or .csv file with plant and state",
+    "pairs": "Parquet table or .csv file with state_a and state_b",
+    "state_list": "Parquet table or .csv file with pos and state",
 }
 
 
@@ -102,4 +102,7 @@ def _argument(
     if parameter.annotation is SparkSession:
         return spark
     value = getattr(options, parameter.name)
-    return spark.read.parquet(value) if parameter.annotation is DataFrame else value
+    if parameter.annotation is not DataFrame:
+        return value
+    is_csv = value.endswith(".csv")
+    return spark.read.csv(value, header=True) if is_csv else spark.read.parquet(value)

@@ -9,8 +9,11 @@ LONGEST_ARRAY = 2**31 - 16
 
 
 def line_key(line: Column | str, sep: str = ",") -> Column:
-    """The text before the first separator, or the whole line without one."""
-    return F.substring_index(line, sep, 1)
+    """The text before the first separator, or the whole line without one.
+
+    Bytes that are not UTF-8 become replacement characters, as they do in the later tokens.
+    """
+    return F.make_valid_utf8(F.substring_index(line, sep, 1))
 
 
 def line_tokens(line: Column | str, sep: str = ",") -> Column:

@@ -59,5 +59,5 @@ def interest_report(
 
 def _report(ranked: DataFrame, fields: list[Column | str], output: str) -> DataFrame:
     rows = materialize(ranked)
-    write_lines(rows.orderBy("rank").select(*fields), f"{output}/report")
+    write_lines(rows.coalesce(1).sortWithinPartitions("rank").select(*fields), f"{output}/report")
     return rows

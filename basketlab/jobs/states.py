@@ -65,7 +65,7 @@ def _cluster_states(
 
 
 def _as_candidates(state_list: DataFrame) -> DataFrame:
-    return state_list.select("pos", F.col("state").alias("entity"))
+    return state_list.select(F.col("pos").cast("long"), F.col("state").alias("entity"))
 
 
 def _classes(clustering: Clustering) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.vectors import dense_distance, set_distance
-from basketlab.operators.baskets import distinct_items, latest_baskets, restrict_items
+from basketlab.operators.baskets import distinct_items, latest_baskets
 from basketlab.operators.mining.counting import BasketCounter
 from basketlab.operators.mining.pairs import both_ways
 from basketlab.scaling.joins import lookup_join, salted_join, square_grid
@@ -48,15 +48,17 @@ def _from_overlaps(pairs: DataFrame, sizes: DataFrame, overlaps: DataFrame) -> D
     return pairs.withColumn("distance", distance).drop("_size_a", "_size_b", "_shared")
 
 
-def item_overlaps(baskets: DataFrame) -> DataFrame:
+def item_overlaps(baskets: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """`item_a, item_b, shared`: how many keys hold both items, for `item_a <= item_b`.
 
     These are the dot products of the transposed vectors, counted without transposing. Pairs that
-    share nothing are left out, but every item named on any line is paired with itself.
+    share nothing are left out, and so may be those of items not `wanted`. Every item named on any
+    line is paired with itself.
     """
-    counted = BasketCounter(latest_baskets(baskets), reuse=False).pairs().drop("group")
+    counter = BasketCounter(latest_baskets(baskets), reuse=False)
+    counted = counter.pairs() if wanted is None else counter.pairs_of(wanted)
     named = distinct_items(baskets).select("entity", "entity", F.lit(0))
-    summed = counted.union(named).groupBy("item_a", "item_b")
+    summed = counted.drop("group").union(named).groupBy("item_a", "item_b")
     return summed.agg(F.sum("freq").alias("shared"))
 
 
@@ -68,7 +70,7 @@ def _item_sizes(overlaps: DataFrame) -> DataFrame:
 def item_distances(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the `distance` between the items `entity_a` and `entity_b`; null if either is unknown."""
     mentioned = pairs.select(F.explode(F.array(*PAIR)).alias("entity")).distinct()
-    overlaps = materialize(item_overlaps(restrict_items(baskets, mentioned)))
+    overlaps = materialize(item_overlaps(baskets, mentioned))
     sizes = _item_sizes(overlaps)
     directed = both_ways(overlaps).union(sizes.select("item", "item", "size"))
     return _from_overlaps(pairs, sizes, directed)

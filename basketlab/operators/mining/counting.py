@@ -99,6 +99,11 @@ class BasketCounter:
         partial = self.blocks.mapInArrow(count, schema)
         return partial.groupBy("group", *pair).agg(F.sum("freq").alias("freq"))
 
+    def pairs_of(self, items: DataFrame) -> DataFrame:
+        """Ungrouped `pairs` among a column of items, or among all if those are too many to send."""
+        rows = collect_rows(items)
+        return self.pairs(None if rows is None else {WHOLE: [item for (item,) in rows]})
+
     def pair_matrix(self, items: Sequence) -> np.ndarray:
         """How many baskets of any group hold each two of the items, whose number is checked."""
         wanted, width = pa.array(items), len(items)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.items import item_set
 from basketlab.functions.values import exact_product
-from basketlab.operators.mining.counting import WHOLE, BasketCounter
+from basketlab.operators.mining.counting import BasketCounter
 from basketlab.operators.mining.itemsets import Threshold
 from basketlab.scaling.joins import spread_by, square_grid, stored_join
-from basketlab.scaling.limits import collect_rows
 from basketlab.scaling.ordering import top_per_group
 from basketlab.scaling.storage import materialize
 
@@ -33,9 +32,7 @@ def repelling_pairs(baskets: DataFrame, min_support: float) -> DataFrame:
     counter = BasketCounter(baskets)
     counts = counter.with_sizes(counter.items()).where(Threshold(min_support).is_met())
     frequent = materialize(counts.select("item", "freq", "baskets"))
-    names = collect_rows(frequent.select("item"))
-    among = None if names is None else {WHOLE: [item for (item,) in names]}
-    shared = both_ways(counter.pairs(among).drop("group"))
+    shared = both_ways(counter.pairs_of(frequent.select("item")).drop("group"))
     confidence = F.col("freq") / F.col("freq_a")
     return (
         square_grid(frequent, "item")

@@ -2,6 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs build many small plans, so keep their compiled code and build them cheaply.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def build_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session.
@@ -9,15 +23,8 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     With `cores` it runs on this machine. Without, the master, memory and shuffle width come from
     `spark-submit` or the cluster's defaults.
     """
-    builder = (
-        SparkSession.builder.appName("basketlab")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    builder = SparkSession.builder.appName("basketlab").config(map=SETTINGS)
     if cores is not None:
-        single_machine = {"spark.sql.shuffle.partitions": cores, "spark.driver.memory": "8g"}
-        builder = builder.master(f"local[{cores}]").config(map=single_machine)
+        builder = builder.master(f"local[{cores}]").config(map=SINGLE_MACHINE_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=settings or {}).getOrCreate()

@@ -50,7 +50,7 @@ def as_revisions(plant_revisions: DataFrame) -> DataFrame:
 
 
 def as_survey_baskets(surveys: DataFrame) -> DataFrame:
-    """Each survey once, with its distinct plants as `items`. Works on a stream too."""
+    """Each survey once, with its distinct plants as `items`."""
     once = surveys.dropDuplicates(["survey_id"])
     return once.withColumn("items", name_set("plants")).drop("plants")
 

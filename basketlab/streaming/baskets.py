@@ -15,7 +15,7 @@ from basketlab.operators.revisions import (
 from basketlab.sources.batch_table import BatchTable
 from basketlab.sources.flora import as_revisions, named_sightings
 from basketlab.sources.tables import SCHEMAS
-from basketlab.streaming.job import StreamJob
+from basketlab.streaming.job import StreamJob, first_deliveries
 
 
 class BasketUpserts(StreamJob):
@@ -53,7 +53,7 @@ class IncidencePairs(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         needed = named_sightings(stream).select("sighting_id", "state", "plant", "observed_at")
-        return needed.dropDuplicates(["sighting_id"])
+        return first_deliveries(needed, "sighting_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = F.col("observed_at")
@@ -92,7 +92,7 @@ class OutingBaskets(StreamJob):
             F.col("observed_at").alias("time"),
             F.nullif("plant", F.lit("")).alias("item"),
         )
-        return records.dropDuplicates(["sighting_id"])
+        return first_deliveries(records, "sighting_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.slots.apply(batch_id, time_slots(batch, self.pause))

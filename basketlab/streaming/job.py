@@ -1,7 +1,10 @@
 """What all streaming jobs share: reading an inbox, checkpointing, and replaying a stored table."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +35,21 @@ MOUNTED_DISK_SETTINGS = {
 }
 
 
+def first_deliveries(stream: DataFrame, record_id: str) -> DataFrame:
+    """Each record of a stream once, however late its copies come.
+
+    Spark's stateful step shuffles every row, so copies are first thinned out where they are read.
+    Otherwise a record that is delivered over and over would swamp one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[record_id], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([record_id])
+
+
 class StreamJob(ABC):
     """A job that reads files from an inbox and keeps its tables and checkpoint in `folder`.
 

@@ -12,10 +12,10 @@ from basketlab.operators.mining.counting import BasketCounter
 from basketlab.operators.mining.itemsets import Threshold, mine
 from basketlab.operators.mining.suggestions import RuleBook
 from basketlab.sources.batch_table import BatchTable
-from basketlab.sources.flora import as_revisions, as_survey_baskets
+from basketlab.sources.flora import as_revisions
 from basketlab.sources.tables import SCHEMAS
 from basketlab.sources.text import LINE_SCHEMA, parse_baskets
-from basketlab.streaming.job import StreamJob
+from basketlab.streaming.job import StreamJob, first_deliveries
 
 
 class ItemSupport(StreamJob):
@@ -58,8 +58,9 @@ class RecentItemsets(StreamJob):
         self.itemsets = BatchTable(spark, f"{folder}/itemsets", "items array<string>, freq long")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        baskets = as_survey_baskets(stream.dropna(subset="surveyed_at"))
-        return baskets.select(month_number("surveyed_at").alias("month"), "items")
+        basket = month_number("surveyed_at").alias("month"), name_set("plants").alias("items")
+        dated = stream.dropna(subset="surveyed_at").select("survey_id", *basket)
+        return first_deliveries(dated, "survey_id").drop("survey_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.window.apply(batch_id, batch)
@@ -92,7 +93,7 @@ class MonthlyPairs(StreamJob):
         self.pairs = BatchTable(spark, f"{folder}/pairs", columns, merge=_fullest_per_month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["survey_id"])
+        return first_deliveries(stream, "survey_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delay = F.col("received_at") - F.col("surveyed_at")
@@ -137,7 +138,7 @@ class RuleSuggestions(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         puts = as_revisions(stream).where(F.col("op") == "put").select("revision_id", "items")
-        return puts.dropDuplicates(["revision_id"])
+        return first_deliveries(puts, "revision_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         scored = self.rules.suggest(batch, keep_unmatched=True).drop("antecedent")

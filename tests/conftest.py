@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "150",
+        # On tiny tables the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     with chdir(home):
         session = build_session(cores=4, settings=settings)

@@ -52,15 +52,22 @@ def test_existing_output_is_never_overwritten(paths, tmp_path):
 
 
 def test_drawn_states_that_no_line_names_are_reported(spark, paths, tmp_path, caplog):
-    listed = local_frame(spark, list(enumerate(["n1", "s1", "ghost"])), "pos long, state string")
-    listed.write.parquet(f"{tmp_path}/list")
-    settings = ["--state-list", f"{tmp_path}/list", "--k", "3", "--seed", "1"]
+    (tmp_path / "list.csv").write_text("pos,state\n0,n1\n1,s1\n2,ghost\n")
+    settings = ["--state-list", f"{tmp_path}/list.csv", "--k", "3", "--seed", "1"]
     main(["final_classes", *paths, *settings, "--result", f"{tmp_path}/result"])
     expected = [("n1", "n1", 1, 2, True), ("s1", "s1", 1, 2, True)]
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
     assert "ghost" in caplog.text
 
 
+def test_questions_can_come_from_a_parquet_table(spark, paths, tmp_path):
+    pairs = local_frame(spark, [("n1", "s2")], "state_a string, state_b string")
+    pairs.write.parquet(f"{tmp_path}/pairs")
+    options = ["--pairs", f"{tmp_path}/pairs", "--result", f"{tmp_path}/result"]
+    main(["pair_distances", *paths[:2], *options])
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), [("n1", "s2", 8)])
+
+
 def test_help_describes_jobs_and_analyses():
     text = build_parser().format_help()
     assert "interest_report" in text and "stream_outing_baskets" in text

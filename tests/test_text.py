@@ -14,6 +14,13 @@ def test_blank_lines_take_a_number_and_empty_tokens_are_dropped(spark, tmp_path)
     assert_rows(index_baskets(spark, str(tmp_path)), expected)
 
 
+def test_bytes_of_another_encoding_are_replaced(spark, tmp_path):
+    # A made-up line, deliberately not in UTF-8.
+    (tmp_path / "baskets").write_bytes("alo\xeb,\xeb,s1".encode("latin-1"))
+    unreadable = "\N{REPLACEMENT CHARACTER}"
+    assert_rows(read_baskets(spark, str(tmp_path)), [(f"alo{unreadable}", [unreadable, "s1"])])
+
+
 @pytest.mark.parametrize("sep", ["|", ".", "\t", "::"])
 def test_separators_are_taken_literally(spark, tmp_path, sep):
     (tmp_path / "baskets").write_text(sep.join(["p,q", "a", "", "b"]))
