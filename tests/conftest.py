@@ -14,8 +14,8 @@ from tests.helpers import TREES, Tables, baskets_of
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward,sf0.001",
-        help="folders below TEST_DATA_DIR to test the analyses on; 'awkward' is built by the tests",
+        default="awkward",
+        help="comma-separated folders below TEST_DATA_DIR to test every analysis on",
     )
 
 
@@ -53,9 +53,17 @@ def awkward(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tables(request, awkward):
-    if request.param == "awkward":
-        return awkward
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return awkward if request.param == "awkward" else _given_tables(request.param)
+
+
+@pytest.fixture(scope="session")
+def smallest():
+    """The smallest of the given folders."""
+    return _given_tables("sf0.001")
+
+
+def _given_tables(name):
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture(scope="session")

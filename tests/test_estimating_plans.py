@@ -19,6 +19,7 @@ from basketlab.plans import (
 )
 from basketlab.plans.plant_patterns_sql import PAIR_COUNTS
 from basketlab.plans.shared_sql import CHECKLIST, mining
+from tests.awkward_tables import write_tables
 from tests.brute_force import DenseMean, by_hash, dense_cost, lloyd, means_of, nearest
 from tests.helpers import assert_rows
 
@@ -73,6 +74,15 @@ def test_heavy_pairs_are_within_their_bound(spark, tables):
     assert all(abs(freq - truth[a, b]) <= 0.002 * total for a, b, freq in rows)
 
 
+def test_heavy_pairs_of_a_sample_are_scaled_up_to_all_surveys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(plant_patterns, "HEAVY_PAIR_ERROR", 0.05)
+    surveys = [(n, None, ["a", "b" if n % 4 else "c"], None, None) for n in range(20_000)]
+    write_tables(tmp_path, {"surveys": surveys + surveys[::4]})
+    found = sorted(plant_patterns.approx_heavy_plant_pairs(spark, str(tmp_path)).collect())
+    assert [row[:2] for row in found] == [("a", "b"), ("a", "c")]
+    assert [row["freq"] for row in found] == pytest.approx([15_000, 5_000], abs=0.05 * 20_000)
+
+
 def test_free_start_is_about_as_good_as_a_full_run(spark, tables):
     cluster_of = dict(specimen_clusters.specimen_kmeans_free_start(spark, tables.folder).collect())
     assert cluster_of.keys() == tables.traits.keys()

@@ -73,8 +73,21 @@ STATEMENTS = {
     streams.stream_outing_baskets: streams_sql.OUTINGS,
     streams.stream_rule_suggestions: streams_sql.BEST_SUGGESTIONS,
 }
+FILE_JOBS = [
+    basket_tables.basket_file_head,
+    state_patterns.top_frequent_itemsets,
+    state_patterns.top_association_rules,
+    state_patterns.top_rule_interests,
+    vectors.plant_presence_lookup,
+    vectors.state_pair_distances,
+]
 
 
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
 def test_plan_matches_its_sql(spark, tables, plan):
     assert_matches_sql(plan(spark, tables.folder), tables, STATEMENTS[plan])
+
+
+@pytest.mark.parametrize("plan", FILE_JOBS, ids=lambda plan: plan.__name__)
+def test_file_job_matches_its_sql_on_the_given_tables(spark, smallest, plan):
+    assert_matches_sql(plan(spark, smallest.folder), smallest, STATEMENTS[plan])
