@@ -14,7 +14,7 @@ from basketlab.functions.items import item_set
 from basketlab.functions.values import element_type_of, type_of
 from basketlab.operators.mining.blocks import Bitmaps, encode_itemsets, pack_blocks, unpack_blocks
 from basketlab.scaling.batches import Slots, count_tasks, from_dense, sum_over_batches, to_dense
-from basketlab.scaling.joins import lookup_join, salted_join
+from basketlab.scaling.joins import salted_join, stored_join
 from basketlab.scaling.limits import collect_rows, local_frame
 from basketlab.scaling.storage import materialize
 
@@ -156,10 +156,10 @@ def itemset_support(baskets: DataFrame | BasketCounter, itemsets: DataFrame) ->
     distinct = asked.select("items").distinct()
     rows = collect_rows(distinct)
     if rows is None:
-        stored = materialize(counter.baskets.select("items"))
-        total = stored.count()
-        hits = containment_join(stored, distinct.select(F.col("items").alias("subset")), "subset")
-        counted = hits.groupBy(F.col("subset").alias("items")).agg(F.count("*").alias("freq"))
+        sets = distinct_sets(counter.baskets)
+        (total,) = sets.agg(F.zeroifnull(F.sum("copies"))).first()
+        hits = containment_join(sets, distinct.toDF("subset"), "subset")
+        counted = hits.groupBy(F.col("subset").alias("items")).agg(F.sum("copies").alias("freq"))
         unmatched = F.when(F.size("items") == 0, total).otherwise(0)
         answered = salted_join(asked, counted, ["items"], "left")
         answered = answered.withColumn("freq", F.coalesce("freq", unmatched))
@@ -172,20 +172,25 @@ def itemset_support(baskets: DataFrame | BasketCounter, itemsets: DataFrame) ->
     return answered.withColumn("baskets", F.lit(total).cast("long"))
 
 
-def containment_join(baskets: DataFrame, subsets: DataFrame, column: str) -> DataFrame:
-    """Join each basket to the rows of `subsets` whose non-empty set `column` it holds.
+def distinct_sets(baskets: DataFrame) -> DataFrame:
+    """`items, copies`, stored: each different basket as a sorted set, and how often it comes."""
+    by_set = baskets.groupBy(F.sort_array(item_set("items")).alias("items"))
+    return materialize(by_set.agg(F.count("*").alias("copies")))
 
-    A set only meets the baskets that have its rarest item. Neither side has to be small.
+
+def containment_join(sets: DataFrame, subsets: DataFrame, column: str) -> DataFrame:
+    """Join each of the `distinct_sets` to the rows of `subsets` whose non-empty `column` it holds.
+
+    A subset only meets the sets that have its rarest item. Neither side has to be small.
     """
-    numbered = materialize(baskets.withColumn("_basket", F.monotonically_increasing_id()))
-    entries = numbered.withColumn("_anchor", F.explode(item_set("items")))
-    rarity = entries.groupBy("_anchor").agg(F.count("*").alias("_baskets"))
+    entries = sets.withColumn("_anchor", F.explode("items"))
+    rarity = materialize(entries.groupBy("_anchor").agg(F.count("*").alias("_sets")))
     members = subsets.select(column).distinct().withColumn("_anchor", F.explode(column))
     anchors = (
-        lookup_join(members, rarity, ["_anchor"])
+        stored_join(members, rarity, ["_anchor"])
         .groupBy(column)
-        .agg(F.min(F.struct("_baskets", "_anchor"))["_anchor"].alias("_anchor"))
+        .agg(F.min(F.struct("_sets", "_anchor"))["_anchor"].alias("_anchor"))
     )
     meetings = salted_join(entries, subsets.join(anchors, column), ["_anchor"])
     held = F.forall(column, lambda item: F.array_contains("items", item))
-    return meetings.where(held).drop("_anchor", "_basket")
+    return meetings.where(held).drop("_anchor")

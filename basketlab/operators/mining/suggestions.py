@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketlab.functions.items import joined
+from basketlab.functions.items import item_set, joined
 from basketlab.operators.mining.blocks import Bitmaps, Block, encode_itemsets
-from basketlab.operators.mining.counting import containment_join
+from basketlab.operators.mining.counting import containment_join, distinct_sets
+from basketlab.scaling.joins import salted_join
 from basketlab.scaling.limits import collect_bounded
 from basketlab.scaling.storage import materialize
 
@@ -89,16 +90,16 @@ class RuleBook:
         return pa.array(vocabulary), contests
 
     def _by_joining(self, baskets: DataFrame, keep_unmatched: bool) -> DataFrame:
-        numbered = materialize(baskets.withColumn("_row", F.monotonically_increasing_id()))
-        matches = containment_join(numbered.select("_row", "items"), self.rules, "needed")
+        stored = materialize(baskets.withColumn("items", F.sort_array(item_set("items"))))
         best = (
-            matches.where(F.array_position("items", F.col("consequent")) == 0)
-            .groupBy("_row", *(["consequent"] if self.per_item else []))
+            containment_join(distinct_sets(stored), self.rules, "needed")
+            .where(~F.array_contains("items", F.col("consequent")))
+            .groupBy("items", *(["consequent"] if self.per_item else []))
             .agg(F.min_by(F.struct(*RULE_COLUMNS), F.struct(*self._order)).alias("rule"))
-            .select("_row", "rule.*")
+            .select("items", "rule.*")
         )
         how = "left" if keep_unmatched else "inner"
-        return numbered.drop("items").join(best, "_row", how).drop("_row")
+        return salted_join(stored, best, ["items"], how).drop("items")
 
 
 def _first_firing(bitmaps: Bitmaps, contest: Contest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
