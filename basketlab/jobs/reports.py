@@ -1,8 +1,9 @@
 """From a basket file to a table or a short text report. Each job also returns its rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlab.operators.baskets import head_baskets
 from basketlab.operators.mining.itemsets import check_share, frequent_itemsets, top_itemsets
 from basketlab.operators.mining.rules import (
     association_rules,
@@ -10,7 +11,6 @@ from basketlab.operators.mining.rules import (
     top_interests,
     top_rules,
 )
-from basketlab.scaling.ordering import top_ranked
 from basketlab.scaling.storage import materialize, publish_table
 from basketlab.sources.text import index_baskets, ordered_baskets, read_baskets, write_lines
 
@@ -22,9 +22,9 @@ def load_basket_table(spark: SparkSession, path: str, output: str) -> DataFrame:
 
 def head_report(spark: SparkSession, path: str, n: int, output: str) -> DataFrame:
     """Report the first `n` baskets as `id, key, items`. Only those lines are numbered."""
-    ranked = top_ranked(ordered_baskets(spark, path), n, "id")
-    numbered = ranked.withColumn("id", F.col("rank").cast("long") - 1)
-    return _report(numbered, ["id", "key", "items"], output).drop("rank")
+    head = head_baskets(ordered_baskets(spark, path), n)
+    number = F.row_number().over(Window.orderBy("id")).cast("long") - 1
+    return _report(head.withColumn("id", number), head.columns, output, order="id")
 
 
 def itemset_report(
@@ -57,7 +57,9 @@ def interest_report(
     return _report(ranked, fields, output)
 
 
-def _report(ranked: DataFrame, fields: list[Column | str], output: str) -> DataFrame:
-    rows = materialize(ranked)
-    write_lines(rows.coalesce(1).sortWithinPartitions("rank").select(*fields), f"{output}/report")
+def _report(
+    top_rows: DataFrame, fields: list[Column | str], output: str, order: str = "rank"
+) -> DataFrame:
+    rows = materialize(top_rows)
+    write_lines(rows.coalesce(1).sortWithinPartitions(order).select(*fields), f"{output}/report")
     return rows

@@ -9,4 +9,12 @@ Points come in three forms, told apart by their columns:
 
 Dense centroids are `cluster, size, centroid`. Binary ones are `cluster, feature, total, size`,
 whose coordinate is `total / size`; an all-zero centroid has one row with a null feature.
+
+`kmeans` is the way in. It runs the one loop in `lloyd` over a `space`, chosen by form and size:
+
+- `dense`: dense points;
+- `sets`, or `routed` once the centroids are too large to broadcast: arrays of features;
+- `overlap`, or `joined` once the entities are many: one row per feature.
+
+The four binary spaces share the exact arithmetic in `binary`, and so give the same results.
 """

@@ -1,6 +1,7 @@
 """Size checks, salting, numbering and the shape of the plans."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +94,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward, capsys):
 def test_work_folders_lie_in_the_clusters_shared_folder(spark):
     assert new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert new_folder(spark, "job") != new_folder(spark, "job")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(conf={})
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_folder(session, "job")
