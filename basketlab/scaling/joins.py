@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.values import constant
-from basketlab.scaling.limits import collect_bounded, max_local_rows
+from basketlab.scaling.limits import collect_bounded, is_small
 from basketlab.scaling.ordering import number_rows
 from basketlab.scaling.storage import materialize
 
@@ -33,7 +33,8 @@ def salted_join(
         constant(list(splits), "array<long>"), constant(list(splits.values()), "array<long>")
     )
     ways = F.coalesce(F.try_element_at(split_of, fingerprint), F.lit(1))
-    origin = F.xxhash64(*facts.columns, F.spark_partition_id())
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    origin = F.xxhash64(*hashable, F.spark_partition_id())
     salted = facts.withColumn("_salt", F.when(ways > 1, F.pmod(origin, ways)).otherwise(0))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
@@ -55,9 +56,9 @@ def stored_join(
 ) -> DataFrame:
     """Join costly facts to a stored table that grows with the data, computing the facts once.
 
-    The table is counted and broadcast while it is small. After that the join is salted.
+    The table is measured and broadcast while it is small. After that the join is salted.
     """
-    if table.count() <= max_local_rows(table.sparkSession):
+    if is_small(table):
         return facts.join(F.broadcast(table), keys, how)
     return salted_join(materialize(facts), table, keys, how)
 

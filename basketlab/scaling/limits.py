@@ -7,15 +7,26 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 MAX_LOCAL_ROWS = "spark.basketlab.maxLocalRows"
 MAX_MODEL_CELLS = "spark.basketlab.maxModelCells"
 
 MAX_LOCAL_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_LITERALS = 500
+SLOT_BYTES = 8
 
 
 def max_local_rows(spark: SparkSession) -> int:
@@ -33,6 +44,46 @@ def max_literals(spark: SparkSession) -> int:
     return min(MAX_LITERALS, max_local_rows(spark))
 
 
+def row_bytes(schema: StructType) -> Column:
+    """About how much memory a row takes: a slot per value, plus its text and its lists."""
+    sizes = (_value_bytes(_quoted(field.name), field.dataType) for field in schema)
+    return F.expr(" + ".join(["0L", *sizes]))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case VariantType():
+            content = f"octet_length(to_json({value}))"
+        case ArrayType(elementType=element):
+            content = f"aggregate({value}, 0L, (n, each) -> n + {_value_bytes('each', element)})"
+        case MapType(keyType=keys, valueType=values):
+            sides = {f"map_keys({value})": keys, f"map_values({value})": values}
+            content = " + ".join(_value_bytes(side, ArrayType(of)) for side, of in sides.items())
+        case StructType(fields=fields) if fields:
+            parts = (_value_bytes(f"{value}.{_quoted(f.name)}", f.dataType) for f in fields)
+            content = " + ".join(parts)
+        case _:
+            return f"{SLOT_BYTES}L"
+    return f"{SLOT_BYTES}L + coalesce({content}, 0)"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def may_broadcast(spark: SparkSession, rows: int, size: int) -> bool:
+    """Whether a table of so many rows and bytes may be sent to every executor."""
+    return rows <= max_local_rows(spark) and size <= MAX_BROADCAST_BYTES
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether `frame` may be broadcast. Spark measures it, and no row leaves the executors."""
+    rows, size = frame.agg(F.count("*"), F.sum(row_bytes(frame.schema))).first()
+    return may_broadcast(frame.sparkSession, rows, size or 0)
+
+
 def collect_bounded(frame: DataFrame, limit: int | None = None) -> pa.Table | None:
     """All of `frame` if it is within the limits, else None: never a part of it."""
     if limit is None:
