@@ -1,12 +1,13 @@
 """Equi-joins that stay balanced when one key holds much of the larger side."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.values import constant
-from basketlab.scaling.limits import collect_bounded, is_small
+from basketlab.scaling.limits import is_small
 from basketlab.scaling.ordering import number_rows
 from basketlab.scaling.storage import materialize
 
@@ -43,12 +44,20 @@ def salted_join(
 def lookup_join(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a table that is expected to be small: broadcast if it is, salted if it is not."""
-    small = collect_bounded(table)
-    if small is None:
-        return salted_join(facts, table, keys, how)
-    checked = table.sparkSession.createDataFrame(small, table.schema)
-    return facts.join(F.broadcast(checked), keys, how)
+    """Join to a table that is expected to be small: broadcast if it is, salted if it is not.
+
+    The table is measured first, so it should be stored or cheap to compute.
+    """
+    return joiner_for(table)(facts, table, keys, how)
+
+
+def joiner_for(table: DataFrame) -> Callable[[DataFrame, DataFrame, list[str], str], DataFrame]:
+    """Measure `table` once, and return the join that suits it and any part of it."""
+    return _broadcast_join if is_small(table) else salted_join
+
+
+def _broadcast_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return facts.join(F.broadcast(table), keys, how)
 
 
 def stored_join(
@@ -59,15 +68,16 @@ def stored_join(
     The table is measured and broadcast while it is small. After that the join is salted.
     """
     if is_small(table):
-        return facts.join(F.broadcast(table), keys, how)
+        return _broadcast_join(facts, table, keys, how)
     return salted_join(materialize(facts), table, keys, how)
 
 
 def square_grid(frame: DataFrame, key: str) -> DataFrame:
     """The cells of a matrix report: each row beside every other, with suffixes `_a` and `_b`.
 
-    Only for results that are such a matrix, over rows already reduced to one per `key`. Rows are
-    numbered and matched by number, so the work spreads evenly and nothing is broadcast unchecked.
+    Only for results that are such a matrix, over rows reduced to one per `key`. The work is
+    the square of their number, like the result. Rows are numbered and matched by number, so it
+    spreads evenly and nothing is broadcast unchecked.
     """
     numbered = number_rows(frame, key, "_row")
     side_a, side_b = (

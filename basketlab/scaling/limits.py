@@ -85,11 +85,21 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def collect_bounded(frame: DataFrame, limit: int | None = None) -> pa.Table | None:
-    """All of `frame` if it is within the limits, else None: never a part of it."""
+    """All of `frame` if it is within the limits, else None: never a part of it.
+
+    A row wider than its share of the byte limit sends only its size at first. Such rows are
+    fetched in a second pass, once the sizes have shown that the whole table fits.
+    """
     if limit is None:
         limit = max_local_rows(frame.sparkSession)
-    table = frame.limit(limit + 1).toArrow()
-    return table if table.num_rows <= limit and table.nbytes <= MAX_LOCAL_BYTES else None
+    size = row_bytes(frame.schema)
+    share = MAX_LOCAL_BYTES // (limit + 1)
+    narrow = (F.when(size <= share, F.col(_quoted(name))).alias(name) for name in frame.columns)
+    table = frame.select(size.alias("_size"), *narrow).limit(limit + 1).toArrow()
+    sizes = table[0].to_numpy()
+    if len(sizes) > limit or sizes.sum() > MAX_LOCAL_BYTES:
+        return None
+    return frame.toArrow() if (sizes > share).any() else table.remove_column(0)
 
 
 def collect_rows(frame: DataFrame, limit: int | None = None) -> list[tuple] | None:

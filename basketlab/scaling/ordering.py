@@ -1,11 +1,11 @@
 """Ranks and row numbers that never send a whole table through one task."""
 
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlab.scaling.limits import local_frame
+from basketlab.scaling.limits import collect_bounded, local_frame, may_broadcast
 from basketlab.scaling.storage import materialize
 
 
@@ -26,14 +26,22 @@ def top_per_group(frame: DataFrame, group: str, n: int, *order: Column | str) ->
     return frame.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def split_in_order(frame: DataFrame, order: str, parts: int) -> list[DataFrame]:
-    """All rows in `parts` pieces of about equal size, by a number or time column, nulls first."""
+def part_in_order(frame: DataFrame, order: str, parts: int) -> tuple[Column, int]:
+    """Each row's number among `parts` pieces of about equal size, and the count of all rows.
+
+    The pieces follow a number or time column, nulls first. One scan of that column finds both.
+    """
     shares = [part / parts for part in range(parts)]
-    (starts,) = frame.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()
-    value = F.col(order)
-    cuts = [F.lit(start).cast(frame.schema[order].dataType) for start in (starts or [None] * parts)]
-    reached = [F.lit(True), *(value.isNotNull() & (value > cut) for cut in cuts[1:]), F.lit(False)]
-    return [frame.where(start & ~end) for start, end in pairwise(reached)]
+    percentiles = F.percentile_approx(order, shares, 100).cast("array<string>")
+    rows, starts = frame.agg(F.count("*"), percentiles).first()
+    cuts = (F.lit(start).cast(frame.schema[order].dataType) for start in (starts or [])[1:])
+    return sum((F.when(F.col(order) > cut, 1).otherwise(0) for cut in cuts), F.lit(0)), rows
+
+
+def split_in_order(frame: DataFrame, order: str, parts: int) -> list[DataFrame]:
+    """The pieces of `part_in_order` as separate frames."""
+    part, _ = part_in_order(frame, order, parts)
+    return [frame.where(part == number) for number in range(parts)]
 
 
 def number_rows(frame: DataFrame, order: str, name: str) -> DataFrame:
@@ -46,18 +54,23 @@ def number_runs(frame: DataFrame, run: list[str], name: str) -> DataFrame:
     """Number rows that already lie in ordered runs, such as file splits, without a shuffle.
 
     The columns `run` identify and order the runs, each of which is an unbroken stretch of one
-    partition. They are dropped. One row per run is collected and broadcast, which is no more than
-    Spark holds to schedule the scan.
+    partition. They are dropped. Only one row per run is put in a single order, which is no more
+    than Spark holds to schedule the scan.
     """
     marked = materialize(frame.withColumn("_serial", F.monotonically_increasing_id()))
     summary = marked.groupBy(*run).agg(F.min("_serial").alias("_shift"), F.count("*").alias("rows"))
-    runs = sorted(summary.collect())
-    starts = accumulate((row["rows"] for row in runs), initial=0)
-    shifts = local_frame(
-        frame.sparkSession,
-        [(*row[: len(run)], start - row["_shift"]) for row, start in zip(runs, starts)],
-        summary.drop("rows").schema.toDDL(),
-    )
-    numbered = marked.join(F.broadcast(shifts), run)
     number = F.col("_serial") + F.col("_shift")
-    return numbered.withColumn(name, number).drop("_serial", "_shift", *run)
+    numbered = marked.join(_shifts(summary, run), run).withColumn(name, number)
+    return numbered.drop("_serial", "_shift", *run)
+
+
+def _shifts(summary: DataFrame, run: list[str]) -> DataFrame:
+    """What to add to the serial numbers of each run: broadcast if that is small, else a table."""
+    spark, table = summary.sparkSession, collect_bounded(summary)
+    if table is None or not may_broadcast(spark, len(table), table.nbytes):
+        start = F.sum("rows").over(Window.orderBy(*run)) - F.col("rows")
+        return materialize(summary.withColumn("_shift", start - F.col("_shift")).drop("rows"))
+    runs = sorted(tuple(row.values()) for row in table.to_pylist())
+    starts = accumulate((rows for *_, rows in runs), initial=0)
+    shifts = [(*key, start - serial) for (*key, serial, _), start in zip(runs, starts)]
+    return F.broadcast(local_frame(spark, shifts, summary.drop("rows").schema.toDDL()))

@@ -85,6 +85,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that this run staged to a new path. If nothing was staged, it arrives empty."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(origin)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether `path` is on a mounted disk rather than HDFS or an object store."""
     system, _ = _locate(spark, path)
@@ -104,7 +113,7 @@ def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
         return []
     names = (entry.getPath().getName() for entry in system.listStatus(location))
     endings = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-    return sorted(int(ending) for ending in endings if ending.isdecimal())
+    return sorted(int(ending) for ending in endings if ending.removeprefix("-").isdecimal())
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:

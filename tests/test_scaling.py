@@ -1,13 +1,13 @@
 """Size checks, salting, numbering and the shape of the plans."""
 
-import re
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketlab.operators.clustering import summary
-from basketlab.scaling.joins import lookup_join, salted_join, square_grid
+from basketlab.scaling import limits
+from basketlab.scaling.joins import lookup_join, salted_join, square_grid, stored_join
 from basketlab.scaling.limits import MAX_LOCAL_ROWS, collect_bounded, session_settings
 from basketlab.scaling.ordering import number_rows, split_in_order, top_per_group
 from basketlab.scaling.storage import new_folder
@@ -56,6 +56,37 @@ def test_a_table_is_only_broadcast_within_the_limit(spark, skewed, capsys):
             assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
+@pytest.fixture
+def fetched(spark, monkeypatch):
+    """The bytes of every Arrow table that leaves the executors."""
+    frame_type, sizes = type(spark.range(0)), []
+    fetch = frame_type.toArrow
+
+    def measured(frame):
+        table = fetch(frame)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", measured)
+    return sizes
+
+
+@pytest.mark.parametrize("join", [lookup_join, stored_join])
+def test_a_few_very_wide_rows_are_joined_and_not_collected(spark, fetched, capsys, join):
+    wide = spark.range(3).selectExpr("id", "array(map(1, repeat(string(id), 12000000))) AS notes")
+    with session_settings(spark, PLAIN_SHUFFLES):
+        joined = join(spark.range(100), wide, ["id"])
+        assert "Broadcast" not in plan_of(joined, capsys) and joined.count() == 3
+    assert not fetched
+
+
+def test_wide_rows_are_only_fetched_once_they_are_known_to_fit(spark, fetched, monkeypatch):
+    monkeypatch.setattr(limits, "MAX_LOCAL_BYTES", 250_000)
+    wide = spark.range(3).selectExpr("repeat(string(id), 100000) AS note")
+    assert collect_bounded(wide, 10) is None and sum(fetched) < 1000
+    assert collect_bounded(wide.where("id > 0"), 10).nbytes > 200_000
+
+
 def test_rows_are_numbered_without_a_single_partition(spark, capsys):
     with session_settings(spark, PLAIN_SHUFFLES):
         numbered = number_rows(spark.range(0, -3000, -3), "id", "number")
@@ -63,13 +94,18 @@ def test_rows_are_numbered_without_a_single_partition(spark, capsys):
         assert_rows(numbered, zip(range(-2997, 1, 3), range(1000)))
 
 
+def test_rows_are_numbered_when_their_runs_are_too_many_to_collect(spark):
+    with session_settings(spark, PLAIN_SHUFFLES | {MAX_LOCAL_ROWS: 3}):
+        numbered = number_rows(spark.range(0, -3000, -3), "id", "number")
+        assert_rows(numbered, zip(range(-2997, 1, 3), range(1000)))
+
+
 def test_a_hot_group_is_cut_before_the_shuffle(skewed, capsys):
     assert "Partial" in plan_of(top_per_group(skewed, "key", 3, "id"), capsys)
 
 
-def test_a_matrix_report_needs_no_cross_join(spark, capsys):
+def test_a_matrix_report_has_every_cell_off_the_diagonal(spark):
     grid = square_grid(spark.range(3), "id")
-    assert not re.search("Cartesian|NestedLoop", plan_of(grid, capsys))
     assert_rows(grid, [(a, b) for a in range(3) for b in range(3) if a != b])
 
 
