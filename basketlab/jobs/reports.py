@@ -1,6 +1,6 @@
 """From a basket file to a table or a short text report. Each job also returns its rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.operators.baskets import head_baskets
@@ -12,7 +12,7 @@ from basketlab.operators.mining.rules import (
     top_rules,
 )
 from basketlab.scaling.storage import materialize, publish_table
-from basketlab.sources.text import index_baskets, ordered_baskets, read_baskets, write_lines
+from basketlab.sources.text import index_baskets, leading_baskets, read_baskets, write_lines
 
 
 def load_basket_table(spark: SparkSession, path: str, output: str) -> DataFrame:
@@ -21,10 +21,9 @@ def load_basket_table(spark: SparkSession, path: str, output: str) -> DataFrame:
 
 
 def head_report(spark: SparkSession, path: str, n: int, output: str) -> DataFrame:
-    """Report the first `n` baskets as `id, key, items`. Only those lines are numbered."""
-    head = head_baskets(ordered_baskets(spark, path), n)
-    number = F.row_number().over(Window.orderBy("id")).cast("long") - 1
-    return _report(head.withColumn("id", number), head.columns, output, order="id")
+    """Report the first `n` baskets as `id, key, items`. The rest of the text is not read."""
+    head = head_baskets(leading_baskets(spark, path, n), n)
+    return _report(head, head.columns, output, order="id")
 
 
 def itemset_report(

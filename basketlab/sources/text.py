@@ -3,15 +3,22 @@
 A path may name one file, a folder or a glob. Several files count as one text in path order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from itertools import pairwise
+from os.path import commonprefix
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import line_items, line_key
 from basketlab.functions.report import report_line
+from basketlab.scaling.limits import collect_rows, local_frame, max_local_rows
 from basketlab.scaling.ordering import number_runs
 
 LINE_SCHEMA = "value string"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
 # Part files are numbered with five digits; beyond that their names no longer sort in order.
 MAX_ORDERED_FILES = 100_000
 
@@ -36,24 +43,57 @@ def read_baskets(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 def ordered_baskets(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """`id, key, items`, where `id` sorts in line order but is no number. One lazy scan."""
+    lines = read_text(spark, path)
     serial = F.monotonically_increasing_id().alias("serial")
-    lines = _lines_by_split(spark, path)
-    placed = lines.select(F.struct("file", "offset", serial).alias("id"), "value")
+    placed = lines.select(F.struct(*_split_of(lines), serial).alias("id"), "value")
     return parse_baskets(placed, sep=sep)
 
 
 def index_baskets(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """`id, key, items`, where `id` is the line number from 0, running on across files."""
-    numbered = number_runs(_lines_by_split(spark, path), ["file", "offset"], "id")
+    lines = read_text(spark, path)
+    numbered = number_runs(lines.select(*_split_of(lines), "value"), ["file", "offset"], "id")
     return parse_baskets(numbered, sep=sep)
 
 
-def _lines_by_split(spark: SparkSession, path: str) -> DataFrame:
-    return read_text(spark, path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        "value",
-    )
+def leading_baskets(spark: SparkSession, path: str, n: int, sep: str = ",") -> DataFrame:
+    """The first `n` rows of `index_baskets`. Files are read in path order until they are found.
+
+    Only if those lines are too many or too long to collect is the whole text numbered.
+    """
+    lines = _first_lines(spark, path, n) if n <= max_local_rows(spark) else None
+    if lines is None:
+        return index_baskets(spark, path, sep).where(F.col("id") < n)
+    numbered = local_frame(spark, list(enumerate(lines)), f"id long, {LINE_SCHEMA}")
+    return parse_baskets(numbered.coalesce(1), sep=sep)
+
+
+def _first_lines(spark: SparkSession, path: str, n: int) -> list[str] | None:
+    lines = []
+    for file in sorted(read_text(spark, path).inputFiles()):
+        if len(lines) >= n:
+            break
+        # The splits of a single file are scanned in order, and a limit stops the scan early.
+        text = read_text(spark, re.sub(GLOB_CHARACTER, r"\\\g<0>", unquote(file)))
+        rows = collect_rows(text.select(F.make_valid_utf8("value")).limit(n - len(lines)), n)
+        if rows is None:
+            return None
+        lines += [line for (line,) in rows]
+    return lines
+
+
+def _split_of(lines: DataFrame) -> tuple[Column, Column]:
+    """`file, offset`, which sort the splits of a text in reading order.
+
+    Among files of one folder, `file` is just the few characters in which their names differ.
+    """
+    paths = sorted(lines.inputFiles())
+    file = F.col("_metadata.file_path")
+    if len({path.rpartition("/")[0] for path in paths}) == 1:
+        names = [path.rpartition("/")[2] for path in paths]
+        forks = [len(commonprefix(pair)) for pair in pairwise(names)] or [0]
+        file = F.substring("_metadata.file_name", min(forks) + 1, max(forks) - min(forks) + 1)
+    return file.alias("file"), F.col("_metadata.file_block_start").alias("offset")
 
 
 def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:

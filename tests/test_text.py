@@ -4,7 +4,7 @@ import pytest
 
 from basketlab import head_baskets, index_baskets, ordered_baskets, read_baskets, write_lines
 from basketlab.scaling.limits import local_frame, session_settings
-from basketlab.sources.text import write_ordered_text
+from basketlab.sources.text import leading_baskets, write_ordered_text
 from tests.helpers import assert_rows, text_lines
 
 
@@ -38,6 +38,31 @@ def test_line_order_runs_on_across_files_and_splits(spark, tmp_path):
     assert [row["id"] for row in head_baskets(numbered, 3).collect()] == [0, 1, 2]
 
 
+def test_files_of_several_folders_are_read_in_path_order(spark, tmp_path):
+    for number, name in enumerate(["a/z", "a/z 1", "b/y"]):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{number}\n")
+    for path, lines in [("*", 3), ("a", 2)]:
+        numbered = index_baskets(spark, f"{tmp_path}/{path}")
+        assert_rows(numbered, [(number, str(number), []) for number in range(lines)])
+
+
+def test_the_first_lines_are_the_same_at_any_size(spark, tmp_path, either_size):
+    for name, numbers in {"a": range(2), "b": range(0), "c [d] 5%": range(2, 3000)}.items():
+        (tmp_path / name).write_text("".join(f"{number},x\n" for number in numbers))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+        for n in (0, 1000, 5000):
+            expected = [(number, str(number), ["x"]) for number in range(min(n, 3000))]
+            assert_rows(leading_baskets(spark, str(tmp_path), n), expected)
+
+
+def test_files_after_the_first_lines_are_not_opened(spark, tmp_path):
+    (tmp_path / "a").write_text("p,x\nq,y\n")
+    # A made-up broken archive, which would fail any scan.
+    (tmp_path / "b.gz").write_text("not compressed")
+    assert_rows(leading_baskets(spark, str(tmp_path), 2), [(0, "p", ["x"]), (1, "q", ["y"])])
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_written_lines_come_back_unchanged_however_they_are_cut(spark, tmp_path, files):
     # Made-up keys, most of which start with the mark that readers drop from a file's start.
