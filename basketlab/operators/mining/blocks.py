@@ -59,6 +59,16 @@ class Block:
         codes = (keep.cumsum() - 1)[self.codes[entries]]
         return Block(self.size, self.items.filter(keep), self.rows[entries], codes)
 
+    def without_longer(self, length: int) -> "Block":
+        """The same baskets, with those of more than `length` items emptied."""
+        entries = (self.lengths() <= length)[self.rows]
+        return Block(self.size, self.items, self.rows[entries], self.codes[entries])
+
+    def to_lists(self) -> pa.ListArray:
+        """The items of each basket."""
+        offsets = np.append(0, self.lengths().cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, self.items.take(self.codes))
+
     def to_matrix(self, columns: pa.Array) -> np.ndarray:
         """Whether each basket holds each of the given items."""
         place = self.places_in(columns)[self.codes]
@@ -140,7 +150,7 @@ def pack_blocks(baskets: DataFrame) -> DataFrame:
 
     schema = (
         f"group {type_of(baskets, 'group')}, size long, items {type_of(baskets, 'items')}, "
-        "counts array<long>, lengths binary, codes binary"
+        "counts array<long>, longest long, lengths binary, codes binary"
     )
     if "key" in baskets.columns:
         schema += f", keys array<{type_of(baskets, 'key')}>"
@@ -154,6 +164,7 @@ def _stored(baskets: pa.RecordBatch) -> pa.RecordBatch:
         "size": [block.size],
         "items": as_one_list(block.items),
         "counts": as_one_list(np.bincount(block.codes, minlength=len(block.items))),
+        "longest": [block.lengths().max()],
         "lengths": [block.lengths().astype(np.int32).tobytes()],
         "codes": [block.codes.tobytes()],
     }

@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.items import item_set
 from basketlab.functions.values import element_type_of, type_of
-from basketlab.operators.mining.blocks import Bitmaps, encode_itemsets, pack_blocks, unpack_blocks
+from basketlab.operators.mining.blocks import (
+    Bitmaps,
+    Block,
+    encode_itemsets,
+    pack_blocks,
+    unpack_blocks,
+)
 from basketlab.scaling.batches import Slots, count_tasks, from_dense, sum_over_batches, to_dense
-from basketlab.scaling.joins import salted_join, stored_join
+from basketlab.scaling.joins import salted_join, spread_by, stored_join
 from basketlab.scaling.limits import collect_rows, local_frame
 from basketlab.scaling.storage import materialize
 
 # The group of every basket when the caller names no group column.
 WHOLE = 0
+# A longer basket is paired up in chunks of this many items, by many tasks.
+CHUNK_ITEMS = 256
 
 Itemset = tuple
 Counts = dict[Any, dict[Itemset, int]]
@@ -80,23 +88,36 @@ class BasketCounter:
     def pairs(self, among: Mapping[Any, Sequence] | None = None) -> DataFrame:
         """`group, item_a, item_b, freq` for the items `item_a <= item_b` that share a basket.
 
-        `among` restricts each group to the given items, and must be of checked size.
+        `among` restricts each group to the given items, and must be of checked size. Short baskets
+        are paired up where they lie, and long ones are spread over the cluster.
         """
         wanted = None if among is None else {key: pa.array(items) for key, items in among.items()}
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def restricted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, Block]]:
             for batch in batches:
-                for group, block in unpack_blocks(batch):
+                for scalar, (group, block) in zip(batch["group"], unpack_blocks(batch)):
                     if wanted is not None:
                         block = block.only(wanted.get(group, pa.array([])))
-                    for a, b, counts in block.pair_counts():
-                        groups = pa.repeat(pa.scalar(group, batch["group"].type), len(counts))
-                        columns = [groups, block.items.take(a), block.items.take(b), counts]
-                        yield pa.record_batch(columns, ["group", "a", "b", "freq"])
-
-        schema = f"group {self.group_type}, a {self.item_type}, b {self.item_type}, freq long"
+                    yield scalar, block
+
+        def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group, block in restricted(batches):
+                for a, b, counts in block.without_longer(CHUNK_ITEMS).pair_counts():
+                    columns = [pa.repeat(group, len(a)), block.items.take(a), block.items.take(b)]
+                    yield pa.record_batch([*columns, counts], ["group", "a", "b", "freq"])
+
+        def list_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group, block in restricted(batches):
+                items = block.to_lists().filter(block.lengths() > CHUNK_ITEMS)
+                yield pa.record_batch({"group": pa.repeat(group, len(items)), "items": items})
+
+        group, item = f"group {self.group_type}", self.item_type
+        partial = self.blocks.mapInArrow(count_short, f"{group}, a {item}, b {item}, freq long")
+        if among is None or any(len(items) > CHUNK_ITEMS for items in among.values()):
+            with_long = self.blocks.where(F.col("longest") > CHUNK_ITEMS)
+            long = with_long.mapInArrow(list_long, f"{group}, items array<{item}>")
+            partial = partial.union(pairs_by_chunks(long))
         pair = F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b")
-        partial = self.blocks.mapInArrow(count, schema)
         return partial.groupBy("group", *pair).agg(F.sum("freq").alias("freq"))
 
     def pairs_of(self, items: DataFrame) -> DataFrame:
@@ -145,6 +166,32 @@ class BasketCounter:
         return to_dense(sum_over_batches(self.blocks, partials, most_rows), slots).astype(np.int64)
 
 
+def pairs_by_chunks(baskets: DataFrame) -> DataFrame:
+    """Partial counts `group, a, b, freq` of the items `a <= b` in baskets `group, items`.
+
+    Every two chunks of a basket form a tile. Equal tiles are merged and all are dealt out anew, so
+    no task pairs up a whole basket, however long it is.
+    """
+    start = F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(CHUNK_ITEMS)))
+    chunk = F.slice("items", F.col("start"), CHUNK_ITEMS)
+    rest = F.slice("items", F.col("start"), F.size("items"))
+    distinct = baskets.groupBy("group", F.sort_array("items").alias("items")).count()
+    strips = distinct.withColumn("start", start).withColumns({"left": chunk, "items": rest})
+    tiles = (
+        spread_by(strips, "left")
+        .withColumn("start", start)
+        .select("group", "count", F.struct("left", chunk.alias("right")).alias("tile"))
+    )
+    return (
+        spread_by(tiles, "tile")
+        .groupBy("group", "tile")
+        .agg(F.sum("count").alias("freq"))
+        .select("group", F.explode("tile.left").alias("a"), "tile.right", "freq")
+        .select("group", "a", F.explode("right").alias("b"), "freq")
+        .where(F.col("a") <= F.col("b"))
+    )
+
+
 def itemset_support(baskets: DataFrame | BasketCounter, itemsets: DataFrame) -> DataFrame:
     """Add to each row of `itemsets` how many baskets hold its `items` (`freq`), and of how many.
 

@@ -55,7 +55,7 @@ def repeated_pairs(baskets: DataFrame) -> DataFrame:
     The baskets must be stored, with a unique `id` and `items` as a set. Long baskets are thinned
     out before they are paired up: each item is withdrawn from its home, the longest long basket
     that holds it. That hides a pair from at most one basket, so a repeated pair is still seen in
-    another, and its count is then made exact.
+    another, and its count is then made exact. What is still long is paired up in chunks.
     """
     is_long = F.size("items") > SHORT_BASKET
     basket = F.struct(F.size("items").alias("length"), "id").alias("basket")
@@ -65,7 +65,7 @@ def repeated_pairs(baskets: DataFrame) -> DataFrame:
     visits = materialize(away.select("basket.id", "item"))
     thinned = spread_by(visits, "id").groupBy("id").agg(F.collect_list("item").alias("items"))
     countable = baskets.where(~is_long).select("items").union(thinned.select("items"))
-    seen = BasketCounter(countable, reuse=False).pairs().where(F.col("item_a") < F.col("item_b"))
+    seen = BasketCounter(countable).pairs().where(F.col("item_a") < F.col("item_b"))
     return _add_hidden_basket(seen, homes, visits).where(F.col("freq") > 1)
 
 

@@ -18,7 +18,7 @@ from basketlab import (
     top_itemsets,
     top_rules,
 )
-from basketlab.operators.mining import itemsets, pairs
+from basketlab.operators.mining import counting, itemsets, pairs
 from basketlab.operators.mining.sampling import sample_for_error, sample_size
 from basketlab.operators.mining.suggestions import RuleBook
 from basketlab.scaling.limits import MAX_LOCAL_ROWS, local_frame, session_settings
@@ -175,6 +175,28 @@ def test_long_baskets_count_in_full_without_being_paired_up(spark, either_size,
     assert_rows(pairs.repeated_pairs(frame), expected)
 
 
+def test_overlapping_long_lists_are_paired_up_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "SHORT_BASKET", 3)
+    monkeypatch.setattr(counting, "CHUNK_ITEMS", 7)
+    random = Random(4)
+    baskets = [random.sample(range(90), length) for length in (80, 50, 49, 50, 8, 7, 2)]
+    baskets += baskets[1:2]
+    frame = local_frame(spark, list(enumerate(baskets)), "id long, items array<long>")
+    counts = itemset_counts(baskets, 2, max_size=2)
+    expected = [(*items, freq) for items, freq in counts.items() if len(items) == 2]
+    assert_rows(pairs.repeated_pairs(frame), expected)
+    assert_rows(frequent_itemsets(frame, 0.25, max_size=2), as_rows(counts, len(baskets)))
+
+
+def test_the_pairs_of_one_long_basket_spread_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(counting, "CHUNK_ITEMS", 20)
+    basket = local_frame(spark, [(0, list(range(600)))], "group int, items array<int>")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        by_task = counting.pairs_by_chunks(basket).groupBy(F.spark_partition_id()).count()
+        loads = [count for _, count in by_task.collect()]
+    assert sum(loads) == 600 * 601 / 2 and max(loads) < sum(loads) / 8
+
+
 def test_one_giant_basket_costs_no_more_than_its_length(spark):
     baskets = column_of(spark, [list(range(100_000)), [5, 99_999], [7]], "items array<long>")
     assert_rows(pairs.top_companions(baskets, 3), [(5, 1, 99_999, 2, 1.0), (99_999, 1, 5, 2, 1.0)])
