@@ -71,6 +71,11 @@ def frequent_itemsets(
     return itemsets.drop("group") if group is None else itemsets.withColumnRenamed("group", group)
 
 
+def group_columns(itemsets: DataFrame) -> list[str]:
+    """The columns that name the group of an itemset: those before `items`."""
+    return itemsets.columns[: itemsets.columns.index("items")]
+
+
 def mine(counter: BasketCounter, threshold: Threshold, max_size: int | None = None) -> DataFrame:
     """`group, items, freq, baskets`: the frequent itemsets of baskets that are already packed."""
     if max_size is not None and max_size < 1:
@@ -243,14 +248,16 @@ def commonest_itemsets(baskets: DataFrame, n: int) -> DataFrame:
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     """The itemsets with no superset of the same `freq`; `maximal` ones have no frequent superset.
 
-    Counts only fall as sets grow, so the supersets with one more item decide both.
+    Counts only fall as sets grow, so the supersets with one more item decide both. Itemsets that
+    were mined by group are only compared within their group.
     """
+    group = group_columns(itemsets)
     above = (
         itemsets.where(F.size("items") > 1)
-        .select("items", "freq", F.explode("items").alias("extra"))
-        .groupBy(F.array_remove("items", F.col("extra")).alias("items"))
+        .select(*group, "items", "freq", F.explode("items").alias("extra"))
+        .groupBy(*group, F.array_remove("items", F.col("extra")).alias("items"))
         .agg(F.max("freq").alias("above"))
     )
-    maximal = F.col("above").isNull()
-    closed = itemsets.join(above, "items", "left").where(maximal | (F.col("above") < F.col("freq")))
+    compared, maximal = itemsets.join(above, [*group, "items"], "left"), F.isnull("above")
+    closed = compared.where(maximal | (F.col("above") < F.col("freq")))
     return closed.withColumn("maximal", maximal).drop("above")

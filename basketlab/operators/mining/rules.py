@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from basketlab.functions.items import joined
 from basketlab.functions.values import constant, exact_product
 from basketlab.operators.mining.counting import BasketCounter, itemset_support
-from basketlab.operators.mining.itemsets import check_share, frequent_itemsets
+from basketlab.operators.mining.itemsets import check_share, frequent_itemsets, group_columns
+from basketlab.scaling.joins import lookup_join
 from basketlab.scaling.limits import local_frame
 from basketlab.scaling.ordering import top_per_group, top_ranked
 
@@ -19,30 +20,33 @@ def rules_from(itemsets: DataFrame, min_confidence: float) -> DataFrame:
 
     Columns: `antecedent`, `consequent`, `confidence`, `freq` (the baskets with both sides),
     `antecedent_freq` and `baskets`. Mine once and call this to get itemsets and rules together.
+    Itemsets that were mined by group give the rules of each group, which leads their rows.
     """
     check_share("confidence", min_confidence)
+    key = [*group_columns(itemsets), "antecedent"]
     splits = (
         itemsets.where(F.size("items") > 1)
         .withColumn("consequent", F.explode("items"))
         .withColumn("antecedent", F.array_remove("items", F.col("consequent")))
     )
-    antecedents = itemsets.select("items", "freq").toDF("antecedent", "antecedent_freq")
+    antecedents = itemsets.select(*key[:-1], "items", "freq").toDF(*key, "antecedent_freq")
     confidence = (F.col("freq") / F.col("antecedent_freq")).alias("confidence")
     return (
-        splits.join(antecedents, "antecedent")
-        .select("antecedent", "consequent", confidence, "freq", "antecedent_freq", "baskets")
+        splits.join(antecedents, key)
+        .select(*key, "consequent", confidence, "freq", "antecedent_freq", "baskets")
         .where(F.col("confidence") >= min_confidence)
     )
 
 
 def score_rules(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Add `consequent_freq`, and `interest` and `lift` against the consequent's own share."""
+    group = group_columns(itemsets)
     singles = itemsets.where(F.size("items") == 1).select(
-        F.get("items", 0).alias("consequent"), F.col("freq").alias("consequent_freq")
+        *group, F.get("items", 0).alias("consequent"), F.col("freq").alias("consequent_freq")
     )
     confidence, share = F.col("confidence"), F.col("consequent_freq") / F.col("baskets")
     scores = {"interest": F.abs(confidence - share), "lift": confidence / share}
-    return rules.join(singles, "consequent").withColumns(scores)
+    return lookup_join(rules, singles, [*group, "consequent"]).withColumns(scores)
 
 
 def association_rules(
@@ -89,21 +93,21 @@ def productive(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     `best_simpler` is the highest confidence over the antecedent's proper subsets. That of the
     empty subset is the consequent's share of all baskets.
     """
-    rules = rules_from(itemsets, 0)
+    rules, group = rules_from(itemsets, 0), group_columns(itemsets)
     unconditional = itemsets.where(F.size("items") == 1).select(
-        F.slice("items", 1, 0), F.get("items", 0), "freq", "baskets"
+        *group, F.slice("items", 1, 0), F.get("items", 0), "freq", "baskets"
     )
     simpler = (
-        rules.select("antecedent", "consequent", "freq", "antecedent_freq")
+        rules.select(*group, "antecedent", "consequent", "freq", "antecedent_freq")
         .union(unconditional)
-        .toDF("subset", "consequent", "hits", "matches")
+        .toDF(*group, "subset", "consequent", "hits", "matches")
     )
     beats = exact_product("freq", "matches") > exact_product("hits", "antecedent_freq")
     return (
         rules.where(F.col("confidence") >= min_confidence)
         .withColumn("subset", F.explode(_proper_subsets(F.col("antecedent"))))
-        .join(simpler, ["subset", "consequent"])
-        .groupBy("antecedent", "consequent", "confidence")
+        .join(simpler, [*group, "subset", "consequent"])
+        .groupBy(*group, "antecedent", "consequent", "confidence")
         .agg(
             F.max(F.col("hits") / F.col("matches")).alias("best_simpler"),
             F.bool_and(beats).alias("beats_all"),
