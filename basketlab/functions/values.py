@@ -24,6 +24,12 @@ def month_number(time: Column | str) -> Column:
     return F.year(time) * 12 + F.month(time)
 
 
+def label_of_month(number: str) -> Column:
+    """The `month_label` that belongs to a `month_number`."""
+    elapsed = F.col(number) - 1
+    return F.format_string("%04d-%02d", F.floor(elapsed / 12), F.pmod(elapsed, F.lit(12)) + 1)
+
+
 def year_start(year: int) -> Column:
     """Midnight on 1 January without a time zone, as a constant that scans can filter by."""
     return F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")

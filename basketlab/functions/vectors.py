@@ -2,10 +2,15 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_blocked(points: DataFrame) -> bool:
+    """Whether the points are dense vectors cut into blocks, as `entity, block, vector`."""
+    return {"block", "vector"} <= set(points.columns)
+
+
 def is_valid_vector(vector: Column | str, width: int) -> Column:
     """Whether a list holds exactly `width` finite numbers. Never null."""
     # Looking for NaN gives null instead of false if the list holds a null.

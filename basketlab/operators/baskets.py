@@ -27,10 +27,13 @@ def distinct_items(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode_outer("items").alias("entity")).dropna().distinct()
 
 
-def item_tallies(baskets: DataFrame) -> DataFrame:
-    """`item, freq`: the baskets per item, and all baskets under a null item. Works on a stream."""
+def item_tallies(baskets: DataFrame, *by: str) -> DataFrame:
+    """`item, freq`: the baskets per item, and all baskets under a null item.
+
+    Works on a stream, and within each value of the columns `by`.
+    """
     counted = F.array_union(F.coalesce("items", F.array()), F.array(F.lit(None)))
-    tallies = baskets.select(F.explode_outer(counted).alias("item")).groupBy("item")
+    tallies = baskets.select(*by, F.explode_outer(counted).alias("item")).groupBy(*by, "item")
     return tallies.agg(F.count("*").alias("freq"))
 
 
@@ -53,8 +56,7 @@ def restrict_entities(frame: DataFrame, candidates: DataFrame) -> DataFrame:
 def restrict_items(baskets: DataFrame, candidates: DataFrame, into: str = "items") -> DataFrame:
     """Set the column `into` to each basket's items that are candidates, in order, with repeats.
 
-    A short candidate list becomes a filter within the row. A long one is joined, for which the
-    baskets need a unique `id`.
+    A short candidate list becomes a filter within the row. A long one is joined.
     """
     allowed = candidates.select("entity")
     short_list = collect_rows(allowed, max_literals(baskets.sparkSession))
@@ -81,15 +83,15 @@ def relabel_items(baskets: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def _replace_by_join(baskets: DataFrame, replacements: DataFrame, into: str) -> DataFrame:
-    stored = materialize(baskets)
-    entries = stored.select("id", F.posexplode("items").alias("place", "old"))
+    stored = materialize(baskets.withColumn("_row", F.monotonically_increasing_id()))
+    entries = stored.select("_row", F.posexplode("items").alias("place", "old"))
     replaced = (
         lookup_join(entries, replacements.toDF("old", "new"), ["old"])
-        .groupBy("id")
+        .groupBy("_row")
         .agg(F.sort_array(F.collect_list(F.struct("place", "new")))["new"].alias("_new"))
     )
-    rejoined = stored.join(replaced, "id", "left")
-    return rejoined.withColumn(into, F.coalesce("_new", F.array())).drop("_new")
+    rejoined = stored.join(replaced, "_row", "left")
+    return rejoined.withColumn(into, F.coalesce("_new", F.array())).drop("_row", "_new")
 
 
 def line_problems(lines: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,18 +1,22 @@
 """Seeded, reproducible k-means and the tools around it.
 
-Points come in three forms, told apart by their columns:
+Points come in four forms, told apart by their columns:
 
 - `entity, vector`: dense numeric arrays of one length;
+- `entity, block, vector`: the same cut into blocks, for vectors too long for a row;
 - `entity, features`: binary vectors, each as the array of its features;
 - `entity, feature`: binary vectors as one row per 1, for vectors too long for a row. An all-zero
-  vector has a single row with a null feature.
+  vector has a single row with a null feature, and a repeated row counts once.
 
-Dense centroids are `cluster, size, centroid`. Binary ones are `cluster, feature, total, size`,
-whose coordinate is `total / size`; an all-zero centroid has one row with a null feature.
+In the forms with one row per point, other columns are carried through to the assignments.
+
+Dense centroids are `cluster, size, centroid`, with a `block` if the points have one. Binary ones
+are `cluster, feature, total, size`, whose coordinate is `total / size`; an all-zero centroid has
+one row with a null feature.
 
 `kmeans` is the way in. It runs the one loop in `lloyd` over a `space`, chosen by form and size:
 
-- `dense`: dense points;
+- `dense`, or `blocked` for vectors in blocks: dense points;
 - `sets`, or `routed` once the centroids are too large to broadcast: arrays of features;
 - `overlap`, or `joined` once the entities are many: one row per feature.
 

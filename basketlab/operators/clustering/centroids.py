@@ -1,22 +1,26 @@
 """Centroid tables and member lists, for any given assignment of points to clusters."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import item_set
+from basketlab.functions.vectors import is_blocked
 from basketlab.operators.baskets import distinct_items, latest_baskets
 from basketlab.operators.clustering.space import MAX_CLUSTERS
+from basketlab.scaling.batches import as_matrix, matrix_to_lists
 from basketlab.scaling.joins import lookup_join
 from basketlab.scaling.limits import require_rows
 from basketlab.scaling.storage import materialize
 
 
 def as_pairs(points: DataFrame) -> DataFrame:
-    """Binary points in the form `entity, feature`."""
+    """Binary points in the form `entity, feature`, with no pair twice."""
     if "feature" in points.columns:
-        return points
+        return points.dropDuplicates(["entity", "feature"])
     return points.withColumn("feature", F.explode_outer(item_set("features"))).drop("features")
 
 
@@ -40,7 +44,9 @@ def own_centroids(points: DataFrame, entities: Sequence) -> DataFrame:
     chosen = points.where(F.col("entity").isin(list(entities)))
     cluster, size = F.col("entity").alias("cluster"), F.lit(1).cast("long").alias("size")
     if "vector" in points.columns:
-        return chosen.select(cluster, size, F.col("vector").cast("array<double>").alias("centroid"))
+        block = ["block"] if is_blocked(points) else []
+        centroid = F.col("vector").cast("array<double>").alias("centroid")
+        return chosen.select(cluster, *block, size, centroid)
     total = F.isnotnull("feature").cast("long").alias("total")
     return as_pairs(chosen).select(cluster, "feature", total, size)
 
@@ -54,6 +60,8 @@ def update_centroids(points: DataFrame, assignments: DataFrame) -> DataFrame:
 def cluster_means(points: DataFrame) -> DataFrame:
     """The centroids of points that carry their own `cluster`. A null cluster is left out."""
     members = points.where(F.col("cluster").isNotNull())
+    if is_blocked(points):
+        return _block_means(members)
     if "vector" in points.columns:
         cells = members.select("cluster", F.posexplode("vector").alias("coordinate", "value"))
         by_coordinate = cells.groupBy("cluster", "coordinate").agg(
@@ -67,6 +75,27 @@ def cluster_means(points: DataFrame) -> DataFrame:
     return binary_centroids(as_pairs(members), sizes)
 
 
+def _block_means(members: DataFrame) -> DataFrame:
+    """Each task adds up its own blocks by cluster, and a shuffle brings those sums together."""
+    key = ["cluster", "block"]
+    vector = F.col("vector").cast("array<double>")
+    single = members.select(*key, F.lit(1).cast("long").alias("size"), vector.alias("vector"))
+    partial = single.sortWithinPartitions(*key).mapInArrow(_add_runs, single.schema)
+    sums = partial.repartition(*key).sortWithinPartitions(*key).mapInArrow(_add_runs, single.schema)
+    mean = F.transform("vector", lambda total: total / F.col("size"))
+    return sums.select(*key, "size", mean.alias("centroid"))
+
+
+def _add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+    for key, run in groupby(rows, key=lambda row: row.select(["cluster", "block"])):
+        size = total = 0
+        for row in run:
+            size, total = size + row["size"][0].as_py(), total + as_matrix(row["vector"])
+        sized = key.append_column("size", pa.array([size]))
+        yield sized.append_column("vector", matrix_to_lists(total))
+
+
 def binary_centroids(ones: DataFrame, sizes: DataFrame) -> DataFrame:
     """Binary centroids from their members' rows `cluster, feature` and from `cluster, size`."""
     totals = ones.groupBy("cluster", "feature").agg(

@@ -1,6 +1,6 @@
 """Dense points: each pass is one scan that returns a sum per cluster, and nothing is shuffled."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -84,13 +84,21 @@ class DenseSpace(TableSpace[DenseCentroids]):
         means = [(now.means, before and before.means_of(now.labels)) for now, before in runs]
         *starts, slots = accumulate((2 + len(now) + now.size for now, _ in means), initial=0)
 
+        def tally(matrix: np.ndarray) -> np.ndarray:
+            return np.concatenate([_tally(matrix, *run) for run in means])
+
+        tallies = np.split(self.sum_over_points(tally, slots), starts[1:])
+        return [_updated(now, summed) for (now, _), summed in zip(runs, tallies)]
+
+    def sum_over_points(self, tally: Callable[[np.ndarray], np.ndarray], slots: int) -> np.ndarray:
+        """One scan: the sum of the `slots` numbers that `tally` gives for each matrix of points."""
+
         def partials(batch: pa.RecordBatch) -> Iterator[Slots]:
             for size, cells in zip(batch["size"], batch["cells"]):
                 matrix = np.frombuffer(cells.as_buffer()).reshape(size.as_py(), -1, order="F")
-                yield from_dense(np.concatenate([_tally(matrix, *run) for run in means]))
+                yield from_dense(tally(matrix))
 
-        tallies = np.split(to_dense(self._blocks.sum(partials, slots), slots), starts[1:])
-        return [_updated(now, tally) for (now, _), tally in zip(runs, tallies)]
+        return to_dense(self._blocks.sum(partials, slots), slots)
 
     def close(self) -> None:
         self._blocks.release()
@@ -121,6 +129,24 @@ def nearest_mean(matrix: np.ndarray, means: np.ndarray) -> np.ndarray:
     return nearest
 
 
+def reassign(matrix: np.ndarray, means: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, int]:
+    """The nearest mean of each row, and how many rows had another one among the means `before`.
+
+    By the triangle inequality, a row kept its mean if all others are farther by more than twice the
+    longest way that a mean has moved. Only the other rows are measured against the earlier means.
+    """
+    lengths, norms = squared_norms(means), squared_norms(matrix)
+    scores = (-2 * means) @ matrix.T
+    scores += lengths[:, None]
+    error = PRODUCT_PRECISION * (norms + lengths.max())
+    drift = np.sqrt(squared_norms(means - before).max())
+    closest = np.sqrt(np.maximum(scores.min(axis=0) + norms, 0) + error)
+    nearest, doubtful = clear_winners(scores, 4 * drift * (closest + drift) + error)
+    rows = matrix.T.take(doubtful, axis=1).T
+    nearest[doubtful] = nearest_mean(rows, means)
+    return nearest, np.count_nonzero(nearest[doubtful] != nearest_mean(rows, before))
+
+
 def cluster_sums(matrix: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
     """The sum of the rows in each of `k` clusters."""
     sums = [np.bincount(clusters, column, k) for column in matrix.T]
@@ -136,8 +162,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _tally(matrix: np.ndarray, means: np.ndarray, before: np.ndarray | None) -> np.ndarray:
     """A block's share of a pass: points moved, cost, then each cluster's size and sum."""
-    nearest = nearest_mean(matrix, means)
-    moved = len(matrix) if before is None else (nearest != nearest_mean(matrix, before)).sum()
+    if before is None:
+        nearest, moved = nearest_mean(matrix, means), len(matrix)
+    else:
+        nearest, moved = reassign(matrix, means, before)
     cost = squared_norms(matrix.T - means.T.take(nearest, axis=1)).sum()
     sizes = np.bincount(nearest, minlength=len(means))
     return np.concatenate([[moved, cost], sizes, cluster_sums(matrix, nearest, len(means)).ravel()])

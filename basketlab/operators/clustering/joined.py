@@ -3,6 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,22 @@ from basketlab.scaling.joins import lookup_join, salted_join
 from basketlab.scaling.storage import materialize
 
 
+class ClusterSummary(Protocol):
+    """The few numbers per cluster that turn the sums of a point into its distances."""
+
+    labels: list
+    label_type: str
+    sizes: list[int]
+
+    def measure(self, extents: np.ndarray, sums: np.ndarray, /) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's first nearest cluster, and its distances to all clusters."""
+
+
 @dataclass(frozen=True)
 class TableCentroids:
     """A centroid table, with the assignment it was computed from if that is at hand."""
 
-    clusters: Clusters
+    clusters: ClusterSummary
     table: DataFrame
     members: DataFrame | None = None
 
@@ -31,6 +43,8 @@ class TableCentroids:
 class StoredCentroidSpace(TableSpace[TableCentroids]):
     """A space whose centroids are stored after every pass, which also cuts their lineage."""
 
+    centroid_columns = ("cluster", "feature", "total", "size")
+
     def __init__(self, points: DataFrame):
         self.points = points
 
@@ -39,19 +53,19 @@ class StoredCentroidSpace(TableSpace[TableCentroids]):
         return centroids, centroids.clusters.labels
 
     def from_table(self, centroids: DataFrame) -> TableCentroids:
-        return TableCentroids(Clusters.of(centroids), centroids)
+        return TableCentroids(self._summary(centroids), centroids)
 
     def to_table(self, centroids: TableCentroids) -> DataFrame:
-        return centroids.table.select("cluster", "feature", "total", "size")
+        return centroids.table.select(*self.centroid_columns)
 
     def assign(self, centroids: TableCentroids, all_distances: bool = False) -> DataFrame:
-        clusters, products = centroids.clusters, self._dot_products(centroids)
+        clusters, sums = centroids.clusters, self._point_sums(centroids)
 
         def measure(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            return clusters.measure(batch["ones"].to_numpy(), as_matrix(batch["dots"]).T)
+            return clusters.measure(batch["_extent"].to_numpy(), as_matrix(batch["_sums"]).T)
 
         return label_rows(
-            products, ["ones", "dots"], clusters.labels, clusters.label_type, measure, all_distances
+            sums, ["_extent", "_sums"], clusters.labels, clusters.label_type, measure, all_distances
         )
 
     def step(
@@ -60,14 +74,33 @@ class StoredCentroidSpace(TableSpace[TableCentroids]):
         return [self._step(now, before) for now, before in runs]
 
     @abstractmethod
-    def _dot_products(self, centroids: TableCentroids) -> DataFrame:
-        """`entity, ones, dots`: each point's features counted, and their totals per cluster."""
+    def _point_sums(self, centroids: TableCentroids) -> DataFrame:
+        """`entity, _extent, _sums`: what the summary measures each point by.
+
+        For a binary point, that is the count of its features, and their totals in each cluster.
+        """
+
+    def _summary(self, centroids: DataFrame) -> ClusterSummary:
+        return Clusters.of(centroids)
+
+    def _means(self, members: DataFrame) -> DataFrame:
+        """The centroids of the stored assignment `entity, cluster`."""
+        sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
+        return binary_centroids(lookup_join(self.points, members, ["entity"]), sizes)
 
-    @abstractmethod
     def _step(
         self, now: TableCentroids, before: TableCentroids | None
     ) -> tuple[TableCentroids, Pass]:
         """One pass of one run."""
+        members = materialize(self.assign(now))
+        movers = members.select("entity", "cluster")
+        table = materialize(self._means(movers))
+        if before is not None:
+            earlier = self.assign(before) if now.members is None else now.members
+            movers = movers.join(earlier, ["entity", "cluster"], "left_anti")
+        updated = TableCentroids(self._summary(table), table, members)
+        (cost,) = members.agg(F.sum("distance")).first()
+        return updated, Pass(movers.count(), len(updated.clusters.labels), cost)
 
 
 class JoinedSpace(StoredCentroidSpace):
@@ -79,7 +112,7 @@ class JoinedSpace(StoredCentroidSpace):
 
     @classmethod
     def of_pairs(cls, points: DataFrame) -> "JoinedSpace":
-        """The space of points `entity, feature`."""
+        """The space of distinct pairs `entity, feature`."""
         columns = points.select("feature", F.array("entity").alias("entities"))
         return cls(columns, one_row_per_feature=False)
 
@@ -90,7 +123,7 @@ class JoinedSpace(StoredCentroidSpace):
         named = distinct_items(baskets).select(F.lit(None), F.array("entity"))
         return cls(held.union(named).toDF("feature", "entities"), one_row_per_feature=True)
 
-    def _dot_products(self, centroids: TableCentroids) -> DataFrame:
+    def _point_sums(self, centroids: TableCentroids) -> DataFrame:
         labels = centroids.clusters.labels
         totals = (F.sum(F.when(F.col("cluster") == label, F.col("total"))) for label in labels)
         by_feature = centroids.table.groupBy("feature").agg(F.array(*totals).alias("totals"))
@@ -99,23 +132,6 @@ class JoinedSpace(StoredCentroidSpace):
         else:
             met = salted_join(self.columns, by_feature, ["feature"], "left")
         dots = (F.zeroifnull(F.sum(F.get("totals", place))) for place in range(len(labels)))
-        return (
-            met.withColumn("entity", F.explode("entities"))
-            .groupBy("entity")
-            .agg(F.count("feature").alias("ones"), F.array(*dots).cast("array<long>").alias("dots"))
-        )
-
-    def _step(
-        self, now: TableCentroids, before: TableCentroids | None
-    ) -> tuple[TableCentroids, Pass]:
-        members = materialize(self.assign(now))
-        labels = members.select("entity", "cluster")
-        sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
-        table = materialize(binary_centroids(lookup_join(self.points, labels, ["entity"]), sizes))
-        movers = labels
-        if before is not None:
-            earlier = self.assign(before) if now.members is None else now.members
-            movers = labels.join(earlier, ["entity", "cluster"], "left_anti")
-        updated = TableCentroids(Clusters.of(table), table, members)
-        (cost,) = members.agg(F.sum("distance")).first()
-        return updated, Pass(movers.count(), len(updated.clusters.labels), cost)
+        sums = F.array(*dots).cast("array<long>").alias("_sums")
+        by_entity = met.withColumn("entity", F.explode("entities")).groupBy("entity")
+        return by_entity.agg(F.count("feature").alias("_extent"), sums)

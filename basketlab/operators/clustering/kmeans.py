@@ -4,11 +4,20 @@ A cluster keeps its seed's name, a tie goes to the smallest name, and empty clus
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from basketlab.functions.vectors import is_blocked
 from basketlab.operators.baskets import restrict_entities
-from basketlab.operators.clustering.centroids import cluster_members, seed_names
+from basketlab.operators.clustering.blocked import BlockedSpace
+from basketlab.operators.clustering.centroids import (
+    as_pairs,
+    cluster_means,
+    cluster_members,
+    seed_names,
+)
 from basketlab.operators.clustering.dense import DenseSpace
 from basketlab.operators.clustering.joined import JoinedSpace
 from basketlab.operators.clustering.lloyd import MAX_PASSES, Clustering, PassStore, Run, iterate
@@ -16,8 +25,10 @@ from basketlab.operators.clustering.overlap import OverlapSpace
 from basketlab.operators.clustering.routed import RoutedSpace
 from basketlab.operators.clustering.seeds import draw_seeds
 from basketlab.operators.clustering.sets import SetSpace
-from basketlab.operators.clustering.space import Space, TableSpace
+from basketlab.operators.clustering.space import MAX_CLUSTERS, Space, TableSpace
 from basketlab.operators.vectors import incidence
+from basketlab.scaling.joins import lookup_join
+from basketlab.scaling.ordering import number_rows
 from basketlab.scaling.storage import materialize
 
 
@@ -98,9 +109,12 @@ def first_assignment(
     seed: int,
     candidates: DataFrame | None = None,
     seeds: DataFrame | None = None,
+    *,
+    skip_missing: bool = False,
 ) -> DataFrame:
     """`cluster, members` after assigning every point once to its nearest seed."""
-    return cluster_members(kmeans(points, k, seed, candidates, seeds, max_iter=1).assignments)
+    one_pass = kmeans(points, k, seed, candidates, seeds, max_iter=1, skip_missing=skip_missing)
+    return cluster_members(one_pass.assignments)
 
 
 def assign_nearest(
@@ -108,12 +122,45 @@ def assign_nearest(
 ) -> DataFrame:
     """`entity, cluster, distance`: the nearest centroid of each point.
 
-    With `all_distances`, also the array `distances` to all centroids, in label order.
+    With `all_distances`, also the array `distances` to all centroids, in label order. There may be
+    any number of centroids; each thousand of them costs a scan of the points.
     """
-    space = table_space(points, 0, centroids)
+    labels = centroids.select("cluster").distinct()
+    if labels.count() > MAX_CLUSTERS:
+        return _assign_in_turns(points, centroids, labels, all_distances)
+    space = table_space(_without_repeats(points), 0, centroids)
     return space.assign(space.from_table(centroids), all_distances)
 
 
+def _assign_in_turns(
+    points: DataFrame, centroids: DataFrame, labels: DataFrame, all_distances: bool
+) -> DataFrame:
+    numbered, turns = number_rows(labels, "cluster", "place"), []
+    for first in range(0, numbered.count(), MAX_CLUSTERS):
+        chosen = numbered.where(F.col("place").between(first, first + MAX_CLUSTERS - 1))
+        some = lookup_join(centroids, chosen, ["cluster"], "left_semi")
+        turns.append(materialize(assign_nearest(points, some, all_distances)))
+    best = F.min_by(F.struct("*"), F.struct("distance", "cluster"))
+    if all_distances:
+        in_order = F.sort_array(F.collect_list(F.struct("cluster", "distances")))
+        best = best.withField("distances", F.flatten(in_order["distances"]))
+    return reduce(DataFrame.union, turns).groupBy("entity").agg(best.alias("best")).select("best.*")
+
+
+def nearest_others(points: DataFrame) -> DataFrame:
+    """`entity, neighbour`: each point's nearest other point. A tie goes to the smallest name.
+
+    Every point is a centroid to all others, so this is for few points, which may be of any length.
+    """
+    own = materialize(cluster_means(points.withColumn("cluster", F.col("entity"))))
+    names = number_rows(_entities(points).toDF("neighbour"), "neighbour", "place")
+    measured = assign_nearest(points, own, all_distances=True)
+    cells = measured.select("entity", F.posexplode("distances").alias("place", "distance"))
+    others = lookup_join(cells, names, ["place"]).where(F.col("entity") != F.col("neighbour"))
+    closest = F.min(F.struct("distance", "neighbour"))["neighbour"]
+    return others.groupBy("entity").agg(closest.alias("neighbour"))
+
+
 def place_items(baskets: DataFrame, centroids: DataFrame) -> DataFrame:
     """`entity, cluster, distance`: the nearest stored centroid for every item of a basket table."""
     space = JoinedSpace.of_items(baskets)
@@ -133,7 +180,7 @@ def fit(
 def table_space(points: DataFrame, k: int, centroids: DataFrame | None = None) -> TableSpace:
     """A space in which to learn `k` clusters of the points, or to apply the given centroids."""
     if "vector" in points.columns:
-        return DenseSpace(points)
+        return BlockedSpace(points) if is_blocked(points) else DenseSpace(points)
     if "features" in points.columns:
         return SetSpace.within_limit(points, k, centroids) or RoutedSpace(points)
     return JoinedSpace.of_pairs(points)
@@ -155,9 +202,14 @@ def _started(space: Space, seeds: list, skip_missing: bool) -> Clustering:
 
 def _for_many_scans(points: DataFrame) -> DataFrame:
     """Binary points usually come out of a shuffle, which is worth running only once."""
-    return points if "vector" in points.columns else materialize(points)
+    return points if "vector" in points.columns else materialize(_without_repeats(points))
+
+
+def _without_repeats(points: DataFrame) -> DataFrame:
+    """Repeated pairs go before a space is chosen, so that every space sees the same points."""
+    return as_pairs(points.select("entity", "feature")) if "feature" in points.columns else points
 
 
 def _entities(points: DataFrame) -> DataFrame:
     entities = points.select("entity")
-    return entities.distinct() if "feature" in points.columns else entities
+    return entities.distinct() if "feature" in points.columns or is_blocked(points) else entities

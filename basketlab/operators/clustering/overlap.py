@@ -6,6 +6,7 @@ one scan, however many passes and runs follow, so no vector or centroid is ever
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,21 @@ class OverlapSpace(Space[Membership]):
 
     @classmethod
     def of_items(cls, baskets: DataFrame, candidates: DataFrame | None) -> "OverlapSpace | None":
-        """The space of a basket table's items, or None if their dot products exceed the limit."""
+        """The space of a basket table's items, or None if their dot products exceed the limit.
+
+        With few candidates the baskets are read once. They are only searched again for candidates
+        that no key holds, which are points all the same if a superseded line names them.
+        """
         items = distinct_items(baskets)
-        few = _if_few(items if candidates is None else restrict_entities(items, candidates))
-        return None if few is None else cls(latest_baskets(baskets), few)
+        listed = None if candidates is None else _if_few(candidates.select("entity").dropna())
+        if listed is None:
+            few = _if_few(items if candidates is None else restrict_entities(items, candidates))
+            return None if few is None else cls(latest_baskets(baskets), few)
+        space = cls(latest_baskets(baskets), list(set(listed)))
+        if unheld := list(compress(space.entities, space.shared.diagonal() == 0)):
+            named = items.where(F.col("entity").isin(unheld)).collect()
+            space._leave_out(set(unheld) - {entity for (entity,) in named})
+        return space
 
     @classmethod
     def of_pairs(cls, points: DataFrame) -> "OverlapSpace | None":
@@ -97,6 +109,11 @@ class OverlapSpace(Space[Membership]):
         totals = self.counter.blocks.mapInArrow(count_members, schema)
         return totals.union(local_frame(self.spark, all_zero, schema))
 
+    def _leave_out(self, entities: set) -> None:
+        stays = np.array([entity not in entities for entity in self.entities])
+        self.entities = list(compress(self.entities, stays))
+        self.shared = self.shared[stays][:, stays]
+
     def _measure(self, centroids: Membership) -> tuple[np.ndarray, np.ndarray]:
         dots = np.array([self.shared[places].sum(axis=0) for places in centroids.values()])
         clusters = Clusters(

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.values import constant, exact_product
 from basketlab.functions.vectors import dense_distance
+from basketlab.operators.clustering.centroids import cluster_means
+from basketlab.operators.clustering.kmeans import assign_nearest
 from basketlab.operators.clustering.lloyd import Clustering
 from basketlab.operators.clustering.space import MAX_CLUSTERS
+from basketlab.scaling.joins import lookup_join
 from basketlab.scaling.limits import require_rows
-from basketlab.scaling.ordering import top_per_group
+from basketlab.scaling.ordering import number_rows, top_per_group
 from basketlab.scaling.storage import materialize
 
 
@@ -115,3 +118,46 @@ def signature_features(centroids: DataFrame, n: int) -> DataFrame:
     score = exact_product("inside", others) - exact_product("outside", "size")
     ranked = top_per_group(counts, "cluster", n, score.desc(), "feature")
     return ranked.select("cluster", "rank", "feature", "inside", "outside")
+
+
+def match_clusters(assignments: DataFrame, other: str) -> DataFrame:
+    """Add `agrees`: whether a point's `cluster` and its cluster in `other` are the same group.
+
+    Two clusters are the same group if each shares more points with the other than with any third.
+    A tie goes to the overlap with the smallest `entity`, so labels play no part. Where either
+    cluster is null, so is the answer.
+    """
+    both = ["cluster", other]
+    overlap = F.count("*").alias("shared"), F.min("entity").alias("first")
+    counted = materialize(assignments.dropna(subset=both).groupBy(both).agg(*overlap))
+    ours, theirs = (top_per_group(counted, side, 1, F.desc("shared"), "first") for side in both)
+    matched = ours.join(theirs, both, "left_semi").select(*both, F.lit(True).alias("agrees"))
+    known = F.isnotnull("cluster") & F.isnotnull(other)
+    agrees = F.when(known, F.isnotnull("agrees")).alias("agrees")
+    return lookup_join(assignments, matched, both, "left").select(*assignments.columns, agrees)
+
+
+def held_out_placement(points: DataFrame) -> DataFrame:
+    """Place points that carry a given `cluster` by the means of all points but themselves.
+
+    Each gets the `nearest` cluster, its `distance`, and a `margin`: how much farther its own
+    cluster is than the nearest other one. The larger that is, the likelier the point is
+    mislabelled. It is null for a point without a cluster or alone in it. Other columns are kept.
+
+    A mean of n points moves away from a point that leaves it by the factor n / (n - 1), so no mean
+    has to be computed twice.
+    """
+    centroids = materialize(cluster_means(points))
+    sizes = centroids.groupBy(F.col("cluster").alias("nearest")).agg(F.max("size").alias("_size"))
+    measured = assign_nearest(points.withColumnRenamed("cluster", "_own"), centroids, True)
+    kept = measured.drop("cluster", "distance", "distances", "_own").columns
+    cells = measured.select(*kept, "_own", F.posexplode("distances").alias("_place", "distance"))
+    named = lookup_join(cells, number_rows(sizes, "nearest", "_place"), ["_place"])
+
+    is_own = F.col("nearest").eqNullSafe(F.col("_own"))
+    stretch = F.when(is_own, F.try_divide("_size", F.col("_size") - 1) ** 2).otherwise(1)
+    distance = F.col("distance") * stretch
+    offer = F.when(F.isnotnull(distance), F.struct(distance.alias("distance"), "nearest"))
+    margin = F.min(F.when(is_own, distance)) - F.min(F.when(~is_own, distance))
+    placed = named.groupBy(kept).agg(F.min(offer).alias("_best"), margin.alias("margin"))
+    return placed.select(*kept, "_best.nearest", "_best.distance", "margin")

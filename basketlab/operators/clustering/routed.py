@@ -1,9 +1,4 @@
-"""Many binary points whose centroids are too large to send to every task.
-
-The points stay in their blocks, and each block is sent the totals of only the features it has. A
-pass therefore shuffles rows per feature and block, never per point, and a feature that is in most
-points weighs no more than the number of blocks.
-"""
+"""Many binary points whose centroids are too large to send to every task, and so are routed."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -17,41 +12,33 @@ from basketlab.functions.values import constant, element_type_of, type_of
 from basketlab.operators.clustering.binary import Clusters
 from basketlab.operators.clustering.joined import StoredCentroidSpace, TableCentroids
 from basketlab.operators.clustering.space import Pass
-from basketlab.operators.mining.blocks import Block, pack_blocks, unpack_blocks
+from basketlab.operators.mining.blocks import Block, unpack_blocks
+from basketlab.operators.routing import RoutedBlocks, join_by_block
 from basketlab.scaling.batches import as_one_list, matrix_to_lists
-from basketlab.scaling.joins import spread_by
 from basketlab.scaling.limits import local_frame
 from basketlab.scaling.storage import materialize
 
 
 class RoutedSpace(StoredCentroidSpace):
-    """Points `entity, features`."""
+    """Points `entity, features`. Other columns are carried through to the assignments."""
 
     def __init__(self, points: DataFrame):
         super().__init__(points)
-        baskets = points.select(F.lit(0), "features", "entity").toDF("group", "items", "key")
-        stored = materialize(
-            pack_blocks(baskets).withColumn("block", F.monotonically_increasing_id())
-        )
-        routes = stored.select("block", F.posexplode("items").alias("code", "feature"))
-        self._blocks, self._routes = spread_by(stored, "block"), spread_by(routes, "feature")
+        self._blocks = RoutedBlocks(points, "features")
 
     def close(self) -> None:
-        self._blocks.unpersist()
-        self._routes.unpersist()
+        self._blocks.release()
 
-    def _dot_products(self, centroids: TableCentroids) -> DataFrame:
-        schema = f"entity {type_of(self.points, 'entity')}, ones long, dots array<double>"
+    def _point_sums(self, centroids: TableCentroids) -> DataFrame:
+        schema = f"key {self._blocks.key_type}, _extent long, _sums array<double>"
         per_point = partial(_per_point, len(centroids.clusters.labels))
-        return self._with_totals(centroids).mapInArrow(per_point, schema)
+        sums = self._with_totals(centroids).mapInArrow(per_point, schema)
+        return self._blocks.with_other_columns(sums)
 
     def _step(
         self, now: TableCentroids, before: TableCentroids | None
     ) -> tuple[TableCentroids, Pass]:
-        # Cached, both keep their partitioning, so only the totals move in the joins.
-        if not self._blocks.is_cached:
-            self._blocks.persist()
-            self._routes.persist()
+        self._blocks.cache()
         earlier = now.members
         if earlier is None and before is not None:
             earlier = self._outcome(before, None)
@@ -67,8 +54,8 @@ class RoutedSpace(StoredCentroidSpace):
         """The blocks with `cells`: the totals that concern each, by cluster and feature number."""
         owner = _place_of_cluster(centroids.clusters.labels, centroids.clusters.label_type)
         cells = F.collect_list(F.struct(owner, "code", "total")).alias("cells")
-        routed = self._routes.join(centroids.table, "feature").groupBy("block").agg(cells)
-        return _by_block(self._blocks, routed)
+        totals = centroids.table.withColumnRenamed("feature", "item")
+        return self._blocks.with_rows_of(totals, cells)
 
     def _outcome(self, centroids: TableCentroids, earlier: DataFrame | None) -> DataFrame:
         """Per block: each point's label, and its share of each cluster's figures and totals."""
@@ -77,7 +64,7 @@ class RoutedSpace(StoredCentroidSpace):
         if earlier is None:
             blocks = blocks.withColumn("labels", F.lit(None).cast(f"array<{label}>"))
         else:
-            blocks = _by_block(blocks, earlier.select("block", "labels"))
+            blocks = join_by_block(blocks, earlier.select("block", "labels"))
         schema = f"""
             block long,
             labels array<{label}>,
@@ -95,11 +82,6 @@ class RoutedSpace(StoredCentroidSpace):
         return table.union(local_frame(table.sparkSession, all_zero, table.schema.toDDL()))
 
 
-def _by_block(blocks: DataFrame, more: DataFrame) -> DataFrame:
-    """Join without a broadcast: these rows compress so well that Spark takes them for small."""
-    return blocks.join(more.hint("merge"), "block", "left")
-
-
 def _place_of_cluster(labels: list | tuple, label_type: str) -> Column:
     in_order = constant(labels, f"array<{label_type}>")
     return (F.array_position(in_order, F.col("cluster")) - 1).cast("int")
@@ -119,7 +101,7 @@ def _per_point(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for (block, dots), keys in zip(_blocks_with_dots(batch, k), batch["keys"]):
             columns = [keys.values, block.lengths(), matrix_to_lists(dots.T)]
-            yield pa.record_batch(columns, ["entity", "ones", "dots"])
+            yield pa.record_batch(columns, ["key", "_extent", "_sums"])
 
 
 def _per_block(clusters: Clusters, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

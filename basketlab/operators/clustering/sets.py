@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.values import element_type_of, type_of
 from basketlab.operators.clustering.binary import Clusters, sum_of_squares
 from basketlab.operators.clustering.centroids import own_centroids
-from basketlab.operators.clustering.space import Pass, TableSpace, label_rows
+from basketlab.operators.clustering.space import Pass, TableSpace, label_rows, near_a_border
 from basketlab.operators.mining.blocks import Block
 from basketlab.scaling.batches import (
     CachedBlocks,
@@ -50,6 +50,19 @@ class SetCentroids:
         )
         return cls(clusters, (feature * len(filled) + np.searchsorted(filled, owner), totals[1]))
 
+    def drift_from(self, before: "SetCentroids") -> float:
+        """The longest way that a centroid has moved. A cluster that vanished had no point."""
+        k = len(before.clusters.labels)
+
+        def coordinates(centroids: SetCentroids, sign: int) -> Slots:
+            clusters, (slots, totals) = centroids.clusters, centroids.totals
+            feature, owner = np.divmod(slots, len(clusters.labels))
+            places = np.array([before.clusters.labels.index(label) for label in clusters.labels])
+            return feature * k + places[owner], sign * totals / np.array(clusters.sizes)[owner]
+
+        slots, gaps = add_slots([coordinates(self, 1), coordinates(before, -1)])
+        return float(np.sqrt(np.bincount(slots % k, gaps * gaps, k).max()))
+
 
 @dataclass(frozen=True)
 class PointBlock:
@@ -79,11 +92,15 @@ class PointBlock:
         dots[:, filled] = [np.add.reduceat(row[codes], starts) for row in local]
         return centroids.clusters.measure(self.lengths, dots)
 
+    def take(self, points: np.ndarray) -> "PointBlock":
+        """Some of the points."""
+        entries = ragged_range(self._starts()[points], self.lengths[points])
+        return PointBlock(self.features, self.lengths[points], self.codes[entries])
+
     def cells(self, points: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
         """The slot that each feature of the given points fills in its point's cluster."""
-        entries = ragged_range(self._starts()[points], self.lengths[points])
-        owners = np.repeat(clusters[points], self.lengths[points])
-        return self.features[self.codes[entries]] * np.int64(k) + owners
+        some = self.take(points)
+        return self.features[some.codes] * np.int64(k) + np.repeat(clusters[points], some.lengths)
 
     def _starts(self) -> np.ndarray:
         return self.lengths.cumsum() - self.lengths
@@ -173,12 +190,13 @@ class SetSpace(TableSpace[SetCentroids]):
     ) -> list[tuple[SetCentroids, Pass]]:
         widths = (2 + len(now.clusters.labels) * (1 + len(self.hashes)) for now, _ in runs)
         *starts, most_slots = accumulate(widths, initial=0)
+        drifts = [before and now.drift_from(before) for now, before in runs]
 
         def partials(batch: pa.RecordBatch) -> Iterator[Slots]:
             for stored in zip(*batch.columns):
                 block = PointBlock(*(np.frombuffer(part.as_buffer(), np.int32) for part in stored))
-                for run, start in zip(runs, starts):
-                    yield from _tally(block, *run, start)
+                for run, drift, start in zip(runs, drifts, starts):
+                    yield from _tally(block, *run, drift, start)
 
         slots, values = self._blocks.sum(partials, most_slots)
         cuts = np.searchsorted(slots, starts[1:])
@@ -210,7 +228,11 @@ def _packed(hashed: DataFrame, hashes: np.ndarray) -> DataFrame:
 
 
 def _tally(
-    block: PointBlock, now: SetCentroids, before: SetCentroids | None, start: int
+    block: PointBlock,
+    now: SetCentroids,
+    before: SetCentroids | None,
+    drift: float | None,
+    start: int,
 ) -> Iterator[Slots]:
     """A block's share of a pass: points moved, cost, each cluster's size, then changed totals."""
     labels = now.clusters.labels
@@ -219,7 +241,8 @@ def _tally(
     moved = np.arange(len(nearest))
     if before is not None:
         surviving = np.cumsum([label in labels for label in before.clusters.labels]) - 1
-        earlier = surviving[block.measure(before)[0]]
+        earlier, doubtful = nearest.copy(), near_a_border(distances.T, drift)
+        earlier[doubtful] = surviving[block.take(doubtful).measure(before)[0]]
         moved = np.flatnonzero(nearest != earlier)
         left = block.cells(moved, earlier, k)
         yield first_total + left, np.full(len(left), -1.0)

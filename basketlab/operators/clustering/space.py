@@ -15,6 +15,7 @@ from basketlab.scaling.batches import matrix_to_lists
 
 # Labels and sizes of all clusters go to every task.
 MAX_CLUSTERS = 1_000
+ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,17 @@ def clear_winners(scores: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, n
     return winners, np.flatnonzero(contenders.sum(axis=0, dtype=np.int16) > 1)
 
 
+def near_a_border(distances: np.ndarray, drift: float) -> np.ndarray:
+    """The points that may have had another nearest centroid before each moved by up to `drift`.
+
+    `distances` are squared, with a row per centroid. By the triangle inequality, a point kept its
+    cluster if all other centroids are farther than its own by more than twice the drift.
+    """
+    reach = np.square(np.sqrt(np.maximum(distances.min(axis=0), 0)) + 2 * drift)
+    rivals = distances <= reach + ROUNDING * distances.max(axis=0)
+    return np.flatnonzero(rivals.sum(axis=0, dtype=np.int16) > 1)
+
+
 def label_rows(
     points: DataFrame,
     inputs: list[str],

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlab.functions.vectors import dense_distance, set_distance
+from basketlab.functions.items import item_set
+from basketlab.functions.vectors import dense_distance, is_blocked, set_distance
 from basketlab.operators.baskets import distinct_items, latest_baskets
 from basketlab.operators.mining.counting import BasketCounter
 from basketlab.operators.mining.pairs import both_ways
-from basketlab.scaling.joins import lookup_join, salted_join, square_grid
+from basketlab.scaling.joins import joiner_for, lookup_join, salted_join, square_grid
 from basketlab.scaling.storage import materialize
 
 PAIR = ["entity_a", "entity_b"]
@@ -16,36 +17,56 @@ PAIR = ["entity_a", "entity_b"]
 def squared_distance(points: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add `distance` to each row `entity_a, entity_b` of `pairs`; null if either is unknown.
 
-    Points are `entity, vector` (dense), `entity, features` or `entity, feature` (binary). For the
+    Points are `entity, vector` or `entity, block, vector` (dense), or `entity, features` or
+    `entity, feature` (binary). Dense vectors of different lengths have a null distance. For the
     items of a basket table, `item_distances` does the same without transposing it.
     """
     if "feature" in points.columns:
-        return _from_overlaps(pairs, *_requested_overlaps(points, pairs))
-    column = "vector" if "vector" in points.columns else "features"
-    distance = dense_distance if column == "vector" else set_distance
-    for side in "ab":
-        vectors = points.select("entity", column).toDF(f"entity_{side}", f"_{side}")
-        pairs = salted_join(pairs, vectors, [f"entity_{side}"], "left")
-    return pairs.withColumn("distance", distance("_a", "_b")).drop("_a", "_b")
-
-
-def _requested_overlaps(points: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ones = points.select("entity", "feature")
+        return _from_overlaps(pairs, _requested_overlaps(points, pairs))
+    if is_blocked(points):
+        measured = salted_join(pairs, _distances_by_block(points, pairs), PAIR, "left")
+        return measured.select(*pairs.columns, "distance")
+    is_dense = "vector" in points.columns
+    vectors = points.select("entity", "vector" if is_dense else item_set("features"))
+    met = pairs
+    for end, vector in zip(PAIR, ["_a", "_b"]):
+        met = salted_join(met, vectors.toDF(end, vector), [end], "left")
+    distance = dense_distance if is_dense else set_distance
+    return met.select(*pairs.columns, distance("_a", "_b").alias("distance"))
+
+
+def _distances_by_block(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each different pair's distance, as the sum of those between its matching blocks."""
+    asked, blocks = materialize(pairs.select(*PAIR).distinct()), points["entity", "block", "vector"]
+    join = joiner_for(asked)
+    a, b = (join(blocks.toDF(end, "block", f"_{end}"), asked, [end], "inner") for end in PAIR)
+    matched = a.join(b.hint("merge"), [*PAIR, "block"], "full")
+    parts = matched.select(*PAIR, dense_distance("_entity_a", "_entity_b").alias("part"))
+    whole = F.when(F.count("part") == F.count("*"), F.sum("part"))
+    return parts.groupBy(*PAIR).agg(whole.alias("distance"))
+
+
+def _requested_overlaps(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Like `item_overlaps`, for the given pairs of points `entity, feature`."""
+    ones = points.select("entity", "feature").distinct()
     sizes = ones.groupBy("entity").agg(F.count("feature").alias("size"))
-    asked = pairs.select(*PAIR).distinct()
+    ordered = pairs.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
+    asked = ordered.where(F.col("entity_a") < F.col("entity_b")).distinct()
     offered = lookup_join(ones.toDF("entity_a", "feature"), asked, ["entity_a"])
     common = offered.join(ones.toDF("entity_b", "feature"), ["entity_b", "feature"])
-    return sizes, common.groupBy(*PAIR).agg(F.count("*").alias("shared"))
+    return common.groupBy(*PAIR).count().union(sizes.select("entity", "entity", "size"))
 
 
-def _from_overlaps(pairs: DataFrame, sizes: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Distances from `entity, size` and `entity_a, entity_b, shared`, which may omit zeros."""
-    for side in "ab":
-        sized = sizes.toDF(f"entity_{side}", f"_size_{side}")
-        pairs = lookup_join(pairs, sized, [f"entity_{side}"], "left")
-    pairs = lookup_join(pairs, overlaps.toDF(*PAIR, "_shared"), PAIR, "left")
-    distance = F.col("_size_a") + F.col("_size_b") - 2 * F.coalesce("_shared", F.lit(0))
-    return pairs.withColumn("distance", distance).drop("_size_a", "_size_b", "_shared")
+def _from_overlaps(pairs: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Distances from three dot products each, all looked up in one stored table."""
+    stored = materialize(overlaps.toDF("_low", "_high", "_dot"))
+    join, met = joiner_for(stored), pairs
+    a, b = map(F.col, PAIR)
+    for name, ends in {"_aa": (a, a), "_bb": (b, b), "_ab": (a, b)}.items():
+        asked = met.withColumns({"_low": F.least(*ends), "_high": F.greatest(*ends)})
+        met = join(asked, stored, ["_low", "_high"], "left").withColumnRenamed("_dot", name)
+    distance = F.col("_aa") + F.col("_bb") - 2 * F.zeroifnull("_ab")
+    return met.select(*pairs.columns, distance.alias("distance"))
 
 
 def item_overlaps(baskets: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -55,7 +76,7 @@ def item_overlaps(baskets: DataFrame, wanted: DataFrame | None = None) -> DataFr
     share nothing are left out, and so may be those of items not `wanted`. Every item named on any
     line is paired with itself.
     """
-    counter = BasketCounter(latest_baskets(baskets), reuse=False)
+    counter = BasketCounter(latest_baskets(baskets), reuse=wanted is None)
     counted = counter.pairs() if wanted is None else counter.pairs_of(wanted)
     named = distinct_items(baskets).select("entity", "entity", F.lit(0))
     summed = counted.drop("group").union(named).groupBy("item_a", "item_b")
@@ -70,10 +91,7 @@ def _item_sizes(overlaps: DataFrame) -> DataFrame:
 def item_distances(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the `distance` between the items `entity_a` and `entity_b`; null if either is unknown."""
     mentioned = pairs.select(F.explode(F.array(*PAIR)).alias("entity")).distinct()
-    overlaps = materialize(item_overlaps(baskets, mentioned))
-    sizes = _item_sizes(overlaps)
-    directed = both_ways(overlaps).union(sizes.select("item", "item", "size"))
-    return _from_overlaps(pairs, sizes, directed)
+    return _from_overlaps(pairs, item_overlaps(baskets, mentioned))
 
 
 def distance_matrix(baskets: DataFrame) -> DataFrame:

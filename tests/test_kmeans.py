@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,12 @@ from basketlab import (
 )
 from basketlab.operators.clustering.centroids import as_pairs, item_centroids
 from basketlab.operators.clustering.dense import DenseCentroids
-from basketlab.operators.clustering.quality import agreement, silhouette
+from basketlab.operators.clustering.quality import (
+    agreement,
+    held_out_placement,
+    match_clusters,
+    silhouette,
+)
 from basketlab.operators.clustering.quick import divisive_kmeans, quick_kmeans, refine
 from basketlab.operators.clustering.seeds import farthest_first
 from basketlab.scaling.limits import local_frame
@@ -53,13 +59,14 @@ def random_sets(count):
     return {entity: set(random.sample(range(9), random.randrange(5))) for entity in range(count)}
 
 
-@pytest.fixture(scope="module", params=["pairs", "sets", "dense"])
+@pytest.fixture(scope="module", params=["pairs", "sets", "dense", "blocked"])
 def points(request, trees):
-    """The trees' items but the outlier, in each form of points."""
+    """The trees' items but the outlier, in each form of points. Some pairs come twice."""
     forms = {
-        "pairs": incidence(trees),
+        "pairs": incidence(trees).union(incidence(trees).where("feature < 'd'")),
         "sets": incidence(trees).groupBy("entity").agg(F.collect_list("feature").alias("features")),
         "dense": dense_vectors(trees).drop("block"),
+        "blocked": dense_vectors(trees, width=3),
     }
     return materialize(forms[request.param].where("entity <> 'isle'").repartition(7))
 
@@ -116,6 +123,63 @@ def test_candidates_restrict_the_points_and_supply_the_seeds(spark, trees, eithe
     assert_rows(result.centroids, item_centroids(trees, result.assignments).collect())
 
 
+@pytest.mark.parametrize("width", [2, 5])
+def test_blocked_vectors_break_ties_exactly_like_sparse_ones(spark, width):
+    sets = random_sets(60)
+    rows = [
+        (entity, start // width, [float(n in held) for n in range(start, min(start + width, 9))])
+        for entity, held in sets.items()
+        for start in range(0, 9, width)
+    ]
+    points = local_frame(spark, rows, "entity long, block long, vector array<double>")
+    result, expected = kmeans(points, 5, 1), lloyd(sets, BinaryMean, by_hash(sets, 1)[:5])
+    assert_rows(result.assignments, expected.rows())
+    cells = result.centroids.select("cluster", "size", "block", F.posexplode("centroid"))
+    assert_rows(
+        cells,
+        [
+            (label, mean.size, *divmod(n, width), mean.totals[n] / mean.size)
+            for label, mean in expected.means.items()
+            for n in range(9)
+        ],
+    )
+    with pytest.raises(PythonException, match="same blocks"):
+        assign_nearest(points.where("block > 0"), result.centroids).collect()
+
+
+def test_other_columns_reach_the_assignments_at_any_size(spark, either_size):
+    sets = as_sets(spark, {1: {1}, 2: {1, 2}, 3: {7}})
+    points = sets.select(F.array("entity").alias("a note"), "*", F.lit("x").alias("ones"))
+    assigned = kmeans(points, 2, 0, seeds=sets.where("entity <> 2"), max_iter=1).assignments
+    assert assigned.columns == ["a note", "entity", "ones", "cluster", "distance"]
+    assert_rows(assigned, [([1], 1, "x", 1, 0.0), ([2], 2, "x", 1, 1.0), ([3], 3, "x", 3, 0.0)])
+
+
+def test_any_number_of_centroids_can_be_applied(spark):
+    centroids = spark.range(2100).selectExpr("id cluster", "1 size", "array(2D * id) centroid")
+    assigned = assign_nearest(on_a_line(spark, -3, 1999, 4100), centroids, all_distances=True)
+    expected = [(-3, 0, 9.0), (1999, 999, 1.0), (4100, 2050, 0.0)]
+    assert_rows(assigned, [(*r, [(r[0] - 2.0 * n) ** 2 for n in range(2100)]) for r in expected])
+
+
+def test_equal_groups_agree_whatever_their_labels(spark):
+    rows = list(zip(range(6), "aabbba", [*"bbaab", None]))
+    labels = local_frame(spark, rows, "entity int, cluster string, was string")
+    matched = match_clusters(labels, "was")
+    assert_rows(matched, [(*row, agrees) for row, agrees in zip(rows, [True] * 4 + [False, None])])
+
+
+def test_misfiled_points_have_the_largest_margins(spark):
+    random, misfiled = Random(0), {4, 50, 99}
+    rows = [
+        (n, random.sample(range(8 * (n % 3), 8 * (n % 3) + 10), 5), (n + (n in misfiled)) % 3)
+        for n in range(120)
+    ]
+    points = local_frame(spark, rows, "entity long, features array<long>, cluster long")
+    ranked = held_out_placement(points).orderBy(F.desc("margin")).take(3)
+    assert {(row["entity"], row["nearest"]) for row in ranked} == {(n, n % 3) for n in misfiled}
+
+
 def test_a_tie_goes_to_the_smallest_label(spark):
     line = on_a_line(spark, 0, 1, 2)
     assert_rows(first_assignment(line, 2, 0, seeds=on_a_line(spark, 2, 0)), [(0, [0, 1]), (2, [2])])

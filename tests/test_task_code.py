@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketlab.operators.clustering.binary import Clusters
-from basketlab.operators.clustering.dense import distances_to, nearest_mean
+from basketlab.operators.clustering.dense import distances_to, nearest_mean, reassign
 from basketlab.operators.clustering.summary import Summary
 from basketlab.operators.mining import blocks
 from basketlab.operators.mining.blocks import Bitmaps, Block, encode_itemsets
@@ -57,6 +57,16 @@ def test_the_matrix_product_picks_the_same_mean_as_plain_differences(rows, means
     assert (nearest_mean(matrix, centres) == distances_to(matrix, centres).argmin(axis=1)).all()
 
 
+@examples
+@given(points, points, st.sampled_from([0.0, 0.05, 2.0]), st.sampled_from([0.0, 1e9]))
+def test_movers_are_counted_as_by_two_full_assignments(rows, means, drift, offset):
+    matrix, now = np.array(rows) + offset, np.array(means) + offset
+    before = now + drift * np.random.default_rng(0).integers(-1, 2, now.shape)
+    found, moved = reassign(matrix, now, before)
+    assert (found == nearest_mean(matrix, now)).all()
+    assert moved == (found != nearest_mean(matrix, before)).sum()
+
+
 @examples
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3)), min_size=2, max_size=5))
 def test_binary_distances_are_compared_exactly_for_a_trillion_points(nudges):

@@ -74,10 +74,18 @@ def test_restricting_and_relabelling_items(spark, revised, either_size):
     assert_rows(relabel_items(revised, labels), [(0, "q", [1, 1]), (1, "p", [1, 1]), (2, "q", [])])
 
 
+def test_restricting_needs_no_id_and_keeps_repeated_baskets(spark, revised, either_size):
+    labels = local_frame(spark, [("a", 1)], "entity string, cluster long")
+    twice = revised.union(revised).drop("id")
+    assert_rows(restrict_items(twice, labels), [("q", ["a"]), ("p", ["a", "a"]), ("q", [])] * 2)
+    assert_rows(relabel_items(twice, labels), [("q", [1]), ("p", [1, 1]), ("q", [])] * 2)
+
+
 def test_distances_agree_in_every_form(spark, trees, either_size):
     pairs = local_frame(spark, DISTANCES, PAIRS)
     assert_rows(item_distances(trees, pairs).select(*pairs.columns, "distance"), DISTANCES)
-    for points in incidence(trees), dense_vectors(trees):
+    ones, whole = incidence(trees), dense_vectors(trees).drop("block")
+    for points in ones.union(ones), whole, dense_vectors(trees, width=3):
         measured = squared_distance(points, pairs)
         assert_rows(measured.select(*pairs.columns, measured["distance"].cast("long")), DISTANCES)
 
@@ -94,6 +102,12 @@ def test_dense_vectors_of_different_lengths_have_no_distance(spark):
     assert squared_distance(points, local_frame(spark, ["ab"], PAIRS)).first()["distance"] is None
 
 
+def test_a_missing_block_leaves_no_distance(spark, trees):
+    blocks = dense_vectors(trees, width=3).where("entity <> 'n1' OR block < 2")
+    pairs = local_frame(spark, [("n1", "n2"), ("n2", "n1")], PAIRS)
+    assert_rows(squared_distance(blocks, pairs), [("n1", "n2", None), ("n2", "n1", None)])
+
+
 def test_neighbour_counts_match_all_pairs(spark, either_size):
     subsets = [set(chosen) for size in range(7) for chosen in combinations(range(6), size)]
     sets = subsets[::3] + subsets[::5] + [set()] * 3 + [{7, 8, 9}]
