@@ -1,30 +1,38 @@
-"""Soft clustering of baskets: overlapping communities of items, by latent Dirichlet allocation."""
+"""Soft clustering of baskets into overlapping communities of items (Hofmann's aspect model, 1999).
 
+The model is a table with a row per item, however many there are. In each pass of
+expectation-maximisation, every block of baskets is sent the rows of its own items and divides its
+mentions of them among the communities. Spark adds those up into the next table.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.scaling.batches import matrix_to_lists
+from basketlab.functions.values import constant, element_type_of
+from basketlab.operators.mining.blocks import Block, unpack_blocks
+from basketlab.operators.routing import RoutedBlocks
+from basketlab.scaling.batches import as_matrix, matrix_to_lists
 from basketlab.scaling.storage import materialize
 
-VOCABULARY = 5_000
-MIN_BASKETS = 5
-UPDATES = 15
-BASKETS_PER_UPDATE = 5_000
-MAX_SHARE_PER_UPDATE = 0.25
+PASSES = 6
+STEPS_PER_PASS = 16
+# An item's own mentions outweigh what was believed before once it has this many. Without that, a
+# plant seen once would only confirm whatever its basket was first taken for.
+PRIOR_MENTIONS = 3.0
+MIXTURE_PRIOR = 0.01
 
 
 @dataclass(frozen=True)
 class Communities:
     """What was learned, as two tables.
 
-    `profiles` is `item, shares`: the item's share of each community. `mixtures` is the baskets
+    `profiles` is `item, shares`: every item's share of each community. `mixtures` is the baskets
     with `mixture` (each community's share of the basket) and the leading `community`.
     """
 
@@ -32,34 +40,97 @@ class Communities:
     mixtures: DataFrame
 
 
-def soft_communities(baskets: DataFrame, k: int, seed: int) -> Communities:
-    """Learn `k` communities from baskets whose `items` are distinct strings.
+def soft_communities(baskets: DataFrame, k: int, seed: int, passes: int = PASSES) -> Communities:
+    """Learn `k` communities from all `items` of all baskets. Other columns reach the mixtures.
 
-    The model knows the commonest items that occur in several baskets; rarer ones say nothing about
-    what belongs together. Every basket gets a mixture, an even one if it has no known item.
+    A basket without items has an even mixture. Where no community leads, `community` is null.
     """
-    stored = materialize(baskets)
-    counts = stored.select(F.explode("items").alias("item")).groupBy("item").count()
-    common = counts.where(F.col("count") >= MIN_BASKETS).orderBy(F.desc("count"), "item")
-    vocabulary = common.limit(VOCABULARY).toArrow()["item"]
-    even = F.array_repeat(F.lit(1 / k), k)
-    if len(vocabulary):
-        shares, inferred = _fit(stored, vocabulary.to_pylist(), k, seed)
-    else:
-        shares, inferred = np.empty((0, k)), stored.withColumn("mixture", even)
-    mixture = F.when(F.array_max("mixture") > 0, F.col("mixture")).otherwise(even)
-    leading = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
-    mixtures = inferred.withColumns({"mixture": mixture, "community": leading}).drop("items")
-    profiles = pa.table({"item": vocabulary, "shares": matrix_to_lists(shares)})
-    return Communities(baskets.sparkSession.createDataFrame(profiles).coalesce(1), mixtures)
-
-
-def _fit(baskets: DataFrame, items: list[str], k: int, seed: int) -> tuple[np.ndarray, DataFrame]:
-    """Each item's share of each community, and the baskets with their `mixture`."""
-    vectors = CountVectorizerModel.from_vocabulary(items, "items", "features").transform(baskets)
-    rate = min(MAX_SHARE_PER_UPDATE, BASKETS_PER_UPDATE / baskets.count())
-    learner = LDA(k=k, seed=seed, maxIter=UPDATES, subsamplingRate=rate, learningOffset=1.0)
-    model = learner.fit(vectors)
-    weights = model.topicsMatrix().toArray()
-    mixture = vector_to_array("topicDistribution").alias("mixture")
-    return weights / weights.sum(axis=0), model.transform(vectors).select(*baskets.columns, mixture)
+    blocks, item_type = RoutedBlocks(baskets, "items"), element_type_of(baskets, "items")
+    draws = (F.pmod(F.xxhash64("item", F.lit(seed), F.lit(n)), F.lit(100)) + 1.0 for n in range(k))
+    weights = blocks.items().withColumn("weights", F.array(*draws))
+    blocks.cache()
+    try:
+        for _ in range(passes):
+            divide = partial(_divide_mentions, _totals(weights, k))
+            schema = f"item {item_type}, weights array<double>"
+            divided = _with_weights(blocks, weights).drop("keys").mapInArrow(divide, schema)
+            weights = materialize(divided.groupBy("item").agg(_summed(k)))
+    finally:
+        blocks.release()
+
+    totals = _totals(weights, k)
+    shares = F.zip_with("weights", constant(list(totals), "array<double>"), lambda x, y: x / y)
+    inferred = _with_weights(blocks, weights).mapInArrow(
+        partial(_infer_mixtures, totals), f"key {blocks.key_type}, mixture array<double>"
+    )
+    top = F.array_max("mixture")
+    leads = F.size(F.array_remove("mixture", top)) == k - 1
+    community = F.when(leads, F.array_position("mixture", top) - 1).cast("int")
+    mixtures = blocks.with_other_columns(inferred).withColumn("community", community)
+    return Communities(weights.select("item", shares.alias("shares")), mixtures)
+
+
+def _summed(k: int) -> Column:
+    return F.array(*(F.zeroifnull(F.sum(F.get("weights", n))) for n in range(k))).alias("weights")
+
+
+def _totals(weights: DataFrame, k: int) -> np.ndarray:
+    return np.maximum(weights.agg(_summed(k)).first()["weights"], np.finfo(float).tiny)
+
+
+def _with_weights(blocks: RoutedBlocks, weights: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("code", "weights")))["weights"]
+    return blocks.with_rows_of(weights, in_order.alias("weights"))
+
+
+class _Fit:
+    """The mixtures of a block's baskets, and how each of its items leans to the communities."""
+
+    def __init__(self, block: Block, weights: pa.ListScalar, totals: np.ndarray):
+        self.block, self.sizes = block, (totals / totals.sum())[:, None]
+        known = as_matrix(weights.values).T if weights.is_valid else np.zeros((len(totals), 0))
+        self.believed = self.leanings = _shrunk(known, self.sizes)
+        self.mixtures = np.full((len(totals), block.size), 1 / len(totals))
+
+    def step(self) -> np.ndarray:
+        """Divide every mention, update the mixtures, and return the mentions by item."""
+        rows, codes = self.block.rows, self.block.codes
+        parts = self.mixtures.take(rows, axis=1) * (self.leanings / self.sizes).take(codes, axis=1)
+        parts /= parts.sum(axis=0)
+        self.mixtures = MIXTURE_PRIOR + _sums(parts, rows, self.block.size)
+        self.mixtures /= self.mixtures.sum(axis=0)
+        return _sums(parts, codes, len(self.block.items))
+
+
+def _sums(parts: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(owners, row, size) for row in parts], np.float64)
+
+
+def _shrunk(mentions: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    return (mentions + PRIOR_MENTIONS * prior) / (mentions.sum(axis=0) + PRIOR_MENTIONS)
+
+
+def _divide_mentions(
+    totals: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each block takes several steps on its own, so that few passes over the cluster suffice."""
+    for batch in batches:
+        for (_, block), weights in zip(unpack_blocks(batch), batch["weights"]):
+            fit = _Fit(block, weights, totals)
+            for step in range(STEPS_PER_PASS):
+                mentions = fit.step()
+                # The first steps only let the mixtures catch up with the model.
+                if step >= STEPS_PER_PASS // 4:
+                    fit.leanings = _shrunk(mentions, fit.believed)
+            yield pa.record_batch({"item": block.items, "weights": matrix_to_lists(mentions.T)})
+
+
+def _infer_mixtures(
+    totals: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for (_, block), keys, weights in zip(unpack_blocks(batch), batch["keys"], batch["weights"]):
+            fit = _Fit(block, weights, totals)
+            for _ in range(STEPS_PER_PASS):
+                fit.step()
+            yield pa.record_batch({"key": keys.values, "mixture": matrix_to_lists(fit.mixtures.T)})

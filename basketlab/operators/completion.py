@@ -1,71 +1,87 @@
-"""Completing baskets with a linear item-to-item model (Steck, 2019).
+"""Completing baskets with a sparse item-to-item model (Deshpande and Karypis, 2004).
 
-Each item is regressed on all others. The solution needs only the counts of item pairs, so training
-is a count over the baskets followed by one inversion whose size is that of the vocabulary.
+Each item votes for the items that it overlaps most. The model is two tables that hold every item
+seen in training, and baskets meet them by joins, so its answers are the same at any size.
 """
 
-import math
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.values import type_of
-from basketlab.operators.mining.blocks import Block
+from basketlab.functions.items import item_set
 from basketlab.operators.mining.counting import BasketCounter
-from basketlab.scaling.batches import as_matrix
-from basketlab.scaling.limits import collect_bounded, local_frame, max_model_cells
+from basketlab.operators.mining.pairs import both_ways
+from basketlab.scaling.joins import joiner_for, lookup_join, spread_by
+from basketlab.scaling.ordering import number_rows, top_per_group
+from basketlab.scaling.storage import materialize, write_table
 
-RIDGE = 50.0
-SCORES_PER_CHUNK = 200_000
+# An item gives this many votes to its closest neighbour. Whole votes add up exactly in any order.
+FULL_VOTE = 100
+# Votes fall with this power of the similarity, so that a few close items outweigh many far ones.
+SHARPNESS = 4
 
 
-def train_completion(baskets: DataFrame, ridge: float = RIDGE) -> DataFrame:
-    """The model `place, item, weights`: what each item says for every item, in `place` order.
+@dataclass(frozen=True)
+class Completion:
+    """The model: `votes` is `item, suggestion, weight`, and `popularity` is `suggestion, place`."""
 
-    The vocabulary is the commonest items, as many as the model size limit allows.
-    """
-    counter = BasketCounter(baskets)
-    room = math.isqrt(max_model_cells(counter.spark))
-    commonest = counter.items().orderBy(F.desc("freq"), "item").limit(room)
-    items = [row["item"] for row in commonest.collect()]
-    identity = np.eye(len(items))
-    inverse = np.linalg.inv(counter.pair_matrix(items) + ridge * identity)
-    weights = identity - inverse / inverse.diagonal()
-    rows = list(zip(range(len(items)), items, weights))
-    schema = f"place int, item {counter.item_type}, weights array<double>"
-    return local_frame(counter.spark, rows, schema).coalesce(1)
+    votes: DataFrame
+    popularity: DataFrame
 
+    def save(self, folder: str) -> "Completion":
+        """Write both tables, and return the model as stored."""
+        votes = write_table(self.votes, f"{folder}/votes")
+        return Completion(votes, write_table(self.popularity, f"{folder}/popularity"))
 
-def complete_baskets(baskets: DataFrame, model: DataFrame, n: int) -> DataFrame:
-    """Replace `items` by `suggestions`: the `n` likeliest items a basket lacks, best first."""
-    table = collect_bounded(model, math.isqrt(max_model_cells(baskets.sparkSession)))
-    if table is None:
-        raise ValueError("the model exceeds this session's model size limit")
-    table = table.sort_by("place")
-    vocabulary, weights = table["item"].combine_chunks(), as_matrix(table["weights"])
-    kept = baskets.drop("items").columns
-    step = SCORES_PER_CHUNK // max(len(vocabulary), 1) + 1
 
-    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                chunk = batch[start : start + step]
-                best = _best_missing(Block.of(chunk["items"]), vocabulary, weights, n)
-                yield chunk.select(kept).append_column("suggestions", best)
+def train_completion(baskets: DataFrame) -> Completion:
+    """Weigh every two items that share a basket by their Jaccard similarity, and rank all items."""
+    counter = BasketCounter(baskets)
+    order = F.struct(-F.col("freq"), "item").alias("order")
+    items = counter.items().select("item", "freq", order)
+    ranked = materialize(number_rows(items, "order", "place").drop("order"))
+    counts, join = ranked.select("item", "freq"), joiner_for(ranked)
+    pairs = materialize(counter.pairs().drop("group"))
+    for side in "ab":
+        pairs = join(pairs, counts.toDF(f"item_{side}", f"freq_{side}"), [f"item_{side}"], "inner")
+    similarity = F.col("freq") / (F.col("freq_a") + F.col("freq_b") - F.col("freq"))
+    similar = both_ways(pairs.select("item_a", "item_b", similarity.alias("similarity")))
+    closest = materialize(similar.groupBy("item_a").agg(F.max("similarity").alias("closest")))
+    weight = F.round(FULL_VOTE * (F.col("similarity") / F.col("closest")) ** SHARPNESS).cast("long")
+    votes = lookup_join(similar, closest, ["item_a"]).select("item_a", "item_b", weight)
+    return Completion(
+        votes.toDF("item", "suggestion", "weight").where(F.col("weight") > 0),
+        ranked.select(F.col("item").alias("suggestion"), "place"),
+    )
 
-    fields = [f"`{name}` {type_of(baskets, name)}" for name in kept]
-    schema = ", ".join([*fields, f"suggestions array<{type_of(model, 'item')}>"])
-    return baskets.mapInArrow(suggest, schema)
 
+def complete_baskets(baskets: DataFrame, model: Completion, n: int) -> DataFrame:
+    """Replace `items` by `suggestions`: the `n` likeliest items a basket lacks, best first.
 
-def _best_missing(block: Block, vocabulary: pa.Array, weights: np.ndarray, n: int) -> pa.Array:
-    held = block.to_matrix(vocabulary)
-    # Whole-number weights add up exactly in any order, so equal baskets get equal scores.
-    scores = np.where(held, -np.inf, held @ np.rint(weights * 2**30))
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-    missing = ~np.take_along_axis(held, best, axis=1)
-    offsets = np.append(0, missing.sum(axis=1).cumsum()).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, vocabulary.take(best[missing]))
+    Popularity breaks ties, and fills the list where too few items have a vote.
+    """
+    asked = materialize(baskets.withColumn("items", F.sort_array(item_set("items"))))
+    distinct = spread_by(asked.select("items").distinct(), "items")
+    sets = materialize(distinct.withColumn("set", F.monotonically_increasing_id()))
+    held = sets.select("set", F.explode("items").alias("item"))
+    # Among so many of the most popular items, at least n are missing from the set.
+    places = sets.select("set", F.explode(F.sequence(F.lit(0), F.size("items") + n)).alias("place"))
+    popular = lookup_join(places, model.popularity, ["place"])
+    # A null weight marks the items that the set already holds.
+    ballots = (
+        lookup_join(held, model.votes, ["item"])
+        .select("set", "suggestion", "weight")
+        .union(popular.select("set", "suggestion", F.lit(0)))
+        .union(held.withColumn("weight", F.lit(None)))
+    )
+    tally = ballots.groupBy("set", "suggestion").agg(
+        F.sum("weight").alias("votes"), F.bool_or(F.isnull("weight")).alias("held")
+    )
+    missing = lookup_join(tally.where(~F.col("held")), model.popularity, ["suggestion"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "suggestion")))["suggestion"]
+    best = top_per_group(missing, "set", n, F.desc("votes"), "place")
+    lists = best.groupBy("set").agg(in_order.alias("suggestions"))
+    answers = materialize(sets.join(lists, "set").drop("set"))
+    answered = lookup_join(asked, answers, ["items"], "left").drop("items")
+    return answered.withColumn("suggestions", F.coalesce("suggestions", F.array()))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.operators.clustering.centroids import cluster_means
 from basketlab.operators.clustering.communities import soft_communities
-from basketlab.operators.clustering.kmeans import assign_nearest, kmeans
+from basketlab.operators.clustering.kmeans import kmeans
 from basketlab.operators.clustering.lloyd import Clustering
-from basketlab.operators.clustering.quality import silhouette
+from basketlab.operators.clustering.quality import held_out_placement, silhouette
 from basketlab.operators.clustering.seeds import farthest_first, sample_seeds
 from basketlab.operators.vectors import key_vectors
 from basketlab.plans.settings import CLUSTERS, COARSE_CLUSTERS, SEED
@@ -60,17 +59,17 @@ def survey_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_state_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every survey, the listed state whose mean survey it resembles most.
+    """For every survey, the listed state whose other surveys it resembles most on average.
 
-    That proposes a state where none was recorded, and shows surveys that may be misfiled.
+    That proposes a state where none was recorded. `margin` says how much better the survey fits
+    another state than its own, so the surveys with the largest margins may be misfiled.
     """
     baskets = flora.survey_baskets(spark, data_dir).select("survey_id", "state", "items")
-    points = materialize(baskets.toDF("entity", "state", "features"))
-    listed = read_table(spark, data_dir, "state_list").select("state")
-    members = lookup_join(points, listed, ["state"]).withColumnRenamed("state", "cluster")
-    placed = assign_nearest(points.drop("state"), materialize(cluster_means(members)))
-    compared = points.select("entity", "state").join(placed, "entity")
-    return compared.toDF("survey_id", "state", "nearest_state", "distance")
+    listed = read_table(spark, data_dir, "state_list").withColumn("cluster", F.col("state"))
+    points = lookup_join(baskets.toDF("entity", "state", "features"), listed, ["state"], "left")
+    placed = held_out_placement(materialize(points.drop("pos")))
+    compared = placed.select("entity", "state", "nearest", "distance", "margin")
+    return compared.toDF("survey_id", "state", "nearest_state", "distance", "margin")
 
 
 def returned_part_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

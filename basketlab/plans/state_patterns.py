@@ -184,7 +184,7 @@ def missing_state_prediction(
     """Three guesses at a state hidden from each line that was kept out of training."""
     output = output or new_folder(spark, "completion")
     baskets, is_held_out = flora.checklist(spark, data_dir), F.col("id") % 5 == 0
-    model = write_table(train_completion(baskets.where(~is_held_out)), f"{output}/model")
+    model = train_completion(baskets.where(~is_held_out)).save(f"{output}/model")
 
     by_hash = F.transform("items", lambda state: F.struct(seeded_hash(F.col("id"), state), state))
     hidden = F.array_min(by_hash).cast("struct<hash string, state string>")["state"]
