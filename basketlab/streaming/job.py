@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from basketlab.scaling.limits import session_settings
-from basketlab.scaling.ordering import split_in_order
-from basketlab.scaling.storage import is_mounted
-from basketlab.sources.text import write_text
+from basketlab.scaling.ordering import part_in_order
+from basketlab.scaling.storage import is_mounted, move_folder
 
 DELIVERIES = 3
 ROWS_PER_STATE_PARTITION = 2_000_000
@@ -100,19 +100,18 @@ class StreamJob(ABC):
 
         The rows reach the job's own inbox in deliveries of about equal size, ordered by the column
         `arrival`. The job stops after each delivery and resumes from its checkpoint for the next.
+        All deliveries are staged in one write. As with any text file, a byte order mark that
+        happens to start one is not read back.
         """
+        delivery, rows = part_in_order(table, arrival, deliveries)
+        content = table.select(*StructType.fromDDL(self.schema).names, delivery.alias("delivery"))
+        staged, inbox = f"{self.folder}/staged", f"{self.folder}/inbox"
+        content.write.partitionBy("delivery").save(staged, self.file_format)
         cores = self.spark.sparkContext.defaultParallelism
-        partitions = max(cores, table.count() // ROWS_PER_STATE_PARTITION)
-        inbox = f"{self.folder}/inbox"
-        for delivery in split_in_order(table, arrival, deliveries):
-            self._deliver(delivery, inbox)
+        partitions = max(cores, rows // ROWS_PER_STATE_PARTITION)
+        for number in range(deliveries):
+            move_folder(self.spark, f"{staged}/delivery={number}", f"{inbox}/{number}")
             with session_settings(self.spark, {"spark.sql.shuffle.partitions": partitions}):
-                query = self.start(inbox)
+                query = self.start(f"{inbox}/*")
             query.awaitTermination()
         return self.result()
-
-    def _deliver(self, rows: DataFrame, inbox: str) -> None:
-        if self.file_format == "text":
-            write_text(rows.select("value"), inbox, mode="append")
-        else:
-            rows.write.save(inbox, self.file_format, mode="append")

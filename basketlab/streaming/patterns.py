@@ -2,20 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import name_set
-from basketlab.functions.values import month_label, month_number
+from basketlab.functions.values import label_of_month, month_number
 from basketlab.operators.baskets import item_tallies, support_from_tallies
-from basketlab.operators.mining.counting import BasketCounter
-from basketlab.operators.mining.itemsets import Threshold, mine
+from basketlab.operators.mining.itemsets import Threshold
 from basketlab.operators.mining.suggestions import RuleBook
+from basketlab.scaling.limits import local_frame
 from basketlab.sources.batch_table import BatchTable
 from basketlab.sources.flora import as_revisions
+from basketlab.sources.month_table import MonthTable
 from basketlab.sources.tables import SCHEMAS
 from basketlab.sources.text import LINE_SCHEMA, parse_baskets
 from basketlab.streaming.job import StreamJob, first_deliveries
+from basketlab.streaming.monthly_counts import MonthlyCounts
 
 
 class ItemSupport(StreamJob):
@@ -53,31 +55,31 @@ class RecentItemsets(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: Threshold, months: int):
         super().__init__(spark, folder)
         self.threshold, self.months = threshold, months
-        columns = "month int, items array<string>"
-        self.window = BatchTable(spark, f"{folder}/window", columns, merge=self._unexpired)
+        self.counts = MonthlyCounts(spark, folder)
         self.itemsets = BatchTable(spark, f"{folder}/itemsets", "items array<string>, freq long")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        basket = month_number("surveyed_at").alias("month"), name_set("plants").alias("items")
-        dated = stream.dropna(subset="surveyed_at").select("survey_id", *basket)
+        dated = stream.dropna(subset="surveyed_at").select("survey_id", *_monthly_basket())
         return first_deliveries(dated, "survey_id").drop("survey_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.window.apply(batch_id, batch)
-        itemsets = mine(BasketCounter(self.window.read()), self.threshold)
+        self.counts.add(batch_id, batch)
+        seen = self.counts.baskets.months()
+        window = [month for month in seen if month > seen[-1] - self.months]
+        itemsets = self.counts.mine(batch_id, window, self.threshold, pooled=True)
         self.itemsets.apply(batch_id, itemsets.select("items", "freq"))
 
     def result(self) -> DataFrame:
         """`items, freq`."""
         return self.itemsets.last_batch()
 
-    def _unexpired(self, baskets: DataFrame) -> DataFrame:
-        (latest,) = baskets.agg(F.max("month")).first()
-        return baskets.where(F.col("month") > (latest or 0) - self.months)
+
+def _monthly_basket() -> tuple[Column, Column]:
+    return month_number("surveyed_at").alias("month"), name_set("plants").alias("items")
 
 
 class MonthlyPairs(StreamJob):
-    """Keeps each month's frequent plant pairs, mining again only the months that a batch touches.
+    """Keeps each month's frequent plant pairs, by adding each batch's counts to the stored ones.
 
     Surveys without a time, or received more than `lateness` after it, go to a side output.
     """
@@ -88,9 +90,9 @@ class MonthlyPairs(StreamJob):
         super().__init__(spark, folder)
         self.threshold, self.lateness = threshold, lateness
         self.set_aside = BatchTable(spark, f"{folder}/set_aside", self.schema)
-        self.baskets = BatchTable(spark, f"{folder}/baskets", "month string, items array<string>")
-        columns = "month string, items array<string>, freq long, baskets long"
-        self.pairs = BatchTable(spark, f"{folder}/pairs", columns, merge=_fullest_per_month)
+        self.counts = MonthlyCounts(spark, folder)
+        columns = "month int, items array<string>, freq long, baskets long"
+        self.pairs = MonthTable(spark, f"{folder}/pairs", columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream, "survey_id")
@@ -98,31 +100,21 @@ class MonthlyPairs(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delay = F.col("received_at") - F.col("surveyed_at")
         in_time = F.coalesce(delay <= F.lit(self.lateness), F.lit(False))
-        basket = month_label("surveyed_at").alias("month"), name_set("plants").alias("items")
         batch.persist()
         try:
-            self.baskets.apply(batch_id, batch.where(in_time).select(*basket))
+            touched = self.counts.add(batch_id, batch.where(in_time).select(*_monthly_basket()))
             self.set_aside.apply(batch_id, batch.where(~in_time))
         finally:
             batch.unpersist()
-        # The calendar bounds the number of months.
-        touched = self.baskets.last_batch().select("month").distinct().collect()
-        stale = self.baskets.read().where(F.col("month").isin([month for (month,) in touched]))
-        counter = BasketCounter(stale, "month")
-        pairs = mine(counter, self.threshold, max_size=2).where(F.size("items") == 2)
+        itemsets = self.counts.mine(batch_id, touched, self.threshold, pooled=False, max_size=2)
+        pairs = itemsets.where(F.size("items") == 2).withColumnRenamed("group", "month")
         # A row without items marks each mined month, and replaces its pairs even if none is left.
-        mined = pairs.unionByName(counter.sizes(), allowMissingColumns=True)
-        self.pairs.apply(batch_id, mined.withColumnRenamed("group", "month"))
+        marks = local_frame(self.spark, list(zip(touched)), "month int")
+        self.pairs.replace(batch_id, pairs.unionByName(marks, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
-        """`month, items, freq, baskets`."""
-        return self.pairs.read().dropna(subset="items")
-
-
-def _fullest_per_month(pairs: DataFrame) -> DataFrame:
-    """A month is only mined again when it has grown, so its latest rows have the most baskets."""
-    fullest = pairs.groupBy("month").agg(F.max("baskets").alias("baskets"))
-    return pairs.join(F.broadcast(fullest), ["month", "baskets"], "left_semi")
+        """`month, items, freq, baskets`, with the month written like `2023-04`."""
+        return self.pairs.read().dropna(subset="items").withColumn("month", label_of_month("month"))
 
 
 class RuleSuggestions(StreamJob):

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from basketlab.operators.mining.itemsets import Threshold
 from basketlab.scaling.limits import local_frame
 from basketlab.sources.batch_table import BatchTable
+from basketlab.sources.month_table import MonthTable
 from basketlab.streaming.baskets import BasketUpserts, IncidencePairs, OutingBaskets
 from basketlab.streaming.clusters import OnlineKMeans
 from basketlab.streaming.patterns import ItemSupport, MonthlyPairs, RecentItemsets
+from tests.brute_force import itemset_counts
 from tests.helpers import assert_rows, column_of
 
 NOON = datetime(2024, 5, 1, 12)
@@ -104,7 +106,7 @@ def test_a_late_sighting_joins_two_outings(spark, tmp_path):
     assert_rows(job.result(), [(7, NOON, after(hours=1), 3, ["oak"])])
 
 
-def test_itemsets_expire_with_their_month(spark, tmp_path):
+def test_itemsets_expire_with_their_month(spark, tmp_path, either_size):
     job = RecentItemsets(spark, str(tmp_path), Threshold(0.1), months=2)
     feed(job, [(1, "s1", ["old"], NOON, NOON), (2, "s1", ["kept"], after(days=31), NOON)])
     assert_rows(job.result(), [(["old"], 1), (["kept"], 1)])
@@ -120,3 +122,55 @@ def test_a_pair_leaves_when_its_month_outgrows_it(spark, tmp_path):
     feed(job, [(2, "s1", ["a"], NOON, after(days=1))])
     assert_rows(job.result(), [])
     assert_rows(job.set_aside.read(), [too_late])
+
+
+def surveys(first_id, days, *spelled):
+    """Surveys made and received so many days after noon, with a letter per plant."""
+    time = after(days=days)
+    return [(n, "s1", list(plants), time, time) for n, plants in enumerate(spelled, first_id)]
+
+
+def spoil_stored_baskets(folder):
+    """A made-up corruption, after which any reading of the baskets so far fails."""
+    files = list((folder / "baskets").rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("spoiled")
+
+
+def test_a_month_table_compacts_only_crowded_months_and_ignores_a_replay(spark, tmp_path):
+    table = MonthTable(spark, str(tmp_path), "month int, n int", compact_at=2)
+    for batch_id, rows in [(0, [(-1, 1), (5, 2)]), (1, [(5, 3)]), (1, [(5, 3)]), (2, [])]:
+        table.append(batch_id, local_frame(spark, rows, table.schema))
+    assert_rows(table.read(), [(-1, 1), (5, 2), (5, 3)])
+    assert [path.name for path in tmp_path.glob("*/*/compacted/part=*")] == ["part=5"]
+    table.replace(3, local_frame(spark, [(5, 9)], table.schema))
+    assert_rows(table.read(), [(-1, 1), (5, 9)])
+    assert_rows(table.read([5, 6], before=3), [(5, 2), (5, 3)])
+
+
+def test_earlier_baskets_are_read_only_for_new_candidates(spark, tmp_path):
+    def job():
+        return RecentItemsets(spark, str(tmp_path), Threshold(0, count=2), months=12)
+
+    def assert_counts(*deliveries):
+        counts = itemset_counts([row[2] for rows in deliveries for row in rows], 2)
+        assert_rows(job().result(), [(list(items), freq) for items, freq in counts.items()])
+
+    first, second = surveys(0, 0, "abcd", "abc"), surveys(2, 31, "abd", "ac")
+    feed(job(), first)
+    feed_and_crash(job(), second)
+    feed(job(), [])
+    assert_counts(first, second)
+    spoil_stored_baskets(tmp_path)
+    third = surveys(4, 31, "abcx", "bd")
+    feed(job(), third)
+    assert_counts(first, second, third)
+
+
+def test_a_late_survey_adds_to_its_month_without_reading_it(spark, tmp_path):
+    job = MonthlyPairs(spark, str(tmp_path), Threshold(0, count=2), lateness=timedelta(days=1))
+    feed(job, surveys(0, 0, "ab", "a", "b") + surveys(3, 31, "cd", "cd"))
+    spoil_stored_baskets(tmp_path)
+    feed(job, surveys(5, 0, "abx"))
+    assert_rows(job.result(), [("2024-05", ["a", "b"], 2, 4), ("2024-06", ["c", "d"], 2, 2)])
