@@ -43,6 +43,7 @@ OPTION_HELP = {
     "seed": "random seed",
     "probes": "Parquet table or .csv file with plant and state",
     "pairs": "Parquet table or .csv file with state_a and state_b",
+    "vectors": "Parquet table with state, block and vector",
     "state_list": "Parquet table or .csv file with pos and state",
 }
 

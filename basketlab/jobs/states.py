@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import joined
+from basketlab.operators.baskets import restrict_entities
 from basketlab.operators.clustering.centroids import cluster_members
-from basketlab.operators.clustering.kmeans import item_kmeans
+from basketlab.operators.clustering.kmeans import (
+    first_assignment,
+    item_kmeans,
+    kmeans,
+    nearest_others,
+)
 from basketlab.operators.clustering.lloyd import MAX_PASSES, Clustering
 from basketlab.operators.clustering.seeds import sample_seeds
-from basketlab.operators.distances import item_distances
+from basketlab.operators.distances import item_distances, squared_distance
 from basketlab.operators.vectors import contains_item
-from basketlab.scaling.storage import write_record, write_table
+from basketlab.scaling.storage import materialize, write_record, write_table
 from basketlab.sources.text import ordered_baskets
 
 logger = logging.getLogger(__name__)
@@ -54,6 +60,35 @@ def final_classes(
     return write_table(_classes(clustering).withColumns(outcome), f"{output}/classes")
 
 
+def dense_classes(
+    vectors: DataFrame, state_list: DataFrame, k: int, seed: int, output: str
+) -> DataFrame:
+    """Each listed state's neighbour, first class and final cluster, from `state, block, vector`.
+
+    The vectors hold zeros and ones. The final centroids are stored in the same blocks.
+    """
+    candidates = _as_candidates(state_list)
+    points = restrict_entities(vectors.withColumnRenamed("state", "entity"), candidates)
+    classes = first_assignment(points, k, seed, candidates, skip_missing=True)
+    first = classes.select(F.explode("members"), "cluster")
+    final = kmeans(points, k, seed, candidates, skip_missing=True)
+    write_table(final.centroids, f"{output}/centroids")
+
+    def measured(pairs: DataFrame, *names: str) -> DataFrame:
+        distances = squared_distance(points, materialize(pairs.toDF("entity_a", "entity_b")))
+        return distances.withColumn("distance", F.floor("distance")).toDF("entity", *names)
+
+    return (
+        points.select("entity")
+        .distinct()
+        .join(measured(nearest_others(points), "neighbour", "neighbour_distance"), "entity", "left")
+        .join(measured(first, "first_cluster", "first_distance"), "entity", "left")
+        .join(final.assignments, "entity", "left")
+        .withColumn("passes", F.lit(final.passes))
+        .withColumnRenamed("entity", "state")
+    )
+
+
 def _cluster_states(
     spark: SparkSession, path: str, state_list: DataFrame, k: int, seed: int, max_iter: int
 ) -> Clustering:

@@ -8,7 +8,7 @@ from basketlab.operators.mining.changes import emerging_itemsets
 from basketlab.operators.mining.itemsets import commonest_itemsets, frequent_itemsets
 from basketlab.operators.mining.pairs import top_companions
 from basketlab.operators.mining.rules import check_rules, rules_from, score_rules
-from basketlab.operators.mining.sampling import sample_for_error, sample_size
+from basketlab.operators.mining.sequences import frequent_sequences
 from basketlab.plans.settings import (
     CONFIDENCE,
     HOLDOUT_YEAR,
@@ -21,10 +21,7 @@ from basketlab.sources import flora
 from basketlab.sources.tables import read_table
 
 LATE_PERIOD_YEAR = 2023
-# Pairs are reported from halfway between the support that must appear (0.01) and the one that must
-# not (0.008). Near supports that low, an estimate's error is a fifth of its worst case.
-HEAVY_PAIR_SUPPORT = 0.009
-HEAVY_PAIR_ERROR = 0.002
+HEAVY_PAIR_SUPPORT = 0.01
 
 
 def survey_plant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,20 +72,28 @@ def plant_top_companions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_plant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plant pairs in about one survey in a hundred or more, counted within 0.2% of all surveys.
+    """The plant pairs in at least one survey in a hundred, without a count for every pair.
 
-    Only pairs of frequent plants are counted, and on a large table only in a sample of fixed size.
+    Such a pair needs two plants that are as frequent, so only the pairs of those are counted.
+    Every survey is read, and the counts come out exact.
     """
-    surveys = read_table(spark, data_dir, "surveys")
-    estimate = F.col("freq")
-    if surveys.count() > sample_size(HEAVY_PAIR_ERROR):
-        total = surveys.select("survey_id").distinct().count()
-        surveys = sample_for_error(surveys, "survey_id", total, HEAVY_PAIR_ERROR)
-        estimate = F.round(F.col("freq") / F.col("baskets") * total).cast("long")
-    itemsets = frequent_itemsets(flora.as_survey_baskets(surveys), HEAVY_PAIR_SUPPORT, max_size=2)
-    plants = F.get("items", 0), F.get("items", 1)
-    pairs = itemsets.where(F.size("items") == 2).select(*plants, estimate)
-    return pairs.toDF("plant_a", "plant_b", "freq")
+    baskets = flora.survey_baskets(spark, data_dir)
+    pairs = frequent_itemsets(baskets, HEAVY_PAIR_SUPPORT, max_size=2).where(F.size("items") == 2)
+    plants = F.get("items", 0).alias("plant_a"), F.get("items", 1).alias("plant_b")
+    return pairs.select(*plants, "freq")
+
+
+def sighting_sequence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plants that observers often record one after another within a day."""
+    sightings = read_table(spark, data_dir, "sightings").where(F.col("plant") != "")
+    events = sightings.dropna(subset=["observer_id", "observed_at"]).select(
+        F.struct("observer_id", F.col("observed_at").cast("date").alias("day")).alias("sequence"),
+        F.col("observed_at").alias("time"),
+        F.col("plant").alias("item"),
+    )
+    return frequent_sequences(events, PLANT_THRESHOLD).select(
+        F.array_join("pattern", ",").alias("pattern"), F.size("pattern").alias("length"), "freq"
+    )
 
 
 def _frequent(baskets: DataFrame) -> DataFrame:

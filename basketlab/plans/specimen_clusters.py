@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.operators.clustering.centroids import cluster_means, seed_centroids
+from basketlab.operators.clustering.gaussians import assign_memberships, fit_gaussians
 from basketlab.operators.clustering.kmeans import (
     assign_nearest,
     kmeans,
@@ -95,6 +96,19 @@ def specimen_divisive_clusters(
     return clustering.assignments.select("entity", "cluster").toDF("specimen_id", "path")
 
 
+def specimen_gaussian_mixture(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Stretched, overlapping groups as Gaussians. Every specimen's memberships are stored."""
+    output = output or new_folder(spark, "gaussians")
+    points = flora.specimen_points(spark, data_dir)
+    fitted = fit_gaussians(points, CLUSTERS, SEED)
+    model = write_table(fitted.to_table(spark), f"{output}/model")
+    members = write_table(_by_specimen(assign_memberships(points, fitted)), f"{output}/memberships")
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    return model.join(sizes, "component", "left").fillna({"size": 0})
+
+
 def specimen_habit_prediction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

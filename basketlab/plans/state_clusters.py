@@ -5,13 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.jobs.states import draw_states, final_classes, first_classes
+from basketlab.jobs.states import dense_classes, draw_states, final_classes, first_classes
 from basketlab.operators.baskets import latest_baskets, relabel_items
 from basketlab.operators.clustering.kmeans import item_kmeans, kmeans, place_items
 from basketlab.operators.clustering.linkage import merge_tree
 from basketlab.operators.clustering.lloyd import Clustering
-from basketlab.operators.clustering.quality import signature_features
+from basketlab.operators.clustering.ordination import principal_map
+from basketlab.operators.clustering.quality import match_clusters, signature_features
 from basketlab.operators.mining.rules import association_rules
+from basketlab.operators.vectors import dense_vectors
 from basketlab.plans.settings import (
     CLUSTERS,
     COARSE_CLUSTERS,
@@ -25,9 +27,11 @@ from basketlab.scaling.limits import local_frame
 from basketlab.scaling.storage import new_folder, write_table
 from basketlab.sources import flora
 from basketlab.sources.tables import read_table
+from basketlab.sources.text import ordered_baskets
 
 # Pairs of k and seed.
-COMPARED_DRAWS = ((2, 7070), (10, 123), (14, 28447))
+FINE_DRAW = (14, 28447)
+COMPARED_DRAWS = ((2, 7070), (10, 123), FINE_DRAW)
 STANDARD_DRAWS = ((3, 124), (3, 123), *COMPARED_DRAWS)
 
 
@@ -56,6 +60,23 @@ def state_kmeans(spark: SparkSession, data_dir: str, output: str | None = None)
     return final_classes(spark, path, states, CLUSTERS, SEED, output)
 
 
+def dense_state_clustering(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each state's neighbour, first class and final cluster, from stored dense vectors alone."""
+    output = output or new_folder(spark, "dense")
+    baskets = ordered_baskets(spark, flora.export_checklist(spark, data_dir, output))
+    vectors = dense_vectors(baskets, flora.listed_states(spark, data_dir))
+    stored = write_table(vectors.withColumnRenamed("entity", "state"), f"{output}/vectors")
+    return dense_classes(stored, read_table(spark, data_dir, "state_list"), *FINE_DRAW, output)
+
+
+def state_ordination_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed states on their first two principal axes, to plot and judge their grouping."""
+    placed = principal_map(flora.checklist(spark, data_dir), flora.listed_states(spark, data_dir))
+    return placed.withColumnRenamed("entity", "state")
+
+
 def state_kmeans_k_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of the state clustering for several k, to help choose one. All share one scan."""
     baskets, listed = flora.checklist(spark, data_dir), flora.listed_states(spark, data_dir)
@@ -92,14 +113,16 @@ def rules_between_state_clusters(spark: SparkSession, data_dir: str) -> DataFram
 def sighted_state_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed states clustered by their field sightings, beside their region by the checklist.
 
-    Both runs start from the same draw, so a differing label shows where the two sources disagree.
+    The clusters of the two runs are matched by their members, not by their labels. `agrees` is
+    false for a state that the two sources put into different groups.
     """
     sightings = flora.named_sightings(read_table(spark, data_dir, "sightings"))
     ones = sightings.select("state", "plant").distinct().toDF("entity", "feature")
     sighted = kmeans(ones, CLUSTERS, SEED, flora.listed_states(spark, data_dir), skip_missing=True)
     regions = _regions(spark, data_dir, CLUSTERS).assignments
     recorded = regions.select("entity", F.col("cluster").alias("checklist_cluster"))
-    return sighted.assignments.join(recorded, "entity", "left").withColumnRenamed("entity", "state")
+    compared = sighted.assignments.join(recorded, "entity", "left")
+    return match_clusters(compared, "checklist_cluster").withColumnRenamed("entity", "state")
 
 
 def state_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,20 @@ def itemset_counts(baskets, need, max_size=None):
     return {items: count for items, count in counts.items() if count >= need}
 
 
+def sequence_counts(sequences, need, prefix=()):
+    """Every frequent pattern with its count, for sequences that are lists of `(time, item)`."""
+    counts = Counter(item for events in sequences for item in {item for _, item in events})
+    for item, count in counts.items():
+        if count >= need:
+            yield (*prefix, item), count
+            rests = [
+                [event for event in events if event[0] > first]
+                for events in sequences
+                for first in sorted(time for time, seen in events if seen == item)[:1]
+            ]
+            yield from sequence_counts(rests, need, (*prefix, item))
+
+
 def by_hash(values, seed):
     return sorted(values, key=lambda value: hashlib.md5(f"{seed}:{value}".encode()).hexdigest())
 

@@ -8,6 +8,9 @@ from itertools import combinations
 from math import ceil, comb
 from statistics import fmean
 
+import numpy as np
+import pytest
+
 from basketlab.plans import basket_clusters, specimen_clusters, state_clusters, streams
 from basketlab.plans.sales_patterns_sql import RETURNED_PARTS
 from tests.brute_force import (
@@ -92,6 +95,39 @@ def test_state_kmeans(spark, tables, tmp_path):
     assert_binary_centroids(spark.read.parquet(f"{tmp_path}/centroids"), run)
 
 
+def test_dense_state_clustering(spark, tables, tmp_path):
+    vectors = listed_vectors(tables)
+    first, run = state_run(tables, 14, 28447, max_iter=1), state_run(tables, 14, 28447)
+    expected = []
+    for state, *final in run.rows():
+        gap, other = min((len(v ^ vectors[state]), s) for s, v in vectors.items() if s != state)
+        start = first.cluster[state], int(first.distance[state])
+        expected.append((state, other, gap, *start, *final, len(run.log)))
+    found = state_clusters.dense_state_clustering(spark, tables.folder, str(tmp_path))
+    assert_rows(found, expected)
+    stored = defaultdict(list)
+    for label, _, _, block in sorted(spark.read.parquet(f"{tmp_path}/centroids").collect()):
+        stored[label] += block
+    assert stored == {
+        label: [mean.totals[plant] / mean.size for plant in tables.ranges]
+        for label, mean in run.means.items()
+    }
+
+
+def test_state_ordination_map(spark, tables):
+    vectors = dict(sorted(listed_vectors(tables).items()))
+    matrix = np.array([[plant in held for plant in tables.ranges] for held in vectors.values()])
+    directions, lengths, _ = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
+    scores = directions[:, :2] * lengths[:2]
+    scores *= np.sign(scores[np.abs(scores).argmax(axis=0), [0, 1]])
+    expected = [
+        (state, axis + 1, scores[place, axis], lengths[axis] ** 2 / (lengths**2).sum())
+        for place, state in enumerate(vectors)
+        for axis in (0, 1)
+    ]
+    assert_rows(state_clusters.state_ordination_map(spark, tables.folder), expected)
+
+
 def test_state_kmeans_k_comparison(spark, tables):
     logs = {k: state_run(tables, k, seed).log for k, seed in [(2, 7070), (10, 123), (14, 28447)]}
     expected = [(k, log[-1][1], len(log), log[-1][2]) for k, log in logs.items()]
@@ -135,7 +171,16 @@ def test_sighted_state_kmeans(spark, tables):
         if state in tables.state_list:
             plants[state].add(plant)
     run = lloyd(plants, BinaryMean, [tables.state_list[position] for position in DRAWS[10, 123]])
-    expected = [(*row, state_run(tables, 10, 123).cluster.get(row[0])) for row in run.rows()]
+    recorded, overlaps = state_run(tables, 10, 123).cluster, defaultdict(list)
+    for state in sorted(run.cluster.keys() & recorded.keys()):
+        overlaps[run.cluster[state], recorded[state]].append(state)
+    ranked = sorted(overlaps, key=lambda pair: (-len(overlaps[pair]), overlaps[pair]))
+    agrees = {
+        state: all(pair == next(p for p in ranked if p[side] == pair[side]) for side in (0, 1))
+        for pair, states in overlaps.items()
+        for state in states
+    }
+    expected = [(*row, recorded.get(row[0]), agrees.get(row[0])) for row in run.rows()]
     assert_rows(state_clusters.sighted_state_kmeans(spark, tables.folder), expected)
 
 
@@ -208,9 +253,18 @@ def test_survey_kmeans(spark, tables):
 def test_survey_state_placement(spark, tables):
     states = dict(tables.rows("SELECT survey_id, state FROM surveys"))
     listed = {survey: state for survey, state in states.items() if state in tables.state_list}
-    run = lloyd(tables.surveys, BinaryMean, (), means_of(tables.surveys, listed, BinaryMean), 1)
-    expected = [(survey, states[survey], *placed) for survey, *placed in run.rows()]
-    assert_rows(basket_clusters.survey_state_placement(spark, tables.folder), expected)
+    means = means_of(tables.surveys, listed, BinaryMean)
+    rows = basket_clusters.survey_state_placement(spark, tables.folder).collect()
+    assert sorted(row[:2] for row in rows) == sorted(states.items())
+    for survey, state, nearest_state, distance, margin in rows:
+        plants = tables.surveys[survey]
+        others = {label: mean.distance(plants) for label, mean in means.items() if label != state}
+        peers = [tables.surveys[s] for s, label in listed.items() if label == state and s != survey]
+        gaps = others | ({state: BinaryMean(peers).distance(plants)} if peers else {})
+        assert gaps[nearest_state] == min(gaps.values())
+        assert distance == pytest.approx(float(gaps[nearest_state]))
+        lead = float(gaps[state] - min(others.values())) if peers else None
+        assert margin == pytest.approx(lead)
 
 
 def test_returned_part_kmeans(spark, tables):

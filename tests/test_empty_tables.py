@@ -19,12 +19,18 @@ PLANS = [
     state_patterns.top_rule_interests,
     state_patterns.missing_state_prediction,
     plant_patterns.survey_top_itemsets,
+    plant_patterns.sighting_sequence_patterns,
     vectors.state_dense_vectors,
     vectors.state_distance_matrix,
     state_clusters.state_kmeans,
+    state_clusters.dense_state_clustering,
+    state_clusters.state_ordination_map,
     basket_clusters.plant_range_kmeans,
+    basket_clusters.survey_state_placement,
     basket_clusters.survey_soft_communities,
     specimen_clusters.specimen_divisive_clusters,
+    specimen_clusters.specimen_gaussian_mixture,
+    streams.stream_frequent_itemsets,
     streams.stream_online_kmeans,
 ]
 

@@ -4,11 +4,14 @@ import json
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations
+from random import Random
 from statistics import fmean
 
 import numpy as np
 import pytest
 
+from basketlab.operators.clustering.communities import soft_communities
+from basketlab.operators.mining.sampling import sample_size
 from basketlab.plans import (
     basket_clusters,
     plant_patterns,
@@ -19,6 +22,7 @@ from basketlab.plans import (
 )
 from basketlab.plans.plant_patterns_sql import PAIR_COUNTS
 from basketlab.plans.shared_sql import CHECKLIST, mining
+from basketlab.scaling.limits import local_frame
 from tests.awkward_tables import write_tables
 from tests.brute_force import DenseMean, by_hash, dense_cost, lloyd, means_of, nearest
 from tests.helpers import assert_rows
@@ -28,9 +32,13 @@ SELECT state, year(observed_at), plant FROM sightings WHERE plant <> '' AND stat
 
 
 @cache
+def seeded_run(tables):
+    """k-means run to its fixed point from the standard seeds."""
+    return lloyd(tables.traits, DenseMean, by_hash(tables.traits, 123)[:10])
+
+
 def seeded_cost(tables):
-    """The cost of k-means run to its fixed point from the standard seeds."""
-    return lloyd(tables.traits, DenseMean, by_hash(tables.traits, 123)[:10]).log[-1][2]
+    return seeded_run(tables).log[-1][2]
 
 
 def test_richness_is_within_five_percent(spark, tables):
@@ -74,13 +82,47 @@ def test_heavy_pairs_are_within_their_bound(spark, tables):
     assert all(abs(freq - truth[a, b]) <= 0.002 * total for a, b, freq in rows)
 
 
-def test_heavy_pairs_of_a_sample_are_scaled_up_to_all_surveys(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(plant_patterns, "HEAVY_PAIR_ERROR", 0.05)
-    surveys = [(n, None, ["a", "b" if n % 4 else "c"], None, None) for n in range(20_000)]
-    write_tables(tmp_path, {"surveys": surveys + surveys[::4]})
-    found = sorted(plant_patterns.approx_heavy_plant_pairs(spark, str(tmp_path)).collect())
-    assert [row[:2] for row in found] == [("a", "b"), ("a", "c")]
-    assert [row["freq"] for row in found] == pytest.approx([15_000, 5_000], abs=0.05 * 20_000)
+def test_supports_stay_within_a_hundredth_where_only_a_sample_is_mined(spark, tmp_path):
+    count = 3 * sample_size(0.01)
+    lines = [(n, "p,a" + ",b" * (n % 2) + ",c" * (n < count / 3)) for n in range(count)]
+    write_tables(tmp_path, {"plant_lines": lines})
+    found = dict(state_patterns.sampled_frequent_itemsets(spark, str(tmp_path)).collect())
+    truth = {"b": 1 / 2, "c": 1 / 3, "b,c": 1 / 6}
+    truth |= {"a": 1} | {f"a,{items}": support for items, support in truth.items()}
+    assert found == pytest.approx(truth, abs=0.01) and found["c"] != pytest.approx(truth["c"])
+
+
+def log_densities(matrix, weights, means, covariances):
+    """Each component's weighted log density at each point."""
+    gaps = matrix - means[:, None]
+    squares = (gaps * np.linalg.solve(covariances, gaps.mT).mT).sum(axis=2).T
+    return np.log(weights) - (np.linalg.slogdet(2 * np.pi * covariances)[1] + squares) / 2
+
+
+def fit_of_memberships(matrix, shares):
+    """The mean log density of the Gaussians that the memberships define."""
+    means = shares.T @ matrix / shares.sum(axis=0)[:, None]
+    spreads = [np.cov(matrix.T, aweights=each, bias=True) + 0.01 * np.eye(12) for each in shares.T]
+    logs = log_densities(matrix, shares.mean(axis=0), means, np.array(spreads))
+    return np.logaddexp.reduce(logs, axis=1).mean()
+
+
+def test_gaussians_are_settled_and_fit_about_as_well_as_those_of_kmeans(spark, tables, tmp_path):
+    found = specimen_clusters.specimen_gaussian_mixture(spark, tables.folder, str(tmp_path))
+    numbers, weights, means, cells, sizes = map(np.array, zip(*sorted(found.collect())))
+    matrix, covariances = np.array(list(tables.traits.values())), cells.reshape(-1, 12, 12)
+    assert list(numbers) == list(range(len(numbers))) and weights.sum() == pytest.approx(1)
+    assert (covariances == covariances.mT).all() and np.linalg.eigvalsh(covariances).min() >= 0.01
+    logs = log_densities(matrix, weights, means, covariances)
+    densities = np.logaddexp.reduce(logs, axis=1, keepdims=True)
+    assert list(sizes) == list(np.bincount(logs.argmax(axis=1), minlength=len(numbers)))
+    stored = dict(spark.read.parquet(f"{tmp_path}/memberships").drop("component").collect())
+    shares = np.array([stored[specimen] for specimen in tables.traits])
+    assert np.allclose(shares, np.exp(logs - densities))
+    assert densities.mean() >= fit_of_memberships(matrix, shares) - 0.005
+    labels = np.array([seeded_run(tables).cluster[specimen] for specimen in tables.traits])
+    hard = (labels[:, None] == np.unique(labels)).astype(float)
+    assert densities.mean() >= fit_of_memberships(matrix, hard) - 1.5
 
 
 def test_free_start_is_about_as_good_as_a_full_run(spark, tables):
@@ -155,8 +197,21 @@ def test_mixtures_explain_the_surveys_better_than_one_community(spark, tables, t
     assert sorted(row["survey_id"] for row in rows) == sorted(tables.surveys)
     assert all(sum(row["mixture"]) == pytest.approx(1) for row in rows)
     assert max(Counter(row["community"] for row in rows).values()) < len(rows) / 2
+    assert all((row["community"] is None) == (not tables.surveys[row[0]]) for row in rows)
     shares = dict(spark.read.parquet(f"{tmp_path}/profiles").collect())
-    seen = [(row, p) for row in rows for p in tables.surveys[row["survey_id"]] if p in shares]
+    seen = [(row, p) for row in rows for p in tables.surveys[row["survey_id"]]]
     counts = Counter(plant for _, plant in seen)
     mixed = fmean(np.log(np.dot(row["mixture"], shares[plant])) for row, plant in seen)
     assert mixed > fmean(np.log(counts[plant] / len(seen)) for _, plant in seen) + 0.3
+
+
+def test_every_rare_plant_joins_the_community_of_its_survey(spark):
+    random = Random(0)
+    rows = [(n, [*random.sample(range(-8 - n % 2 * 8, n % 2 * -8), 5), n]) for n in range(6000)]
+    learned = soft_communities(local_frame(spark, rows, "id long, items array<long>"), 2, seed=1)
+    kinds = {(row["id"] % 2, row["community"]) for row in learned.mixtures.collect()}
+    assert kinds in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+    shares = dict(learned.profiles.collect())
+    assert shares.keys() == set(range(-16, 6000))
+    assert np.sum(list(shares.values()), axis=0) == pytest.approx([1, 1])
+    assert {(n % 2, np.argmax(shares[n])) for n in range(6000)} == kinds
