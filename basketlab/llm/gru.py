@@ -70,7 +70,8 @@ class Gru:
         inputs, totals = np.roll(symbols, 1), np.zeros(len(order))
         state, done = np.zeros((len(order), self.shape[2]), self.flat.dtype), 0
         while lanes := np.count_nonzero(lengths > done):
-            steps = np.arange(done, min(done + max(SCORING_WINDOW // lanes, 1), lengths[0]))[:, None]
+            window = max(SCORING_WINDOW // lanes, 1)
+            steps = np.arange(done, min(done + window, lengths[0]))[:, None]
             inside = steps < lengths[:lanes]
             places = np.where(inside, starts[:lanes] + steps, 0)
             states = Recurrence(self, inputs[places], state[:lanes]).states
