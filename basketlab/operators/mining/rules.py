@@ -1,18 +1,21 @@
 """Association rules with one-item consequents, derived from frequent itemsets by joins."""
 
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import joined
-from basketlab.functions.values import constant, exact_product
+from basketlab.functions.values import constant
 from basketlab.operators.mining.counting import BasketCounter, itemset_support
 from basketlab.operators.mining.itemsets import check_share, frequent_itemsets, group_columns
 from basketlab.scaling.joins import lookup_join
 from basketlab.scaling.limits import local_frame
 from basketlab.scaling.ordering import top_per_group, top_ranked
+from basketlab.scaling.storage import materialize
 
 
 def rules_from(itemsets: DataFrame, min_confidence: float) -> DataFrame:
@@ -91,35 +94,38 @@ def productive(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """The rules that are strictly more confident than every simpler rule for their consequent.
 
     `best_simpler` is the highest confidence over the antecedent's proper subsets. That of the
-    empty subset is the consequent's share of all baskets.
+    empty subset is the consequent's share of all baskets. It is carried up one antecedent size at a
+    time, so a rule only meets the rules with one item less.
     """
-    rules, group = rules_from(itemsets, 0), group_columns(itemsets)
-    unconditional = itemsets.where(F.size("items") == 1).select(
-        *group, F.slice("items", 1, 0), F.get("items", 0), "freq", "baskets"
-    )
-    simpler = (
-        rules.select(*group, "antecedent", "consequent", "freq", "antecedent_freq")
-        .union(unconditional)
-        .toDF(*group, "subset", "consequent", "hits", "matches")
+    group = group_columns(itemsets)
+    key = [*group, "antecedent", "consequent"]
+    own = _confidence("freq", "antecedent_freq").alias("own")
+    rules = materialize(rules_from(itemsets, 0).select(*key, own))
+    best = itemsets.where(F.size("items") == 1).select(
+        *group, F.slice("items", 1, 0), F.get("items", 0), _confidence("freq", "baskets")
     )
-    beats = exact_product("freq", "matches") > exact_product("hits", "antecedent_freq")
+    one_less = F.explode(F.transform("antecedent", lambda item: F.array_remove("antecedent", item)))
+    (longest,) = rules.agg(F.max(F.size("antecedent"))).first()
+    levels = []
+    for size in range(1, (longest or 1) + 1):
+        subsets = rules.where(F.size("antecedent") == size).withColumn("subset", one_less)
+        below = best.toDF(*group, "subset", "consequent", "best")
+        met = subsets.join(below, below.columns[:-1]).groupBy(*key, "own")
+        levels.append(materialize(met.agg(F.max("best").alias("simpler"))))
+        best = levels[-1].select(*key, F.greatest("own", "simpler"))
     return (
-        rules.where(F.col("confidence") >= min_confidence)
-        .withColumn("subset", F.explode(_proper_subsets(F.col("antecedent"))))
-        .join(simpler, [*group, "subset", "consequent"])
-        .groupBy(*group, "antecedent", "consequent", "confidence")
-        .agg(
-            F.max(F.col("hits") / F.col("matches")).alias("best_simpler"),
-            F.bool_and(beats).alias("beats_all"),
-        )
-        .where("beats_all")
-        .drop("beats_all")
+        reduce(DataFrame.union, levels)
+        .where(F.col("own.exact") > F.col("simpler.exact"))
+        .select(*key, "own.confidence", F.col("simpler.confidence").alias("best_simpler"))
+        .where(F.col("confidence") >= min_confidence)
     )
 
 
-def _proper_subsets(items: Column) -> Column:
-    masks = F.sequence(F.lit(0), F.pow(2.0, F.size(items)).cast("long") - 2)
-    return F.transform(masks, lambda mask: F.filter(items, lambda _, i: F.bit_get(mask, i) == 1))
+def _confidence(hits: str, matches: str) -> Column:
+    """A confidence, led by 30 of its digits, which tell apart all fractions of 13-digit counts."""
+    top, bottom = (F.col(count).cast("decimal(13,0)") for count in (hits, matches))
+    exact = top * F.lit(Decimal(10**24)) / bottom
+    return F.struct(exact.alias("exact"), (F.col(hits) / F.col(matches)).alias("confidence"))
 
 
 def sweep_thresholds(
