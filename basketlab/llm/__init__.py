@@ -10,6 +10,7 @@ from basketlab.llm.packing import assemble_sequences, pack_documents
 from basketlab.llm.quality import Rule, filter_quality, judge_quality
 from basketlab.llm.repeated_spans import remove_repeated_spans
 from basketlab.llm.sharding import assign_shards, write_shards
+from basketlab.llm.support.workspace import temporary_work_tables
 
 __all__ = [
     "Recipe",
@@ -31,6 +32,7 @@ __all__ = [
     "remove_repeated_lines",
     "remove_repeated_spans",
     "score_documents",
+    "temporary_work_tables",
     "train_language_filter",
     "write_shards",
 ]

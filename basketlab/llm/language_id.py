@@ -57,7 +57,7 @@ def train_language_filter(
     if not 1 <= cell_bits <= MAX_CELL_BITS:
         raise ValueError(f"cell_bits must be from 1 to {MAX_CELL_BITS}, got {cell_bits}")
     work = Workspace(docs.sparkSession, "language-id")
-    labelled = docs.select("lang", "text").dropna()
+    labelled = docs.select("lang", "text").dropna().withColumn("text", F.make_valid_utf8("text"))
     tally = require_rows(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
     languages = [language for language, _ in sorted(tally, key=lambda row: (-row[1], row[0]))]
 
@@ -95,7 +95,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),
-        whole_text().alias("text"),
+        F.make_valid_utf8(whole_text()).alias("text"),
         whole_text().rlike(r"\p{L}").alias("lettered"),
     )
     step = partial(_predict, model, model.false_positive_rates())

@@ -1,5 +1,8 @@
 """Work tables in the shared folder. They cut lineage, so a lost executor only repeats one step."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +22,8 @@ PARQUET_OPTIONS = {
 # Once a table is stored, the shuffles that made it are never read again.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_opened: ContextVar[list["Workspace"]] = ContextVar("workspaces")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -51,6 +56,7 @@ class Workspace:
         self.spark = spark
         self._folder = new_folder(spark, name)
         self._written: list[Table] = []
+        _opened.get([]).append(self)
 
     def store(self, frame: DataFrame) -> Table:
         """Compute `frame` once and return it as stored."""
@@ -79,3 +85,19 @@ class Workspace:
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/table-{number}"
+
+
+@contextmanager
+def temporary_work_tables() -> Iterator[None]:
+    """Delete the work tables that operators made inside the block, once it has ended well.
+
+    An operator's result may read its work tables, so write the result before the block ends.
+    """
+    workspaces = []
+    token = _opened.set(workspaces)
+    try:
+        yield
+    finally:
+        _opened.reset(token)
+    for workspace in workspaces:
+        workspace.keep_only()
