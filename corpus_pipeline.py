@@ -52,7 +52,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, "corpus-pipeline")
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        result = work.store(stage(spark, docs, sf_dir))
+        with llm.temporary_work_tables():
+            result = work.store(stage(spark, docs, sf_dir))
         work.keep_only(result)
         docs = result.frame
     return docs
