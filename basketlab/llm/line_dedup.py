@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm import simhash
+from basketlab.llm.edit_similarity import edit_similar
 from basketlab.llm.support import graph
 from basketlab.llm.support.columns import digest, id_order, let, whole_text
 from basketlab.llm.support.workspace import Table, Workspace
 
 CROWDED_BUCKET = 1000
-# Narrow bands of the edit matrix that are tried before the full one.
-EDIT_BANDS = (16, 256)
+# A run of anything but letters, unless it is a lone space, which needs no replacing.
+GAP = r"[^\p{IsAlphabetic}\n](?:[^\p{IsAlphabetic}\n]+|(?<! ))"
 
 
 def remove_repeated_lines(
@@ -21,10 +22,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Keep only the first line, by `doc_id` and line number, of each connected group of lines.
 
-    Lines end at line feeds. They are normalised to their lower-case words, with each number
-    written as 0. Two lines are linked if they are then equal, or if their SimHash fingerprints
+    Lines end at line feeds. They are normalised to their lower-case words, without numbers and
+    punctuation. Two lines are linked if they are then equal, or if their SimHash fingerprints
     differ in at most `max_distance` bits and one minus their edit distance over the longer length
-    is at least `min_similarity`. Every such link counts. Lines without a letter or digit all stay.
+    is at least `min_similarity`. Every such link counts. Lines without a letter all stay.
 
     Returns the rows of `docs` with the remaining `text`, the original `n_lines`, and the numbers
     from 0 of the `removed_lines`. A null text stays null and has no lines. A null `doc_id` is the
@@ -59,10 +60,8 @@ def _document() -> tuple[Column, Column]:
 
 
 def _normal_lines() -> Column:
-    """The patterns leave lone spaces unmatched, as there is one after nearly every word."""
-    gap, mark = r"[^\p{L}\p{M}\p{N}\n]", r"[^\p{L}\p{M}\p{N}\n ]"
-    spaced = F.regexp_replace(F.lower(whole_text()), f"{gap}(?:{gap}+|(?<={mark}))", " ")
-    return F.transform(F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n"), lambda x: F.trim(x))
+    spaced = F.regexp_replace(F.lower(whole_text()), GAP, " ")
+    return F.transform(F.split(spaced, "\n"), lambda line: F.trim(line))
 
 
 def _without(lines: Column, removed: Column) -> Column:
@@ -83,7 +82,7 @@ def _similar_lines(work: Workspace, lines: DataFrame, distance: int, similarity:
     members = work.store(_with_partner(work, prints.frame, masks, near)).frame
 
     def confirm(pairs: Table) -> DataFrame:
-        alike = _edit_similar(F.col("text_a"), F.col("text_b"), similarity)
+        alike = edit_similar(F.col("text_a"), F.col("text_b"), similarity)
         return graph.with_texts(work, pairs, texts).where(alike).select("a", "b")
 
     suspects = work.store(members.select("node").distinct())
@@ -116,14 +115,6 @@ def _with_partner(
     return members.withColumnRenamed("fingerprint", "sketch")
 
 
-def _edit_similar(a: Column, b: Column, similarity: float) -> Column:
-    allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9).cast("int")
-    similar = F.lit(False)
-    for band in (*(F.least(allowed, F.lit(width)) for width in EDIT_BANDS), allowed):
-        similar |= F.call_function("levenshtein", a, b, band) >= 0
-    return similar
-
-
 def _later_lines(work: Workspace, lines: DataFrame, components: Table) -> DataFrame:
     """For each document that loses lines, the numbers of those `removed`."""
     place = F.struct("id", "print", "number")

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
+MAX_WEIGHT = 31
+WORDS_PER_PART = 1024
+EVERY_16TH_BIT = 0x0001_0001_0001_0001
+LOW_16_OF_32_BITS = 0x0000_FFFF_0000_FFFF
 # Shuffling and sorting a row costs about as much as comparing so many fingerprints.
 COMPARISONS_PER_ROW = 100
 
@@ -16,22 +20,29 @@ def fingerprints(lines: DataFrame) -> DataFrame:
     """`node, fingerprint` for rows of `node, text`, where single spaces separate the words.
 
     Each distinct word votes on every bit with its hash, weighted by its length. The votes are plain
-    sums in generated code, and each sum counts two bits, in its lower and its upper half.
+    sums in generated code, each holding four 16-bit counters. A long line is counted in parts that
+    cannot overflow them, and the parts are added in counters twice as wide.
     """
-    words = lines.select("node", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    hashed = words.selectExpr("node", "xxhash64(word) AS hash", "octet_length(word) AS weight")
-    half = BITS // 2
-    votes = [
-        F.expr(f"sum((shiftright(hash, {bit}) & {2**half + 1}) * weight) AS votes_{bit}")
-        for bit in range(half)
-    ]
-    counted = hashed.groupBy("node").agg(F.sum("weight").alias("total"), *votes)
-    won = (
-        f"shiftleft(bigint(2 * (shiftright(votes_{bit % half}, {bit - bit % half}) & {2**half - 1})"
-        f" > total), {bit})"
-        for bit in range(BITS)
+    distinct = F.array_distinct(F.split("text", " "))
+    words = lines.select("node", F.posexplode(distinct).alias("place", "word")).selectExpr(
+        "node",
+        f"place div {WORDS_PER_PART} AS part",
+        "xxhash64(word) AS hash",
+        f"least(octet_length(word), {MAX_WEIGHT}) AS weight",
+    )
+    narrow = (f"sum((hash >> {bit} & {EVERY_16TH_BIT}) * weight) AS n{bit}" for bit in range(16))
+    wide = (f"sum(n{bit % 16} >> {bit & 16} & {LOW_16_OF_32_BITS}) AS w{bit}" for bit in range(32))
+    counted = (
+        words.groupBy("node", "part")
+        .agg(F.sum("weight").alias("total"), *map(F.expr, narrow))
+        .groupBy("node")
+        .agg(F.sum("total").alias("total"), *map(F.expr, wide))
     )
-    return counted.selectExpr("node", f"{_either(list(won))} AS fingerprint")
+    won = [
+        f"bigint(2 * (w{bit % 32} >> {bit & 32} & {2**32 - 1}) > total) << {bit}"
+        for bit in range(BITS)
+    ]
+    return counted.selectExpr("node", f"{_either(won)} AS fingerprint")
 
 
 def _either(terms: list[str]) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.support.workspace import Table, Workspace
+from basketlab.scaling.joins import spread_by
 
 FIRST_PIVOTS = 8
 PIVOT_GROWTH = 32
@@ -46,7 +47,7 @@ def merge_components(work: Workspace, components: Table, links: DataFrame) -> Ta
         labels = _renamed(labels, "component", renaming)
         if not renaming.small:
             labels = work.store(labels).frame
-    return work.store(labels)
+    return work.store(labels.select("node", "component"))
 
 
 def connect_buckets(
@@ -83,7 +84,8 @@ def with_texts(work: Workspace, pairs: Table, texts: DataFrame) -> DataFrame:
     """`a, b, text_a, text_b` for the pairs `a, b`. `texts` is `node, text` and may repeat rows."""
     wanted = work.store(pairs.frame.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     found = work.store(wanted.join_to(texts, ["node"], "left_semi").distinct())
-    frame = pairs.frame
+    # The pairs are tiny and would share one task, but comparing their texts is heavy.
+    frame = spread_by(pairs.frame.withColumn("pair", F.xxhash64("a", "b")), "pair").drop("pair")
     for end in ("a", "b"):
         side = found.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}"))
         frame = side.join_to(frame, [end])

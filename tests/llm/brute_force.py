@@ -111,7 +111,7 @@ def near_duplicates(docs, width):
 
 
 def normal_line(line):
-    return re.sub("[0-9]+", "0", " ".join(re.findall(r"[^\W_]+", line.lower())))
+    return " ".join(re.findall(r"[^\W\d_]+", line.lower()))
 
 
 def edit_distance(a, b):
@@ -126,8 +126,9 @@ def edit_distance(a, b):
 def simhash(line, word_hashes):
     votes = defaultdict(int)
     for word in set(line.split()):
+        weight = min(len(word.encode()), 31)
         for bit in range(64):
-            votes[bit] += len(word.encode()) * (1 if word_hashes[word] >> bit & 1 else -1)
+            votes[bit] += weight if word_hashes[word] >> bit & 1 else -weight
     return sum(1 << bit for bit, vote in votes.items() if vote > 0)
 
 
