@@ -79,15 +79,15 @@ def _similar_lines(work: Workspace, lines: DataFrame, distance: int, similarity:
     prints = work.store(simhash.fingerprints(distinct))
     masks = simhash.block_masks(distance, prints.rows)
     near = partial(simhash.within_distance, distance)
-    members = work.store(_with_partner(work, prints.frame, masks, near)).frame
+    members = work.store(_with_partner(work, prints.frame, masks, near))
 
     def confirm(pairs: Table) -> DataFrame:
         alike = edit_similar(F.col("text_a"), F.col("text_b"), similarity)
         return graph.with_texts(work, pairs, texts).where(alike).select("a", "b")
 
-    suspects = work.store(members.select("node").distinct())
+    suspects = work.store(members.frame.select("node").distinct(), members)
     texts = work.store(suspects.join_to(lines, ["node"], "left_semi").distinct()).frame
-    return graph.connect_buckets(work, members, graph.no_components(members), near, confirm)
+    return graph.connect_buckets(work, members, graph.no_components(lines), near, confirm)
 
 
 def _with_partner(

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from basketlab.llm.support.tasks import (
+    as_lists,
     hash_strings,
     is_new,
     offsets_of,
@@ -18,6 +19,7 @@ from basketlab.llm.support.tasks import (
 from basketlab.scaling.batches import ragged_range
 
 SKETCH_BITS = 4
+MAX_PARITY_BITS = 2**16
 HASHED_AT_ONCE = 2**15
 
 
@@ -80,6 +82,19 @@ def bit_sketches(signature: np.ndarray) -> np.ndarray:
     return np.packbits(bits.reshape(len(signature), -1), axis=1).copy().view(np.int64)
 
 
+def parity_maps(hashes: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """For each set a bit map, as 64-bit numbers, in which every shingle has flipped one bit.
+
+    Common shingles cancel out, so two sets differ in at least as many shingles as their maps do in
+    bits (Sandes, Teodoro and Melo, 2020). A map has a power of two bits, two to four per shingle,
+    and the XOR of its halves is the map of half the size.
+    """
+    sizes = 2 ** np.ceil(np.log2(np.clip(2 * counts, 64, MAX_PARITY_BITS))).astype(np.int64)
+    bits = (hashes >> 32).view(np.int64) & np.repeat(sizes - 1, counts)
+    flips = np.bincount(bits + np.repeat(offsets_of(sizes)[:-1], counts), minlength=sizes.sum())
+    return as_lists(np.packbits(flips.astype(np.uint8) & 1).view(np.int64), sizes // 64)
+
+
 def keep_similar(
     width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -41,7 +41,10 @@ NEIGHBOURS = 2
 SKETCH_DEVIATIONS = 6
 BATCH_BYTES = 2**20
 
-SIGNED = "doc_id long, node binary, n_shingles long, bands array<long>, bits array<long>"
+SIGNED = (
+    "doc_id long, node binary, n_shingles long, "
+    "bands array<long>, bits array<long>, parities array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -107,11 +110,12 @@ def _grouped(work: Workspace, docs: DataFrame, similarity: Similarity) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), _node(), whole_text().alias("text"))
     signed = work.store(map_texts(texts, partial(_sign, similarity), SIGNED, BATCH_BYTES))
     worded = signed.frame.where(F.col("n_shingles") > 0)
-    sketch = F.struct("n_shingles", "bits").alias("sketch")
+    sketch = F.struct("n_shingles", "bits", "parities").alias("sketch")
     nodes = work.store(worded.select("node", "bands", sketch).dropDuplicates(["node"]))
     components = _connect(work, nodes, texts.drop("doc_id"), similarity)
 
-    rows = work.store(graph.with_component(signed.frame.drop("bands", "bits"), components))
+    counted = signed.frame.select("doc_id", "node", "n_shingles")
+    rows = work.store(graph.with_component(counted, components))
     groups = rows.frame.where(F.col("n_shingles") > 0).groupBy("component")
     first = F.min(F.struct(id_order().alias("id"), "node", "doc_id")).alias("first")
     sized = groups.agg(first, F.count("*").alias("size"))
@@ -133,11 +137,11 @@ def _connect(work: Workspace, nodes: Table, texts: DataFrame, similarity: Simila
         side = nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}"))
         neighbours = side.join_to(neighbours, [end])
     likely = neighbours.where(near(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b")
-    links = work.store(confirm(work.store(likely))).frame
+    links = work.store(confirm(work.store(likely)))
     components = graph.merge_components(work, graph.no_components(nodes.frame), links)
 
     regions = _regions(work, forest, components, similarity.region_size)
-    members = nodes.select("node", "sketch").join_to(regions, ["node"])
+    members = work.store(nodes.select("node", "sketch").join_to(regions, ["node"]))
     return graph.connect_buckets(work, members, components, near, confirm)
 
 
@@ -151,6 +155,7 @@ def _sign(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
             "n_shingles": counts,
             "bands": matrix_to_lists(minhash.band_hashes(signature, BAND_ROWS)),
             "bits": matrix_to_lists(minhash.bit_sketches(signature)),
+            "parities": minhash.parity_maps(hashes, counts),
         }
     )
 
@@ -197,7 +202,7 @@ def _closest_neighbours(forest: DataFrame) -> DataFrame:
 
 
 def _regions(work: Workspace, forest: DataFrame, components: Table, size: int) -> DataFrame:
-    """`node, bucket`: each leaf's shortest prefix with at most `size` components, or its longest."""
+    """`node, bucket`: each leaf's shortest prefix with up to `size` components, or its longest."""
     leaves = forest.select("node", F.col(PREFIXES[0]).alias("bucket"), *PREFIXES[1:])
     for prefix in PREFIXES[1:]:
         present = graph.with_component(leaves, components).select("bucket", "component").distinct()
@@ -211,16 +216,37 @@ def _regions(work: Workspace, forest: DataFrame, components: Table, size: int) -
 
 
 def _may_be_similar(threshold: float, a: Column, b: Column) -> Column:
-    """A cheap test that similar texts pass: their sizes allow it, and enough of their values agree.
+    """Three tests of two sketches that similar texts pass, the cheapest first.
 
-    It allows six standard deviations more differences than a pair at the threshold expects.
+    Sizes and parities are exact bounds. The signatures may differ in six standard deviations more
+    values than a pair at the threshold expects.
     """
+    size_a, size_b = a["n_shingles"], b["n_shingles"]
+    shingles_allowed = (size_a + size_b) * ((1 - threshold) / (1 + threshold)) + 0.5
     spread = math.sqrt(SIGNATURE_SIZE * threshold * (1 - threshold))
-    allowed = SIGNATURE_SIZE * (1 - threshold) + SKETCH_DEVIATIONS * spread
+    values_allowed = SIGNATURE_SIZE * (1 - threshold) + SKETCH_DEVIATIONS * spread
+    return F.when(
+        (F.abs(size_a - size_b) <= shingles_allowed)
+        & (_differing_values(a["bits"], b["bits"]) <= values_allowed),
+        _differing_parities(a["parities"], b["parities"]) <= shingles_allowed,
+    ).otherwise(False)
+
+
+def _differing_values(a: Column, b: Column) -> Column:
     differing = F.lit(0)
     for first in range(0, SIGNATURE_SIZE // 64 * minhash.SKETCH_BITS, minhash.SKETCH_BITS):
-        planes = range(first, first + minhash.SKETCH_BITS)
-        changed = (a["bits"][plane].bitwiseXOR(b["bits"][plane]) for plane in planes)
+        changed = (a[first + bit].bitwiseXOR(b[first + bit]) for bit in range(minhash.SKETCH_BITS))
         differing += F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), changed))
-    sizes = a["n_shingles"], b["n_shingles"]
-    return (F.least(*sizes) + 1 > F.greatest(*sizes) * threshold) & (differing <= allowed)
+    return differing
+
+
+def _differing_parities(a: Column, b: Column) -> Column:
+    """The bits in which two maps differ, with the larger folded once. 0 if that is not enough."""
+    size = F.least(F.size(a), F.size(b))
+
+    def add_word(total: Column, place: Column) -> Column:
+        x, y = (m[place].bitwiseXOR(F.coalesce(F.get(m, place + size), F.lit(0))) for m in (a, b))
+        return total + F.bit_count(x.bitwiseXOR(y))
+
+    differing = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), add_word)
+    return F.when(F.size(a) + F.size(b) <= 3 * size, differing).otherwise(0)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.support.workspace import Table, Workspace
-from basketlab.scaling.joins import spread_by
 
 FIRST_PIVOTS = 8
 PIVOT_GROWTH = 32
@@ -27,16 +26,16 @@ def with_component(frame: DataFrame, components: Table) -> DataFrame:
     return _renamed(frame.withColumn("component", F.col("node")), "component", components)
 
 
-def merge_components(work: Workspace, components: Table, links: DataFrame) -> Table:
+def merge_components(work: Workspace, components: Table, links: Table) -> Table:
     """The components that result when the nodes `a` and `b` of each link are joined.
 
     The graph is contracted in rounds. Each node takes the name of the neighbour, or itself, that
     comes first in a fresh random order, so even a long chain shrinks by a constant factor.
     """
-    edges, renamings = work.store(_contracted(links, components)), []
+    edges, renamings = work.store(_contracted(links.frame, components), links), []
     while edges.rows:
-        renamings.append(work.store(_first_neighbours(edges.frame, len(renamings))))
-        remaining = work.store(_contracted(edges.frame, renamings[-1]))
+        renamings.append(work.store(_first_neighbours(edges.frame, len(renamings)), edges))
+        remaining = work.store(_contracted(edges.frame, renamings[-1]), edges)
         work.discard(edges)
         edges = remaining
     if not renamings:
@@ -52,7 +51,7 @@ def merge_components(work: Workspace, components: Table, links: DataFrame) -> Ta
 
 def connect_buckets(
     work: Workspace,
-    members: DataFrame,
+    members: Table,
     components: Table,
     near: Callable[[Column, Column], Column],
     confirm: Callable[[Table], DataFrame],
@@ -68,14 +67,14 @@ def connect_buckets(
     """
     tried, limit = 0, FIRST_PIVOTS
     while True:
-        labelled = with_component(members, components)
-        buckets = work.store(_divided_buckets(labelled).where(F.col("size") > tried))
+        labelled = with_component(members.frame, components)
+        buckets = work.store(_divided_buckets(labelled).where(F.col("size") > tried), members)
         if not buckets.rows:
             return components
-        placed = work.store(buckets.join_to(labelled, ["bucket"])).frame
-        pairs = work.store(_pivot_pairs(placed, tried, limit, near))
+        placed = work.store(buckets.join_to(labelled, ["bucket"]), members)
+        pairs = work.store(_pivot_pairs(placed.frame, tried, limit, near))
         if pairs.rows:
-            components = merge_components(work, components, work.store(confirm(pairs)).frame)
+            components = merge_components(work, components, work.store(confirm(pairs)))
         members = placed.select("bucket", "node", "sketch")
         tried, limit = limit, limit * PIVOT_GROWTH
 
@@ -84,8 +83,10 @@ def with_texts(work: Workspace, pairs: Table, texts: DataFrame) -> DataFrame:
     """`a, b, text_a, text_b` for the pairs `a, b`. `texts` is `node, text` and may repeat rows."""
     wanted = work.store(pairs.frame.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     found = work.store(wanted.join_to(texts, ["node"], "left_semi").distinct())
-    # The pairs are tiny and would share one task, but comparing their texts is heavy.
-    frame = spread_by(pairs.frame.withColumn("pair", F.xxhash64("a", "b")), "pair").drop("pair")
+    frame = pairs.frame
+    if found.small:
+        # With no shuffle in the joins, few pairs would share one task, but comparing them is heavy.
+        frame = frame.repartition(work.spark.sparkContext.defaultParallelism)
     for end in ("a", "b"):
         side = found.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}"))
         frame = side.join_to(frame, [end])

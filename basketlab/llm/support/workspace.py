@@ -19,6 +19,7 @@ PARQUET_OPTIONS = {
     "parquet.block.size": 16 * 2**20,
     "parquet.page.size.row.check.min": 2,
 }
+SMALLEST_TASK_BYTES = 2**20
 # Once a table is stored, the shuffles that made it are never read again.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -58,8 +59,14 @@ class Workspace:
         self._written: list[Table] = []
         _opened.get([]).append(self)
 
-    def store(self, frame: DataFrame) -> Table:
-        """Compute `frame` once and return it as stored."""
+    def store(self, frame: DataFrame, made_from: Table | None = None) -> Table:
+        """Compute `frame` once and return it as stored.
+
+        If its work is in proportion to a table that it is `made_from`, it takes no more than a task
+        and a file per megabyte of that table. The last steps of a shrinking loop then stay cheap.
+        """
+        if made_from is not None:
+            frame = frame.coalesce(made_from.size // SMALLEST_TASK_BYTES + 1)
         path, written = self._path(len(self._written)), Observation()
         measured = frame.observe(
             written, F.count("*").alias("rows"), F.sum(row_bytes(frame.schema)).alias("size")

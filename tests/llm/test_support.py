@@ -54,8 +54,8 @@ def test_groups_that_span_batches_arrive_whole(spark):
 
 def test_components_of_a_long_chain_and_a_star(spark, work):
     links = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 400)] + [(7, 7)]
-    frame = local_frame(spark, links, "a long, b long")
-    found = graph.merge_components(work, graph.no_components(frame.toDF("node", "b")), frame)
+    table = work.store(local_frame(spark, links, "a long, b long"))
+    found = graph.merge_components(work, graph.no_components(table.frame.toDF("node", "b")), table)
     assert partition_of(dict(found.frame.collect())) == [list(range(61)), list(range(100, 400))]
 
 
@@ -69,9 +69,8 @@ def test_a_clique_costs_few_comparisons_and_no_other_link_is_lost(spark, work, e
         compared.append(pairs.rows)
         return pairs.frame
 
-    found = graph.connect_buckets(
-        work, members, graph.no_components(members), lambda a, b: F.abs(a - b) <= 1, confirm
-    )
+    stored, alone = work.store(members), graph.no_components(members)
+    found = graph.connect_buckets(work, stored, alone, lambda a, b: F.abs(a - b) <= 1, confirm)
     links = [(a, b) for a, b in combinations(range(700), 2) if abs(values[a] - values[b]) <= 1]
     assert partition_of(dict(found.frame.collect())) == partition_of(components(range(700), links))
     assert sum(compared) < 20 * len(values)
