@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.items import line_items, line_key
 from basketlab.functions.report import report_line
-from basketlab.scaling.limits import collect_rows, local_frame, max_local_rows
+from basketlab.scaling.limits import MAX_LOCAL_BYTES, local_frame, max_local_rows
 from basketlab.scaling.ordering import number_runs
 
 LINE_SCHEMA = "value string"
@@ -69,17 +69,17 @@ def leading_baskets(spark: SparkSession, path: str, n: int, sep: str = ",") -> D
 
 
 def _first_lines(spark: SparkSession, path: str, n: int) -> list[str] | None:
+    """The lines, or None if one of them is longer than its share of the byte limit."""
+    fits = F.octet_length("value") <= MAX_LOCAL_BYTES // max(n, 1)
     lines = []
     for file in sorted(read_text(spark, path).inputFiles()):
         if len(lines) >= n:
             break
-        # The splits of a single file are scanned in order, and a limit stops the scan early.
         text = read_text(spark, re.sub(GLOB_CHARACTER, r"\\\g<0>", unquote(file)))
-        rows = collect_rows(text.select(F.make_valid_utf8("value")).limit(n - len(lines)), n)
-        if rows is None:
-            return None
+        # `take` scans the splits of a single file in order, and stops when it has enough.
+        rows = text.select(F.when(fits, F.make_valid_utf8("value"))).take(n - len(lines))
         lines += [line for (line,) in rows]
-    return lines
+    return None if None in lines else lines
 
 
 def _split_of(lines: DataFrame) -> tuple[Column, Column]:
