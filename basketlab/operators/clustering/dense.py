@@ -17,7 +17,14 @@ from basketlab.operators.clustering.space import (
     clear_winners,
     label_rows,
 )
-from basketlab.scaling.batches import CachedBlocks, Slots, as_matrix, from_dense, to_dense
+from basketlab.scaling.batches import (
+    CachedBlocks,
+    PickledOnce,
+    Slots,
+    as_matrix,
+    from_dense,
+    to_dense,
+)
 from basketlab.scaling.limits import local_frame, require_rows
 
 BLOCK_SCHEMA = "size long, cells binary"
@@ -45,6 +52,7 @@ class DenseSpace(TableSpace[DenseCentroids]):
     def __init__(self, points: DataFrame):
         self.points = points
         self._blocks = CachedBlocks(points.select("vector").mapInArrow(_pack, BLOCK_SCHEMA))
+        self._tally = PickledOnce(_tally)
 
     def start(self, seeds: Sequence) -> tuple[DenseCentroids, list]:
         centroids = self.from_table(own_centroids(self.points, seeds))
@@ -83,9 +91,10 @@ class DenseSpace(TableSpace[DenseCentroids]):
         # Clusters that vanished drew no point, so the others reproduce the earlier assignment.
         means = [(now.means, before and before.means_of(now.labels)) for now, before in runs]
         *starts, slots = accumulate((2 + len(now) + now.size for now, _ in means), initial=0)
+        tally_run = self._tally
 
         def tally(matrix: np.ndarray) -> np.ndarray:
-            return np.concatenate([_tally(matrix, *run) for run in means])
+            return np.concatenate([tally_run(matrix, *run) for run in means])
 
         tallies = np.split(self.sum_over_points(tally, slots), starts[1:])
         return [_updated(now, summed) for (now, _), summed in zip(runs, tallies)]

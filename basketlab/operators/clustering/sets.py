@@ -5,7 +5,7 @@ that moved, so late passes return next to nothing.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -21,6 +21,7 @@ from basketlab.operators.clustering.space import Pass, TableSpace, label_rows, n
 from basketlab.operators.mining.blocks import Block
 from basketlab.scaling.batches import (
     CachedBlocks,
+    PickledOnce,
     Slots,
     add_slots,
     from_dense,
@@ -116,6 +117,7 @@ class SetSpace(TableSpace[SetCentroids]):
         self.points, self.features, self.hashes = points, features, hashes
         self._hashed = points.withColumn("features", F.transform("features", _hash_of))
         self._blocks = CachedBlocks(_packed(self._hashed, hashes))
+        self._tallies = PickledOnce(_tallies)
 
     @classmethod
     def within_limit(
@@ -190,15 +192,12 @@ class SetSpace(TableSpace[SetCentroids]):
     ) -> list[tuple[SetCentroids, Pass]]:
         widths = (2 + len(now.clusters.labels) * (1 + len(self.hashes)) for now, _ in runs)
         *starts, most_slots = accumulate(widths, initial=0)
-        drifts = [before and now.drift_from(before) for now, before in runs]
-
-        def partials(batch: pa.RecordBatch) -> Iterator[Slots]:
-            for stored in zip(*batch.columns):
-                block = PointBlock(*(np.frombuffer(part.as_buffer(), np.int32) for part in stored))
-                for run, drift, start in zip(runs, drifts, starts):
-                    yield from _tally(block, *run, drift, start)
-
-        slots, values = self._blocks.sum(partials, most_slots)
+        tasks = [
+            (astuple(now), before and astuple(before), before and now.drift_from(before), start)
+            for (now, before), start in zip(runs, starts)
+        ]
+        partials = self._tallies
+        slots, values = self._blocks.sum(lambda batch: partials(batch, tasks), most_slots)
         cuts = np.searchsorted(slots, starts[1:])
         tallies = zip(np.split(slots, cuts), np.split(values, cuts))
         return [
@@ -227,6 +226,15 @@ def _packed(hashed: DataFrame, hashes: np.ndarray) -> DataFrame:
     return hashed.select("features").mapInArrow(pack, ", ".join(f"{n} binary" for n in names))
 
 
+def _tallies(batch: pa.RecordBatch, runs: list[tuple]) -> Iterator[Slots]:
+    """`_tally` for each stored block and run. Centroids arrive as plain tuples."""
+    for stored in zip(*batch.columns):
+        block = PointBlock(*(np.frombuffer(part.as_buffer(), np.int32) for part in stored))
+        for *pair, drift, start in runs:
+            now, before = (each and SetCentroids(Clusters(*each[0]), each[1]) for each in pair)
+            yield from _tally(block, now, before, drift, start)
+
+
 def _tally(
     block: PointBlock,
     now: SetCentroids,

@@ -1,10 +1,12 @@
 """Sums over Arrow batches, for the inner loops that NumPy runs inside Spark tasks."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,19 @@ def sum_over_batches(
     return add_slots([(table["slot"].to_numpy(), table["value"].to_numpy())])
 
 
+class PickledOnce:
+    """Stands for a function in task code, where it arrives as the function itself.
+
+    The package's code travels by value. A loop would otherwise serialise it anew for every pass.
+    """
+
+    def __init__(self, function: Callable):
+        self._pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 class CachedBlocks:
     """Rows that each pack many points, cached from the first pass over them until `release`.
 
