@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.support.columns import whole_text
-from basketlab.llm.support.tasks import as_lists, places_in, rebatch
+from basketlab.llm.support.tasks import as_binary, places_in, rebatch
 from basketlab.llm.tokenizing import TextEncoder
 
 LANE_BYTES = 48 * 2**20
@@ -21,7 +21,7 @@ ROW_BYTES = 16
 SEQUENCES_PER_LANE = 2**32
 
 PIECES = (
-    "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long"
+    "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 )
 
 
@@ -73,6 +73,7 @@ def pack_documents(
 
     Only longer documents are cut, into full pieces and a rest. Returns one row per piece: `doc_id`,
     `piece`, its `start` in the document, `length`, `ids`, `sequence_id` and the gapless `offset`.
+    The ids are the bytes of little-endian unsigned 32-bit numbers, as a data loader maps them.
 
     Documents are dealt evenly into lanes of about `lane_bytes`, each packed by one task in bounded
     memory. A lane feeds its packer in waves of a few megabytes, longest piece first. No sequence
@@ -114,7 +115,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
         .agg(placed)
         .select(
             "sequence_id",
-            F.flatten("placed.ids").alias("ids"),
+            F.aggregate("placed.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("placed.doc_id").alias("doc_ids"),
             F.col("placed.offset").alias("offsets"),
         )
@@ -130,7 +131,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int)
         "piece": numbers.astype(np.int32),
         "start": numbers * capacity,
         "length": lengths,
-        "ids": as_lists(ids, lengths),
+        "ids": as_binary(ids.astype("<u4"), 4 * lengths),
     }
 
 

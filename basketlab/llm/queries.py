@@ -1,10 +1,7 @@
 """Each corpus operator, with production settings, over the `documents` table of a data folder."""
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,6 @@ from basketlab.llm.quality import judge_quality
 from basketlab.llm.repeated_spans import remove_repeated_spans
 from basketlab.llm.sharding import assign_shards
 from basketlab.llm.support.columns import in_fold, whole_text
-from basketlab.llm.support.tasks import list_lengths
 
 RECIPE = Recipe(weights=(1, 2, 3), share=1.0, max_repeats=3)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -104,14 +100,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Add `ids_crc32` to packed pieces: the CRC-32 of their ids as little-endian 32-bit numbers."""
-
-    @F.arrow_udf("long")
-    def crc32(ids: pa.Array) -> pa.Array:
-        lists = np.split(ids.flatten().to_numpy().astype("<u4"), np.cumsum(list_lengths(ids)))
-        return pa.array(map(zlib.crc32, lists[:-1]), pa.int64())
-
-    checksum = crc32("ids").alias("ids_crc32")
+    """Add `ids_crc32` to packed pieces."""
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
     )

@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` file, with each distinct word of a task tokenized only once."""
 
-from itertools import chain
+from itertools import batched
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,9 @@ from tokenizers import Tokenizer
 from basketlab.llm.support.tasks import as_lists, list_lengths, offsets_of, split_words
 
 MAX_CACHED_BYTES = 64 * 2**20
-STRINGS_PER_CALL = 4096
+WORDS_PER_CALL = 64
+# No word holds it, so as a token of its own it shows where each word's ids end.
+SEPARATOR = "\n"
 # A tokenizer that reads this like its separate words takes no notice of white space.
 SPACING_PROBE = " It's 42,  then\n\n\tmore. "
 
@@ -19,18 +22,22 @@ class TextEncoder:
     """Encodes batches of texts as the tokenizer would, without adding special tokens."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = self._for_letters = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, apart = (self._encode(pa.array(s)) for s in ([SPACING_PROBE], SPACING_PROBE.split()))
-        self._by_word = whole.flatten().equals(apart.flatten())
+        self._by_word = _ignores_spacing(self._tokenizer)
+        if self._by_word:
+            if _leaves_letters_alone(self._tokenizer):
+                self._for_letters = Tokenizer(self._tokenizer.model)
+            self._tokenizer.add_special_tokens([SEPARATOR])
+            self._for_letters.add_special_tokens([SEPARATOR])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
         if not self._by_word:
-            encoded = self._encode(texts)
-            return encoded.flatten().to_numpy(), list_lengths(encoded)
+            encoded = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
+            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
         distinct, places, counts = split_words(texts)
         encoded = self._look_up(distinct.cast(pa.string())).take(places)
         ends = offsets_of(list_lengths(encoded))[offsets_of(counts)]
@@ -44,17 +51,36 @@ class TextEncoder:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._encode(words.take(new))])
+        plain = np.array(pc.match_substring_regex(words.take(new), "^[a-z]+$"))
+        for tokenizer, some in [(self._for_letters, new[plain]), (self._tokenizer, new[~plain])]:
+            places[some] = len(self._words) + np.arange(len(some))
+            self._words = pa.concat_arrays([self._words, words.take(some)])
+            self._ids = pa.concat_arrays([self._ids, _ids_by_word(tokenizer, words.take(some))])
         return self._ids.take(places)
 
-    def _encode(self, strings: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.zeros(0, np.int32)], []
-        for start in range(0, len(strings), STRINGS_PER_CALL):
-            piece = strings[start : start + STRINGS_PER_CALL].to_numpy(zero_copy_only=False)
-            encodings = self._tokenizer.encode_batch_fast(piece.tolist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-            lengths.extend(map(len, lists))
-        return as_lists(np.concatenate(ids), np.array(lengths, np.int64))
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.int32)
+
+
+def _ids_by_word(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    groups = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+    encoded = [_ids(tokenizer, SEPARATOR.join([*group, ""])) for group in groups]
+    ids = np.concatenate([np.zeros(0, np.int32), *encoded])
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(SEPARATOR))
+    return as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+
+def _ignores_spacing(tokenizer: Tokenizer) -> bool:
+    apart = np.concatenate([_ids(tokenizer, word) for word in SPACING_PROBE.split()])
+    return np.array_equal(_ids(tokenizer, SPACING_PROBE), apart)
+
+
+def _leaves_letters_alone(tokenizer: Tokenizer) -> bool:
+    """Whether words of a to z may skip normalising and splitting, which take most of the time."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    normal = normalizer.normalize_str(ascii_lowercase) if normalizer else ascii_lowercase
+    pieces = [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
+    added = tokenizer.get_added_tokens_decoder().values()
+    return pieces == [ascii_lowercase] and not any(token.content.isalpha() for token in added)
