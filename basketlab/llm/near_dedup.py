@@ -30,6 +30,7 @@ from basketlab.llm.support.columns import digest, id_order, whole_text
 from basketlab.llm.support.tasks import map_texts
 from basketlab.llm.support.workspace import Table, Workspace
 from basketlab.scaling.batches import matrix_to_lists
+from basketlab.scaling.joins import salted_join
 from basketlab.scaling.ordering import top_per_group
 
 TREES = 32
@@ -111,7 +112,7 @@ def _grouped(work: Workspace, docs: DataFrame, similarity: Similarity) -> DataFr
     signed = work.store(map_texts(texts, partial(_sign, similarity), SIGNED, BATCH_BYTES))
     worded = signed.frame.where(F.col("n_shingles") > 0)
     sketch = F.struct("n_shingles", "bits", "parities").alias("sketch")
-    nodes = work.store(worded.select("node", "bands", sketch).dropDuplicates(["node"]))
+    nodes = work.store(worded.select("node", "bands", sketch).dropDuplicates(["node"])).frame
     components = _connect(work, nodes, texts.drop("doc_id"), similarity)
 
     counted = signed.frame.select("doc_id", "node", "n_shingles")
@@ -124,24 +125,22 @@ def _grouped(work: Workspace, docs: DataFrame, similarity: Similarity) -> DataFr
     return firsts.join_to(rows.frame, ["component"], "left")
 
 
-def _connect(work: Workspace, nodes: Table, texts: DataFrame, similarity: Similarity) -> Table:
+def _connect(work: Workspace, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Table:
     near = partial(_may_be_similar, similarity.threshold)
     exact = partial(minhash.keep_similar, similarity.width, Fraction(str(similarity.threshold)))
 
     def confirm(pairs: Table) -> DataFrame:
         return graph.with_texts(work, pairs, texts).mapInArrow(exact, "a binary, b binary")
 
-    forest = work.store(_forest(nodes.frame)).frame
+    forest = work.store(_forest(nodes)).frame
     neighbours = work.store(_closest_neighbours(forest)).frame
-    for end in ("a", "b"):
-        side = nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}"))
-        neighbours = side.join_to(neighbours, [end])
-    likely = neighbours.where(near(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b")
+    sketched = graph.with_ends(neighbours, nodes, "sketch")
+    likely = sketched.where(near(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b")
     links = work.store(confirm(work.store(likely)))
-    components = graph.merge_components(work, graph.no_components(nodes.frame), links)
+    components = graph.merge_components(work, graph.no_components(nodes), links)
 
     regions = _regions(work, forest, components, similarity.region_size)
-    members = work.store(nodes.select("node", "sketch").join_to(regions, ["node"]))
+    members = work.store(salted_join(regions, nodes.select("node", "sketch"), ["node"]))
     return graph.connect_buckets(work, members, components, near, confirm)
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.support.workspace import Table, Workspace
+from basketlab.scaling.joins import salted_join
 
 FIRST_PIVOTS = 8
 PIVOT_GROWTH = 32
-MEMBERS_PER_TASK = 256
+TILE_SIDE = 256
 
 
 def no_components(nodes: DataFrame) -> Table:
@@ -61,36 +62,37 @@ def connect_buckets(
     `members` has the columns `bucket, node, sketch`. Two nodes are linked if their sketches are
     `near` and `confirm` keeps their row `a, b`.
 
-    The result is that of testing all pairs, but they are not listed. A few pivots per bucket meet
-    the other members first, and more pivots follow in each pass. Nodes that are already connected
-    never meet, so a large group of near copies costs a few comparisons per member.
+    The result is that of testing all pairs, but they are not listed. In each pass, some members
+    outside a bucket's largest component serve as pivots: they meet all its members and leave it.
+    The first few pivots connect most of a large group of near copies, which then supplies no more
+    of them, so such a group costs a few comparisons per member.
     """
-    tried, limit = 0, FIRST_PIVOTS
+    pivots = FIRST_PIVOTS
     while True:
         labelled = with_component(members.frame, components)
-        buckets = work.store(_divided_buckets(labelled).where(F.col("size") > tried), members)
+        buckets = work.store(_divided_buckets(labelled), members)
         if not buckets.rows:
             return components
-        placed = work.store(buckets.join_to(labelled, ["bucket"]), members)
-        pairs = work.store(_pivot_pairs(placed.frame, tried, limit, near))
+        placed = work.store(_with_pivots(buckets.join_to(labelled, ["bucket"]), pivots), members)
+        pairs = work.store(_pivot_pairs(placed.frame, near))
         if pairs.rows:
             components = merge_components(work, components, work.store(confirm(pairs)))
-        members = placed.select("bucket", "node", "sketch")
-        tried, limit = limit, limit * PIVOT_GROWTH
+        members = placed.where(~F.col("is_pivot")).select("bucket", "node", "sketch")
+        pivots *= PIVOT_GROWTH
 
 
 def with_texts(work: Workspace, pairs: Table, texts: DataFrame) -> DataFrame:
     """`a, b, text_a, text_b` for the pairs `a, b`. `texts` is `node, text` and may repeat rows."""
     wanted = work.store(pairs.frame.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     found = work.store(wanted.join_to(texts, ["node"], "left_semi").distinct())
-    frame = pairs.frame
-    if found.small:
-        # With no shuffle in the joins, few pairs would share one task, but comparing them is heavy.
-        frame = frame.repartition(work.spark.sparkContext.defaultParallelism)
+    return with_ends(pairs.frame, found.frame, "text")
+
+
+def with_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add a column of the stored `nodes` to the pairs `a, b`, with the suffixes `_a` and `_b`."""
     for end in ("a", "b"):
-        side = found.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}"))
-        frame = side.join_to(frame, [end])
-    return frame
+        pairs = salted_join(pairs, nodes.select("node", column).toDF(end, f"{column}_{end}"), [end])
+    return pairs
 
 
 def _renamed(frame: DataFrame, column: str, names: Table) -> DataFrame:
@@ -121,46 +123,52 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _divided_buckets(labelled: DataFrame) -> DataFrame:
-    """The buckets that hold several components, with their `size` and their `largest` one."""
+    """The buckets with `outsiders` beside their `largest` component, and their `size`."""
     parts = labelled.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"),
         F.sum("count").alias("size"),
         F.max_by("component", "count").alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    return buckets.where(F.col("parts") > 1).drop("parts")
-
+    return buckets.where(F.col("outsiders") > 0)
 
-def _pivot_pairs(
-    placed: DataFrame, tried: int, limit: int, near: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Pair the members whose turn lies from `tried` to `limit` with those whose turn is later.
 
-    The join key keeps pivots inside the largest component away from its other members, and its
-    salt spreads a large bucket over many tasks.
-    """
-    draw = F.pmod(F.xxhash64("node"), F.lit(2**40))
-    ways = F.ceil(F.col("size") / MEMBERS_PER_TASK)
-    inside = F.col("component") == F.col("largest")
-    waiting = placed.withColumn("turn", F.floor(draw / 2**40 * F.col("size")))
-    waiting = waiting.where(F.col("turn") >= tried)
-    member = F.struct(F.struct("turn", "node").alias("order"), "node", "component", "sketch")
-    pivots = waiting.where(F.col("turn") < limit).select(
-        "bucket",
-        inside.alias("pivot_inside"),
-        F.explode(F.sequence(F.lit(0), ways - 1)).alias("salt"),
-        member.alias("pivot"),
-    )
-    others = waiting.select(
+def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
+    """Mark about so many outsiders per bucket. Buckets with the same members mark the same."""
+    draw = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(2**40)) / 2**40
+    is_pivot = (F.col("component") != F.col("largest")) & (draw * F.col("outsiders") < pivots)
+    return members.select(
         "bucket",
-        F.explode(F.array_distinct(F.array(F.lit(False), ~inside))).alias("pivot_inside"),
-        (draw % ways).alias("salt"),
-        member.alias("other"),
+        "node",
+        "component",
+        "sketch",
+        is_pivot.alias("is_pivot"),
+        F.ceil(F.least("outsiders", F.lit(pivots)) / TILE_SIDE).alias("pivot_slices"),
+        F.ceil(F.col("size") / TILE_SIDE).alias("other_slices"),
     )
-    met = others.join(pivots, ["bucket", "pivot_inside", "salt"]).where(
-        near(F.col("pivot.sketch"), F.col("other.sketch"))
-        & (F.col("pivot.order") < F.col("other.order"))
-        & (F.col("pivot.component") != F.col("other.component"))
+
+
+def _pivot_pairs(placed: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pair each pivot with the near members of other components in its bucket.
+
+    Both sides are dealt into slices, and each two slices meet under a key of their own, so no task
+    gets a large bucket whole.
+    """
+
+    def tiled(rows: DataFrame, side: str, opposite: str) -> DataFrame:
+        every_slice = F.sequence(F.lit(0), F.col(f"{opposite}_slices") - 1)
+        return rows.select(
+            "bucket",
+            F.pmod(F.xxhash64("node"), f"{side}_slices").alias(f"{side}_slice"),
+            F.explode(every_slice).alias(f"{opposite}_slice"),
+            F.struct("node", "component", "sketch", "is_pivot").alias(side),
+        )
+
+    pivots = tiled(placed.where("is_pivot"), "pivot", "other")
+    met = tiled(placed, "other", "pivot").join(pivots, ["bucket", "pivot_slice", "other_slice"])
+    ends = met.where(
+        (F.col("pivot.component") != F.col("other.component"))
+        & (~F.col("other.is_pivot") | (F.col("pivot.node") < F.col("other.node")))
+        & near(F.col("pivot.sketch"), F.col("other.sketch"))
     )
-    ends = met.select(F.col("pivot.node").alias("a"), F.col("other.node").alias("b"))
-    return distinct_pairs(ends)
+    return distinct_pairs(ends.select("pivot.node", "other.node").toDF("a", "b"))

@@ -43,6 +43,10 @@ class Table:
         """Some of the columns, perhaps renamed, under the same bounds."""
         return Table(self.frame.select(*columns), self.rows, self.size)
 
+    def where(self, condition: Column) -> "Table":
+        """Some of the rows, under the same bounds."""
+        return Table(self.frame.where(condition), self.rows, self.size)
+
     def join_to(self, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
         """Join `facts` to this table: by broadcast if it is small, else with hot keys salted."""
         if self.small:
