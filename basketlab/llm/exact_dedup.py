@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.support.workspace import Workspace
+from basketlab.scaling.joins import salted_join
 
 FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 8
@@ -36,7 +37,9 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
         # Rows are numbered as they are first stored, so only later passes can break ties.
         ended = (F.length("digit") < width) & F.lit(offset > 0)
         branches = work.store(_shared_branches(keyed).withColumn("ended", ended))
-        split = work.store(_follow(branches.join_to(keyed, ["group", "digit"], "left"))).frame
+        # The branches hold text and grow with the corpus, so they are never broadcast.
+        met = salted_join(keyed, branches.frame, ["group", "digit"], "left")
+        split = work.store(_follow(met)).frame
         settled.append(split.where(F.isnull("group")).select("row.*", *VERDICT))
         finished = branches.frame.where(~F.col("ended")).isEmpty()
         work.discard(branches)
