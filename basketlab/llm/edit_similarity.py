@@ -11,35 +11,51 @@ LOOKAHEAD_WORDS = 64
 def edit_similar(a: Column, b: Column, similarity: float) -> Column:
     """Whether one minus the edit distance over the longer length reaches `similarity`.
 
-    The distance takes time in the square of the length. It is only computed for pairs that are not
-    already close enough by deleting the words that one lacks and inserting those that it gains.
+    The distance takes time in the square of the length. It is only computed for the pairs that
+    `edit_bound` does not already accept.
     """
     allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9).cast("int")
-    common = let(F.split(a, " "), lambda x: let(F.split(b, " "), lambda y: _common_length(x, y)))
-    bound = F.length(a) + F.length(b) + 2 - 2 * common
-    return (bound <= allowed) | (F.call_function("levenshtein", a, b, allowed) >= 0)
+    return (edit_bound(a, b) <= allowed) | (F.call_function("levenshtein", a, b, allowed) >= 0)
 
 
-def _common_length(a: Column, b: Column) -> Column:
-    """The characters, with a space per word, of a common subsequence that is found in linear time.
+def edit_bound(a: Column, b: Column) -> Column:
+    """The cost of one way to edit `a` into `b`, found in linear time by walking along their words.
 
-    A word of `a` that was changed or dropped on its own is passed over. After any other difference,
+    A word that was changed or dropped on its own is paid for at once. After any other difference,
     the walk goes on where the next two words of `a` turn up in `b`.
     """
+    return let(F.split(a, " "), lambda x: let(F.split(b, " "), lambda y: _walk(x, y)))
+
+
+def _walk(a: Column, b: Column) -> Column:
+    """The state is the place in `b`, the cost so far, and the characters of `a` still unmatched."""
+
+    def cost_up_to(state: Column, there: Column) -> Column:
+        passed = F.concat_ws(" ", F.slice(b, state[0] + 1, there - state[0]), F.lit(""))
+        return state[1] + F.greatest(state[2], F.length(passed))
 
     def advance(state: Column, at: Column) -> Column:
-        place, length = state[0], state[1]
+        place, paid = state[0], state[1] + state[2]
+        word, following = a[at], F.get(a, at + 1)
+
+        def after(there: Column, cost: Column) -> Column:
+            return F.array(there + 1, cost, F.lit(0))
 
         def resumes(there: Column) -> Column:
-            return (F.get(b, there) == a[at]) & F.get(b, there + 1).eqNullSafe(F.get(a, at + 1))
+            return (F.get(b, there) == word) & F.get(b, there + 1).eqNullSafe(following)
 
-        def matched(there: Column) -> Column:
-            return F.when(F.isnotnull(there), F.array(there + 1, length + F.length(a[at]) + 1))
+        def jump(there: Column) -> Column:
+            return F.when(F.isnotnull(there), after(there, cost_up_to(state, there)))
 
+        changed = paid + F.greatest(F.length(word), F.length(F.get(b, place)))
+        unmatched = F.array(place, state[1], state[2] + F.length(word) + 1)
         ahead = F.get(F.filter(F.sequence(place, place + LOOKAHEAD_WORDS), resumes), 0)
-        in_step = F.when(F.get(b, place) == a[at], matched(place))
-        lone = F.when(F.get(a, at + 1).isin(F.get(b, place), F.get(b, place + 1)), state)
-        return F.coalesce(in_step, lone, let(ahead, matched), state)
-
-    start = F.array(F.lit(0), F.lit(0))
-    return F.aggregate(F.sequence(F.lit(0), F.size(a) - 1), start, advance)[1]
+        return (
+            F.when(F.get(b, place) == word, after(place, paid))
+            .when(F.get(b, place + 1) == following, after(place, changed))
+            .when(F.get(b, place) == following, unmatched)
+            .otherwise(F.coalesce(let(ahead, jump), unmatched))
+        )
+
+    places, start = F.sequence(F.lit(0), F.size(a) - 1), F.lit([0, 0, 0])
+    return F.aggregate(places, start, advance, lambda state: cost_up_to(state, F.size(b)))

@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
-MAX_WEIGHT = 31
-WORDS_PER_PART = 1024
+WORDS_PER_PART = 32_000
 EVERY_16TH_BIT = 0x0001_0001_0001_0001
-LOW_16_OF_32_BITS = 0x0000_FFFF_0000_FFFF
 # Shuffling and sorting a row costs about as much as comparing so many fingerprints.
 COMPARISONS_PER_ROW = 100
 
@@ -19,36 +17,20 @@ COMPARISONS_PER_ROW = 100
 def fingerprints(lines: DataFrame) -> DataFrame:
     """`node, fingerprint` for rows of `node, text`, where single spaces separate the words.
 
-    Each distinct word votes on every bit with its hash, weighted by its length. The votes are plain
-    sums in generated code, each holding four 16-bit counters. A long line is counted in parts that
-    cannot overflow them, and the parts are added in counters twice as wide.
+    Each distinct word votes on every bit with its hash. The votes are plain sums in generated code,
+    each holding four 16-bit counters. A line with more distinct words than those can count is taken
+    in parts, whose fingerprints are joined by XOR.
     """
     distinct = F.array_distinct(F.split("text", " "))
     words = lines.select("node", F.posexplode(distinct).alias("place", "word")).selectExpr(
-        "node",
-        f"place div {WORDS_PER_PART} AS part",
-        "xxhash64(word) AS hash",
-        f"least(octet_length(word), {MAX_WEIGHT}) AS weight",
+        "node", f"place div {WORDS_PER_PART} AS part", "xxhash64(word) AS hash"
     )
-    narrow = (f"sum((hash >> {bit} & {EVERY_16TH_BIT}) * weight) AS n{bit}" for bit in range(16))
-    wide = (f"sum(n{bit % 16} >> {bit & 16} & {LOW_16_OF_32_BITS}) AS w{bit}" for bit in range(32))
-    counted = (
-        words.groupBy("node", "part")
-        .agg(F.sum("weight").alias("total"), *map(F.expr, narrow))
-        .groupBy("node")
-        .agg(F.sum("total").alias("total"), *map(F.expr, wide))
-    )
-    won = [
-        f"bigint(2 * (w{bit % 32} >> {bit & 32} & {2**32 - 1}) > total) << {bit}"
-        for bit in range(BITS)
-    ]
-    return counted.selectExpr("node", f"{_either(won)} AS fingerprint")
-
-
-def _either(terms: list[str]) -> str:
-    """The bitwise OR of the terms, as a balanced tree."""
-    middle = len(terms) // 2
-    return f"({_either(terms[:middle])} | {_either(terms[middle:])})" if middle else terms[0]
+    votes = (F.expr(f"sum(hash >> {bit} & {EVERY_16TH_BIT}) AS votes_{bit}") for bit in range(16))
+    # With this head start, a counter reaches bit 14 just if it has more than half the votes.
+    lead = F.expr(f"({2**14 - 1} - count(*) div 2) * {EVERY_16TH_BIT} AS lead")
+    won = (f"(votes_{bit} + lead >> 14 & {EVERY_16TH_BIT}) << {bit}" for bit in range(16))
+    parts = words.groupBy("node", "part").agg(lead, *votes)
+    return parts.groupBy("node").agg(F.bit_xor(F.expr(" | ".join(won))).alias("fingerprint"))
 
 
 def within_distance(distance: int, a: Column, b: Column) -> Column:

@@ -1,9 +1,9 @@
 """Slow and obvious versions of the corpus operators, over lists of `(doc_id, text)`."""
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import batched, combinations
 from math import inf, log10
 
 END = object()
@@ -124,12 +124,12 @@ def edit_distance(a, b):
 
 
 def simhash(line, word_hashes):
-    votes = defaultdict(int)
-    for word in set(line.split()):
-        weight = min(len(word.encode()), 31)
+    fingerprint = 0
+    for part in batched(dict.fromkeys(line.split()), 32_000):
         for bit in range(64):
-            votes[bit] += weight if word_hashes[word] >> bit & 1 else -weight
-    return sum(1 << bit for bit, vote in votes.items() if vote > 0)
+            votes = sum(word_hashes[word] >> bit & 1 for word in part)
+            fingerprint ^= (2 * votes > len(part)) << bit
+    return fingerprint
 
 
 def repeated_lines(docs, word_hashes, distance):

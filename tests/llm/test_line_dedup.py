@@ -1,13 +1,13 @@
 """Fuzzy line deduplication against a comparison of all pairs of lines."""
 
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketlab.llm import line_dedup, queries, remove_repeated_lines
-from basketlab.llm.edit_similarity import edit_similar
+from basketlab.llm.edit_similarity import edit_bound, edit_similar
 from basketlab.llm.simhash import block_masks, fingerprints
 from basketlab.scaling.limits import local_frame
 from tests.helpers import assert_rows, column_of
@@ -37,7 +37,8 @@ def test_any_three_changed_bits_leave_a_block_untouched(rows, count):
 
 
 def test_packed_counters_give_the_plain_fingerprint_at_any_length(spark):
-    lines = ["a", "x" * 99 + " " + one_line(0, 9), one_line(1, 60), one_line(2, 30_000)]
+    huge = " ".join(map("".join, product("abcdef", repeat=6)))
+    lines = ["a", "a b a", one_line(0, 9), one_line(1, 60), huge]
     hashes = word_hashes(spark, lines)
     found = fingerprints(local_frame(spark, list(enumerate(lines)), "node int, text string"))
     unsigned = [fingerprint % 2**64 for _, fingerprint in sorted(found.collect())]
@@ -54,6 +55,14 @@ def test_the_shortcut_never_changes_the_edit_test(spark):
     expected = [(a, b) for a, b in pairs if 5 * edit_distance(a, b) <= max(len(a), len(b))]
     assert 100 < len(expected) < 300
     assert_rows(found.where(edit_similar(F.col("a"), F.col("b"), 0.8)), expected)
+    bounded = found.withColumn("bound", edit_bound(F.col("a"), F.col("b"))).collect()
+    assert all(bound >= edit_distance(a, b) for a, b, bound in bounded)
+
+
+@pytest.mark.parametrize("phrase", ["la ", "one two one three "])
+def test_the_shortcut_keeps_its_place_in_a_repeated_phrase(spark, phrase):
+    a, b = (F.lit(edited(phrase * 3000, seed, 10)) for seed in (1, 2))
+    assert spark.range(1).select(edit_bound(a, b)).first()[0] < 400
 
 
 def test_the_query_equals_brute_force(spark, tmp_path):
