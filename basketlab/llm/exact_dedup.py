@@ -38,7 +38,7 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
         ended = (F.length("digit") < width) & F.lit(offset > 0)
         branches = work.store(_shared_branches(keyed).withColumn("ended", ended))
         # The branches hold text and grow with the corpus, so they are never broadcast.
-        met = salted_join(keyed, branches.frame, ["group", "digit"], "left")
+        met = salted_join(keyed, branches.frame.hint("merge"), ["group", "digit"], "left")
         split = work.store(_follow(met)).frame
         settled.append(split.where(F.isnull("group")).select("row.*", *VERDICT))
         finished = branches.frame.where(~F.col("ended")).isEmpty()
