@@ -30,7 +30,6 @@ from basketlab.llm.support.columns import digest, id_order, whole_text
 from basketlab.llm.support.tasks import map_texts
 from basketlab.llm.support.workspace import Table, Workspace
 from basketlab.scaling.batches import matrix_to_lists
-from basketlab.scaling.joins import salted_join
 from basketlab.scaling.ordering import top_per_group
 
 TREES = 32
@@ -139,9 +138,18 @@ def _connect(work: Workspace, nodes: DataFrame, texts: DataFrame, similarity: Si
     links = work.store(confirm(work.store(likely)))
     components = graph.merge_components(work, graph.no_components(nodes), links)
 
-    regions = _regions(work, forest, components, similarity.region_size)
-    members = work.store(salted_join(regions, nodes.select("node", "sketch"), ["node"]))
-    return graph.connect_buckets(work, members, components, near, confirm)
+    def near_once(a: Column, b: Column) -> Column:
+        """Similar texts share a region in many trees, and are only paired in one of them."""
+        first = F.array_min(F.array_intersect(a["regions"], b["regions"]))
+        return F.when(first == F.col("bucket"), near(a, b)).otherwise(False)
+
+    leaves = _regions(work, forest, components, similarity.region_size)
+    listed = leaves.groupBy("node").agg(F.collect_list("bucket").alias("regions"))
+    sketch = F.col("sketch").withField("regions", F.col("regions")).alias("sketch")
+    members = listed.join(nodes, "node").select(
+        F.explode("regions").alias("bucket"), "node", sketch
+    )
+    return graph.connect_buckets(work, work.store(members), components, near_once, confirm)
 
 
 def _sign(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
