@@ -13,6 +13,7 @@ from basketlab.llm.support.workspace import Table, Workspace
 from basketlab.scaling.joins import salted_join
 
 FIRST_PIVOTS = 8
+FIRST_INSIDE_PIVOTS = 64
 PIVOT_GROWTH = 32
 TILE_SIDE = 256
 
@@ -134,9 +135,15 @@ def _divided_buckets(labelled: DataFrame) -> DataFrame:
 
 
 def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
-    """Mark about so many outsiders per bucket. Buckets with the same members mark the same."""
+    """Mark about so many outsiders per bucket. Buckets with the same members mark the same.
+
+    The first pass also marks some insiders. They take in the outsiders that are near much of the
+    largest component, each of which would otherwise be paired with all those members.
+    """
     draw = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(2**40)) / 2**40
-    is_pivot = (F.col("component") != F.col("largest")) & (draw * F.col("outsiders") < pivots)
+    insiders = FIRST_INSIDE_PIVOTS if pivots == FIRST_PIVOTS else 0
+    inside = F.when(F.col("component") == F.col("largest"), draw * F.col("size") < insiders)
+    is_pivot = inside.otherwise(draw * F.col("outsiders") < pivots)
     return members.select(
         "bucket",
         "node",
