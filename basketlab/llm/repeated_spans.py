@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.suffix_sort import HASH_BASE, sort_suffixes
-from basketlab.llm.support.blocks import BLOCK_BYTES, map_blocks, store_blocks
+from basketlab.llm.support.blocks import BLOCK_BYTES, map_blocks, store_blocks, with_answers
 from basketlab.llm.support.columns import LAST_ID, id_order, whole_text
 from basketlab.llm.support.tasks import (
     as_binary,
@@ -75,21 +75,22 @@ def remove_repeated_spans(
     blocks = store_blocks(work, texts, block_bytes)
     windows = Windows(min_length, min(blocks.rows // BLOCKS_PER_BUCKET + 1, MAX_BUCKETS))
 
-    anchors = map_blocks(blocks, partial(_list_anchors, windows), ANCHORS)
+    anchors = map_blocks(blocks.frame, partial(_list_anchors, windows), ANCHORS)
     answer = "block long, shared array<long>, crowded array<long>"
     answers = map_groups(anchors, "bucket", partial(_find_shared, crowd), answer)
     lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("shared", "crowded"))
-    shared = work.store(answers.groupBy("block").agg(*lists))
+    informed = work.store(with_answers(blocks.frame, answers.groupBy("block").agg(*lists))).frame
+    work.discard(blocks)
 
-    passages = map_blocks(blocks, partial(_list_passages, windows), PASSAGES, shared.frame)
+    passages = map_blocks(informed, partial(_list_passages, windows), PASSAGES)
     judged = map_groups(passages, "key", partial(_judge, min_length), "block long, verdict long")
     verdicts = work.store(judged.groupBy("block").agg(F.collect_list("verdict").alias("verdicts")))
-    return map_blocks(blocks, partial(_cut, windows), RESULT, shared.frame, verdicts.frame)
+    return map_blocks(with_answers(informed, verdicts.frame), partial(_cut, windows), RESULT)
 
 
 @dataclass(frozen=True)
 class Windows:
-    """How windows of `length` bytes are anchored. An anchor's code is its bucket and 32 more bits."""
+    """How windows of `length` bytes are anchored. An anchor's code is a bucket and 32 bits."""
 
     length: int
     buckets: int

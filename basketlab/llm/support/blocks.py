@@ -31,18 +31,17 @@ def store_blocks(work: Workspace, docs: DataFrame, size: int) -> Table:
     return work.store(packed.select(F.monotonically_increasing_id().alias("block"), "payload"))
 
 
-def map_blocks(
-    blocks: Table, step: Callable[..., pa.RecordBatch], schema: str, *answers: DataFrame
-) -> DataFrame:
-    """Call `step(block, documents, **lists)` for every block.
+def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add to the blocks the lists of integers in `answers`, which has at most a row per `block`."""
+    return blocks.join(answers.hint("merge"), "block", "left")
 
-    Each of `answers` has at most one row per `block`. Its other columns are lists of integers,
-    which `step` receives by name as NumPy arrays. They are empty for a block without such a row.
+
+def map_blocks(blocks: DataFrame, step: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """Call `step(block, documents, **answers)` for every block.
+
+    The answers come by name as NumPy arrays, which are empty for a block that got none.
     """
-    frame = blocks.frame
-    for answer in answers:
-        frame = frame.join(answer.hint("merge"), "block", "left")
-    names = frame.columns[2:]
+    names = blocks.columns[2:]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,4 +50,4 @@ def map_blocks(
                 lists = {name: np.asarray(batch[name][row : row + 1].flatten()) for name in names}
                 yield step(batch["block"][row].as_py(), documents, **lists)
 
-    return frame.mapInArrow(run, schema)
+    return blocks.mapInArrow(run, schema)

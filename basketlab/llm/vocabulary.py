@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.gru import END
-from basketlab.llm.support.blocks import map_blocks
+from basketlab.llm.support.blocks import map_blocks, with_answers
 from basketlab.llm.support.tasks import (
     as_binary,
     as_lists,
@@ -63,7 +63,7 @@ def encode_corpus(work: Workspace, blocks: Table, texts: int, size: int) -> tupl
     decimal logarithm of the probability of its words, given their symbols.
     """
     buckets, shapes = blocks.rows // BLOCKS_PER_BUCKET + 1, size // 2
-    questions = map_blocks(blocks, partial(_ask_counts, buckets), QUESTIONS)
+    questions = map_blocks(blocks.frame, partial(_ask_counts, buckets), QUESTIONS)
     answers = work.store(map_groups(questions, "bucket", partial(_add_counts, shapes), ANSWERS))
     lists = answers.frame.where(F.isnull("block"))
     vocabulary = lists.select(F.inline(F.arrays_zip("words", "shapes", "counts")))
@@ -71,13 +71,13 @@ def encode_corpus(work: Workspace, blocks: Table, texts: int, size: int) -> tupl
 
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "counts")))["counts"]
     replies = answers.frame.where(F.isnotnull("block")).groupBy("block")
-    totals = replies.agg(F.flatten(in_order).alias("totals"))
-    encoded = map_blocks(blocks, partial(_encode, buckets, symbols), ENCODED, totals)
+    informed = with_answers(blocks.frame, replies.agg(F.flatten(in_order).alias("totals")))
+    encoded = map_blocks(informed, partial(_encode, buckets, symbols), ENCODED)
     return symbols, work.store(encoded)
 
 
 class BlockWords:
-    """The `distinct` words of a block by bucket, each token's place among them, and text lengths."""
+    """A block's `distinct` words by bucket, its tokens' `places` among them, and text lengths."""
 
     def __init__(self, docs: pa.RecordBatch, buckets: int):
         distinct, places, self.lengths = split_words(pc.ascii_lower(docs["text"]))
