@@ -7,10 +7,12 @@ read from band t on, so texts with a long common prefix lie side by side.
    all of any group of near copies, however large, at two comparisons per text.
 2. Each tree is then cut into regions, which are one band deep unless that holds too many different
    components. Every remaining link inside a region is found.
+3. Each one-band region that was split is searched whole, for the links between the components that
+   are still apart.
 
 All links are confirmed on the full shingle sets, so there is no false one. A pair of similarity s
 shares a first band in some tree with probability 1 - (1 - s**4)**32, which is all but 5 in 10**8
-at 0.8. Only where a region had to grow deeper does a pair need a longer common prefix.
+at 0.8, however many other texts share that band.
 """
 
 import math
@@ -51,7 +53,8 @@ SIGNED = (
 class Similarity:
     """Texts are linked if their sets of `width`-word shingles have this Jaccard `threshold`.
 
-    A region of the forest grows deeper when it holds over `region_size` components.
+    A region of the forest with over `region_size` components is searched in parts before it is
+    searched whole. That changes the work and never the result.
     """
 
     width: int = 5
@@ -143,13 +146,22 @@ def _connect(work: Workspace, nodes: DataFrame, texts: DataFrame, similarity: Si
         first = F.array_min(F.array_intersect(a["regions"], b["regions"]))
         return F.when(first == F.col("bucket"), near(a, b)).otherwise(False)
 
-    leaves = _regions(work, forest, components, similarity.region_size)
-    listed = leaves.groupBy("node").agg(F.collect_list("bucket").alias("regions"))
-    sketch = F.col("sketch").withField("regions", F.col("regions")).alias("sketch")
-    members = listed.join(nodes, "node").select(
-        F.explode("regions").alias("bucket"), "node", sketch
-    )
-    return graph.connect_buckets(work, work.store(members), components, near_once, confirm)
+    def search(leaves: DataFrame, known: Table) -> Table:
+        listed = leaves.groupBy("node").agg(F.collect_list("bucket").alias("regions"))
+        sketch = F.col("sketch").withField("regions", F.col("regions")).alias("sketch")
+        members = listed.join(nodes, "node").select(
+            F.explode("regions").alias("bucket"), "node", sketch
+        )
+        return graph.connect_buckets(work, work.store(members), known, near_once, confirm)
+
+    leaves = forest.select("node", F.col(PREFIXES[0]).alias("bucket"), *PREFIXES[1:])
+    crowded = _crowded(work, leaves, components, similarity.region_size)
+    regions = _regions(work, leaves, crowded, components, similarity.region_size)
+    components = search(regions, components)
+    if not crowded.rows:
+        return components
+    whole = crowded.join_to(leaves.select("node", "bucket"), ["bucket"], "left_semi")
+    return search(whole, components)
 
 
 def _sign(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -208,17 +220,24 @@ def _closest_neighbours(forest: DataFrame) -> DataFrame:
     return graph.distinct_pairs(best.withColumnsRenamed({"node": "a", "neighbour": "b"}))
 
 
-def _regions(work: Workspace, forest: DataFrame, components: Table, size: int) -> DataFrame:
+def _crowded(work: Workspace, leaves: DataFrame, components: Table, size: int) -> Table:
+    """`bucket, count` for the regions with over `size` components."""
+    present = graph.with_component(leaves, components).select("bucket", "component").distinct()
+    return work.store(present.groupBy("bucket").count().where(F.col("count") > size))
+
+
+def _regions(
+    work: Workspace, leaves: DataFrame, crowded: Table, components: Table, size: int
+) -> DataFrame:
     """`node, bucket`: each leaf's shortest prefix with up to `size` components, or its longest."""
-    leaves = forest.select("node", F.col(PREFIXES[0]).alias("bucket"), *PREFIXES[1:])
     for prefix in PREFIXES[1:]:
-        present = graph.with_component(leaves, components).select("bucket", "component").distinct()
-        crowded = work.store(present.groupBy("bucket").count().where(F.col("count") > size))
         if not crowded.rows:
             break
         deeper = F.when(F.isnull("count"), F.col("bucket")).otherwise(F.xxhash64("bucket", prefix))
         split = crowded.join_to(leaves, ["bucket"], "left").withColumn("bucket", deeper)
         leaves = work.store(split.drop("count")).frame
+        if prefix != PREFIXES[-1]:
+            crowded = _crowded(work, leaves, components, size)
     return leaves.select("node", "bucket")
 
 

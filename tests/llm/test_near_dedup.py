@@ -1,5 +1,7 @@
 """The LSH forest against a comparison of all pairs of documents."""
 
+from random import Random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -53,6 +55,20 @@ def test_chains_the_threshold_and_a_large_group_with_a_fringe(spark):
     assert_rows(found, expected)
 
 
+def test_a_crowd_of_copies_that_only_their_original_links_is_one_group(spark):
+    def copy(n):
+        changed = Random(n).sample(range(100), 10)
+        return " ".join(f"c{n}w{k}" if k in changed else f"w{k}" for k in range(100))
+
+    docs = list(enumerate([numbered_words(0, 100), *map(copy, range(300))]))
+    assert sum(kept for *_, kept in near_duplicates(docs[1:], 1)) == 300
+    expected = near_duplicates(docs, 1)
+    assert sum(kept for *_, kept in expected) == 1
+    found = mark_near_duplicates(frame_of(spark, docs), Similarity(width=1, region_size=8))
+    assert found.where("kept").count() == 1
+    assert_rows(found, expected)
+
+
 def test_odd_rows_are_marked_and_one_of_each_group_stays(spark):
     docs = with_clashing_columns(frame_of(spark, awkward_documents()))
     expected = [(None, 76, 7, False), *[(7, 76, 7, True)] * 3, (None, 76, None, True)]
