@@ -8,14 +8,20 @@ from basketlab.llm.support.columns import let
 LOOKAHEAD_WORDS = 64
 
 
-def edit_similar(a: Column, b: Column, similarity: float) -> Column:
+def allowed_edits(length_a: Column, length_b: Column, similarity: float) -> Column:
+    """The largest edit distance at which texts of these lengths reach `similarity`."""
+    return F.floor(F.greatest(length_a, length_b) * (1 - similarity) + 1e-9).cast("int")
+
+
+def edit_similar(a: Column, b: Column, similarity: float, bound_from: int = 0) -> Column:
     """Whether one minus the edit distance over the longer length reaches `similarity`.
 
     The distance takes time in the square of the length. It is only computed for the pairs that
-    `edit_bound` does not already accept.
+    `edit_bound` does not already accept, which is tried from `bound_from` characters on.
     """
-    allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9).cast("int")
-    return (edit_bound(a, b) <= allowed) | (F.call_function("levenshtein", a, b, allowed) >= 0)
+    allowed = allowed_edits(F.length(a), F.length(b), similarity)
+    accepted = (F.length(a) >= bound_from) & (edit_bound(a, b) <= allowed)
+    return accepted | (F.call_function("levenshtein", a, b, allowed) >= 0)
 
 
 def edit_bound(a: Column, b: Column) -> Column:

@@ -6,13 +6,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.llm import simhash
+from basketlab.llm import shared_runs, simhash
 from basketlab.llm.edit_similarity import edit_similar
 from basketlab.llm.support import graph
 from basketlab.llm.support.columns import digest, id_order, let, whole_text
 from basketlab.llm.support.workspace import Table, Workspace
+from basketlab.scaling.joins import spread_by
 
 CROWDED_BUCKET = 1000
+# For unlike lines with fewer characters, the bound costs more than the edit distance itself.
+LONG_LINE = 2000
 # A run of anything but letters, unless it is a lone space, which needs no replacing.
 GAP = r"[^\p{IsAlphabetic}\n](?:[^\p{IsAlphabetic}\n]+|(?<! ))"
 
@@ -23,9 +26,14 @@ def remove_repeated_lines(
     """Keep only the first line, by `doc_id` and line number, of each connected group of lines.
 
     Lines end at line feeds. They are normalised to their lower-case words, without numbers and
-    punctuation. Two lines are linked if they are then equal, or if their SimHash fingerprints
-    differ in at most `max_distance` bits and one minus their edit distance over the longer length
-    is at least `min_similarity`. Every such link counts. Lines without a letter all stay.
+    punctuation. Lines without a letter all stay.
+
+    Two lines are linked if one minus their edit distance over the longer length is then at least
+    `min_similarity`. Lines whose SimHash fingerprints differ in at most `max_distance` bits are
+    tested first, and then all that are still apart and share a run of characters. There is no false
+    link. A pair right at the threshold whose edits fall on random characters is missed at most once
+    in a hundred times, and less often with fewer or clustered edits. Edits at even steps along a
+    whole line can hide a link.
 
     Returns the rows of `docs` with the remaining `text`, the original `n_lines`, and the numbers
     from 0 of the `removed_lines`. A null text stays null and has no lines. A null `doc_id` is the
@@ -33,6 +41,8 @@ def remove_repeated_lines(
     document and get equal results. Lines of any length are compared whole, and no rows give no
     rows. Other columns are kept, except that the new ones replace those of the same name.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be in (0, 1], got {min_similarity}")
     work = Workspace(docs.sparkSession, "line-dedup")
     numbered = docs.select(*_document(), F.posexplode(_normal_lines()).alias("number", "text"))
     worded = numbered.where(F.col("text") != "")
@@ -75,8 +85,16 @@ def _without(lines: Column, removed: Column) -> Column:
 def _similar_lines(work: Workspace, lines: DataFrame, distance: int, similarity: float) -> Table:
     """The components of the distinct lines."""
     # Partial aggregation removes a task's copies of a hot line before the one shuffle of the text.
-    distinct = lines.dropDuplicates(["node"])
-    prints = work.store(simhash.fingerprints(distinct))
+    distinct = work.store(lines.dropDuplicates(["node"])).frame
+    components = _link_fingerprints(work, distinct, distance, similarity)
+    return _link_shared_runs(work, distinct, components, similarity)
+
+
+def _link_fingerprints(
+    work: Workspace, lines: DataFrame, distance: int, similarity: float
+) -> Table:
+    """Connect the closest copies cheaply, so that their many shared runs need no search."""
+    prints = work.store(simhash.fingerprints(lines))
     masks = simhash.block_masks(distance, prints.rows)
     near = partial(simhash.within_distance, distance)
     members = work.store(_with_partner(work, prints.frame, masks, near))
@@ -86,10 +104,28 @@ def _similar_lines(work: Workspace, lines: DataFrame, distance: int, similarity:
         return graph.with_texts(work, pairs, texts).where(alike).select("a", "b")
 
     suspects = work.store(members.frame.select("node").distinct(), members)
-    texts = work.store(suspects.join_to(lines, ["node"], "left_semi").distinct()).frame
+    texts = work.store(suspects.join_to(lines, ["node"], "left_semi")).frame
     return graph.connect_buckets(work, members, graph.no_components(lines), near, confirm)
 
 
+def _link_shared_runs(
+    work: Workspace, lines: DataFrame, components: Table, similarity: float
+) -> Table:
+    """Extend `components` by every link between two lines that share a run of characters."""
+    runs = shared_runs.runs(spread_by(graph.with_component(lines, components), "node"), similarity)
+    owner = F.xxhash64("component")
+    buckets = runs.groupBy("bucket").agg((F.min(owner) != F.max(owner)).alias("divided"))
+    divided = work.store(buckets.where("divided").select("bucket"))
+    members = work.store(shared_runs.sketched(divided.join_to(runs.drop("component"), ["bucket"])))
+
+    def confirm(pairs: Table) -> DataFrame:
+        alike = edit_similar(F.col("text_a"), F.col("text_b"), similarity, LONG_LINE)
+        return graph.with_ends(pairs.frame, lines, "text").where(alike).select("a", "b")
+
+    near = partial(shared_runs.within_reach, similarity)
+    return graph.connect_buckets(work, members, components, near, confirm)
+
+
 def _with_partner(
     work: Workspace, prints: DataFrame, masks: list[int], near: Callable[[Column, Column], Column]
 ) -> DataFrame:

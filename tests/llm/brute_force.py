@@ -6,6 +6,8 @@ from fractions import Fraction
 from itertools import batched, combinations
 from math import inf, log10
 
+import numpy as np
+
 END = object()
 
 
@@ -115,12 +117,12 @@ def normal_line(line):
 
 
 def edit_distance(a, b):
-    row = list(range(len(b) + 1))
+    letters = np.array([ord(y) for y in b])
+    row = places = np.arange(len(b) + 1)
     for i, x in enumerate(a, 1):
-        above, row = row, [i]
-        for j, y in enumerate(b, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
-    return row[-1]
+        from_above = np.append(i, np.minimum(row[1:] + 1, row[:-1] + (letters != ord(x))))
+        row = np.minimum.accumulate(from_above - places) + places
+    return int(row[-1])
 
 
 def simhash(line, word_hashes):
@@ -132,14 +134,13 @@ def simhash(line, word_hashes):
     return fingerprint
 
 
-def repeated_lines(docs, word_hashes, distance):
+def repeated_lines(docs):
     """`doc_id, text, removed_lines` for documents with distinct ids."""
     lines = {normal_line(line) for _, text in docs for line in (text or "").split("\n")} - {""}
-    prints = {line: simhash(line, word_hashes) for line in lines}
     links = [
         (a, b)
         for a, b in combinations(lines, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= distance
+        if 5 * abs(len(a) - len(b)) <= max(len(a), len(b))
         and 5 * edit_distance(a, b) <= max(len(a), len(b))
     ]
     groups, seen = components(lines, links), set()

@@ -1,6 +1,6 @@
 """Fuzzy line deduplication against a comparison of all pairs of lines."""
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 from random import Random
 
 import pytest
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlab.llm import line_dedup, queries, remove_repeated_lines
 from basketlab.llm.edit_similarity import edit_bound, edit_similar
+from basketlab.llm.shared_runs import run_width
 from basketlab.llm.simhash import block_masks, fingerprints
 from basketlab.scaling.limits import local_frame
 from tests.helpers import assert_rows, column_of
@@ -20,10 +21,6 @@ def word_hashes(spark, texts):
     return dict(column_of(spark, words, "word string").select("word", F.xxhash64("word")).collect())
 
 
-def expected_rows(spark, docs, distance):
-    return list(repeated_lines(docs, word_hashes(spark, dict(docs).values()), distance))
-
-
 def one_line(seed, words):
     return prose(seed, words).replace("\n", " ")
 
@@ -71,17 +68,44 @@ def test_the_query_equals_brute_force(spark, tmp_path):
     # The same words in another order have the same fingerprint, and fail the edit test.
     texts += [" ".join(sorted(notice.split())), f"  {notice.upper()}!\r\n", None, "", "ÉTÉ\nété\n"]
     docs = list(enumerate(texts))
-    expected = expected_rows(spark, docs, 3)
+    expected = list(repeated_lines(docs))
     found = queries.texts_without_repeated_lines(spark, write_documents(tmp_path, docs[::-1]))
     assert_rows(found.select("doc_id", "text", "removed_lines"), expected)
     assert sum(3 in removed for _, _, removed in expected) > 3 and expected[25][2] == []
 
 
+@pytest.mark.parametrize("length", [5, 10, 20, 35, 65, 130, 515])
+def test_random_edits_at_the_threshold_leave_a_run_of_the_searched_width(length):
+    random, width, missed = Random(0), run_width(2 ** (length.bit_length() - 1), 0.8), 0
+    for _ in range(5000):
+        places = [-1, *sorted(random.sample(range(length), length // 5)), length]
+        missed += all(after - before <= width for before, after in pairwise(places))
+    assert missed <= 50
+
+
+def test_edit_similarity_alone_decides_which_lines_are_linked(spark):
+    # The typing errors are made up for the test.
+    def mistyped(line, errors):
+        places = Random(line).sample(range(len(line)), errors)
+        return "".join("ж" if at in places else letter for at, letter in enumerate(line))
+
+    texts = []
+    for n, words in enumerate([2, 3, 5, 10, 20, 30, 50] * 2):
+        a, b, c, d = (one_line(f"{kind}{n}", words) for kind in "abcd")
+        texts += [a, edited(a, n, 1 + words // 10), b, mistyped(b, len(b) // 5)]
+        texts += [c, "z" * (len(c) // 4) + c, d, mistyped(d, len(d) // 5 + 1)]
+    docs = list(enumerate(texts))
+    expected = list(repeated_lines(docs))
+    found = remove_repeated_lines(frame_of(spark, docs))
+    assert found.where("text = ''").count() == sum(not text for _, text, _ in expected) > 30
+    assert_rows(found.select("doc_id", "text", "removed_lines"), expected)
+
+
 def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "CROWDED_BUCKET", 5)
     docs = [(n, edited(one_line("crowd", 20), n, 1 + n % 2)) for n in range(60)]
     found = remove_repeated_lines(frame_of(spark, docs), max_distance=5)
-    assert_rows(found.select("doc_id", "text", "removed_lines"), expected_rows(spark, docs, 5))
+    assert_rows(found.select("doc_id", "text", "removed_lines"), list(repeated_lines(docs)))
 
 
 def test_odd_rows_and_a_very_long_line(spark):
