@@ -16,8 +16,10 @@ from basketlab.scaling.joins import spread_by
 CROWDED_BUCKET = 1000
 # For unlike lines with fewer characters, the bound costs more than the edit distance itself.
 LONG_LINE = 2000
-# A run of anything but letters, unless it is a lone space, which needs no replacing.
-GAP = r"[^\p{IsAlphabetic}\n](?:[^\p{IsAlphabetic}\n]+|(?<! ))"
+LETTER = r"\p{IsAlphabetic}"
+# A run of anything but letters and digits, unless it is a lone space, which needs no replacing.
+GAP = r"[^\p{IsAlphabetic}\p{N}](?:[^\p{IsAlphabetic}\p{N}]+|(?<! ))"
+SPACES = r"\p{IsWhite_Space}+"
 
 
 def remove_repeated_lines(
@@ -25,8 +27,9 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Keep only the first line, by `doc_id` and line number, of each connected group of lines.
 
-    Lines end at line feeds. They are normalised to their lower-case words, without numbers and
-    punctuation. Lines without a letter all stay.
+    Lines end at line feeds. They are normalised to their lower-case words and numbers, without
+    punctuation. A line without a letter stands for itself, apart from its spacing. Blank lines all
+    stay.
 
     Two lines are linked if one minus their edit distance over the longer length is then at least
     `min_similarity`. Lines whose SimHash fingerprints differ in at most `max_distance` bits are
@@ -70,8 +73,11 @@ def _document() -> tuple[Column, Column]:
 
 
 def _normal_lines() -> Column:
-    spaced = F.regexp_replace(F.lower(whole_text()), GAP, " ")
-    return F.transform(F.split(spaced, "\n"), lambda line: F.trim(line))
+    def normal(line: Column) -> Column:
+        worded = F.when(line.rlike(LETTER), F.regexp_replace(F.lower(line), GAP, " "))
+        return F.trim(worded.otherwise(F.regexp_replace(line, SPACES, " ")))
+
+    return F.transform(F.split(whole_text(), "\n"), normal)
 
 
 def _without(lines: Column, removed: Column) -> Column:

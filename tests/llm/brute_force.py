@@ -113,7 +113,8 @@ def near_duplicates(docs, width):
 
 
 def normal_line(line):
-    return " ".join(re.findall(r"[^\W\d_]+", line.lower()))
+    worded = any(map(str.isalpha, line))
+    return " ".join(re.findall(r"[^\W_]+", line.lower()) if worded else line.split())
 
 
 def edit_distance(a, b):

@@ -108,6 +108,15 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     assert_rows(found.select("doc_id", "text", "removed_lines"), list(repeated_lines(docs)))
 
 
+def test_numbers_count_and_lines_without_letters_lose_their_copies(spark):
+    # The date and the totals are made up for the test.
+    first = "Total: 12\n2024-01-31\n \n---\n1+2"
+    docs = [(1, first), (2, "Total: 98,400,113\n 2024-01-31\r\n \n---\n1-2\nTOTAL 12!")]
+    expected = [(1, first, []), (2, "Total: 98,400,113\n \n1-2", [1, 3, 5])]
+    found = remove_repeated_lines(frame_of(spark, docs))
+    assert_rows(found.select("doc_id", "text", "removed_lines"), expected)
+
+
 def test_odd_rows_and_a_very_long_line(spark):
     long = one_line("long", 20_000)
     rows = [(None, "a\nb"), (7, "a\nc"), (7, "a\nc"), (8, "c"), (1, long), (2, f"{long} the")]
