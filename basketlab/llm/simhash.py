@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 BITS = 64
 WORDS_PER_PART = 32_000
 EVERY_16TH_BIT = 0x0001_0001_0001_0001
+EVERY_32ND_BIT = 0x0000_0001_0000_0001
+LOW_16_OF_32_BITS = 0x0000_FFFF_0000_FFFF
 # Shuffling and sorting a row costs about as much as comparing so many fingerprints.
 COMPARISONS_PER_ROW = 100
 
@@ -19,18 +21,23 @@ def fingerprints(lines: DataFrame) -> DataFrame:
 
     Each distinct word votes on every bit with its hash. The votes are plain sums in generated code,
     each holding four 16-bit counters. A line with more distinct words than those can count is taken
-    in parts, whose fingerprints are joined by XOR.
+    in parts, whose votes are added in counters twice as wide for one majority over the whole line.
     """
     distinct = F.array_distinct(F.split("text", " "))
     words = lines.select("node", F.posexplode(distinct).alias("place", "word")).selectExpr(
         "node", f"place div {WORDS_PER_PART} AS part", "xxhash64(word) AS hash"
     )
     votes = (F.expr(f"sum(hash >> {bit} & {EVERY_16TH_BIT}) AS votes_{bit}") for bit in range(16))
-    # With this head start, a counter reaches bit 14 just if it has more than half the votes.
-    lead = F.expr(f"({2**14 - 1} - count(*) div 2) * {EVERY_16TH_BIT} AS lead")
-    won = (f"(votes_{bit} + lead >> 14 & {EVERY_16TH_BIT}) << {bit}" for bit in range(16))
-    parts = words.groupBy("node", "part").agg(lead, *votes)
-    return parts.groupBy("node").agg(F.bit_xor(F.expr(" | ".join(won))).alias("fingerprint"))
+    parts = words.groupBy("node", "part").agg(F.count("*").alias("voters"), *votes)
+    totals = (
+        F.expr(f"sum(votes_{bit % 16} >> {bit & 16} & {LOW_16_OF_32_BITS}) AS total_{bit}")
+        for bit in range(32)
+    )
+    # With this head start, a counter reaches bit 30 just if it has more than half the votes.
+    lead = F.expr(f"({2**30 - 1} - sum(voters) div 2) * {EVERY_32ND_BIT} AS lead")
+    won = (f"(total_{bit} + lead >> 30 & {EVERY_32ND_BIT}) << {bit}" for bit in range(32))
+    counted = parts.groupBy("node").agg(lead, *totals)
+    return counted.select("node", F.expr(" | ".join(won)).alias("fingerprint"))
 
 
 def within_distance(distance: int, a: Column, b: Column) -> Column:

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import batched, combinations
+from itertools import combinations
 from math import inf, log10
 
 import numpy as np
@@ -127,11 +127,10 @@ def edit_distance(a, b):
 
 
 def simhash(line, word_hashes):
-    fingerprint = 0
-    for part in batched(dict.fromkeys(line.split()), 32_000):
-        for bit in range(64):
-            votes = sum(word_hashes[word] >> bit & 1 for word in part)
-            fingerprint ^= (2 * votes > len(part)) << bit
+    fingerprint, voters = 0, set(line.split())
+    for bit in range(64):
+        votes = sum(word_hashes[word] >> bit & 1 for word in voters)
+        fingerprint |= (2 * votes > len(voters)) << bit
     return fingerprint
 
 

@@ -1,6 +1,6 @@
 """Fuzzy line deduplication against a comparison of all pairs of lines."""
 
-from itertools import combinations, pairwise, product
+from itertools import combinations, islice, pairwise, product
 from random import Random
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketlab.llm import line_dedup, queries, remove_repeated_lines
 from basketlab.llm.edit_similarity import edit_bound, edit_similar
 from basketlab.llm.shared_runs import run_width
-from basketlab.llm.simhash import block_masks, fingerprints
+from basketlab.llm.simhash import WORDS_PER_PART, block_masks, fingerprints
 from basketlab.scaling.limits import local_frame
 from tests.helpers import assert_rows, column_of
 from tests.llm.brute_force import edit_distance, normal_line, repeated_lines, simhash
@@ -42,6 +42,13 @@ def test_packed_counters_give_the_plain_fingerprint_at_any_length(spark):
     assert unsigned == [simhash(line, hashes) for line in lines]
 
 
+def test_one_more_word_barely_moves_the_fingerprint_of_a_line_in_parts(spark):
+    line = " ".join(map("".join, islice(product("abcdef", repeat=6), WORDS_PER_PART)))
+    lines = local_frame(spark, [(0, line), (1, f"the {line}")], "node int, text string")
+    (_, a), (_, b) = fingerprints(lines).collect()
+    assert ((a ^ b) % 2**64).bit_count() <= 3
+
+
 def test_the_shortcut_never_changes_the_edit_test(spark):
     random, pairs = Random(0), []
     for _ in range(400):
