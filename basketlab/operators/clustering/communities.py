@@ -1,11 +1,10 @@
 """Soft clustering of baskets into overlapping communities of items (Hofmann's aspect model, 1999).
 
-The model is a table with a row per item, however many there are. In each pass of
-expectation-maximisation, every block of baskets is sent the rows of its own items and divides its
-mentions of them among the communities. Spark adds those up into the next table.
+The model holds every item, however many there are. In each pass of expectation-maximisation, every
+block of baskets is sent the weights of its own items and divides its mentions of them among the
+communities. Spark adds those up into the next model.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,11 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.values import constant, element_type_of
-from basketlab.operators.mining.blocks import Block, unpack_blocks
-from basketlab.operators.routing import RoutedBlocks
-from basketlab.scaling.batches import as_matrix, matrix_to_lists
-from basketlab.scaling.storage import materialize
+from basketlab.functions.values import element_type_of
+from basketlab.operators.routing import PARCELS, ItemModel, RoutedBlocks, ServedBlock
+from basketlab.scaling.batches import Slots, from_dense, matrix_to_lists, to_dense
 
 PASSES = 6
 STEPS_PER_PASS = 16
@@ -46,60 +43,56 @@ def soft_communities(baskets: DataFrame, k: int, seed: int, passes: int = PASSES
     A basket without items has an even mixture. Where no community leads, `community` is null.
     """
     blocks, item_type = RoutedBlocks(baskets, "items"), element_type_of(baskets, "items")
-    draws = (F.pmod(F.xxhash64("item", F.lit(seed), F.lit(n)), F.lit(100)) + 1.0 for n in range(k))
-    weights = blocks.items().withColumn("weights", F.array(*draws))
+
+    def draws(item: Column) -> Column:
+        hashes = (F.xxhash64(item, F.lit(seed), F.lit(n)) for n in range(k))
+        return F.array(*(F.pmod(each, F.lit(100)) + 1 for each in hashes))
+
+    weights = blocks.fill(draws, k)
     blocks.cache()
     try:
         for _ in range(passes):
-            divide = partial(_divide_mentions, _totals(weights, k))
-            schema = f"item {item_type}, weights array<double>"
-            divided = _with_weights(blocks, weights).drop("keys").mapInArrow(divide, schema)
-            weights = materialize(divided.groupBy("item").agg(_summed(k)))
+            divide = partial(_divide_mentions, _totals(weights))
+            weights = blocks.add_up(blocks.map_blocks(weights, divide, PARCELS), k)
     finally:
         blocks.release()
 
-    totals = _totals(weights, k)
-    shares = F.zip_with("weights", constant(list(totals), "array<double>"), lambda x, y: x / y)
-    inferred = _with_weights(blocks, weights).mapInArrow(
-        partial(_infer_mixtures, totals), f"key {blocks.key_type}, mixture array<double>"
-    )
+    totals = _totals(weights)
+    share, infer = partial(_share_out, totals), partial(_infer_mixtures, totals)
+    profiles = blocks.map_items(weights, share, f"item {item_type}, shares array<double>")
+    schema = f"key {blocks.key_type}, mixture array<double>"
+    inferred = blocks.map_blocks(weights, infer, schema, keyed=True)
     top = F.array_max("mixture")
     leads = F.size(F.array_remove("mixture", top)) == k - 1
     community = F.when(leads, F.array_position("mixture", top) - 1).cast("int")
     mixtures = blocks.with_other_columns(inferred).withColumn("community", community)
-    return Communities(weights.select("item", shares.alias("shares")), mixtures)
-
-
-def _summed(k: int) -> Column:
-    return F.array(*(F.zeroifnull(F.sum(F.get("weights", n))) for n in range(k))).alias("weights")
+    return Communities(profiles, mixtures)
 
 
-def _totals(weights: DataFrame, k: int) -> np.ndarray:
-    return np.maximum(weights.agg(_summed(k)).first()["weights"], np.finfo(float).tiny)
+def _totals(weights: ItemModel) -> np.ndarray:
+    return np.maximum(weights.totals(np.sum, "double"), np.finfo(float).tiny)
 
 
-def _with_weights(blocks: RoutedBlocks, weights: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("code", "weights")))["weights"]
-    return blocks.with_rows_of(weights, in_order.alias("weights"))
+def _share_out(totals: np.ndarray, items: pa.Array, weights: Slots) -> list:
+    return [items, matrix_to_lists(to_dense(weights, len(items), len(totals)) / totals)]
 
 
 class _Fit:
     """The mixtures of a block's baskets, and how each of its items leans to the communities."""
 
-    def __init__(self, block: Block, weights: pa.ListScalar, totals: np.ndarray):
+    def __init__(self, block: ServedBlock, totals: np.ndarray):
         self.block, self.sizes = block, (totals / totals.sum())[:, None]
-        known = as_matrix(weights.values).T if weights.is_valid else np.zeros((len(totals), 0))
-        self.believed = self.leanings = _shrunk(known, self.sizes)
-        self.mixtures = np.full((len(totals), block.size), 1 / len(totals))
+        self.believed = self.leanings = _shrunk(block.counts, self.sizes)
+        self.mixtures = np.full((len(totals), len(block.lengths)), 1 / len(totals))
 
     def step(self) -> np.ndarray:
         """Divide every mention, update the mixtures, and return the mentions by item."""
         rows, codes = self.block.rows, self.block.codes
         parts = self.mixtures.take(rows, axis=1) * (self.leanings / self.sizes).take(codes, axis=1)
         parts /= parts.sum(axis=0)
-        self.mixtures = MIXTURE_PRIOR + _sums(parts, rows, self.block.size)
+        self.mixtures = MIXTURE_PRIOR + _sums(parts, rows, len(self.block.lengths))
         self.mixtures /= self.mixtures.sum(axis=0)
-        return _sums(parts, codes, len(self.block.items))
+        return _sums(parts, codes, self.block.counts.shape[1])
 
 
 def _sums(parts: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
@@ -110,27 +103,19 @@ def _shrunk(mentions: np.ndarray, prior: np.ndarray) -> np.ndarray:
     return (mentions + PRIOR_MENTIONS * prior) / (mentions.sum(axis=0) + PRIOR_MENTIONS)
 
 
-def _divide_mentions(
-    totals: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _divide_mentions(totals: np.ndarray, block: ServedBlock) -> list:
     """Each block takes several steps on its own, so that few passes over the cluster suffice."""
-    for batch in batches:
-        for (_, block), weights in zip(unpack_blocks(batch), batch["weights"]):
-            fit = _Fit(block, weights, totals)
-            for step in range(STEPS_PER_PASS):
-                mentions = fit.step()
-                # The first steps only let the mixtures catch up with the model.
-                if step >= STEPS_PER_PASS // 4:
-                    fit.leanings = _shrunk(mentions, fit.believed)
-            yield pa.record_batch({"item": block.items, "weights": matrix_to_lists(mentions.T)})
-
-
-def _infer_mixtures(
-    totals: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for (_, block), keys, weights in zip(unpack_blocks(batch), batch["keys"], batch["weights"]):
-            fit = _Fit(block, weights, totals)
-            for _ in range(STEPS_PER_PASS):
-                fit.step()
-            yield pa.record_batch({"key": keys.values, "mixture": matrix_to_lists(fit.mixtures.T)})
+    fit = _Fit(block, totals)
+    for step in range(STEPS_PER_PASS):
+        mentions = fit.step()
+        # The first steps only let the mixtures catch up with the model.
+        if step >= STEPS_PER_PASS // 4:
+            fit.leanings = _shrunk(mentions, fit.believed)
+    return block.parcels(from_dense(mentions.T))
+
+
+def _infer_mixtures(totals: np.ndarray, block: ServedBlock) -> list:
+    fit = _Fit(block, totals)
+    for _ in range(STEPS_PER_PASS):
+        fit.step()
+    return [block.stored["keys"][0].values, matrix_to_lists(fit.mixtures.T)]

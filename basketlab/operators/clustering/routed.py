@@ -1,6 +1,7 @@
 """Many binary points whose centroids are too large to send to every task, and so are routed."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -8,122 +9,152 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.values import constant, element_type_of, type_of
-from basketlab.operators.clustering.binary import Clusters
-from basketlab.operators.clustering.joined import StoredCentroidSpace, TableCentroids
-from basketlab.operators.clustering.space import Pass
-from basketlab.operators.mining.blocks import Block, unpack_blocks
-from basketlab.operators.routing import RoutedBlocks, join_by_block
-from basketlab.scaling.batches import as_one_list, matrix_to_lists
+from basketlab.functions.values import constant, element_type_of
+from basketlab.operators.clustering.binary import Clusters, sum_of_squares
+from basketlab.operators.clustering.centroids import own_centroids
+from basketlab.operators.clustering.space import Pass, TableSpace
+from basketlab.operators.routing import PARCELS, ItemModel, RoutedBlocks, ServedBlock
+from basketlab.scaling.batches import Slots, as_one_list, matrix_to_lists
 from basketlab.scaling.limits import local_frame
 from basketlab.scaling.storage import materialize
 
 
-class RoutedSpace(StoredCentroidSpace):
+@dataclass(frozen=True)
+class RoutedCentroids:
+    """The clusters' `totals`, among which they keep their `numbers` when others vanish.
+
+    They come either from a `table`, or from the `members` that a pass found in each block.
+    """
+
+    clusters: Clusters
+    totals: ItemModel
+    numbers: np.ndarray
+    table: DataFrame | None = None
+    members: DataFrame | None = None
+
+
+class RoutedSpace(TableSpace[RoutedCentroids]):
     """Points `entity, features`. Other columns are carried through to the assignments."""
 
     def __init__(self, points: DataFrame):
-        super().__init__(points)
-        self._blocks = RoutedBlocks(points, "features")
+        self.points, self._blocks = points, RoutedBlocks(points, "features")
+
+    def start(self, seeds: Sequence) -> tuple[RoutedCentroids, list]:
+        centroids = self.from_table(materialize(own_centroids(self.points, seeds)))
+        return centroids, centroids.clusters.labels
+
+    def from_table(self, centroids: DataFrame) -> RoutedCentroids:
+        clusters = Clusters.of(centroids)
+        k, number = len(clusters.labels), F.array_position(_labels(clusters), F.col("cluster")) - 1
+        counts = centroids.select("feature", number, "total").toDF("item", "number", "count")
+        return RoutedCentroids(clusters, self._blocks.load(counts, k), np.arange(k), centroids)
+
+    def to_table(self, centroids: RoutedCentroids) -> DataFrame:
+        if centroids.table is not None:
+            return centroids.table.select("cluster", "feature", "total", "size")
+        clusters, numbers, width = centroids.clusters, centroids.numbers, centroids.totals.width
+
+        def name_totals(features: pa.Array, cells: Slots) -> list:
+            feature, number = np.divmod(cells[0], width)
+            owner = np.searchsorted(numbers, number)
+            return [owner, features.take(feature), cells[1], np.array(clusters.sizes)[owner]]
+
+        rest = f"feature {element_type_of(self.points, 'features')}, total long, size long"
+        totals = self._blocks.map_items(centroids.totals, name_totals, f"cluster int, {rest}")
+        figures = zip(clusters.labels, clusters.sizes, clusters.squares)
+        all_zero = [(label, None, 0, size) for label, size, square in figures if not square]
+        marks = local_frame(totals.sparkSession, all_zero, f"cluster {clusters.label_type}, {rest}")
+        return totals.withColumn("cluster", F.get(_labels(clusters), "cluster")).union(marks)
+
+    def assign(self, centroids: RoutedCentroids, all_distances: bool = False) -> DataFrame:
+        clusters = centroids.clusters
+        schema = f"key {self._blocks.key_type}, cluster int, distance double"
+        if all_distances:
+            schema += ", distances array<double>"
+        per_point = partial(_per_point, clusters, centroids.numbers, all_distances)
+        placed = self._blocks.map_blocks(centroids.totals, per_point, schema, keyed=True)
+        labelled = placed.withColumn("cluster", F.get(_labels(clusters), "cluster"))
+        return self._blocks.with_other_columns(labelled if clusters.labels else labelled.limit(0))
+
+    def step(
+        self, runs: Sequence[tuple[RoutedCentroids, RoutedCentroids | None]]
+    ) -> list[tuple[RoutedCentroids, Pass]]:
+        self._blocks.cache()
+        return [self._step(now, before) for now, before in runs]
 
     def close(self) -> None:
         self._blocks.release()
 
-    def _point_sums(self, centroids: TableCentroids) -> DataFrame:
-        schema = f"key {self._blocks.key_type}, _extent long, _sums array<double>"
-        per_point = partial(_per_point, len(centroids.clusters.labels))
-        sums = self._with_totals(centroids).mapInArrow(per_point, schema)
-        return self._blocks.with_other_columns(sums)
-
     def _step(
-        self, now: TableCentroids, before: TableCentroids | None
-    ) -> tuple[TableCentroids, Pass]:
-        self._blocks.cache()
-        earlier = now.members
-        if earlier is None and before is not None:
-            earlier = self._outcome(before, None)
-        outcome = materialize(self._outcome(now, earlier))
-        shares = outcome.select(F.inline("shares")).groupBy("cluster")
-        summed = shares.sum("size", "ones", "moved", "cost").collect()
-        labels, sizes, ones, moved, cost = zip(*summed)
-        table = materialize(self._centroid_table(outcome, labels, sizes, ones))
-        updated = TableCentroids(Clusters.of(table), table, members=outcome)
-        return updated, Pass(sum(moved), len(labels), sum(cost))
-
-    def _with_totals(self, centroids: TableCentroids) -> DataFrame:
-        """The blocks with `cells`: the totals that concern each, by cluster and feature number."""
-        owner = _place_of_cluster(centroids.clusters.labels, centroids.clusters.label_type)
-        cells = F.collect_list(F.struct(owner, "code", "total")).alias("cells")
-        totals = centroids.table.withColumnRenamed("feature", "item")
-        return self._blocks.with_rows_of(totals, cells)
-
-    def _outcome(self, centroids: TableCentroids, earlier: DataFrame | None) -> DataFrame:
-        """Per block: each point's label, and its share of each cluster's figures and totals."""
-        label, feature = centroids.clusters.label_type, element_type_of(self.points, "features")
-        blocks = self._with_totals(centroids).drop("keys")
-        if earlier is None:
-            blocks = blocks.withColumn("labels", F.lit(None).cast(f"array<{label}>"))
-        else:
-            blocks = join_by_block(blocks, earlier.select("block", "labels"))
+        self, now: RoutedCentroids, before: RoutedCentroids | None
+    ) -> tuple[RoutedCentroids, Pass]:
+        outcome = materialize(self._outcome(now, before))
+        shares = outcome.select(F.inline("shares")).groupBy("place").sum("size", "moved", "cost")
+        places, sizes, moved, cost = map(list, zip(*sorted(shares.collect())))
+        totals, numbers = self._blocks.add_up(outcome, now.totals.width), now.numbers[places]
+        squares = totals.totals(sum_of_squares, "decimal(38,0)")
+        clusters = Clusters(
+            labels=[now.clusters.labels[place] for place in places],
+            label_type=now.clusters.label_type,
+            sizes=sizes,
+            squares=[int(squares[number]) for number in numbers],
+        )
+        updated = RoutedCentroids(clusters, totals, numbers, members=outcome)
+        return updated, Pass(sum(moved), len(places), sum(cost))
+
+    def _outcome(self, now: RoutedCentroids, before: RoutedCentroids | None) -> DataFrame:
+        """Per block: its share of each cluster's totals and figures, and each point's cluster."""
+        earlier = places_before = None
+        if before is not None:
+            members = self._outcome(before, None) if now.members is None else now.members
+            earlier = members.select("block", "nearest")
+            places_before = np.array(list(map(before.clusters.labels.index, now.clusters.labels)))
         schema = f"""
-            block long,
-            labels array<{label}>,
-            shares array<struct<cluster {label}, size long, ones long, moved long, cost double>>,
-            totals array<struct<cluster {label}, feature {feature}, total long>>"""
-        return blocks.mapInArrow(partial(_per_block, centroids.clusters), schema)
-
-    @staticmethod
-    def _centroid_table(outcome: DataFrame, labels: tuple, sizes: tuple, ones: tuple) -> DataFrame:
-        cells = outcome.select(F.inline("totals"))
-        place = _place_of_cluster(labels, type_of(cells, "cluster"))
-        size = F.get(constant(sizes, "array<long>"), place).alias("size")
-        table = cells.groupBy("cluster", "feature").agg(F.sum("total").alias("total"), size)
-        all_zero = [(label, None, 0, n) for label, n, held in zip(labels, sizes, ones) if not held]
-        return table.union(local_frame(table.sparkSession, all_zero, table.schema.toDDL()))
-
-
-def _place_of_cluster(labels: list | tuple, label_type: str) -> Column:
-    in_order = constant(labels, f"array<{label_type}>")
-    return (F.array_position(in_order, F.col("cluster")) - 1).cast("int")
-
-
-def _blocks_with_dots(batch: pa.RecordBatch, k: int) -> Iterator[tuple[Block, np.ndarray]]:
-    for (_, block), cells in zip(unpack_blocks(batch), batch["cells"]):
-        totals = np.zeros((k, len(block.items)))
-        if cells.is_valid:
-            owner, code, total = map(np.asarray, cells.values.flatten())
-            totals[owner, code] = total
-        dots = [np.bincount(block.rows, row[block.codes], block.size) for row in totals]
-        yield block, np.array(dots, np.float64).reshape(k, block.size)
-
-
-def _per_point(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for (block, dots), keys in zip(_blocks_with_dots(batch, k), batch["keys"]):
-            columns = [keys.values, block.lengths(), matrix_to_lists(dots.T)]
-            yield pa.record_batch(columns, ["key", "_extent", "_sums"])
-
-
-def _per_block(clusters: Clusters, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    k = len(clusters.labels)
-    for batch in batches:
-        labels = pa.array(clusters.labels, batch["labels"].type.value_type)
-        for row, (block, dots) in enumerate(_blocks_with_dots(batch, k)):
-            nearest, distances = clusters.measure(block.lengths(), dots)
-            taken, earlier = labels.take(nearest), batch["labels"][row].values
-            movers = nearest if earlier is None else nearest[np.array(taken) != np.array(earlier)]
-            owners = nearest[block.rows]
-            present, sizes = np.unique(nearest, return_counts=True)
-            shares = {
-                "cluster": labels.take(present),
-                "size": sizes,
-                "ones": np.bincount(owners, minlength=k)[present],
-                "moved": np.bincount(movers, minlength=k)[present],
-                "cost": np.bincount(nearest, distances.min(axis=1))[present],
-            }
-            cells, counts = np.unique(block.codes * np.int64(k) + owners, return_counts=True)
-            features = block.items.take(cells // k)
-            totals = {"cluster": labels.take(cells % k), "feature": features, "total": counts}
-            lists = [taken, *(pa.record_batch(part).to_struct_array() for part in (shares, totals))]
-            columns = [batch["block"][row : row + 1], *map(as_one_list, lists)]
-            yield pa.record_batch(columns, ["block", "labels", "shares", "totals"])
+            {PARCELS},
+            shares array<struct<place long, size long, moved long, cost double>>,
+            nearest binary"""
+        per_block = partial(_per_block, now.clusters, now.numbers, places_before)
+        return self._blocks.map_blocks(now.totals, per_block, schema, more=earlier)
+
+
+def _labels(clusters: Clusters) -> Column:
+    return constant(clusters.labels, f"array<{clusters.label_type}>")
+
+
+def _measure(
+    clusters: Clusters, numbers: np.ndarray, block: ServedBlock
+) -> tuple[np.ndarray, np.ndarray]:
+    totals = np.ascontiguousarray(block.counts[numbers])
+    dots = [np.bincount(block.rows, row[block.codes], len(block.lengths)) for row in totals]
+    return clusters.measure(block.lengths, np.array(dots, np.float64))
+
+
+def _per_point(
+    clusters: Clusters, numbers: np.ndarray, all_distances: bool, block: ServedBlock
+) -> list:
+    nearest, distances = _measure(clusters, numbers, block)
+    found = [block.stored["keys"][0].values, nearest, distances[np.arange(len(nearest)), nearest]]
+    return [*found, matrix_to_lists(distances)] if all_distances else found
+
+
+def _per_block(
+    clusters: Clusters, numbers: np.ndarray, places_before: np.ndarray | None, block: ServedBlock
+) -> list:
+    nearest, distances = _measure(clusters, numbers, block)
+    movers = nearest
+    if places_before is not None:
+        earlier = np.frombuffer(block.stored["nearest"][0].as_buffer(), np.int16)
+        movers = nearest[places_before[nearest] != earlier]
+    present, sizes = np.unique(nearest, return_counts=True)
+    shares = {
+        "place": present,
+        "size": sizes,
+        "moved": np.bincount(movers, minlength=len(numbers))[present],
+        "cost": np.bincount(nearest, distances.min(axis=1))[present],
+    }
+    cells = block.codes * len(block.counts) + numbers[nearest][block.rows]
+    return [
+        *block.parcels(np.unique(cells, return_counts=True)),
+        as_one_list(pa.record_batch(shares).to_struct_array()),
+        [nearest.astype(np.int16).tobytes()],
+    ]

@@ -1,18 +1,99 @@
-"""Meeting baskets with a table per item that is too large to send to every task.
+"""Meeting baskets with a model of their items that is too large to send to every task.
 
-The baskets stay in their blocks, and each block is sent the rows of only the items it has. A pass
-therefore shuffles rows per item and block, never per basket, and an item that is in most baskets
-weighs no more than the number of blocks.
+The baskets stay in their blocks, and the items are dealt into shards and numbered there once. In a
+pass, each shard and block exchange one packed parcel with the counts of only the items they share.
+No name travels again, and an item that is in most baskets weighs no more than the number of blocks.
 """
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from basketlab.functions.values import type_of
 from basketlab.operators.mining.blocks import pack_blocks
+from basketlab.scaling.batches import Slots, add_slots, as_one_list, from_dense, ragged_range
 from basketlab.scaling.joins import spread_by
+from basketlab.scaling.parcels import pack_slots, unpack_slots
 from basketlab.scaling.storage import materialize
 
+# A route is one item of one block.
+ROUTES_PER_SHARD = 500_000
+CELLS = "shard int, cells binary"
+PARCELS = f"block long, parcels array<struct<{CELLS}>>"
+
+
+@dataclass(frozen=True)
+class ItemModel:
+    """`width` counts for each item, stored as a row `shard, cells` per shard.
+
+    A count has the slot `place * width + number`, where `place` is its item's in the shard.
+    """
+
+    table: DataFrame
+    width: int
+
+    def totals(self, measure: Callable[[np.ndarray], float], data_type: str) -> list:
+        """For each count's number, the sum over the shards of a `measure` of those counts."""
+        width, schema = self.width, StructType.fromDDL(f"number long, part {data_type}")
+        layout = to_arrow_schema(schema)
+
+        def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells in (cells for batch in batches for cells in batch["cells"]):
+                slots, counts = unpack_slots(cells.as_py())
+                numbers = slots % width
+                parts = [measure(counts[numbers == number]) for number in range(width)]
+                yield pa.record_batch([np.arange(width), parts], schema=layout)
+
+        by_number = self.table.mapInArrow(per_shard, schema).groupBy("number")
+        sums = dict(by_number.sum("part").collect())
+        return [sums.get(number, 0) for number in range(width)]
+
+
+@dataclass(frozen=True)
+class ServedBlock:
+    """A block with its part of a model: basket `rows[i]` holds an item with `counts[:, codes[i]]`.
+
+    Codes run through the `shards` in turn, each from its `starts`. `stored` is the block's row.
+    """
+
+    stored: pa.Table
+    lengths: np.ndarray
+    rows: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+    shards: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, stored: pa.Table, parcels: pa.Table, width: int) -> "ServedBlock":
+        """Unpack a block and the parcels that it was sent."""
+        order, shards, starts = _by_shard(stored["shards"][0])
+        lengths, codes = (_integers(stored[name][0]) for name in ("lengths", "codes"))
+        counts, renumbered = np.zeros((len(order), width)), np.empty_like(order)
+        renumbered[order] = np.arange(len(order))
+        start_of = dict(zip(shards.tolist(), starts.tolist()))
+        for shard, cells in zip(parcels["shard"].to_pylist(), parcels["cells"]):
+            slots, values = unpack_slots(cells.as_py())
+            counts.put(start_of[shard] * width + slots, values)
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        return cls(stored, lengths, rows, renumbered[codes], counts.T, shards, starts)
+
+    def parcels(self, cells: Slots) -> list:
+        """The columns `PARCELS`, for new counts in the slots `code * width + number`."""
+        (slots, values), firsts = cells, self.starts * len(self.counts)
+        spans = pairwise([*np.searchsorted(slots, firsts), len(slots)])
+        packed = [pack_slots((slots[a:b] - at, values[a:b])) for at, (a, b) in zip(firsts, spans)]
+        addressed = pa.record_batch({"shard": self.shards, "cells": pa.array(packed, pa.binary())})
+        return [self.stored["block"], as_one_list(addressed.to_struct_array())]
+
 
 class RoutedBlocks:
     """Stored blocks of the lists in one column. The other columns form the `keys` of a block."""
@@ -23,13 +104,20 @@ class RoutedBlocks:
         fields = ["int", *(type_of(baskets, name) for name in self._others)]
         self.key_type = f"struct<{', '.join(f'c{n} {kind}' for n, kind in enumerate(fields))}>"
         keyed = baskets.select(F.lit(0), column, key.cast(self.key_type))
-        packed = pack_blocks(keyed.toDF("group", "items", "key"))
+        packed = pack_blocks(keyed.toDF("group", "items", "key")).drop("group", "counts", "longest")
         stored = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-        routes = stored.select("block", F.posexplode("items").alias("code", "item"))
-        self._blocks, self._routes = spread_by(stored, "block"), spread_by(routes, "item")
+
+        (routes,) = stored.agg(F.zeroifnull(F.sum(F.size("items")))).first()
+        cores = baskets.sparkSession.sparkContext.defaultParallelism
+        shards = F.lit(max(routes // ROUTES_PER_SHARD + 1, cores))
+        dealt = F.transform("items", lambda item: F.pmod(F.xxhash64(item), shards).cast("int"))
+        addressed = stored.withColumn("shards", dealt)
+        self._shards = materialize(_number_items(addressed))
+        self._blocks = spread_by(addressed.drop("items"), "block")
+        self._routes = spread_by(self._shards.drop("items"), "shard")
 
     def cache(self) -> None:
-        """Keep blocks and routes in place for many passes, so that only the table's rows move."""
+        """Keep blocks and routes in place for many passes, so that only the parcels move."""
         if not self._blocks.is_cached:
             self._blocks.persist()
             self._routes.persist()
@@ -39,14 +127,69 @@ class RoutedBlocks:
         self._blocks.unpersist()
         self._routes.unpersist()
 
-    def items(self) -> DataFrame:
-        """Every `item` once."""
-        return self._routes.select("item").distinct()
+    def fill(self, counts: Callable[[Column], Column], width: int) -> ItemModel:
+        """The model in which every item has the array that `counts` makes of it."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells = [pack_slots(from_dense(np.asarray(row.values))) for row in batch["counts"]]
+                yield pa.record_batch({"shard": batch["shard"], "cells": cells})
+
+        rows = self._shards.select("shard", F.flatten(F.transform("items", counts)).alias("counts"))
+        return ItemModel(materialize(rows.mapInArrow(pack, CELLS)), width)
+
+    def load(self, counts: DataFrame, width: int) -> ItemModel:
+        """The model of the rows `item, number, count`, as far as the baskets have their items."""
+
+        def pack(rows: pa.Table) -> pa.Table:
+            cells = add_slots([(rows["slot"].to_numpy(), rows["count"].to_numpy())])
+            return pa.table({"shard": rows["shard"][:1], "cells": [pack_slots(cells)]})
+
+        items = self._shards.select("shard", F.posexplode("items").alias("place", "item"))
+        slot = F.col("place").cast("long") * width + F.col("number")
+        placed = items.join(counts, "item").select("shard", slot.alias("slot"), "count")
+        return ItemModel(materialize(placed.groupBy("shard").applyInArrow(pack, CELLS)), width)
+
+    def add_up(self, outcome: DataFrame, width: int) -> ItemModel:
+        """The model that is the sum of what the blocks returned in the columns `PARCELS`."""
+        parcels = outcome.select("block", F.inline("parcels"))
+        sums = _meet("shard", self._routes, parcels, partial(_add_parcels, width), CELLS)
+        return ItemModel(materialize(sums), width)
+
+    def map_blocks(
+        self,
+        model: ItemModel,
+        step: Callable[[ServedBlock], list],
+        schema: str,
+        *,
+        keyed: bool = False,
+        more: DataFrame | None = None,
+    ) -> DataFrame:
+        """The columns that `step` makes of each block and its part of the model.
+
+        The block's row has its `keys` if it is `keyed`, and the columns of its row in `more`.
+        """
+        width, blocks = model.width, self._blocks if keyed else self._blocks.drop("keys")
+        if more is not None:
+            # These rows compress so well that Spark would take them for small and broadcast them.
+            blocks = blocks.join(more.hint("merge"), "block", "left")
+
+        def serve(stored: pa.Table, parcels: pa.Table) -> list:
+            return step(ServedBlock.of(stored, parcels, width))
 
-    def with_rows_of(self, table: DataFrame, gathered: Column) -> DataFrame:
-        """The blocks with an aggregate of the table's rows for their `item`, numbered by `code`."""
-        routed = self._routes.join(table, "item").groupBy("block").agg(gathered)
-        return join_by_block(self._blocks, routed)
+        send = partial(_send_parcels, width)
+        sent = _meet("shard", self._routes, model.table, send, f"block long, {CELLS}")
+        return _meet("block", blocks, sent, serve, schema)
+
+    def map_items(
+        self, model: ItemModel, step: Callable[[pa.Array, Slots], list], schema: str
+    ) -> DataFrame:
+        """The columns that `step` makes of each shard's items and their counts."""
+
+        def read(shard: pa.Table, stored: pa.Table) -> list:
+            return step(shard["items"][0].values, _cells_of(stored))
+
+        return _meet("shard", self._shards.select("shard", "items"), model.table, read, schema)
 
     def with_other_columns(self, rows: DataFrame) -> DataFrame:
         """Replace the column `key`, taken from a block's `keys`, by the columns that it holds."""
@@ -54,6 +197,91 @@ class RoutedBlocks:
         return rows.select(*others, *rows.drop("key").columns)
 
 
-def join_by_block(blocks: DataFrame, more: DataFrame) -> DataFrame:
-    """Join without a broadcast: these rows compress so well that Spark takes them for small."""
-    return blocks.join(more.hint("merge"), "block", "left")
+def _meet(
+    key: str,
+    left: DataFrame,
+    right: DataFrame,
+    step: Callable[[pa.Table, pa.Table], list],
+    schema: str,
+) -> DataFrame:
+    """The columns that `step` makes of both sides' rows, for one `key` at a time."""
+    struct = StructType.fromDDL(schema)
+    layout = to_arrow_schema(struct)
+
+    def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        return pa.table(step(ours, theirs), names=layout.names).cast(layout)
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, struct)
+
+
+def _number_items(blocks: DataFrame) -> DataFrame:
+    """Per shard: its distinct `items`, and the `places` of those that each of its `blocks` has."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, items, dealt in (row for batch in batches for row in zip(*batch.columns)):
+            order, shards, starts = _by_shard(dealt)
+            lists = pa.ListArray.from_arrays([*starts, len(order)], items.values.take(order))
+            columns = [shards, pa.repeat(block, len(shards)), lists]
+            yield pa.record_batch(columns, ["shard", "block", "items"])
+
+    def number(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("block")
+        lists = rows["items"].combine_chunks()
+        encoded = lists.flatten().dictionary_encode()
+        places = np.split(encoded.indices.to_numpy(), np.cumsum(lists.value_lengths())[:-1])
+        columns = {
+            "shard": rows["shard"][:1],
+            "items": as_one_list(encoded.dictionary),
+            "size": [len(encoded.dictionary)],
+            "blocks": as_one_list(rows["block"].combine_chunks()),
+            "places": [[some.tobytes() for some in places]],
+        }
+        return pa.table(columns)
+
+    items = f"items {type_of(blocks, 'items')}"
+    filled = blocks.where(F.size("items") > 0).select("block", "items", "shards")
+    by_shard = filled.mapInArrow(deal, f"shard int, block long, {items}").groupBy("shard")
+    schema = f"shard int, {items}, size long, blocks array<long>, places array<binary>"
+    return by_shard.applyInArrow(number, schema)
+
+
+def _by_shard(dealt: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of a block's items by shard, its shards, and where each starts in that order."""
+    shards = np.asarray(dealt.values)
+    order = np.argsort(shards, kind="stable")
+    return order, *np.unique(shards[order], return_index=True)
+
+
+def _integers(stored: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(stored.as_buffer(), np.int32).astype(np.int64)
+
+
+def _places_by_block(route: pa.Table) -> dict[int, np.ndarray]:
+    return dict(zip(route["blocks"][0].as_py(), map(_integers, route["places"][0].values)))
+
+
+def _cells_of(stored: pa.Table) -> Slots:
+    return unpack_slots(stored["cells"][0].as_py()) if len(stored) else add_slots([])
+
+
+def _send_parcels(width: int, route: pa.Table, stored: pa.Table) -> list:
+    (slots, counts), places_of, parcels = _cells_of(stored), _places_by_block(route), []
+    starts = np.searchsorted(slots, np.arange(route["size"][0].as_py() + 1) * width)
+    for places in places_of.values():
+        lengths = starts[places + 1] - starts[places]
+        found = ragged_range(starts[places], lengths)
+        shifts = np.repeat((np.arange(len(places)) - places) * width, lengths)
+        parcels.append(pack_slots((slots[found] + shifts, counts[found])))
+    return [list(places_of), pa.repeat(route["shard"][0], len(parcels)), parcels]
+
+
+def _add_parcels(width: int, route: pa.Table, parcels: pa.Table) -> list:
+    places_of = _places_by_block(route)
+
+    def placed(block: pa.Scalar, cells: pa.BinaryScalar) -> Slots:
+        slots, counts = unpack_slots(cells.as_py())
+        code, number = np.divmod(slots, width)
+        return places_of[block.as_py()][code] * width + number, counts
+
+    total = add_slots(map(placed, parcels["block"], parcels["cells"]))
+    return [route["shard"], [pack_slots(total)]]

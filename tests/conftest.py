@@ -4,8 +4,9 @@ import os
 from contextlib import chdir
 
 import pytest
+from pyspark.sql import functions as F
 
-from basketlab.scaling.limits import MAX_LOCAL_ROWS, MAX_MODEL_CELLS, session_settings
+from basketlab.scaling.limits import MAX_LOCAL_ROWS, MAX_MODEL_CELLS, row_bytes, session_settings
 from basketlab.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import TREES, Tables, baskets_of
@@ -72,6 +73,25 @@ def trees(spark):
     return baskets_of(spark, TREES)
 
 
+@pytest.fixture
+def stored_bytes(spark, monkeypatch):
+    """A function that gives the size of all that was materialized since it was last called."""
+    frame_class, stored = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recorded(frame):
+        stored.append(checkpoint(frame))
+        return stored[-1]
+
+    def measure():
+        sizes = [frame.agg(F.sum(row_bytes(frame.schema))).first()[0] or 0 for frame in stored]
+        stored.clear()
+        return sum(sizes)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recorded)
+    return measure
+
+
 @pytest.fixture(params=["within limits", "beyond limits"])
 def either_size(request, spark):
     """Run a test twice: as it is, and as if no data were small enough to collect or broadcast."""
