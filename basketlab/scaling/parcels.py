@@ -9,13 +9,18 @@ from basketlab.scaling.batches import Slots
 
 # The number of slots, the bytes in the widest gap and value, and whether all values are whole.
 HEADER = "<qBB?"
+# The last bits of a fraction do not compress. Without these it has 11 digits, however tiny it is.
+DROPPED_BITS = 15
 
 
 def pack_slots(vector: Slots) -> bytes:
-    """Pack non-negative values without loss. Bytes of equal rank compress side by side."""
+    """Pack non-negative values: exactly if all are whole, and else to 11 significant digits.
+
+    Bytes of equal rank are compressed side by side.
+    """
     slots, values = vector
     is_whole = bool((values == np.floor(values)).all())
-    numbers = values.astype(np.int64) if is_whole else values.view(np.int64)
+    numbers = values.astype(np.int64) if is_whole else _leading_bits(values)
     gaps, counts = _split_bytes(np.diff(slots, prepend=0)), _split_bytes(numbers)
     header = struct.pack(HEADER, len(slots), len(gaps), len(counts), is_whole)
     return header + pa.compress(b"".join(gaps + counts), "zstd", asbytes=True)
@@ -27,7 +32,11 @@ def unpack_slots(parcel: bytes) -> Slots:
     content = pa.decompress(parcel[struct.calcsize(HEADER) :], size * (gaps + counts), "zstd")
     ranks = np.frombuffer(content, np.uint8).reshape(gaps + counts, size)
     slots, numbers = _join_bytes(ranks[:gaps]).cumsum(), _join_bytes(ranks[gaps:])
-    return slots, numbers if is_whole else numbers.view(np.float64)
+    return slots, numbers if is_whole else (numbers << DROPPED_BITS).view(np.float64)
+
+
+def _leading_bits(fractions: np.ndarray) -> np.ndarray:
+    return (fractions.view(np.int64) + 2**DROPPED_BITS // 2) >> DROPPED_BITS
 
 
 def _split_bytes(numbers: np.ndarray) -> list[bytes]:
