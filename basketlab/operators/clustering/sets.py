@@ -28,7 +28,8 @@ from basketlab.scaling.batches import (
     ragged_range,
     to_dense,
 )
-from basketlab.scaling.limits import collect_bounded, max_model_cells
+from basketlab.scaling.limits import MAX_LOCAL_BYTES, max_model_cells, row_bytes
+from basketlab.scaling.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -126,18 +127,20 @@ class SetSpace(TableSpace[SetCentroids]):
         """The space for `k` clusters and any given centroids, or None if they could be too large.
 
         A feature has a total in no more clusters than it has points, which bounds every pass.
+        Spark measures that, and no feature leaves the executors unless all of them fit.
         """
         uses = points.select(F.explode("features").alias("feature"), F.lit(True).alias("in_point"))
         if centroids is not None:
             uses = uses.union(centroids.select("feature", F.lit(False)))
         cells = F.least(F.count_if("in_point"), F.lit(k)) + F.count_if(~F.col("in_point"))
         by_feature = uses.dropna().groupBy("feature")
-        vocabulary = by_feature.agg(cells.alias("cells"), F.xxhash64("feature").alias("hash"))
-        limit = max_model_cells(points.sparkSession)
-        table = collect_bounded(vocabulary, limit)
-        if table is None or table["cells"].to_numpy().sum() > limit:
+        hashed = F.xxhash64("feature").alias("hash")
+        vocabulary = materialize(by_feature.agg(cells.alias("cells"), hashed))
+        measures = F.count("*"), F.sum("cells"), F.sum(row_bytes(vocabulary.schema))
+        features, totals, size = vocabulary.agg(*map(F.zeroifnull, measures)).first()
+        if max(features, totals) > max_model_cells(points.sparkSession) or size > MAX_LOCAL_BYTES:
             return None
-        table = table.sort_by("hash")
+        table = vocabulary.drop("cells").toArrow().sort_by("hash")
         hashes = table["hash"].to_numpy()
         if (hashes[1:] == hashes[:-1]).any():
             return None
