@@ -18,6 +18,7 @@ from basketlab.operators.clustering.lloyd import MAX_PASSES, Clustering
 from basketlab.operators.clustering.seeds import sample_seeds
 from basketlab.operators.distances import item_distances, squared_distance
 from basketlab.operators.vectors import contains_item
+from basketlab.scaling.packed_vectors import store_packed
 from basketlab.scaling.storage import materialize, write_record, write_table
 from basketlab.sources.text import ordered_baskets
 
@@ -68,7 +69,8 @@ def dense_classes(
     The vectors hold zeros and ones. The final centroids are stored in the same blocks.
     """
     candidates = _as_candidates(state_list)
-    points = restrict_entities(vectors.withColumnRenamed("state", "entity"), candidates)
+    listed = restrict_entities(vectors.withColumnRenamed("state", "entity"), candidates)
+    points = store_packed(listed)
     classes = first_assignment(points, k, seed, candidates, skip_missing=True)
     first = classes.select(F.explode("members"), "cluster")
     final = kmeans(points, k, seed, candidates, skip_missing=True)

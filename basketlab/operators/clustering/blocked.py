@@ -18,12 +18,14 @@ from basketlab.operators.clustering.centroids import update_centroids
 from basketlab.operators.clustering.dense import squared_norms
 from basketlab.operators.clustering.joined import StoredCentroidSpace, TableCentroids
 from basketlab.operators.clustering.space import MAX_CLUSTERS
-from basketlab.scaling.batches import as_matrix, as_one_list, matrix_to_lists
+from basketlab.scaling.batches import as_one_list, matrix_to_lists
 from basketlab.scaling.joins import salted_join
 from basketlab.scaling.limits import require_rows
+from basketlab.scaling.packed_vectors import pack_column, stack_vectors, store_packed, vectors_of
 from basketlab.scaling.storage import materialize
 
 ENTITIES_PER_TILE = 256
+LARGEST_EXACT_SUM = 2**53
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,10 @@ class BlockedSpace(StoredCentroidSpace):
     centroid_columns = ("cluster", "block", "size", "centroid")
 
     def __init__(self, points: DataFrame):
-        super().__init__(points.select("entity", "block", "vector"))
+        super().__init__(store_packed(points))
         block, entity = type_of(points, "block"), type_of(points, "entity")
         runs = self.points.sortWithinPartitions("block")
-        schema = f"block {block}, entities array<{entity}>, cells binary"
+        schema = f"block {block}, entities array<{entity}>, cells array<binary>"
         self._tiles = materialize(runs.mapInArrow(_pack_tiles, schema))
 
     def _summary(self, centroids: DataFrame) -> BlockedClusters:
@@ -79,12 +81,13 @@ class BlockedSpace(StoredCentroidSpace):
             rows = (zip(batch["entities"], batch["cells"], batch["means"]) for batch in batches)
             for entities, cells, means in chain.from_iterable(rows):
                 if sizes:
-                    tile = np.frombuffer(cells.as_buffer()).reshape(len(entities), -1)
+                    tile = stack_vectors(vectors_of(cells.values))
                     scaled = matrix_to_lists(_scaled_distances(tile, means.values, sizes))
                     yield pa.record_batch({"entity": entities.values, "scaled": scaled})
 
         in_order = F.sort_array(F.collect_list(F.struct("cluster", "centroid")))["centroid"]
-        by_block = centroids.table.groupBy("block").agg(in_order.alias("means"))
+        packed = pack_column(centroids.table.select("cluster", "block", "centroid"), "centroid")
+        by_block = packed.groupBy("block").agg(in_order.alias("means"))
         # These rows compress so well that Spark would take them for small and broadcast them.
         met = salted_join(self._tiles, by_block.hint("merge"), ["block"], "left")
         schema = f"entity {type_of(self.points, 'entity')}, scaled array<double>"
@@ -104,19 +107,25 @@ def _pack_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, run in groupby(range(len(batch)), key=blocks.__getitem__):
             for rows in batched(run, ENTITIES_PER_TILE):
                 tile = batch[rows[0] : rows[-1] + 1]
-                cells = [as_matrix(tile["vector"]).tobytes()]
+                cells = as_one_list(tile["vector"])
                 columns = [tile["block"][:1], as_one_list(tile["entity"]), cells]
                 yield pa.record_batch(columns, ["block", "entities", "cells"])
 
 
 def _scaled_distances(tile: np.ndarray, centroids: pa.Array | None, sizes: list[int]) -> np.ndarray:
     """The squared length of `size * point - sum of members`, for each point and cluster."""
-    means = None if centroids is None else as_matrix(centroids)
+    means = None if centroids is None else stack_vectors(vectors_of(centroids))
     if means is None or means.shape != (len(sizes), tile.shape[1]):
         raise ValueError("vectors and centroids must have the same blocks")
-    columns = []
-    for size, mean in zip(sizes, means):
-        whole = np.rint(size * mean)
-        total = np.where(whole / size == mean, whole, size * mean)
-        columns.append(squared_norms(size * tile - total))
-    return np.stack(columns, axis=1)
+    n = np.array(sizes, np.float64)
+    sums = n[:, None] * means
+    whole = np.rint(sums)
+    is_whole = whole / n[:, None] == means
+    largest_gap = n.max() * np.abs(tile).max(initial=0) + np.abs(whole).max(initial=0)
+    is_small = largest_gap**2 * tile.shape[1] < LARGEST_EXACT_SUM
+    # Multiplying out the square leaves one matrix product, which is exact on small whole numbers.
+    if is_small and is_whole.all() and (np.rint(tile) == tile).all():
+        products = tile @ whole.T
+        return np.outer(squared_norms(tile), n * n) - 2 * n * products + squared_norms(whole)
+    totals = np.where(is_whole, whole, sums)
+    return np.stack([squared_norms(size * tile - total) for size, total in zip(n, totals)], axis=1)

@@ -1,21 +1,26 @@
 """Centroid tables and member lists, for any given assignment of points to clusters."""
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import batched, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.items import item_set
+from basketlab.functions.values import type_of
 from basketlab.functions.vectors import is_blocked
 from basketlab.operators.baskets import distinct_items, latest_baskets
 from basketlab.operators.clustering.space import MAX_CLUSTERS
-from basketlab.scaling.batches import as_matrix, matrix_to_lists
 from basketlab.scaling.joins import lookup_join
 from basketlab.scaling.limits import require_rows
+from basketlab.scaling.packed_vectors import is_packed, pack_vectors, stack_vectors, vectors_of
 from basketlab.scaling.storage import materialize
 
+SUMS_PER_BATCH = 64
+
 
 def as_pairs(points: DataFrame) -> DataFrame:
     """Binary points in the form `entity, feature`, with no pair twice."""
@@ -43,6 +48,8 @@ def own_centroids(points: DataFrame, entities: Sequence) -> DataFrame:
     """Each of the entities that is a point, as the centroid of a cluster of its own."""
     chosen = points.where(F.col("entity").isin(list(entities)))
     cluster, size = F.col("entity").alias("cluster"), F.lit(1).cast("long").alias("size")
+    if is_blocked(points) and is_packed(points):
+        return _block_means(chosen.select(cluster, "block", "vector"))
     if "vector" in points.columns:
         block = ["block"] if is_blocked(points) else []
         centroid = F.col("vector").cast("array<double>").alias("centroid")
@@ -78,22 +85,41 @@ def cluster_means(points: DataFrame) -> DataFrame:
 def _block_means(members: DataFrame) -> DataFrame:
     """Each task adds up its own blocks by cluster, and a shuffle brings those sums together."""
     key = ["cluster", "block"]
-    vector = F.col("vector").cast("array<double>")
-    single = members.select(*key, F.lit(1).cast("long").alias("size"), vector.alias("vector"))
-    partial = single.sortWithinPartitions(*key).mapInArrow(_add_runs, single.schema)
-    sums = partial.repartition(*key).sortWithinPartitions(*key).mapInArrow(_add_runs, single.schema)
-    mean = F.transform("vector", lambda total: total / F.col("size"))
-    return sums.select(*key, "size", mean.alias("centroid"))
+    sized = ", ".join([*(f"{name} {type_of(members, name)}" for name in key), "size long"])
+    single = members.select(*key, F.lit(1).cast("long").alias("size"), "vector")
+    add, divide = partial(_add_runs, _as_sums), partial(_add_runs, _as_means)
+    sums = single.sortWithinPartitions(*key).mapInArrow(add, f"{sized}, vector binary")
+    together = sums.repartition(*key).sortWithinPartitions(*key)
+    means = together.mapInArrow(divide, f"{sized}, vector array<double>")
+    return means.withColumnRenamed("vector", "centroid")
+
+
+def _add_runs(
+    encode: Callable[[Sequence[int], Sequence[np.ndarray]], pa.Array],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for some in batched(_run_sums(batches), SUMS_PER_BATCH):
+        *key, sizes, totals = zip(*some)
+        columns = [*(pa.array(part, part[0].type) for part in key), sizes, encode(sizes, totals)]
+        yield pa.record_batch(columns, ["cluster", "block", "size", "vector"])
+
+
+def _run_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The cluster, block, size and sum of each run of rows with the same cluster and block."""
+    rows = (row for batch in batches for row in zip(*batch.columns[:3], vectors_of(batch[3])))
+    for key, run in groupby(rows, key=lambda row: row[:2]):
+        size = total = 0
+        for _, _, members, vector in run:
+            size, total = size + members.as_py(), total + stack_vectors([vector])
+        yield *key, size, total[0]
 
 
-def _add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
-    for key, run in groupby(rows, key=lambda row: row.select(["cluster", "block"])):
-        size = total = 0
-        for row in run:
-            size, total = size + row["size"][0].as_py(), total + as_matrix(row["vector"])
-        sized = key.append_column("size", pa.array([size]))
-        yield sized.append_column("vector", matrix_to_lists(total))
+def _as_sums(_: Sequence[int], totals: Sequence[np.ndarray]) -> pa.Array:
+    return pack_vectors(totals)
+
+
+def _as_means(sizes: Sequence[int], totals: Sequence[np.ndarray]) -> pa.Array:
+    return pa.array([total / size for size, total in zip(sizes, totals)], pa.list_(pa.float64()))
 
 
 def binary_centroids(ones: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from basketlab.operators.clustering.space import MAX_CLUSTERS, Space, TableSpace
 from basketlab.operators.vectors import incidence
 from basketlab.scaling.joins import lookup_join
 from basketlab.scaling.ordering import number_rows
+from basketlab.scaling.packed_vectors import store_packed
 from basketlab.scaling.storage import materialize
 
 
@@ -152,7 +153,12 @@ def nearest_others(points: DataFrame) -> DataFrame:
 
     Every point is a centroid to all others, so this is for few points, which may be of any length.
     """
-    own = materialize(cluster_means(points.withColumn("cluster", F.col("entity"))))
+    if is_blocked(points):
+        points = store_packed(points)
+        own = points.dropna(subset="entity").toDF("cluster", "block", "centroid")
+        own = own.withColumn("size", F.lit(1))
+    else:
+        own = materialize(cluster_means(points.withColumn("cluster", F.col("entity"))))
     names = number_rows(_entities(points).toDF("neighbour"), "neighbour", "place")
     measured = assign_nearest(points, own, all_distances=True)
     cells = measured.select("entity", F.posexplode("distances").alias("place", "distance"))

@@ -1,5 +1,9 @@
 """Squared Euclidean distances. Between binary vectors that is the number of differing features."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from basketlab.operators.baskets import distinct_items, latest_baskets
 from basketlab.operators.mining.counting import BasketCounter
 from basketlab.operators.mining.pairs import both_ways
 from basketlab.scaling.joins import joiner_for, lookup_join, salted_join, square_grid
+from basketlab.scaling.packed_vectors import vectors_of
 from basketlab.scaling.storage import materialize
 
 PAIR = ["entity_a", "entity_b"]
@@ -41,11 +46,21 @@ def _distances_by_block(points: DataFrame, pairs: DataFrame) -> DataFrame:
     join = joiner_for(asked)
     a, b = (join(blocks.toDF(end, "block", f"_{end}"), asked, [end], "inner") for end in PAIR)
     matched = a.join(b.hint("merge"), [*PAIR, "block"], "full")
-    parts = matched.select(*PAIR, dense_distance("_entity_a", "_entity_b").alias("part"))
+    schema = matched.select(*PAIR, F.lit(None).cast("double").alias("part")).schema
+    parts = matched.mapInArrow(_block_distances, schema)
     whole = F.when(F.count("part") == F.count("*"), F.sum("part"))
     return parts.groupBy(*PAIR).agg(whole.alias("distance"))
 
 
+def _block_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = [
+            None if a is None or b is None or len(a) != len(b) else np.square(a - b).sum()
+            for a, b in zip(vectors_of(batch["_entity_a"]), vectors_of(batch["_entity_b"]))
+        ]
+        yield batch.select(PAIR).append_column("part", pa.array(parts, pa.float64()))
+
+
 def _requested_overlaps(points: DataFrame, pairs: DataFrame) -> DataFrame:
     """Like `item_overlaps`, for the given pairs of points `entity, feature`."""
     ones = points.select("entity", "feature").distinct()
