@@ -142,11 +142,7 @@ def pack_blocks(baskets: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch["group"].dictionary_encode().indices.to_numpy()
-            edges = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
-            for first, end in pairwise(edges):
-                for start in range(first, end, BASKETS_PER_BLOCK):
-                    yield _stored(batch[start : min(start + BASKETS_PER_BLOCK, end)])
+            yield from map(_stored, _cut_into_blocks(batch))
 
     schema = (
         f"group {type_of(baskets, 'group')}, size long, items {type_of(baskets, 'items')}, "
@@ -157,6 +153,20 @@ def pack_blocks(baskets: DataFrame) -> DataFrame:
     return baskets.mapInArrow(pack, schema)
 
 
+def _cut_into_blocks(baskets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    groups = baskets["group"].dictionary_encode().indices.to_numpy()
+    edges = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
+    for first, end in pairwise(edges):
+        for start in range(first, end, BASKETS_PER_BLOCK):
+            yield baskets[start : min(start + BASKETS_PER_BLOCK, end)]
+
+
+def blocks_of(baskets: pa.RecordBatch) -> Iterator[tuple[Any, Block]]:
+    """What `unpack_blocks` would give, straight from baskets `group, items`."""
+    for some in _cut_into_blocks(baskets):
+        yield some["group"][0].as_py(), Block.of(some["items"])
+
+
 def _stored(baskets: pa.RecordBatch) -> pa.RecordBatch:
     block = Block.of(baskets["items"])
     columns = {

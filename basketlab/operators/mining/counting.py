@@ -15,6 +15,7 @@ from basketlab.functions.values import element_type_of, type_of
 from basketlab.operators.mining.blocks import (
     Bitmaps,
     Block,
+    blocks_of,
     encode_itemsets,
     pack_blocks,
     unpack_blocks,
@@ -57,6 +58,10 @@ class BasketCounter:
         runs = self.baskets if group is None else self.baskets.sortWithinPartitions("group")
         self.blocks = materialize(pack_blocks(runs)) if reuse else pack_blocks(runs)
         self._tasks = count_tasks(self.blocks) if reuse else None
+        # Packing in a step of its own would keep a second Python worker alive for every task.
+        self._scanned = self.blocks if reuse else runs
+        self._read = unpack_blocks if reuse else blocks_of
+        self._longest = F.col("longest") if reuse else F.size("items")
 
     def sizes(self) -> DataFrame:
         """`group, baskets`."""
@@ -92,13 +97,14 @@ class BasketCounter:
         are paired up where they lie, and long ones are spread over the cluster.
         """
         wanted = None if among is None else {key: pa.array(items) for key, items in among.items()}
+        read = self._read
 
         def restricted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, Block]]:
             for batch in batches:
-                for scalar, (group, block) in zip(batch["group"], unpack_blocks(batch)):
+                for group, block in read(batch):
                     if wanted is not None:
                         block = block.only(wanted.get(group, pa.array([])))
-                    yield scalar, block
+                    yield pa.scalar(group, batch["group"].type), block
 
         def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group, block in restricted(batches):
@@ -112,9 +118,9 @@ class BasketCounter:
                 yield pa.record_batch({"group": pa.repeat(group, len(items)), "items": items})
 
         group, item = f"group {self.group_type}", self.item_type
-        partial = self.blocks.mapInArrow(count_short, f"{group}, a {item}, b {item}, freq long")
+        partial = self._scanned.mapInArrow(count_short, f"{group}, a {item}, b {item}, freq long")
         if among is None or any(len(items) > CHUNK_ITEMS for items in among.values()):
-            with_long = self.blocks.where(F.col("longest") > CHUNK_ITEMS)
+            with_long = self._scanned.where(self._longest > CHUNK_ITEMS)
             long = with_long.mapInArrow(list_long, f"{group}, items array<{item}>")
             partial = partial.union(pairs_by_chunks(long))
         pair = F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b")
@@ -127,10 +133,10 @@ class BasketCounter:
 
     def pair_matrix(self, items: Sequence) -> np.ndarray:
         """How many baskets of any group hold each two of the items, whose number is checked."""
-        wanted, width = pa.array(items), len(items)
+        wanted, width, read = pa.array(items), len(items), self._read
 
         def partials(batch: pa.RecordBatch) -> Iterator[Slots]:
-            for _, packed in unpack_blocks(batch):
+            for _, packed in read(batch):
                 block = packed.only(wanted)
                 place = block.places_in(wanted)
                 for a, b, counts in block.pair_counts():
@@ -142,14 +148,14 @@ class BasketCounter:
     def count(self, candidates: Mapping[Any, Sequence[Itemset]]) -> Counts:
         """Count each group's candidates, which must be of checked size, in one scan."""
         *starts, slots = accumulate(map(len, candidates.values()), initial=0)
-        encoded = {}
+        encoded, read = {}, self._read
         for (group, itemsets), start in zip(candidates.items(), starts):
             if itemsets:
                 vocabulary = list({item for items in itemsets for item in items})
                 encoded[group] = start, pa.array(vocabulary), encode_itemsets(itemsets, vocabulary)
 
         def partials(batch: pa.RecordBatch) -> Iterator[Slots]:
-            for group, block in unpack_blocks(batch):
+            for group, block in read(batch):
                 if group in encoded:
                     start, vocabulary, chunks = encoded[group]
                     bitmaps = Bitmaps(block, vocabulary)
@@ -163,7 +169,8 @@ class BasketCounter:
         if slots == 0:
             return np.zeros(0, np.int64)
         most_rows = None if self._tasks is None else self._tasks * slots
-        return to_dense(sum_over_batches(self.blocks, partials, most_rows), slots).astype(np.int64)
+        sums = sum_over_batches(self._scanned, partials, most_rows)
+        return to_dense(sums, slots).astype(np.int64)
 
 
 def pairs_by_chunks(baskets: DataFrame) -> DataFrame:
