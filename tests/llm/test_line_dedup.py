@@ -1,6 +1,8 @@
 """Fuzzy line deduplication against a comparison of all pairs of lines."""
 
+from contextlib import suppress
 from itertools import combinations, islice, pairwise, product
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -10,6 +12,7 @@ from basketlab.llm import line_dedup, queries, remove_repeated_lines
 from basketlab.llm.edit_similarity import edit_bound, edit_similar
 from basketlab.llm.shared_runs import run_width
 from basketlab.llm.simhash import WORDS_PER_PART, block_masks, fingerprints
+from basketlab.llm.support import workspace
 from basketlab.scaling.limits import local_frame
 from tests.helpers import assert_rows, column_of
 from tests.llm.brute_force import edit_distance, normal_line, repeated_lines, simhash
@@ -25,6 +28,29 @@ def one_line(seed, words):
     return prose(seed, words).replace("\n", " ")
 
 
+@pytest.fixture
+def shuffled_bytes(spark, monkeypatch):
+    """For each work table stored from now on, the bytes of the shuffle files that it needed."""
+    blocks = spark._jsc.sc().env().blockManager()
+    folders = list(blocks.diskBlockManager().localDirsString())
+    store, steps = workspace.Workspace.store, []
+
+    def files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def measured(*arguments):
+        earlier, table = files(), store(*arguments)
+        steps.append(0)
+        for file in files() - earlier:
+            with suppress(FileNotFoundError):
+                steps[-1] += file.stat().st_size
+        return table
+
+    monkeypatch.setattr(workspace, "FREE_SHUFFLES", {})
+    monkeypatch.setattr(workspace.Workspace, "store", measured)
+    return steps
+
+
 @pytest.mark.parametrize("rows, count", [(0, 4), (10**8, 10), (10**12, 35)])
 def test_any_three_changed_bits_leave_a_block_untouched(rows, count):
     masks = block_masks(3, rows)
@@ -115,6 +141,19 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     assert_rows(found.select("doc_id", "text", "removed_lines"), list(repeated_lines(docs)))
 
 
+def test_no_step_shuffles_much_more_than_a_pass_and_no_link_is_lost(
+    spark, monkeypatch, shuffled_bytes
+):
+    monkeypatch.setattr(line_dedup, "PASS_BYTES", 400_000, raising=False)
+    # The lines are made up for the test. Each is one word, so only shared runs link its copy.
+    random, letters = Random(0), "abcdefghijklmnopqrstuvwxyzé"
+    lines = ["".join(random.choices(letters, k=length)) for length in range(20, 620, 10)]
+    copies = [f"{line[:5]}ж{line[5:]}" for line in lines]
+    found = remove_repeated_lines(frame_of(spark, list(enumerate(lines + copies))))
+    assert_rows(found.select("doc_id", "text"), list(enumerate(lines + [""] * len(copies))))
+    assert 0 < max(shuffled_bytes) < 500_000
+
+
 def test_numbers_count_and_lines_without_letters_lose_their_copies(spark):
     # The date and the totals are made up for the test.
     first = "Total: 12\n2024-01-31\n \n---\n1+2"
