@@ -8,8 +8,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from basketlab.llm import line_dedup, queries, remove_repeated_lines
-from basketlab.llm.edit_similarity import edit_bound, edit_similar
+from basketlab.llm import edit_screens, line_dedup, queries, remove_repeated_lines
+from basketlab.llm.edit_similarity import allowed_edits, edit_bound, edit_similar
 from basketlab.llm.shared_runs import run_width
 from basketlab.llm.simhash import WORDS_PER_PART, block_masks, fingerprints
 from basketlab.llm.support import workspace
@@ -154,6 +154,60 @@ def test_no_step_shuffles_much_more_than_a_pass_and_no_link_is_lost(
     assert 0 < max(shuffled_bytes) < 500_000
 
 
+@pytest.mark.parametrize("similarity", [0.4, 0.7, 0.8, 0.95, 1.0])
+def test_the_screens_pass_every_pair_within_the_allowed_edits(spark, similarity):
+    # The lines and their errors are made up for the test.
+    random, letters, rows = Random(0), "aaaabcdeéж語🙂 ", []
+    for n in range(1500):
+        line = random.choices(letters, k=random.randint(1, 150))
+        edits, copy = int(len(line) * (1 - similarity) + 1e-9), list(line)
+        spread = [step * len(line) // edits for step in range(edits)]
+        ends = range(edits), range(len(line) - edits, len(line))
+        places = random.choice([spread, *ends, sorted(random.sample(range(len(line)), edits))])
+        errors = random.choices(["", "z", "z{}", "{}ю"], k=2)
+        for step, place in enumerate(places):
+            copy[place] = errors[2 * step // edits].format(copy[place])
+        rows.append((2 * n, 2 * n + 1, *random.sample(["".join(line), "".join(copy)], 2)))
+    pairs = local_frame(spark, rows, "a int, b int, text_a string, text_b string")
+    expected = [row[:2] for row in rows]
+
+    coded = {name: edit_screens.last_bytes(F.col(name)) for name in ("text_a", "text_b")}
+    assert_rows(edit_screens.with_enough_pieces(similarity, pairs.withColumns(coded)), expected)
+    tallied = pairs
+    for end in "ab":
+        length = F.length(f"text_{end}")
+        allowed = allowed_edits(length, length, similarity).alias("allowed")
+        tallies = edit_screens.tallies(pairs.select(end, f"text_{end}").toDF("node", "text"))
+        sketch = F.struct(length.alias("length"), allowed, *edit_screens.TALLIES)
+        joined = tallied.join(tallies, F.col(end) == F.col("node"))
+        tallied = joined.select(*tallied.columns, sketch.alias(f"sketch_{end}"))
+    agree = edit_screens.tallies_agree(F.col("sketch_a"), F.col("sketch_b"))
+    assert_rows(tallied.where(agree).select("a", "b"), expected)
+
+
+def test_the_piece_screen_passes_the_pairs_that_it_gets_no_text_for(spark):
+    rows = [(0, 1, None, None), (0, 2, None, b"a" * 40), (2, 3, b"a" * 40, b"b" * 40)]
+    pairs = local_frame(spark, rows, "a int, b int, text_a binary, text_b binary")
+    assert_rows(edit_screens.with_enough_pieces(0.8, pairs), [(0, 1), (0, 2)])
+
+
+def test_lines_that_only_share_a_phrase_cost_no_edit_distance(spark, monkeypatch, either_size):
+    call = F.call_function
+
+    def only_for_links(name, *arguments):
+        distance = call(name, *arguments)
+        return F.when(distance >= 0, distance).otherwise(F.raise_error("unlike lines compared"))
+
+    monkeypatch.setattr(F, "call_function", only_for_links)
+    # The lines are made up for the test. Each is one word, so only shared runs link its copy.
+    random, letters = Random(0), "abcdefghijklmnopqrstuvwxyzé"
+    lengths = [40, 90, 180, 400] * 10
+    lines = ["thesamebeginning" + "".join(random.choices(letters, k=size)) for size in lengths]
+    copies = [f"{line[:at]}ж{line[at:]}" for line in lines[:4] for at in range(20, 40)]
+    found = remove_repeated_lines(frame_of(spark, list(enumerate(lines + copies))))
+    assert_rows(found.select("doc_id", "text"), list(enumerate(lines + [""] * len(copies))))
+
+
 def test_numbers_count_and_lines_without_letters_lose_their_copies(spark):
     # The date and the totals are made up for the test.
     first = "Total: 12\n2024-01-31\n \n---\n1+2"
