@@ -208,6 +208,59 @@ def test_lines_that_only_share_a_phrase_cost_no_edit_distance(spark, monkeypatch
     assert_rows(found.select("doc_id", "text"), list(enumerate(lines + [""] * len(copies))))
 
 
+@pytest.mark.parametrize("similarity", [0.6, 0.8, 0.95, 1.0])
+def test_the_bigram_screen_passes_every_pair_within_the_allowed_edits(spark, similarity):
+    # The lines and their errors are made up for the test.
+    random, rows = Random(0), []
+    for n in range(300):
+        line = random.choices("aaaabcdeéж語🙂 ", k=random.randint(1, 400))
+        edits, copy = int(len(line) * (1 - similarity) + 1e-9), list(line)
+        error = random.choice(["", "z", "z{}", "{}ю"])
+        for place in (step * len(line) // edits - n % 2 for step in range(edits)):
+            copy[place] = error.format(copy[place])
+        rows += [(2 * n, "".join(line)), (2 * n + 1, "".join(copy))]
+    unlike = [(600, "ab" * 50), (601, "a" * 50 + "b" * 50)]
+    counts = edit_screens.bigram_counts(local_frame(spark, rows + unlike, "node int, text string"))
+    pairs = counts.toDF("a", "of_a").join(counts.toDF("b", "of_b"), F.expr("b = a ^ 1"))
+    agree = edit_screens.bigrams_agree(F.col("of_a"), F.col("of_b"), similarity)
+    assert_rows(pairs.where(agree).select("a"), [(node,) for node, _ in rows])
+
+
+def test_long_lines_of_different_words_cost_no_edit_distance(spark, monkeypatch, either_size):
+    call = F.call_function
+
+    def only_for_links(name, *arguments):
+        distance = call(name, *arguments)
+        return F.when(distance >= 0, distance).otherwise(F.raise_error("unlike lines compared"))
+
+    monkeypatch.setattr(F, "call_function", only_for_links)
+    # The lines are made up for the test. Each is one word, so only shared runs link its copies.
+    lines = ["la" * 50 + word * 600 for word in ("bcde", "fghi", "jkmé", "жю語o")]
+    copies = [line[:length] for line, length in zip(lines, (2400, 2000))]
+    chain = [lines[1][:1600], lines[1][:1280]]
+    found = remove_repeated_lines(frame_of(spark, list(enumerate(lines + copies + chain))))
+    assert_rows(found.select("doc_id", "text"), list(enumerate(lines + [""] * 4)))
+
+
+def test_a_few_edit_tests_are_spread_over_all_tasks(spark, monkeypatch, either_size):
+    store, files = workspace.Workspace.store, []
+
+    def recorded(work, frame, *arguments):
+        table = store(work, frame, *arguments)
+        if "levenshtein" in frame._jdf.queryExecution().analyzed().toString():
+            files.append(len(table.frame.inputFiles()))
+        return table
+
+    monkeypatch.setattr(workspace.Workspace, "store", recorded)
+    # The lines are made up for the test. Fingerprints link one half, and shared runs the other.
+    random, letters = Random(0), "abcdefghijklmnopqrstuvwxyzé"
+    lines = ["".join(random.choices(letters, k=60)) + " a" for _ in range(80)]
+    copies = [f"{line} a" for line in lines[:40]] + [f"ж{line}" for line in lines[40:]]
+    found = remove_repeated_lines(frame_of(spark, list(enumerate(lines + copies))))
+    assert_rows(found.select("doc_id", "text"), list(enumerate(lines + [""] * 80)))
+    assert files == [int(spark.conf.get("spark.sql.shuffle.partitions"))] * 2
+
+
 def test_numbers_count_and_lines_without_letters_lose_their_copies(spark):
     # The date and the totals are made up for the test.
     first = "Total: 12\n2024-01-31\n \n---\n1+2"
